@@ -1,5 +1 @@
-"""Scalar and aggregate expressions.
-
-Each helper takes and returns Spark SQL text. One definition thus serves ``selectExpr``, ``where``
-and ``expr`` on a DataFrame as well as the body of a catalog view, which can only be SQL.
-"""
+"""Scalar and aggregate Column expressions that the operators share."""

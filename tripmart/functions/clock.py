@@ -1,18 +1,22 @@
 """Wall-clock arithmetic on ``timestamp_ntz`` that no session time zone can change.
 
 Spark's ``date_trunc``, ``date_format`` and ``timestampdiff`` pass zone-less times through the
-session zone, which moves those that fall in a clock change. Subtraction does not, so everything
-here is built on it.
+session zone, which moves those that fall in a clock change. Use these helpers instead.
 """
 
 from datetime import datetime, timezone
 
-from tripmart.functions.labels import code_label
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Earlier than every valid time, so that dividing a span from it always rounds down.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+from tripmart.functions import sql
+from tripmart.functions.columns import ColumnOrName, as_column
+from tripmart.functions.labels import pick
+from tripmart.functions.numbers import quotient
 
-DAY_NAMES = {1: "Mon", 2: "Tue", 3: "Wed", 4: "Thu", 5: "Fri", 6: "Sat", 7: "Sun"}
+DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+
+_EPOCH = datetime(1970, 1, 1)
 
 
 def utc_now() -> datetime:
@@ -20,65 +24,70 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def literal(moment: datetime) -> str:
-    """``moment`` as a ``timestamp_ntz`` literal."""
-    if moment.tzinfo is not None:
-        raise ValueError(f"Expected a wall-clock time without a zone, got {moment}.")
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+def literal(moment: datetime) -> Column:
+    """``moment`` as a ``timestamp_ntz``. ``F.lit`` would read it in the machine's time zone."""
+    return F.expr(sql.literal(moment))
+
 
+def epoch_micros(time: ColumnOrName) -> Column:
+    """Microseconds on the clock since the start of 1970."""
+    return quotient(as_column(time) - literal(_EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
 
-def present(as_of: datetime | None = None) -> str:
-    """``as_of`` if it is given, or else the UTC time at which the expression is evaluated."""
-    if as_of is not None:
-        return literal(as_of)
-    return "(TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros(now()) * INTERVAL 1 MICROSECOND)"
 
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """The serial number of the clock second that ``time`` lies in.
 
-def ticks(unit: str, time: str) -> str:
-    """The serial number of the hour, minute, second or microsecond that ``time`` lies in."""
-    return f"(({time} - {_ORIGIN}) DIV INTERVAL 1 {unit})"
+    On a zone-less time ``unix_timestamp`` is a single division, but it rounds up before 1970.
+    """
+    before_1970 = F.floor(epoch_micros(time).cast("decimal(20,0)") / 1_000_000).cast("bigint")
+    return F.when(as_column(time) >= literal(_EPOCH), F.unix_timestamp(time)).otherwise(before_1970)
 
 
-def truncate(unit: str, time: str) -> str:
-    """``time`` cut to the start of its hour, minute or second."""
-    return f"({_ORIGIN} + {ticks(unit, time)} * INTERVAL 1 {unit})"
+def seconds_crossed(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Second boundaries that the clock crosses: 1 from 00:00:00.9 to 00:00:01.1."""
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
-def boundaries(unit: str, start: str, end: str) -> str:
-    """Clock boundaries crossed: 00:00:59 to 05:01:00 is 301 minutes, though 300 have passed."""
-    return f"({ticks(unit, end)} - {ticks(unit, start)})"
+def seconds_elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds that pass, cut toward zero: 0 from 00:00:00.9 to 00:00:01.1."""
+    return (as_column(end) - as_column(start)).cast("bigint")
 
 
-def elapsed_seconds(start: str, end: str) -> str:
-    """Whole seconds that passed, cut toward zero."""
-    return f"(({end} - {start}) DIV INTERVAL 1 SECOND)"
+def hour_start(time: ColumnOrName) -> Column:
+    """``time`` cut to the start of its hour."""
+    return date_of(time).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * F.hour(time)
 
 
-def date_of(time: str) -> str:
+def date_of(time: ColumnOrName) -> Column:
     """The calendar date of ``time``."""
-    return f"CAST({time} AS DATE)"
+    return as_column(time).cast("date")
 
 
-def month_of(time: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
     """The first day of the month of ``time``."""
-    return f"trunc({date_of(time)}, 'month')"
+    return F.trunc(date_of(time), "month")
 
 
-def year_month(time: str) -> str:
+def year_month(time: ColumnOrName) -> Column:
     """The month of ``time`` as ``YYYY-MM``."""
-    return f"left(CAST({date_of(time)} AS STRING), 7)"
+    return F.substring_index(date_of(time).cast("string"), "-", 2)
 
 
-def iso_weekday(time: str) -> str:
+def iso_weekday(time: ColumnOrName) -> Column:
     """Monday 1 to Sunday 7."""
-    return f"(weekday({time}) + 1)"
+    return F.weekday(time) + 1
 
 
-def day_name(weekday: str) -> str:
-    """``Mon`` to ``Sun`` for an ISO weekday number."""
-    return code_label(weekday, DAY_NAMES)
+def day_name(time: ColumnOrName) -> Column:
+    """``Mon`` to ``Sun``. ``F.dayname`` gives the same, but asks the locale anew for every row."""
+    return pick(F.weekday(time), DAY_NAMES)
 
 
-def is_weekend(time: str) -> str:
+def is_weekend(time: ColumnOrName) -> Column:
     """Whether ``time`` lies on a Saturday or Sunday."""
-    return f"(weekday({time}) >= 5)"
+    return F.weekday(time) >= 5
+
+
+def day_type(time: ColumnOrName) -> Column:
+    """``Weekday`` or ``Weekend``."""
+    return pick(is_weekend(time).cast("int"), ["Weekday", "Weekend"])

@@ -1,28 +1,31 @@
-"""Names for codes and for ranges of values."""
+"""Names for codes, for positions and for ranges of values."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def constant(value: str | int | float | None) -> str:
-    """A Python value as a Spark SQL literal."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
-    if isinstance(value, float):
-        return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
-    return str(value)
+from tripmart.functions.columns import ColumnOrName, as_column
 
 
-def code_label(code: str, labels: Mapping[int, str], default: str | None = None) -> str:
+def constants(values: Sequence) -> Column:
+    """Numbers or texts as one array literal. ``F.lit`` of a list makes a literal of each."""
+    return F.lit(np.asarray(values))
+
+
+def pick(position: ColumnOrName, values: Sequence) -> Column:
+    """The constant at ``position``, counted from 0; null for null."""
+    return F.get(constants(values), position)
+
+
+def code_label(code: ColumnOrName, labels: Mapping[int, str], default: str | None = None) -> Column:
     """The label of ``code``; null and unlisted codes get ``default``."""
     if not labels:
-        return constant(default)
-    branches = " ".join(f"WHEN {key} THEN {constant(label)}" for key, label in labels.items())
-    return f"CASE {code} {branches} ELSE {constant(default)} END"
+        return F.lit(default)
+    lookup = F.map_from_arrays(constants(list(labels)), constants(list(labels.values())))
+    return F.coalesce(F.try_element_at(lookup, code), F.lit(default))
 
 
 @dataclass(frozen=True)
@@ -33,14 +36,10 @@ class Bands:
     above: str
     include_limit: bool = False
 
-    def label(self, value: str) -> str:
+    def label(self, value: ColumnOrName) -> Column:
         """The name of the range that holds ``value``; null for null."""
-        within, beyond = ("<=", ">") if self.include_limit else ("<", ">=")
-        branches = [
-            f"WHEN {value} {within} {limit} THEN {constant(label)}"
-            for limit, label in sorted(self.upper_limits.items())
-        ]
-        branches.append(
-            f"WHEN {value} {beyond} {max(self.upper_limits)} THEN {constant(self.above)}"
-        )
-        return f"CASE {' '.join(branches)} END"
+        value = as_column(value)
+        label = F.when(value.isNull(), None)
+        for limit, name in sorted(self.upper_limits.items()):
+            label = label.when(value <= limit if self.include_limit else value < limit, name)
+        return label.otherwise(self.above)

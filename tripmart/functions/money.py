@@ -4,50 +4,64 @@ Spark sums and divides ``decimal(12,2)`` in arbitrary precision, several times s
 integers. The helpers for work on every row therefore go through cents and give the same digits.
 """
 
-from tripmart.functions.numbers import as_double, is_finite
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tripmart.functions.columns import ColumnOrName, as_column
+from tripmart.functions.numbers import as_double, is_finite, quotient
+
+CENT = Decimal("0.01")
 
 # Cents are summed as a high and a low part, so that trillions of the largest amounts still fit.
 _PART = 1_000_000
 
 
-def whole_cents(amount: str) -> str:
-    """An amount that has two decimal places, in cents, as a double without a fraction."""
-    return f"rint({as_double(amount)} * 100)"
+def whole_cents(amount: ColumnOrName) -> Column:
+    """An amount in the nearest number of cents, as a double without a fraction."""
+    return F.rint(as_double(amount) * 100)
 
 
-def cents(amount: str) -> str:
-    """A ``decimal(12,2)`` in cents, as a bigint."""
-    return f"CAST({whole_cents(amount)} AS BIGINT)"
+def cents(amount: ColumnOrName) -> Column:
+    """An amount in the nearest number of cents, as a bigint. Exact for a ``decimal(12,2)``."""
+    return whole_cents(amount).cast("bigint")
 
 
-def from_cents(value: str, precision: int = 12) -> str:
+def from_cents(value: Column, precision: int = 12) -> Column:
     """An integer number of hundredths as a decimal with two places."""
-    return f"CAST(({value}) * 0.01 AS DECIMAL({precision}, 2))"
+    return (value * CENT).cast(f"decimal({precision},2)")
 
 
-def exact_sum(amount: str) -> str:
+def exact_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of a ``decimal(12,2)``, as ``decimal(22,2)``."""
-    high = f"CAST(sum({cents(amount)} DIV {_PART}) AS DECIMAL(19, 0))"
-    return from_cents(f"{high} * {_PART} + sum({cents(amount)} % {_PART})", precision=22)
+    value = cents(amount)
+    high, low = F.sum(quotient(value, _PART)), F.sum(value % _PART)
+    return from_cents(high.cast("decimal(19,0)") * _PART + low, precision=22)
 
 
-def sum_of_sums(total: str) -> str:
+def sum_of_sums(total: ColumnOrName) -> Column:
     """Aggregate: add up results of ``exact_sum`` and keep their type."""
-    return f"CAST(sum({total}) AS DECIMAL(22, 2))"
+    return F.sum(total).cast("decimal(22,2)")
 
 
-def mean(total: str, count: str, places: int = 2) -> str:
+def mean(total: ColumnOrName, count: ColumnOrName, places: int = 2) -> Column:
     """A mean rounded once, halves away from zero. ``round(avg(x))`` would round twice."""
-    return f"CAST({total} / {count} AS DECIMAL(12, {places}))"
+    return F.try_divide(total, count).cast(f"decimal(12,{places})")
+
+
+def is_clear_of_half_cent(amount: ColumnOrName) -> Column:
+    """Whether a double is finite and no floating-point error could change its nearest cent."""
+    in_cents = as_column(amount) * 100
+    return F.abs(in_cents - F.rint(in_cents)) < 0.49
 
 
-def round_to_cents(amount: str) -> str:
+def round_to_cents(amount: ColumnOrName) -> Column:
     """A double rounded as it is written (1.005 gives 1.01); null for NaN and the infinities.
 
     Only an amount close to half a cent needs the slow route through its decimal digits.
     """
-    return (
-        f"CASE WHEN abs({amount} * 100 - {whole_cents(amount)}) < 0.49D "
-        f"THEN {whole_cents(amount)} / 100 "
-        f"WHEN {is_finite(amount)} THEN round({amount}, 2) END"
+    amount = as_column(amount)
+    return F.when(is_clear_of_half_cent(amount), whole_cents(amount) / 100).when(
+        is_finite(amount), F.round(amount, 2)
     )

@@ -1,60 +1,76 @@
 """Ratios, percentages and guards against NaN."""
 
-_INFINITY = "CAST('Infinity' AS DOUBLE)"
+import math
 
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
 
-def as_double(value: str) -> str:
+from tripmart.functions.columns import ColumnOrName, as_column
+
+
+def as_double(value: ColumnOrName) -> Column:
     """``value`` as a double."""
-    return f"CAST({value} AS DOUBLE)"
+    return as_column(value).cast("double")
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities. Spark sorts NaN above infinity, so one test covers all."""
-    return f"abs({value}) < {_INFINITY}"
+    return F.abs(value) < math.inf
 
 
-def finite(value: str) -> str:
-    """``value``, with NaN and the infinities turned into null."""
-    return f"CASE WHEN {is_finite(value)} THEN {value} END"
+def finite(value: ColumnOrName) -> Column:
+    """``value`` as a double, with NaN and the infinities turned into null."""
+    value = as_double(value)
+    return F.when(is_finite(value), value)
 
 
-def positive(value: str) -> str:
+def positive(value: ColumnOrName) -> Column:
     """``value > 0``, which Spark would otherwise grant to NaN."""
-    return f"({value} > 0 AND NOT isnan({value}))"
+    return (as_column(value) > 0) & ~F.isnan(value)
 
 
-def non_negative(value: str) -> str:
+def non_negative(value: ColumnOrName) -> Column:
     """``value >= 0``, which Spark would otherwise grant to NaN."""
-    return f"({value} >= 0 AND NOT isnan({value}))"
+    return (as_column(value) >= 0) & ~F.isnan(value)
+
 
+def clamp(value: ColumnOrName, low: float | None = None, high: float | None = None) -> Column:
+    """A value that is never null, moved within the limits that are given."""
+    value = as_column(value) if low is None else F.greatest(value, F.lit(low))
+    return value if high is None else F.least(value, F.lit(high))
 
-def ratio(part: str, whole: str) -> str:
+
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as an unrounded double; null when ``whole`` is zero."""
-    return f"try_divide({as_double(part)}, {as_double(whole)})"
+    return F.try_divide(as_double(part), whole)
 
 
-def share(value: str, *within: str) -> str:
+def share(value: ColumnOrName, *within: str) -> Column:
     """The fraction that ``value`` is of its column's sum, per group of ``within``.
 
     This is a window, so it is meant for rows that are already aggregated.
     """
-    partition = f"PARTITION BY {', '.join(within)}" if within else ""
-    return ratio(value, f"sum({value}) OVER ({partition})")
+    return ratio(value, F.sum(value).over(Window.partitionBy(*within)))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """One count as a percent of another, exact to 2 places; null when ``whole`` is zero."""
-    return f"CAST(try_divide(CAST({part} AS DECIMAL(18, 0)) * 100, {whole}) AS DECIMAL(5, 2))"
+    return F.try_divide(as_column(part).cast("decimal(18,0)") * 100, whole).cast("decimal(5,2)")
+
+
+def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """Integer division, cut toward zero: SQL's ``DIV``."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def rounded_quotient(dividend: str, divisor: str) -> str:
-    """The nearest integer to a quotient of non-negative integers, halves up."""
-    return f"((2 * ({dividend}) + ({divisor})) DIV nullif(2 * ({divisor}), 0))"
+def rounded_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """The nearest integer to a non-negative integer over a positive one, halves up."""
+    return quotient(dividend * 2 + divisor, divisor * 2)
 
 
-def to_two_places(value: str) -> str:
+def to_two_places(value: Column) -> Column:
     """A finite, non-negative double to 2 places, halves up.
 
-    For use on every trip: ``round`` prints each double as text first and is eight times slower.
+    For use on every trip: ``F.round`` prints each double as text first and is many times slower.
     """
-    return f"(floor({value} * 100 + 0.5D) / 100)"
+    return F.floor(value * 100 + 0.5) / 100

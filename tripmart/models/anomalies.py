@@ -1,26 +1,18 @@
 """Scores for trips that pass the fixed rules but are odd for their route."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import as_double
-from tripmart.operators.frames import broadcast_if_small, named, with_columns
-from tripmart.operators.quantiles import quantiles_of_counts, value_counts
-from tripmart.operators.statistics import QUARTILES
+from tripmart.functions.numbers import as_double, clamp
+from tripmart.operators.frames import broadcast_if_small, stack
+from tripmart.operators.quantiles import QUARTILES, quantiles_of_counts, value_counts
 from tripmart.operators.zones import ROUTE
 from tripmart.session import scratch_table
 
 ANOMALY_THRESHOLD = 5.0
 
 # A trip that crosses no clock second is taken to last this long.
-_MINUTES = f"greatest({as_double('trip_duration_minutes')}, 0.01D)"
-
-# Trips are compared on logarithms, where twice the usual is as odd as half of it.
-MEASURES = {
-    "distance": "ln(trip_distance)",
-    "duration": f"ln({_MINUTES})",
-    "fare": f"ln({as_double('fare_amount')})",
-    "speed": f"ln(trip_distance) - ln({_MINUTES})",
-}
+_SHORTEST_MINUTES = 0.01
 
 # Quartiles are taken on logarithms rounded to steps of 5 percent, which bounds a route's values.
 _STEPS_PER_UNIT = 20
@@ -52,45 +44,69 @@ def score_anomalies(metrics: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     """
     profiles = broadcast_if_small(scratch_table(route_profiles(metrics), "route_profiles"))
     deviations = {
-        name: f"({value} - usual_{name}) / spread_{name}" for name, value in MEASURES.items()
+        name: (value - F.col(f"{name}_usual")) / F.col(f"{name}_spread")
+        for name, value in _log_measures().items()
     }
-    scored = with_columns(
-        with_columns(metrics.join(profiles, list(ROUTE), "left"), **deviations),
-        anomaly_score=f"greatest({', '.join(f'abs({name})' for name in MEASURES)})",
-    )
-    reasons = " ".join(
-        f"WHEN abs({name}) THEN if({name} < 0, 'low {name}', 'high {name}')" for name in MEASURES
-    )
-    return scored.selectExpr(
-        *_TRIP_COLUMNS,
-        "route_trips",
-        "anomaly_score",
-        f"CASE anomaly_score {reasons} END AS reason",
-        f"anomaly_score > {threshold} AS is_anomaly",
+    score = F.col("anomaly_score")
+
+    def reason(name: str) -> Column:
+        direction = F.when(F.col(name) < 0, f"low {name}").otherwise(f"high {name}")
+        return F.when(F.abs(name) == score, direction)
+
+    return (
+        metrics.join(profiles, list(ROUTE), "left")
+        .withColumns(deviations)
+        .withColumn("anomaly_score", F.greatest(*map(F.abs, deviations)))
+        .select(
+            *_TRIP_COLUMNS,
+            "route_trips",
+            score,
+            F.coalesce(*map(reason, deviations)).alias("reason"),
+            (score > threshold).alias("is_anomaly"),
+        )
     )
 
 
 def route_profiles(metrics: DataFrame) -> DataFrame:
-    """One row per route with the usual value and the spread of each measure."""
-    steps = ", ".join(f"rint(({value}) * {_STEPS_PER_UNIT})" for value in MEASURES.values())
-    stacked = metrics.selectExpr(*ROUTE, f"posexplode(array({steps})) AS (measure_no, step)")
+    """One row per route with its trips, and the usual value and the spread of each measure."""
+    measures = _log_measures()
+    steps = (F.rint(value * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for value in measures.values())
     counts = scratch_table(
-        value_counts(stacked, f"step / {_STEPS_PER_UNIT}", *ROUTE, "measure_no"), "route_values"
+        value_counts(stack(metrics, steps, *ROUTE), *ROUTE, "measure_no"), "route_values"
+    )
+    city_counts = counts.groupBy("measure_no", "value").agg(F.sum("frequency").alias("frequency"))
+    median, span, trips = F.col("p50"), F.col("p75") - F.col("p25"), F.col("value_count")
+    city = quantiles_of_counts(city_counts, ["measure_no"], QUARTILES).select(
+        "measure_no", median.alias("city_median"), span.alias("city_span")
     )
-    city_counts = counts.groupBy("measure_no", "value").agg(*named(frequency="sum(frequency)"))
-    city = quantiles_of_counts(city_counts, ["measure_no"], QUARTILES).selectExpr(
-        "measure_no", "p50 AS city_median", "p75 - p25 AS city_span"
+
+    def blend(own: Column, of_city: str) -> Column:
+        return (trips * own + _CITY_WEIGHT * F.col(of_city)) / (trips + _CITY_WEIGHT)
+
+    figures = {
+        "usual": blend(median, "city_median"),
+        "spread": clamp(blend(span, "city_span") / _QUARTILE_SPAN, low=_MIN_SPREAD),
+    }
+    per_measure = [
+        F.max(F.when(F.col("measure_no") == number, value)).alias(f"{name}_{figure}")
+        for number, name in enumerate(measures)
+        for figure, value in figures.items()
+    ]
+    return (
+        quantiles_of_counts(counts, [*ROUTE, "measure_no"], QUARTILES)
+        .join(F.broadcast(city), "measure_no")
+        .groupBy(*ROUTE)
+        .agg(F.max(trips).alias("route_trips"), *per_measure)
     )
-    routes = quantiles_of_counts(counts, [*ROUTE, "measure_no"], QUARTILES).join(city, "measure_no")
 
-    def blend(own: str, of_city: str) -> str:
-        return f"(value_count * ({own}) + {_CITY_WEIGHT} * {of_city}) / (value_count + {_CITY_WEIGHT})"
 
-    usual = blend("p50", "city_median")
-    spread = f"greatest({blend('p75 - p25', 'city_span')} / {_QUARTILE_SPAN}, {_MIN_SPREAD})"
-    columns = {
-        f"{kind}_{name}": f"max(CASE WHEN measure_no = {number} THEN {value} END)"
-        for number, name in enumerate(MEASURES)
-        for kind, value in (("usual", usual), ("spread", spread))
+def _log_measures() -> dict[str, Column]:
+    """Trips are compared on logarithms, where twice the usual is as odd as half of it."""
+    distance = F.ln("trip_distance")
+    duration = F.ln(clamp(as_double("trip_duration_minutes"), low=_SHORTEST_MINUTES))
+    return {
+        "distance": distance,
+        "duration": duration,
+        "fare": F.ln("fare_amount"),
+        "speed": distance - duration,
     }
-    return routes.groupBy(*ROUTE).agg(*named(route_trips="max(value_count)", **columns))

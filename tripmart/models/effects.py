@@ -2,7 +2,8 @@
 
 The model is a baseline plus one effect per factor, chosen by the row's level of that factor. Its
 normal equations consist of counts per pair of levels, which is a grouped aggregation. Their number
-is fixed by the factors' sizes and does not grow with the rows.
+is fixed by the factors' sizes and does not grow with the rows. MLlib's regression on one-hot
+vectors finds the same fit, but takes several passes and builds a vector for every trip.
 """
 
 from collections.abc import Sequence
@@ -10,48 +11,47 @@ from dataclasses import dataclass
 from itertools import accumulate, combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.labels import constant
+from tripmart.functions.columns import aliased
+from tripmart.functions.labels import pick
 from tripmart.functions.numbers import as_double
-from tripmart.operators.frames import named
 
+# With this many levels in all, the normal equations take 32 MB.
 MAX_LEVELS = 2048
 
 # Effects are rounded so that the order in which partial sums arrive cannot show in a prediction.
 _PLACES = 7
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Factor:
-    """``level`` is SQL for a whole number from 0 to ``size - 1``.
+    """``level`` is a whole number from 0 to ``size - 1``.
 
     ``shrinkage`` is the number of rows that a level needs to keep half of its observed effect.
     """
 
-    level: str
+    level: Column
     size: int
     shrinkage: float
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class EffectsModel:
     """A fitted model. A level that was never seen has no effect."""
 
     baseline: float
-    effects: dict[Factor, list[float]]
+    effects: dict[Factor, np.ndarray]
 
-    def prediction(self) -> str:
-        """The model as a SQL expression, so that scoring needs neither a join nor Python."""
-        terms = [
-            f"get(array({', '.join(map(constant, effects))}), CAST({factor.level} AS INT))"
-            for factor, effects in self.effects.items()
-        ]
-        return f"({' + '.join([constant(self.baseline), *terms])})"
+    def prediction(self) -> Column:
+        """The model as an expression, so that scoring needs neither a join nor Python."""
+        terms = (pick(factor.level.cast("int"), own) for factor, own in self.effects.items())
+        return sum(terms, start=F.lit(self.baseline))
 
 
 def fit_effects(
-    rows: DataFrame, target: str, factors: Sequence[Factor], default: float
+    rows: DataFrame, target: Column, factors: Sequence[Factor], default: float
 ) -> EffectsModel:
     """Fit ``target`` by least squares. Without rows, the model always predicts ``default``."""
     *offsets, size = accumulate((factor.size for factor in factors), initial=0)
@@ -73,31 +73,30 @@ def fit_effects(
     )
     per_factor = np.split(effects.round(_PLACES), offsets[1:])
     return EffectsModel(
-        round(float(baseline), _PLACES),
-        {factor: own.tolist() for factor, own in zip(factors, per_factor, strict=True)},
+        round(float(baseline), _PLACES), dict(zip(factors, per_factor, strict=True))
     )
 
 
 def _pair_totals(
-    rows: DataFrame, target: str, factors: Sequence[Factor], offsets: Sequence[int], size: int
+    rows: DataFrame, target: Column, factors: Sequence[Factor], offsets: Sequence[int], size: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Symmetric matrices of the rows and of the target's sum for each pair of levels."""
     levels = {
-        f"level_{number}": f"CAST({factor.level} AS INT) + {offset}"
-        for number, (factor, offset) in enumerate(zip(factors, offsets, strict=True))
+        f"level_{number}": factor.level.cast("int") + offsets[number]
+        for number, factor in enumerate(factors)
     }
-    pairs = ", ".join(f"{first} * {size} + {second}" for first, second in combinations(levels, 2))
+    cells = [F.col(row) * size + F.col(column) for row, column in combinations(levels, 2)]
     totals = (
-        rows.select(*named(target=as_double(target), **levels))
-        .selectExpr("target", f"explode(array({pairs})) AS pair")
-        .groupBy("pair")
-        .agg(*named(row_count="count(*)", target_sum="sum(target)"))
+        rows.select(as_double(target).alias("target"), *aliased(levels))
+        .select("target", F.explode(F.array(*cells)).alias("cell"))
+        .groupBy("cell")
+        .agg(F.count("*").alias("row_count"), F.sum("target").alias("target_sum"))
         .toArrow()
     )
 
     def matrix(column: str) -> np.ndarray:
         upper = np.zeros((size, size))
-        upper.flat[totals["pair"].to_numpy()] = totals[column].to_numpy()
+        upper.flat[totals["cell"].to_numpy()] = totals[column].to_numpy()
         return upper + upper.T
 
     return matrix("row_count"), matrix("target_sum")

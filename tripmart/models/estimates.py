@@ -7,20 +7,14 @@ later ones with a known answer show how good it is.
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tripmart.codes import CARD, CASH
 from tripmart.functions import clock
-from tripmart.functions.labels import constant
-from tripmart.functions.numbers import as_double
+from tripmart.functions.numbers import as_double, clamp
 from tripmart.models.effects import Factor, fit_effects
-from tripmart.operators.cleaning import (
-    CARD,
-    CASH,
-    DEFAULT_RULES,
-    RENAMED,
-    CleaningRules,
-    keep_valid,
-)
+from tripmart.operators.cleaning import DEFAULT_RULES, RENAMED, CleaningRules, keep_valid
 from tripmart.operators.zones import ROUTE
 
 LAST_QUARTER = datetime(2025, 10, 1)
@@ -41,19 +35,22 @@ def predict_durations(metrics: DataFrame, cutoff: datetime = LAST_QUARTER) -> Da
     The model is fitted on logarithms: traffic multiplies a duration rather than adding to it, and
     the prediction is then a typical trip instead of a mean that jams pull up.
     """
-    is_earlier = f"pickup_datetime < {clock.literal(cutoff)}"
     model = fit_effects(
-        metrics.where(is_earlier),
-        f"ln(greatest({as_double('trip_duration_minutes')}, {_SHORTEST_MINUTES}))",
-        [_log_bands("trip_distance", 0.05, 100, 64, 0.3), _hour_of_week(2), *_zones(30)],
+        metrics.where(_is_before(cutoff)),
+        F.ln(clamp(as_double("trip_duration_minutes"), low=_SHORTEST_MINUTES)),
+        [
+            _log_bands("trip_distance", 0.05, 100, bands=64, shrinkage=0.3),
+            _hour_of_week(shrinkage=2),
+            *_zones(shrinkage=30),
+        ],
         default=math.log(12),
     )
-    return metrics.where(f"NOT ({is_earlier})").selectExpr(
+    return metrics.where(~_is_before(cutoff)).select(
         "pickup_datetime",
         *ROUTE,
         "trip_distance",
         "trip_duration_minutes",
-        f"exp({model.prediction()}) AS predicted_minutes",
+        F.exp(model.prediction()).alias("predicted_minutes"),
     )
 
 
@@ -62,16 +59,19 @@ def estimate_tips(trips: DataFrame, cutoff: datetime = LAST_QUARTER) -> DataFram
 
     The model learns the tip as a rate on the fare from card payments, the only ones that record it.
     """
-    is_earlier = f"pickup_datetime < {clock.literal(cutoff)}"
-    fare = f"least({as_double('fare_amount')}, {_HIGHEST_TIPPED_FARE})"
+    payment = F.col("payment_type")
+    fare = clamp(as_double("fare_amount"), high=_HIGHEST_TIPPED_FARE)
     model = fit_effects(
-        trips.where(f"payment_type = {CARD} AND {is_earlier}"),
-        f"least({as_double('tip_amount')} / {fare}, {_HIGHEST_TIP_RATE})",
-        [_log_bands("fare_amount", 2, 400, 32, 3), _hour_of_week(50), *_zones(15)],
+        trips.where((payment == CARD) & _is_before(cutoff)),
+        clamp(as_double("tip_amount") / fare, high=_HIGHEST_TIP_RATE),
+        [
+            _log_bands("fare_amount", 2, 400, bands=32, shrinkage=3),
+            _hour_of_week(shrinkage=50),
+            *_zones(shrinkage=15),
+        ],
         default=0.0,
     )
-    scored = trips.where(f"payment_type = {CASH} OR (payment_type = {CARD} AND NOT ({is_earlier}))")
-    return scored.selectExpr(
+    return trips.where((payment == CASH) | ((payment == CARD) & ~_is_before(cutoff))).select(
         "pickup_datetime",
         "dropoff_datetime",
         *ROUTE,
@@ -79,7 +79,7 @@ def estimate_tips(trips: DataFrame, cutoff: datetime = LAST_QUARTER) -> DataFram
         "fare_amount",
         "payment_type",
         "tip_amount",
-        f"{fare} * greatest({model.prediction()}, 0) AS predicted_tip",
+        (fare * clamp(model.prediction(), low=0)).alias("predicted_tip"),
     )
 
 
@@ -91,35 +91,42 @@ def estimate_passengers(
     It starts from raw rows, because staging has already replaced the missing counts by 1.
     """
     trips = keep_valid(raw, rules=rules).withColumnsRenamed(RENAMED)
-    is_example = f"passenger_count > 0 AND pickup_datetime < {clock.literal(cutoff)}"
+    is_example = (F.zeroifnull("passenger_count") > 0) & _is_before(cutoff)
     model = fit_effects(
         trips.where(is_example),
-        f"least(passenger_count, {_MOST_PASSENGERS})",
-        [_log_bands("trip_distance", 0.5, 50, 8, 500), _hour_of_week(30), *_zones(500)],
+        clamp("passenger_count", high=_MOST_PASSENGERS),
+        [
+            _log_bands("trip_distance", 0.5, 50, bands=8, shrinkage=500),
+            _hour_of_week(shrinkage=30),
+            *_zones(shrinkage=500),
+        ],
         default=1.0,
     )
-    return trips.where(f"({is_example}) IS NOT TRUE").selectExpr(
+    return trips.where(~is_example).select(
         "pickup_datetime",
         "dropoff_datetime",
         *ROUTE,
         "trip_distance",
         "passenger_count",
-        f"greatest({model.prediction()}, 1) AS predicted_passengers",
+        clamp(model.prediction(), low=1).alias("predicted_passengers"),
     )
 
 
+def _is_before(cutoff: datetime) -> Column:
+    return F.col("pickup_datetime") < clock.literal(cutoff)
+
+
 def _log_bands(column: str, low: float, high: float, bands: int, shrinkage: float) -> Factor:
     """Bands of equal ratio between two limits. Values beyond them join the outermost band."""
-    per_unit = constant(bands / math.log(high / low))
-    band = f"floor((ln({as_double(column)}) - {constant(math.log(low))}) * {per_unit})"
-    return Factor(f"least(greatest({band}, 0), {bands - 1})", bands, shrinkage)
+    band = F.floor((F.ln(column) - math.log(low)) * (bands / math.log(high / low)))
+    return Factor(clamp(band, 0, bands - 1), bands, shrinkage)
 
 
 def _hour_of_week(shrinkage: float) -> Factor:
     """The hour of the pickup, on weekdays and at weekends apart."""
-    level = f"hour(pickup_datetime) + if({clock.is_weekend('pickup_datetime')}, 24, 0)"
+    level = F.hour("pickup_datetime") + clock.is_weekend("pickup_datetime").cast("int") * 24
     return Factor(level, 48, shrinkage)
 
 
 def _zones(shrinkage: float) -> list[Factor]:
-    return [Factor(f"pmod({side}, {_ZONE_LEVELS})", _ZONE_LEVELS, shrinkage) for side in ROUTE]
+    return [Factor(F.pmod(side, _ZONE_LEVELS), _ZONE_LEVELS, shrinkage) for side in ROUTE]

@@ -1,15 +1,15 @@
 """The tariff behind each rate code, recovered by least squares."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import as_double
-from tripmart.operators.frames import named, with_columns
 
 MIN_TRIPS = 30
 
 # Relative sizes below which a variance, or the independence of two inputs, is rounding noise.
-_NO_VARIANCE = "1e-24D"
-_NO_INDEPENDENCE = "1e-11D"
+_NO_VARIANCE = 1e-24
+_NO_INDEPENDENCE = 1e-11
 
 
 def fit_fares(metrics: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
@@ -19,40 +19,34 @@ def fit_fares(metrics: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
     closed form. A code with too few trips, or whose miles and minutes cannot be told apart, gets
     nulls.
     """
-    trips = metrics.selectExpr(
+    trips = metrics.select(
         "rate_code_id",
-        "trip_distance AS miles",
-        f"{as_double('trip_duration_minutes')} AS minutes",
-        f"{as_double('fare_amount')} AS fare",
+        F.col("trip_distance").alias("miles"),
+        as_double("trip_duration_minutes").alias("minutes"),
+        as_double("fare_amount").alias("fare"),
     )
-    variables = ("miles", "minutes", "fare")
-    moments = trips.groupBy("rate_code_id").agg(
-        *named(
-            trip_count="count(*)",
-            **{f"mean_{name}": f"avg({name})" for name in variables},
-            **{f"var_{name}": f"var_pop({name})" for name in variables},
-            miles_minutes="covar_pop(miles, minutes)",
-            miles_fare="covar_pop(miles, fare)",
-            minutes_fare="covar_pop(minutes, fare)",
-        )
-    )
-    determinant = "var_miles * var_minutes - miles_minutes * miles_minutes"
+    mean_miles, mean_minutes, mean_fare = map(F.avg, ("miles", "minutes", "fare"))
+    var_miles, var_minutes, var_fare = map(F.var_pop, ("miles", "minutes", "fare"))
+    miles_minutes = F.covar_pop("miles", "minutes")
+    miles_fare, minutes_fare = F.covar_pop("miles", "fare"), F.covar_pop("minutes", "fare")
+
+    determinant = var_miles * var_minutes - miles_minutes**2
     is_solvable = (
-        f"trip_count >= {min_trips} "
-        f"AND var_miles > {_NO_VARIANCE} * mean_miles * mean_miles "
-        f"AND var_minutes > {_NO_VARIANCE} * mean_minutes * mean_minutes "
-        f"AND {determinant} > {_NO_INDEPENDENCE} * var_miles * var_minutes"
+        (F.count("*") >= min_trips)
+        & (var_miles > _NO_VARIANCE * mean_miles**2)
+        & (var_minutes > _NO_VARIANCE * mean_minutes**2)
+        & (determinant > _NO_INDEPENDENCE * var_miles * var_minutes)
     )
-    prices = with_columns(
-        with_columns(moments, determinant=f"CASE WHEN {is_solvable} THEN {determinant} END"),
-        per_mile="(miles_fare * var_minutes - minutes_fare * miles_minutes) / determinant",
-        per_minute="(minutes_fare * var_miles - miles_fare * miles_minutes) / determinant",
-    )
-    return prices.selectExpr(
-        "rate_code_id",
-        "trip_count",
-        "round(mean_fare - per_mile * mean_miles - per_minute * mean_minutes, 4) AS base_fare",
-        "round(per_mile, 4) AS per_mile",
-        "round(per_minute, 4) AS per_minute",
-        "round(sqrt(abs(var_fare - per_mile * miles_fare - per_minute * minutes_fare)), 4) AS rmse",
+    divisor = F.when(is_solvable, determinant)
+    per_mile = (miles_fare * var_minutes - minutes_fare * miles_minutes) / divisor
+    per_minute = (minutes_fare * var_miles - miles_fare * miles_minutes) / divisor
+    fit = {
+        "base_fare": mean_fare - per_mile * mean_miles - per_minute * mean_minutes,
+        "per_mile": per_mile,
+        "per_minute": per_minute,
+        "rmse": F.sqrt(F.abs(var_fare - per_mile * miles_fare - per_minute * minutes_fare)),
+    }
+    return trips.groupBy("rate_code_id").agg(
+        F.count("*").alias("trip_count"),
+        *(F.round(value, 4).alias(name) for name, value in fit.items()),
     )

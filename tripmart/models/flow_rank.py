@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.labels import constant
-from tripmart.operators.frames import fan_out, named, with_columns
+from tripmart.operators.zones import ROUTE
 from tripmart.session import checkpoint
 
 # Up to this many distinct routes, some 24 MB, the walk is iterated in memory.
@@ -28,25 +28,22 @@ def rank_zones(
     """
     if not 0 < damping < 1:
         raise ValueError(f"Damping must lie between 0 and 1, got {damping}.")
-    routes = checkpoint(
-        trips.groupBy(*named(origin="pu_location_id", destination="do_location_id")).agg(
-            *named(trips="count(*)")
-        )
-    )
-    ends = [
-        {"location_id": "origin", "trips_out": "trips", "trips_in": "0L"},
-        {"location_id": "destination", "trips_out": "0L", "trips_in": "trips"},
-    ]
+    routes = checkpoint(trips.groupBy(*ROUTE).count().toDF("origin", "destination", "trips"))
+    is_origin = F.col("side") == "origin"
     zones = (
-        fan_out(routes, ends)
+        routes.unpivot("trips", ["origin", "destination"], "side", "location_id")
         .groupBy("location_id")
-        .agg(*named(trips_out="sum(trips_out)", trips_in="sum(trips_in)"))
+        .agg(
+            F.sum(F.when(is_origin, F.col("trips")).otherwise(0)).alias("trips_out"),
+            F.sum(F.when(~is_origin, F.col("trips")).otherwise(0)).alias("trips_in"),
+        )
     )
     route_count = routes.count()
     if not route_count:
-        return with_columns(zones, score="CAST(NULL AS DOUBLE)")
-    walk = _walk_in_memory if route_count <= max_routes_in_memory else _walk_with_joins
-    return zones.join(walk(routes, zones, damping, tolerance), "location_id")
+        return zones.withColumn("score", F.lit(None).cast("double"))
+    if route_count <= max_routes_in_memory:
+        return zones.join(_walk_in_memory(routes, damping, tolerance), "location_id")
+    return _walk_with_joins(routes, zones, damping, tolerance)
 
 
 def _most_steps(damping: float, tolerance: float) -> int:
@@ -54,46 +51,38 @@ def _most_steps(damping: float, tolerance: float) -> int:
     return math.ceil(math.log(tolerance / 2) / math.log(damping))
 
 
-def _walk_in_memory(
-    routes: DataFrame, zones: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    table = routes.toArrow()
-    trips = table["trips"].to_numpy()
-    ids, positions = np.unique(
-        np.concatenate([table["origin"].to_numpy(), table["destination"].to_numpy()]),
-        return_inverse=True,
-    )
+def _walk_in_memory(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    *ends, trips = (column.to_numpy() for column in routes.toArrow().columns)
+    ids, positions = np.unique(np.concatenate(ends), return_inverse=True)
     origin, destination = np.split(positions, 2)
     chance = damping * trips / np.bincount(origin, trips)[origin]
     scores = np.full(len(ids), 1 / len(ids))
     for _ in range(_most_steps(damping, tolerance)):
         arrived = np.bincount(destination, scores[origin] * chance, minlength=len(ids))
         scores = arrived + (1 - arrived.sum()) / len(ids)
-    return zones.sparkSession.createDataFrame(pa.table({"location_id": ids, "score": scores}))
+    return routes.sparkSession.createDataFrame(pa.table({"location_id": ids, "score": scores}))
 
 
 def _walk_with_joins(
     routes: DataFrame, zones: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
-    zone_count = zones.count()
-    scores = checkpoint(with_columns(zones, score=constant(1 / zone_count), change="1D"))
+    zone_count, score = zones.count(), F.col("score")
+    scores = checkpoint(zones.withColumns({"score": F.lit(1 / zone_count), "change": F.lit(1.0)}))
     for _ in range(_most_steps(damping, tolerance)):
-        state = scores.selectExpr(
-            "sum(change) AS change", "sum(if(trips_out > 0, score, 0)) AS can_follow"
+        change, can_follow = scores.agg(
+            F.sum("change"), F.sum(F.when(F.col("trips_out") > 0, score))
         ).first()
-        if state.change < tolerance:
+        if change < tolerance:
             break
-        jump = constant((1 - damping * state.can_follow) / zone_count)
         arrivals = (
             routes.join(scores.withColumnRenamed("location_id", "origin"), "origin")
-            .groupBy(*named(location_id="destination"))
-            .agg(*named(arrived=f"{constant(damping)} * sum(score * trips / trips_out)"))
+            .groupBy(F.col("destination").alias("location_id"))
+            .agg(F.sum(score * F.col("trips") / F.col("trips_out")).alias("arrived"))
         )
-        new_score = f"coalesce(arrived, 0) + {jump}"
-        stepped = with_columns(
-            scores.join(arrivals, "location_id", "left"),
-            score=new_score,
-            change=f"abs({new_score} - score)",
+        new_score = damping * F.zeroifnull("arrived") + (1 - damping * can_follow) / zone_count
+        scores = checkpoint(
+            scores.join(arrivals, "location_id", "left")
+            .withColumns({"score": new_score, "change": F.abs(new_score - score)})
+            .drop("arrived")
         )
-        scores = checkpoint(stepped.drop("arrived"))
-    return scores.select("location_id", "score")
+    return scores.drop("change")

@@ -2,22 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripmart.functions.labels import constant
+from tripmart.functions.numbers import clamp
 from tripmart.models.effects import Factor, fit_effects
 from tripmart.operators.totals import trip_totals
 from tripmart.session import checkpoint
 
-# Fifty-two weeks: the same weekday at the same time of year.
-_YEAR_DAYS = 364
-
-_CALENDAR_FACTORS = (
-    Factor("weekday(trip_date)", 7, shrinkage=0.5),
-    Factor("month(trip_date) - 1", 12, shrinkage=0.5),
-    # A date is seen once a year, so it keeps little of its effect: enough to hint at a holiday.
-    Factor("(month(trip_date) - 1) * 31 + dayofmonth(trip_date) - 1", 372, shrinkage=5),
-)
+# This many weeks apart lies the same weekday at the same time of year.
+_YEAR_WEEKS = 52
 
 
 def forecast_daily_trips(
@@ -26,35 +20,40 @@ def forecast_daily_trips(
     cutoff: date = date(2025, 10, 1),
     last_day: date = date(2025, 12, 31),
 ) -> DataFrame:
-    """Forecast each day from ``cutoff`` to ``last_day`` from the days before, beside its real count.
+    """Forecast each day from ``cutoff`` to ``last_day`` from the days before, beside its count.
 
     Growth is the median change on the same day a year earlier. With that taken out, the weekday,
     the month and the date each multiply demand. Days without trips count as zero.
     """
     if not first_day < cutoff <= last_day:
         raise ValueError("Expected first_day < cutoff <= last_day.")
-    calendar = trips.sparkSession.sql(
-        f"SELECT explode(sequence(DATE '{first_day}', DATE '{last_day}')) AS trip_date"
-    )
+    calendar = trips.sparkSession.tvf.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     days = checkpoint(
-        calendar.join(trip_totals(trips, "trip_date", only=("trip_count",)), "trip_date", "left")
-        .selectExpr("trip_date", "coalesce(trip_count, 0) AS actual_trips")
-        .selectExpr("*", "log1p(actual_trips) AS level")
-    )
-    history = days.where(f"trip_date < DATE '{cutoff}'")
-    trend = f"{constant(_yearly_growth(history) / _YEAR_DAYS)} * datediff(trip_date, DATE '{cutoff}')"
-    model = fit_effects(history, f"level - {trend}", _CALENDAR_FACTORS, default=0.0)
-    return days.where(f"trip_date >= DATE '{cutoff}'").selectExpr(
-        "trip_date",
-        "actual_trips",
-        f"greatest(expm1({model.prediction()} + {trend}), 0) AS forecast_trips",
-    )
-
-
-def _yearly_growth(history: DataFrame) -> float:
-    """The median yearly change of the logarithm of demand; 0 with under a year of history."""
-    changes = history.selectExpr(
-        f"level - lag(level, {_YEAR_DAYS // 7}) "
-        "OVER (PARTITION BY weekday(trip_date) ORDER BY trip_date) AS change"
+        calendar.toDF("trip_date")
+        .join(trip_totals(trips, "trip_date", only=("trip_count",)), "trip_date", "left")
+        .select("trip_date", F.zeroifnull("trip_count").alias("actual_trips"))
     )
-    return changes.selectExpr("coalesce(median(change), 0)").first()[0]
+    is_history = F.col("trip_date") < cutoff
+    history = days.where(is_history).withColumn("level", F.log1p("actual_trips"))
+    trend = F.datediff("trip_date", F.lit(cutoff)) * _daily_growth(history)
+    model = fit_effects(history, F.col("level") - trend, _calendar_factors(), default=0.0)
+    forecast = clamp(F.expm1(model.prediction() + trend), low=0)
+    return days.where(~is_history).withColumn("forecast_trips", forecast)
+
+
+def _daily_growth(history: DataFrame) -> float:
+    """The typical daily change of the logarithm of demand; 0 with under a year of history."""
+    same_weekday = Window.partitionBy(F.weekday("trip_date")).orderBy("trip_date")
+    change = F.col("level") - F.lag("level", _YEAR_WEEKS).over(same_weekday)
+    (yearly,) = history.select(change.alias("change")).agg(F.median("change")).first()
+    return (yearly or 0.0) / (7 * _YEAR_WEEKS)
+
+
+def _calendar_factors() -> list[Factor]:
+    month = F.month("trip_date") - 1
+    return [
+        Factor(F.weekday("trip_date"), 7, shrinkage=0.5),
+        Factor(month, 12, shrinkage=0.5),
+        # A date is seen once a year, so it keeps little of its effect: enough to hint at a holiday.
+        Factor(month * 31 + F.dayofmonth("trip_date") - 1, 12 * 31, shrinkage=5),
+    ]

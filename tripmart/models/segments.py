@@ -2,10 +2,11 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.labels import constant
-from tripmart.functions.numbers import as_double
-from tripmart.operators.frames import named, small_table
+from tripmart.functions.columns import aliased, any_of
+from tripmart.functions.numbers import clamp
+from tripmart.operators.frames import small_table
 
 # Each coordinate is the standardised logarithm of a column.
 COORDINATES = {
@@ -14,10 +15,15 @@ COORDINATES = {
     "amount": "total_amount",
 }
 
+Centres = list[list[float]]
+
 # The grid that summarises the trips: five cells per unit of logarithm, 61 per axis at most.
 _CELLS_PER_UNIT = 5
 _LOWEST_CELL, _HIGHEST_CELL = -25, 35
 
+# A coordinate that spreads less than this is constant but for rounding.
+_NO_SPREAD = 1e-9
+
 _STARTS = 6
 _GRID_STEPS = 100
 _MAX_PASSES = 100
@@ -30,12 +36,12 @@ _SCHEMA = "segment_no INT, trip_count BIGINT, " + ", ".join(
 def segment_trips(metrics: DataFrame, segments: int = 4, tolerance: float = 0.05) -> DataFrame:
     """The centres of ``segments`` kinds of ride, with the number of trips nearest to each.
 
-    Plain k-means would scan the trips dozens of times. Here one scan condenses them into a grid,
-    on which the centres are found. Further scans over all trips, normally one, count each centre's
-    trips and move it until it lies within ``tolerance`` of their mean.
+    Plain k-means would scan the trips dozens of times. Here one scan condenses them into a grid of
+    a fixed size, which gives good starting centres. Further scans over all trips, normally one,
+    count each centre's trips and move it until it lies within ``tolerance`` of their mean.
     """
     logs = metrics.where("trip_duration_minutes > 0").select(
-        *named(**{name: f"ln({as_double(column)})" for name, column in COORDINATES.items()})
+        [F.ln(column).alias(name) for name, column in COORDINATES.items()]
     )
     weights, cells, variances = _grid(logs)
     if not len(weights):
@@ -43,38 +49,35 @@ def segment_trips(metrics: DataFrame, segments: int = 4, tolerance: float = 0.05
 
     mean = np.average(cells, axis=0, weights=weights)
     spread = np.sqrt(np.average(variances + (cells - mean) ** 2, axis=0, weights=weights))
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 1e-9)
-    points = logs.selectExpr(
-        *(
-            f"({name} - {constant(mean[axis])}) * {constant(scale[axis])} AS {name}"
-            for axis, name in enumerate(COORDINATES)
-        )
+    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > _NO_SPREAD)
+    points = logs.withColumns(
+        {name: (F.col(name) - mean[axis]) * scale[axis] for axis, name in enumerate(COORDINATES)}
     )
-    start = _cluster_cells((cells - mean) * scale, weights, segments)
+    start = _starting_centres((cells - mean) * scale, weights, segments)
     centres, counts = _settle(points, start, segments, tolerance)
-    rows = [
-        {"segment_no": number + 1, "trip_count": counts[number]}
-        | {f"centre_{name}": value for name, value in zip(COORDINATES, centre, strict=True)}
-        for number, centre in enumerate(centres)
-    ]
+    rows = [(number + 1, counts[number], *centre) for number, centre in enumerate(centres)]
     return small_table(metrics.sparkSession, rows, _SCHEMA)
 
 
 def _grid(logs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number, mean and variance of the points in each occupied cell."""
     cell = {
-        f"cell_{name}": f"least(greatest(floor({name} * {_CELLS_PER_UNIT}), {_LOWEST_CELL}), "
-        f"{_HIGHEST_CELL})"
+        f"cell_{name}": clamp(F.floor(F.col(name) * _CELLS_PER_UNIT), _LOWEST_CELL, _HIGHEST_CELL)
         for name in COORDINATES
     }
-    moments = {f"{kind}_{name}": f"{kind}({name})" for kind in ("avg", "var_pop") for name in COORDINATES}
-    table = logs.groupBy(*named(**cell)).agg(*named(points="count(*)", **moments)).toArrow()
-    table = table.sort_by([(name, "ascending") for name in cell])
-    means, variances = np.hsplit(np.column_stack([table[name].to_numpy() for name in moments]), 2)
-    return table["points"].to_numpy(), means, variances
+    means = {f"mean_{name}": F.avg(name) for name in COORDINATES}
+    variances = {f"variance_{name}": F.var_pop(name) for name in COORDINATES}
+    grid = (
+        logs.groupBy(*aliased(cell))
+        .agg(F.count("*").alias("points"), *aliased(means | variances))
+        .toArrow()
+        .to_pandas()
+        .sort_values(list(cell))
+    )
+    return grid["points"].to_numpy(), grid[list(means)].to_numpy(), grid[list(variances)].to_numpy()
 
 
-def _cluster_cells(cells: np.ndarray, weights: np.ndarray, segments: int) -> list[list[float]]:
+def _starting_centres(cells: np.ndarray, weights: np.ndarray, segments: int) -> Centres:
     """Weighted k-means on the grid: the best of a few seeded k-means++ starts."""
     random = np.random.default_rng(0)
 
@@ -100,8 +103,8 @@ def _cluster_cells(cells: np.ndarray, weights: np.ndarray, segments: int) -> lis
 
 
 def _settle(
-    points: DataFrame, centres: list[list[float]], segments: int, tolerance: float
-) -> tuple[list[list[float]], dict[int, int]]:
+    points: DataFrame, centres: Centres, segments: int, tolerance: float
+) -> tuple[Centres, dict[int, int]]:
     """Lloyd's steps over all trips. A missing centre is put on the trip that is served worst."""
     for _ in range(_MAX_PASSES):
         centres = sorted(centres)
@@ -109,7 +112,7 @@ def _settle(
         means = [group.mean for group in groups]
         varied = [group for group in groups if group.is_varied]
         if len(groups) < segments and varied:
-            means.append(max(varied, key=lambda group: group.worst_distance).worst_point)
+            means.append(max(varied, key=lambda group: group.worst_gap).worst_point)
         elif len(groups) == len(centres) and all(
             np.linalg.norm(np.subtract(group.mean, centres[group.centre_no])) <= tolerance
             for group in groups
@@ -119,28 +122,23 @@ def _settle(
     raise RuntimeError(f"The centres did not settle within {_MAX_PASSES} passes.")
 
 
-def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+def _assign(points: DataFrame, centres: Centres) -> DataFrame:
     """One row for each centre that is the nearest to some point, ties going to the first."""
+    axes = list(map(F.col, COORDINATES))
     gaps = {
-        f"gap_{number}": " + ".join(
-            f"({name} - {constant(value)}) * ({name} - {constant(value)})"
-            for name, value in zip(COORDINATES, centre, strict=True)
-        )
+        f"gap_{number}": sum((axis - value) ** 2 for axis, value in zip(axes, centre, strict=True))
         for number, centre in enumerate(centres)
     }
-    smallest = f"least({', '.join(gaps)})" if len(gaps) > 1 else "gap_0"
-    nearest = " ".join(f"WHEN {gap} THEN {number}" for number, gap in enumerate(gaps))
+    nearest = (F.when(F.col(gap) == F.col("gap"), number) for number, gap in enumerate(gaps))
     return (
-        points.select("*", *named(**gaps))
-        .selectExpr("*", f"{smallest} AS gap")
-        .groupBy(*named(centre_no=f"CASE gap {nearest} END"))
+        points.withColumns(gaps)
+        .withColumn("gap", F.least(*gaps, F.lit(np.inf)))
+        .groupBy(F.coalesce(*nearest).alias("centre_no"))
         .agg(
-            *named(
-                points="count(*)",
-                mean=f"array({', '.join(f'avg({name})' for name in COORDINATES)})",
-                is_varied=" OR ".join(f"min({name}) < max({name})" for name in COORDINATES),
-                worst_distance="max(gap)",
-                worst_point=f"array({', '.join(f'max_by({name}, gap)' for name in COORDINATES)})",
-            )
+            F.count("*").alias("points"),
+            F.array(*map(F.avg, axes)).alias("mean"),
+            any_of(F.min(axis) < F.max(axis) for axis in axes).alias("is_varied"),
+            F.max("gap").alias("worst_gap"),
+            F.array(*(F.max_by(axis, "gap") for axis in axes)).alias("worst_point"),
         )
     )

@@ -1,21 +1,44 @@
 """Plausible speeds per hour of day, found by trimming outliers again and again."""
 
 import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from tripmart.functions.labels import constant
-from tripmart.operators.frames import named
+from tripmart.functions.labels import pick
 from tripmart.operators.metrics import miles_per_hour
 from tripmart.operators.quantiles import value_counts
 from tripmart.session import scratch_table
 
-# The kept speeds of one hour: lowest, highest, and a value near their mean.
-Limits = tuple[float, float, float]
-
 # A speed exactly at the limit stays, whichever way the last digit of the limit was rounded.
 _SLACK = 1 + 1e-12
 
+# Moments are taken about a value near the mean, so that the variance keeps its digits.
+_KEPT_SPEEDS = """
+    SELECT pickup_hour,
+           sum(frequency) AS trip_count,
+           sum(kept) AS kept_trips,
+           sum(kept * value) / kept_trips AS mean_speed,
+           sqrt(greatest(
+               sum(kept * offset * offset) / kept_trips - pow(sum(kept * offset) / kept_trips, 2), 0
+           )) AS std_speed,
+           min(value) FILTER (WHERE kept > 0) AS min_speed,
+           max(value) FILTER (WHERE kept > 0) AS max_speed
+    FROM (
+        SELECT *, if(value BETWEEN low AND high, frequency, 0) AS kept, value - centre AS offset
+        FROM {speeds}
+    )
+    GROUP BY pickup_hour"""
+
+
+class _Limits(NamedTuple):
+    """The speeds that one hour still keeps, and a value near their mean."""
+
+    low: float = -math.inf
+    high: float = math.inf
+    centre: float = 0.0
+
 
 def trim_speeds(metrics: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Per pickup hour, the trips left after dropping those far from the mean speed, repeatedly.
@@ -24,51 +47,36 @@ def trim_speeds(metrics: DataFrame, deviations: float = 3.0, max_passes: int = 1
     the trips still kept. What is kept is thus always one interval of speeds. The trips are scanned
     once, into counts per hour and speed; a pass reads those and moves 24 pairs of limits.
     """
-    speed = miles_per_hour("trip_distance", "trip_duration_minutes")
-    timed = metrics.where("trip_duration_minutes > 0")
-    speeds = scratch_table(value_counts(timed, speed, "pickup_hour"), "speeds")
+    if deviations < 1:
+        raise ValueError(f"Under one standard deviation could drop every trip, got {deviations}.")
+    timed = metrics.where("trip_duration_minutes > 0").withColumn(
+        "value", miles_per_hour("trip_distance", "trip_duration_minutes")
+    )
+    speeds = scratch_table(value_counts(timed, "pickup_hour"), "speeds")
 
-    limits: list[Limits] = [(-math.inf, math.inf, 0.0)] * 24
+    limits = [_Limits()] * 24
     for _ in range(max_passes):
-        hours = _describe_kept(speeds, limits).collect()
-        for hour in hours:
-            limits[hour.pickup_hour] = _narrowed(hour, deviations)
-        if all(limits[h.pickup_hour][:2] == (h.min_speed, h.max_speed) for h in hours):
+        drops_any = False
+        for hour in _describe_kept(speeds, limits).collect():
+            limits[hour.pickup_hour] = narrowed = _narrowed(hour, deviations)
+            drops_any |= narrowed.low > hour.min_speed or narrowed.high < hour.max_speed
+        if not drops_any:
             break
     return _describe_kept(speeds, limits).drop("min_speed")
 
 
-def _narrowed(hour: Row, deviations: float) -> Limits:
+def _narrowed(hour: Row, deviations: float) -> _Limits:
     if hour.min_speed == hour.max_speed:
-        return hour.min_speed, hour.max_speed, hour.max_speed
+        return _Limits(hour.min_speed, hour.max_speed, centre=hour.max_speed)
     reach = deviations * hour.std_speed * _SLACK
-    return (
+    return _Limits(
         max(hour.min_speed, hour.mean_speed - reach),
         min(hour.max_speed, hour.mean_speed + reach),
-        hour.mean_speed,
+        centre=hour.mean_speed,
     )
 
 
-def _describe_kept(speeds: DataFrame, limits: list[Limits]) -> DataFrame:
-    """Moments are taken about a value near the mean, so that the variance keeps its digits."""
-    low, high, centre = (
-        f"get(array({', '.join(map(constant, column))}), pickup_hour)"
-        for column in zip(*limits, strict=True)
-    )
-    weighted = speeds.selectExpr(
-        "*",
-        f"if(value BETWEEN {low} AND {high}, frequency, 0) AS kept",
-        f"value - {centre} AS offset",
-    )
-    mean_offset = "sum(kept * offset) / sum(kept)"
-    variance = f"sum(kept * offset * offset) / sum(kept) - pow({mean_offset}, 2)"
-    return weighted.groupBy("pickup_hour").agg(
-        *named(
-            trip_count="sum(frequency)",
-            kept_trips="sum(kept)",
-            mean_speed="sum(kept * value) / sum(kept)",
-            std_speed=f"sqrt(greatest({variance}, 0))",
-            min_speed="min(if(kept > 0, value, NULL))",
-            max_speed="max(if(kept > 0, value, NULL))",
-        )
-    )
+def _describe_kept(speeds: DataFrame, limits: Sequence[_Limits]) -> DataFrame:
+    by_hour = zip(_Limits._fields, zip(*limits, strict=True), strict=True)
+    limited = speeds.withColumns({name: pick("pickup_hour", values) for name, values in by_hour})
+    return speeds.sparkSession.sql(_KEPT_SPEEDS, speeds=limited)

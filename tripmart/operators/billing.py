@@ -1,14 +1,17 @@
 """Do the bills add up? Gaps between totals and components, and revenue that was reversed."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions import clock, money
-from tripmart.functions.labels import constant
+from tripmart.functions.columns import ColumnOrName, as_column
 from tripmart.functions.numbers import as_double, percent, ratio
 from tripmart.operators.cleaning import RENAMED
-from tripmart.operators.frames import broadcast_if_small, fan_out, named, with_columns
+from tripmart.operators.frames import broadcast_if_small
 from tripmart.schemas import COMPONENTS, MONEY_COLUMNS, TRIP_KEY
 from tripmart.session import scratch_table
 
@@ -19,20 +22,20 @@ TOLERANCE_CENTS = 1
 SUSPECTS = ("congestion_surcharge", "extra")
 
 
-def gap_cents(total: str = "total_amount", parts: Sequence[str] = COMPONENTS) -> str:
+def gap_cents(total: str = "total_amount", parts: Sequence[str] = COMPONENTS) -> Column:
     """The total minus its parts, in whole cents. Null parts are 0; a null total has no gap."""
-    added = " + ".join(f"coalesce({as_double(part)}, 0)" for part in parts)
-    return money.whole_cents(f"{as_double(total)} - ({added})")
+    added = reduce(add, (F.zeroifnull(as_double(part)) for part in parts))
+    return money.whole_cents(as_double(total) - added)
 
 
-def is_mismatch(gap: str, tolerance_cents: int = TOLERANCE_CENTS) -> str:
+def is_mismatch(gap: ColumnOrName, tolerance_cents: int = TOLERANCE_CENTS) -> Column:
     """Whether a gap in cents is too large to be rounding."""
-    return f"abs({gap}) > {tolerance_cents}"
+    return F.abs(gap) > tolerance_cents
 
 
-def is_explained_by(gap: str, suspect: str) -> str:
+def is_explained_by(gap: ColumnOrName, suspect: str) -> Column:
     """Whether a gap in cents is a mismatch of exactly plus or minus one charge."""
-    return f"{is_mismatch(gap)} AND abs({gap}) = abs({money.whole_cents(suspect)})"
+    return is_mismatch(gap) & (F.abs(gap) == F.abs(money.whole_cents(suspect)))
 
 
 def total_mismatches(
@@ -43,51 +46,40 @@ def total_mismatches(
 ) -> DataFrame:
     """The rows whose total differs from the sum of its parts, with the signed ``gap``."""
     gap = gap_cents(total, parts)
-    return with_columns(trips.where(is_mismatch(gap, tolerance_cents)), gap=_in_dollars(gap))
+    return trips.where(is_mismatch(gap, tolerance_cents)).withColumn("gap", _in_dollars(gap))
 
 
 def gap_attribution(trips: DataFrame, suspects: Sequence[str] = SUSPECTS) -> DataFrame:
     """How many mismatches each suspect charge explains. A row may count for several."""
-    counts = with_columns(trips, gap=gap_cents()).agg(
-        *named(mismatch_rows=f"count_if({is_mismatch('gap')})"),
-        *named(**{name: f"count_if({is_explained_by('gap', name)})" for name in suspects}),
+    counts = trips.withColumn("gap", gap_cents()).agg(
+        F.count_if(is_mismatch("gap")).alias("mismatch_rows"),
+        *(F.count_if(is_explained_by("gap", name)).alias(name) for name in suspects),
     )
-    return fan_out(
-        counts,
-        [
-            {
-                "suspect": constant(name),
-                "mismatch_rows": "mismatch_rows",
-                "explained_rows": name,
-                "explained_pct": percent(name, "mismatch_rows"),
-            }
-            for name in suspects
-        ],
+    return counts.unpivot("mismatch_rows", list(suspects), "suspect", "explained_rows").select(
+        "suspect",
+        "mismatch_rows",
+        "explained_rows",
+        percent("explained_rows", "mismatch_rows").alias("explained_pct"),
     )
 
 
 def gap_distribution(trips: DataFrame) -> DataFrame:
     """How often each non-zero gap occurs, which tells systematic surcharges from noise."""
-    counts = trips.groupBy(*named(gap=gap_cents())).agg(*named(row_count="count(*)"))
+    counts = trips.groupBy(gap_cents().alias("gap")).agg(F.count("*").alias("row_count"))
     # Naming the count keeps Spark from pushing the filter down and working out each gap twice.
-    return counts.where("gap * row_count != 0").selectExpr(
-        f"{_in_dollars('gap')} AS gap", "row_count"
-    )
+    return counts.where("gap * row_count != 0").withColumn("gap", _in_dollars("gap"))
 
 
 def revenue_by_component(trips: DataFrame) -> DataFrame:
     """Each month's revenue from clean trips, split into its charges and an unexplained rest."""
-    sums = trips.groupBy(*named(month=clock.month_of("pickup_datetime"))).agg(
-        *named(**{name: f"coalesce({money.exact_sum(name)}, 0)" for name in MONEY_COLUMNS})
-    )
-    amounts = {name: name for name in COMPONENTS}
-    amounts["unexplained"] = f"CAST(total_amount - ({' + '.join(COMPONENTS)}) AS DECIMAL(22, 2))"
-    rows = [{"component": constant(name), "amount": amount} for name, amount in amounts.items()]
-    return fan_out(sums, rows, "month", "total_amount").selectExpr(
-        f"{clock.year_month('month')} AS year_month",
-        "component",
-        "amount",
-        f"{ratio('amount', 'total_amount')} AS revenue_share",
+    sums = (F.zeroifnull(money.exact_sum(name)).alias(name) for name in MONEY_COLUMNS)
+    rest = F.col("total_amount") - reduce(add, map(F.col, COMPONENTS))
+    amounts = [*COMPONENTS, rest.cast("decimal(22,2)").alias("unexplained")]
+    return (
+        _per_month(trips, *sums)
+        .unpivot(["year_month", "total_amount"], amounts, "component", "amount")
+        .withColumn("revenue_share", ratio("amount", "total_amount"))
+        .drop("total_amount")
     )
 
 
@@ -97,25 +89,28 @@ def reversed_revenue(trips: DataFrame, raw: DataFrame) -> DataFrame:
     Cleaning drops a reversal but keeps the trip that it reverses, so the marts count revenue that
     was paid back. A reversal repeats the trip's key and has exactly the opposite fare.
     """
-    reversals = raw.where("total_amount < 0 AND fare_amount < 0").selectExpr(
-        *(f"{name} AS {RENAMED[name]}" for name in TRIP_KEY), "-fare_amount AS fare_amount"
+    reversals = (
+        raw.where("total_amount < 0 AND fare_amount < 0")
+        .select(*TRIP_KEY, F.negative("fare_amount").alias("fare_amount"))
+        .withColumnsRenamed(RENAMED)
+        .distinct()
     )
-    key = reversals.columns
-    marks = scratch_table(with_columns(reversals.distinct(), is_reversed="true"), "reversals")
-    return (
-        trips.join(broadcast_if_small(marks), key, "left")
-        .groupBy(*named(month=clock.month_of("pickup_datetime")))
-        .agg(
-            *named(
-                trip_count="count(*)",
-                total_revenue=money.exact_sum("total_amount"),
-                reversed_trips="count(is_reversed)",
-                reversed_revenue=money.exact_sum("if(is_reversed, total_amount, 0)"),
-            )
-        )
-        .selectExpr(f"{clock.year_month('month')} AS year_month", "* EXCEPT (month)")
+    marks = scratch_table(reversals.withColumn("is_reversed", F.lit(True)), "reversals")
+    paid_back = F.when(F.col("is_reversed"), F.col("total_amount"))
+    return _per_month(
+        trips.join(broadcast_if_small(marks), reversals.columns, "left"),
+        F.count("*").alias("trip_count"),
+        money.exact_sum("total_amount").alias("total_revenue"),
+        F.count("is_reversed").alias("reversed_trips"),
+        F.zeroifnull(money.exact_sum(paid_back)).alias("reversed_revenue"),
     )
 
 
-def _in_dollars(gap: str) -> str:
-    return money.from_cents(f"CAST({gap} AS BIGINT)", precision=14)
+def _per_month(trips: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate by pickup month, which is turned into text only afterwards."""
+    months = trips.groupBy(clock.month_of("pickup_datetime").alias("year_month")).agg(*aggregates)
+    return months.withColumn("year_month", clock.year_month("year_month"))
+
+
+def _in_dollars(gap: ColumnOrName) -> Column:
+    return money.from_cents(as_column(gap).cast("bigint"), precision=14)

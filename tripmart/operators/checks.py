@@ -1,15 +1,19 @@
 """Declarative data checks that work on any table.
 
-A check passes when nothing offends it. Nulls offend only ``not_null``.
+A check passes when nothing offends it. Nulls offend only ``not_null``. Rules are held as SQL text,
+so that a suite can be declared without a Spark session.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.labels import code_label, constant
-from tripmart.operators.frames import fan_out, named, union_all, with_columns
+from tripmart.functions import sql
+from tripmart.functions.labels import pick
+from tripmart.operators.frames import union_all
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -21,7 +25,7 @@ class DataCheckError(Exception):
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A rule about one column, and how much it matters when it is broken."""
 
     column: str
@@ -32,9 +36,13 @@ class Check:
         if self.severity not in (WARN, ERROR):
             raise ValueError(f"Severity must be {WARN!r} or {ERROR!r}, got {self.severity!r}.")
 
+    @abstractmethod
     def offenders(self, frame: DataFrame, tables: Tables | None = None) -> DataFrame:
         """One row per failure in ``frame``. ``tables`` holds the parents of relationships."""
-        raise NotImplementedError
+
+
+# The checks of each table, by the table's name.
+Suite = Mapping[str, Sequence[Check]]
 
 
 @dataclass(frozen=True)
@@ -52,7 +60,7 @@ class ValueCheck(RowCheck):
     """A check whose failures are the distinct offending values rather than the rows."""
 
     def offenders(self, frame: DataFrame, tables: Tables | None = None) -> DataFrame:
-        return frame.where(self.offends).groupBy(self.column).agg(*named(occurrences="count(*)"))
+        return _occurrences(frame.where(self.offends), self.column)
 
 
 @dataclass(frozen=True)
@@ -71,10 +79,10 @@ class RelationshipCheck(Check):
     parent_column: str
 
     def offenders(self, frame: DataFrame, tables: Tables | None = None) -> DataFrame:
-        if self.parent not in (tables or {}):
+        if not tables or self.parent not in tables:
             raise KeyError(f"Checking {self.column} needs the table {self.parent!r}.")
-        keys = tables[self.parent].selectExpr(f"{self.parent_column} AS {self.column}")
-        return frame.where(f"{self.column} IS NOT NULL").join(keys, self.column, "left_anti")
+        keys = tables[self.parent].select(self.parent_column).toDF(self.column)
+        return frame.where(F.isnotnull(self.column)).join(keys, self.column, "left_anti")
 
 
 def not_null(column: str, severity: str = ERROR) -> RowCheck:
@@ -89,7 +97,7 @@ def unique(column: str, severity: str = ERROR) -> UniqueCheck:
 
 def accepted_values(column: str, values: Iterable[int | str], severity: str = ERROR) -> ValueCheck:
     """Every value of the column is in the list."""
-    listed = ", ".join(map(constant, values))
+    listed = ", ".join(map(sql.literal, values))
     return ValueCheck(column, "accepted_values", severity, f"{column} NOT IN ({listed})")
 
 
@@ -106,12 +114,12 @@ def accepted_range(
     tests = [f"{column} {side} {limit}" for side, limit in limits.items() if limit is not None]
     if not tests:
         raise ValueError(f"The range of {column} needs a lower or an upper limit.")
-    return RowCheck(column, "accepted_range", severity, f"({' OR '.join(tests)})")
+    return RowCheck(column, "accepted_range", severity, " OR ".join(tests))
 
 
 def expression(column: str, rule: str, severity: str = ERROR) -> RowCheck:
     """The SQL predicate ``rule``, which may use any column of the row, is never false."""
-    return RowCheck(column, "expression", severity, f"(NOT ({rule}))")
+    return RowCheck(column, "expression", severity, f"NOT ({rule})")
 
 
 def relationship(
@@ -124,61 +132,60 @@ def relationship(
 def repeated_keys(frame: DataFrame, *key: str) -> DataFrame:
     """The complete keys that occur more than once, with their ``occurrences``."""
     complete = frame.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
-    return complete.groupBy(*key).agg(*named(occurrences="count(*)")).where("occurrences > 1")
-
-
-def offending_rows(frame: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """One row per input row and failed check, from one scan, led by its column and severity."""
-    tests = [check.offends for check in checks]
-    columns = {number: check.column for number, check in enumerate(checks)}
-    severities = {number: check.severity for number, check in enumerate(checks)}
-    return (
-        frame.where(" OR ".join(tests))
-        .selectExpr(f"posexplode(array({', '.join(tests)})) AS (check_no, offends)", "*")
-        .where("offends")
-        .selectExpr(
-            f"{code_label('check_no', columns)} AS column_name",
-            f"{code_label('check_no', severities)} AS severity",
-            "* EXCEPT (check_no, offends)",
-        )
-    )
+    return _occurrences(complete, *key).where("occurrences > 1")
 
 
-def with_offending_value(rows: DataFrame, checks: Sequence[Check], data_type: str) -> DataFrame:
-    """Add to the result of ``offending_rows`` the checked column's content as ``value``."""
-    branches = " ".join(
-        f"WHEN '{check.column}' THEN CAST({check.column} AS {data_type})" for check in checks
-    )
-    return with_columns(rows, value=f"CASE column_name {branches} END")
+def offending_rows(
+    frame: DataFrame, checks: Sequence[RowCheck], value_type: str | None = None
+) -> DataFrame:
+    """One row per input row and failed check, from one scan, led by its column and severity.
 
-
-def offending_values(frame: DataFrame, checks: Sequence[RowCheck], data_type: str) -> DataFrame:
+    Given a ``value_type``, the content of the checked column follows as ``value`` of that type.
+    """
+    numbered = dict(enumerate(checks))
+    rows = _with_failed_check(frame, numbered)
+    if value_type:
+        rows = rows.withColumn("value", _checked_value(numbered, value_type))
+    return rows.select(
+        pick("check_no", [check.column for check in checks]).alias("column_name"),
+        pick("check_no", [check.severity for check in checks]).alias("severity"),
+        "*",
+    ).drop("check_no")
+
+
+def offending_values(frame: DataFrame, checks: Sequence[RowCheck], value_type: str) -> DataFrame:
     """One row per check and distinct offending value, with its ``occurrences``."""
-    rows = with_offending_value(offending_rows(frame, checks), checks, data_type)
-    return rows.groupBy("column_name", "value").agg(*named(occurrences="count(*)"))
+    return _occurrences(offending_rows(frame, checks, value_type), "column_name", "value")
 
 
-def run_checks(frame: DataFrame, checks: Sequence[Check], tables: Tables | None = None) -> DataFrame:
-    """One row per check with its ``failures`` and ``status``.
+def run_checks(tables: Tables, suite: Suite) -> DataFrame:
+    """One row per check, with the name of its table as ``layer``, its ``failures`` and ``status``.
 
-    All checks on single rows and values share one scan of the table, however many there are.
+    A table's checks on single rows and values share one filtered scan, however many there are.
+    Where Parquet's statistics show that nothing offends, that scan reads no rows at all.
     """
-    row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    results = [
-        check.offenders(frame, tables).agg(*named(**_verdict(check, "count(*)")))
-        for check in checks
-        if not isinstance(check, RowCheck)
-    ]
-    if row_checks:
-        results.append(_run_row_checks(frame, row_checks))
-    return union_all(results)
-
-
-def run_suite(tables: Tables, suite: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """``run_checks`` for every table that ``suite`` names, with that name as ``layer``."""
-    return union_all(
-        run_checks(tables[name], checks, tables).selectExpr(f"{constant(name)} AS layer", "*")
-        for name, checks in suite.items()
+    declared = [(layer, check) for layer, checks in suite.items() for check in checks]
+    if not declared:
+        raise ValueError("The suite has no checks.")
+    layers, checks = zip(*declared, strict=True)
+
+    spark = tables[layers[0]].sparkSession
+    counts = [spark.range(len(checks), numPartitions=1).select(F.col("id").cast("int"), F.lit(0))]
+    for layer in suite:
+        own = {number: check for number, check in enumerate(checks) if layers[number] == layer}
+        counts.extend(_failure_counts(tables[layer], own, tables))
+    totals = (
+        union_all(count.toDF("check_no", "failures") for count in counts)
+        .groupBy("check_no")
+        .agg(F.sum("failures").alias("failures"))
+    )
+    severity = pick("check_no", [check.severity for check in checks])
+    return totals.select(
+        pick("check_no", layers).alias("layer"),
+        pick("check_no", [check.column for check in checks]).alias("column_name"),
+        pick("check_no", [check.kind for check in checks]).alias("kind"),
+        "failures",
+        F.when(F.col("failures") > 0, severity).otherwise(PASS).alias("status"),
     )
 
 
@@ -187,41 +194,54 @@ def worst_status(statuses: Iterable[str]) -> str:
     return max(statuses, key=(PASS, WARN, ERROR).index, default=PASS)
 
 
-def require(frame: DataFrame, checks: Sequence[Check]) -> None:
+def require(tables: Tables, suite: Suite) -> None:
     """Raise ``DataCheckError`` if a check of severity ``error`` fails."""
-    failed = [row for row in run_checks(frame, checks).collect() if row.status == ERROR]
+    failed = [
+        f"{verdict.layer}.{verdict.column_name} fails {verdict.kind}: {verdict.failures}"
+        for verdict in run_checks(tables, suite).collect()
+        if verdict.status == ERROR
+    ]
     if failed:
-        raise DataCheckError(
-            "; ".join(f"{row.column_name} {row.kind}: {row.failures} failures" for row in failed)
+        raise DataCheckError("; ".join(sorted(failed)))
+
+
+def _failure_counts(
+    frame: DataFrame, checks: Mapping[int, Check], tables: Tables
+) -> Iterator[DataFrame]:
+    """Frames of a check's number and a count. A check's counts add up to its failures."""
+    row_checks = {number: check for number, check in checks.items() if isinstance(check, RowCheck)}
+    for number, check in checks.items():
+        if number not in row_checks:
+            yield check.offenders(frame, tables).select(F.lit(number), F.lit(1))
+    if not row_checks:
+        return
+    failed = _with_failed_check(frame, row_checks)
+    by_value = {number: check for number, check in checks.items() if isinstance(check, ValueCheck)}
+    if not by_value:
+        yield failed.select("check_no", F.lit(1))
+        return
+    # Only checks that count distinct values have a value here. The others count their rows.
+    values = failed.select("check_no", _checked_value(by_value, "string").alias("value"))
+    failures = F.nvl2("value", F.lit(1), "occurrences")
+    yield _occurrences(values, "check_no", "value").select("check_no", failures)
+
+
+def _with_failed_check(frame: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
+    """Each row once for every check that it fails, with that check's number as ``check_no``."""
+    offends_any = " OR ".join(f"({check.offends})" for check in checks.values())
+    failed = F.array(*(F.when(F.expr(check.offends), number) for number, check in checks.items()))
+    rows = frame.where(offends_any).withColumn("check_no", F.explode(failed))
+    return rows.where("check_no IS NOT NULL")
+
+
+def _checked_value(checks: Mapping[int, Check], data_type: str) -> Column:
+    return F.coalesce(
+        *(
+            F.when(F.col("check_no") == number, F.col(check.column).cast(data_type))
+            for number, check in checks.items()
         )
+    )
 
 
-def _run_row_checks(frame: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """Count offending rows, grouped by the offending values that have to be counted as distinct.
-
-    Those values are null in every sound row, so the table collapses to a few groups before the
-    shuffle and the distinct counts run on these alone.
-    """
-    slots = {f"check_{number}": check for number, check in enumerate(checks)}
-    values, rows = {}, {}
-    for slot, check in slots.items():
-        if isinstance(check, ValueCheck):
-            values[slot] = f"CASE WHEN {check.offends} THEN {check.column} END"
-        else:
-            rows[slot] = f"count_if({check.offends})"
-    failures = frame.groupBy(*named(**values)).agg(*named(row_count="count(*)", **rows))
-    if values:
-        failures = failures.agg(
-            *named(**{slot: f"count(DISTINCT {slot})" for slot in values}),
-            *named(**{slot: f"coalesce(sum({slot}), 0)" for slot in rows}),
-        )
-    return fan_out(failures, [_verdict(check, slot) for slot, check in slots.items()])
-
-
-def _verdict(check: Check, failures: str) -> dict[str, str]:
-    return {
-        "column_name": constant(check.column),
-        "kind": constant(check.kind),
-        "failures": failures,
-        "status": f"if({failures} = 0, '{PASS}', '{check.severity}')",
-    }
+def _occurrences(frame: DataFrame, *key: str) -> DataFrame:
+    return frame.groupBy(*key).agg(F.count("*").alias("occurrences"))

@@ -1,17 +1,18 @@
 """From raw rows to clean trips: the validity rules and the staging projection.
 
-Cleaning is one filter and one projection. It never shuffles and never removes repeats.
+Cleaning is one filter and one projection. It never shuffles and never removes repeats. Both are
+written in SQL, so that DataFrames, streams and the staging view in the catalog share them.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions import clock
-from tripmart.functions.labels import code_label
+from tripmart import codes
+from tripmart.functions import sql
 from tripmart.functions.numbers import non_negative, positive
-from tripmart.operators.frames import with_columns
 from tripmart.schemas import DROPOFF, LINEAGE, PICKUP, SOURCE_COLUMNS
 
 # Staging names of the raw columns that are renamed.
@@ -24,52 +25,17 @@ RENAMED = {
     "dolocationid": "do_location_id",
 }
 
-# The vendor, tariff and payment codes of the trip data dictionary, with their published labels.
-VENDORS = {
-    1: "Creative Mobile Technologies",
-    2: "Curb Mobility",
-    6: "Myle Technologies",
-    7: "Helix",
-}
-RATE_CODES = {
-    1: "Standard rate",
-    2: "JFK",
-    3: "Newark",
-    4: "Nassau or Westchester",
-    5: "Negotiated fare",
-    6: "Group ride",
-    99: "Null/unknown",
-}
-PAYMENT_TYPES = {
-    0: "Flex Fare trip",
-    1: "Credit card",
-    2: "Cash",
-    3: "No charge",
-    4: "Dispute",
-    5: "Unknown",
-    6: "Voided trip",
-}
-OTHER_VENDOR = "Autre/Inconnu"
-OTHER_RATE_CODE = "Inconnu"
-OTHER_PAYMENT_TYPE = "Autre"
-
-CARD = 1
-CASH = 2
-
 IN_ORDER = f"{PICKUP} < {DROPOFF}"
 HAS_ZONES = "pulocationid IS NOT NULL AND dolocationid IS NOT NULL"
 
-# The stricter screen used in profiling. It demands passengers and a tenth of a mile, but leaves
-# duration, tariff and year alone. It also runs on landed files, where any number can be NaN.
-STRICT_SCREEN = " AND ".join(
-    [
-        *map(positive, ("fare_amount", "total_amount", "passenger_count")),
-        non_negative("tip_amount"),
-        "trip_distance BETWEEN 0.1D AND 100",
-        IN_ORDER,
-        HAS_ZONES,
-    ]
-)
+_AT_LEAST_ONE_PASSENGER = "coalesce(nullif(passenger_count, 0), 1)"
+_LABELS = {
+    "vendor_libelle": sql.code_label("vendorid", codes.VENDORS, codes.OTHER_VENDOR),
+    "rate_code_libelle": sql.code_label("ratecodeid", codes.RATE_CODES, codes.OTHER_RATE_CODE),
+    "payment_libelle": sql.code_label(
+        "payment_type", codes.PAYMENT_TYPES, codes.OTHER_PAYMENT_TYPE
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -84,16 +50,16 @@ class CleaningRules:
 
     def by_name(self) -> dict[str, str]:
         """Each rule as a predicate on a raw row. A row passes only if it is true, not null."""
-        tariffs = ", ".join(map(str, RATE_CODES))
-        start, end = clock.literal(self.period_start), clock.literal(self.period_end)
+        tariffs = ", ".join(map(str, codes.RATE_CODES))
+        start, end = sql.literal(self.period_start), sql.literal(self.period_end)
         return {
             "amounts": "fare_amount > 0 AND total_amount > 0 AND tip_amount >= 0",
             "distance": f"trip_distance > {self.min_miles} AND trip_distance < {self.max_miles}",
             "chronology": IN_ORDER,
-            # The first test implies the second and settles nearly every trip at half the cost.
+            # The first test implies the second, and settles nearly every trip far more cheaply.
             "duration": (
-                f"{DROPOFF} - {PICKUP} <= INTERVAL {self.max_minutes} MINUTE "
-                f"OR {clock.boundaries('MINUTE', PICKUP, DROPOFF)} <= {self.max_minutes}"
+                f"unix_timestamp({DROPOFF}) - unix_timestamp({PICKUP}) < {60 * self.max_minutes} "
+                f"OR {sql.boundary_diff('MINUTE', PICKUP, DROPOFF)} <= {self.max_minutes}"
             ),
             "rate_code": f"ratecodeid IS NULL OR ratecodeid IN ({tariffs})",
             "zones": HAS_ZONES,
@@ -103,22 +69,14 @@ class CleaningRules:
     def predicate(self, *names: str) -> str:
         """The named rules, or all of them, as one predicate."""
         rules = self.by_name()
-        return "(" + " AND ".join(f"({rules[name]})" for name in names or rules) + ")"
+        return " AND ".join(f"({rules[name]})" for name in names or rules)
 
+    def passes(self, *names: str) -> Column:
+        """Whether a raw row passes the named rules, or all of them. It is never null."""
+        return F.expr(f"({self.predicate(*names)}) IS TRUE")
 
-DEFAULT_RULES = CleaningRules()
 
-
-def staging_columns() -> list[str]:
-    """The staging projection: readable names, at least one passenger, and labels for the codes."""
-    source = {RENAMED.get(name, name): name for name in SOURCE_COLUMNS}
-    source["passenger_count"] = "coalesce(nullif(passenger_count, 0), 1)"
-    labels = {
-        "vendor_libelle": code_label("vendorid", VENDORS, OTHER_VENDOR),
-        "rate_code_libelle": code_label("ratecodeid", RATE_CODES, OTHER_RATE_CODE),
-        "payment_libelle": code_label("payment_type", PAYMENT_TYPES, OTHER_PAYMENT_TYPE),
-    }
-    return [f"{sql} AS {name}" for name, sql in (source | labels).items()] + LINEAGE.names
+DEFAULT_RULES = CleaningRules()
 
 
 def keep_valid(raw: DataFrame, *names: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -126,26 +84,48 @@ def keep_valid(raw: DataFrame, *names: str, rules: CleaningRules = DEFAULT_RULES
     return raw.where(rules.predicate(*names))
 
 
+def to_staging(raw: DataFrame) -> DataFrame:
+    """Raw rows with readable column names, at least one passenger, and labels for the codes."""
+    return raw.selectExpr(*_staging_columns())
+
+
 def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The valid trips of ``raw`` in staging form. Works on a stream as well."""
-    return keep_valid(raw, rules=rules).selectExpr(*staging_columns())
+    return to_staging(keep_valid(raw, rules=rules))
 
 
 def clean_trips_view(raw_relation: str, rules: CleaningRules = DEFAULT_RULES) -> str:
     """``clean_trips`` as the body of a view over the named raw relation."""
-    return f"SELECT {', '.join(staging_columns())} FROM {raw_relation} WHERE {rules.predicate()}"
+    return f"SELECT {', '.join(_staging_columns())} FROM {raw_relation} WHERE {rules.predicate()}"
 
 
 def rejected_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Exactly the rows that cleaning drops, with every rule they break listed in ``reasons``."""
-    broken = ", ".join(
-        f"CASE WHEN ({rule}) IS NOT TRUE THEN '{name}' END"
-        for name, rule in rules.by_name().items()
+    broken = [F.when(~rules.passes(name), name) for name in rules.by_name()]
+    return raw.where(~rules.passes()).withColumn("reasons", F.concat_ws(",", *broken))
+
+
+def passes_strict_screen() -> Column:
+    """The stricter test that profiling uses. It also suits landed files, where NaN can occur.
+
+    It demands passengers and a tenth of a mile, but leaves duration, tariff and year alone.
+    """
+    return (
+        positive("fare_amount")
+        & positive("total_amount")
+        & non_negative("tip_amount")
+        & positive("passenger_count")
+        & F.col("trip_distance").between(0.1, 100)
+        & F.expr(f"{IN_ORDER} AND {HAS_ZONES}")
     )
-    rejected = raw.where(f"{rules.predicate()} IS NOT TRUE")
-    return with_columns(rejected, reasons=f"concat_ws(',', {broken})")
 
 
-def strict_filter(trips: DataFrame) -> DataFrame:
-    """The rows that pass ``STRICT_SCREEN``."""
-    return trips.where(STRICT_SCREEN)
+def strict_filter(raw: DataFrame) -> DataFrame:
+    """The rows, unchanged, that pass the strict screen."""
+    return raw.where(passes_strict_screen())
+
+
+def _staging_columns() -> list[str]:
+    columns = {RENAMED.get(name, name): name for name in SOURCE_COLUMNS}
+    columns |= {"passenger_count": _AT_LEAST_ONE_PASSENGER, **_LABELS}
+    return [f"{value} AS {name}" for name, value in columns.items()] + LINEAGE.names

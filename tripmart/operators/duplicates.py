@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import percent
-from tripmart.operators.frames import named
+from tripmart.functions.sql import identifier
 
 
 def duplicate_count(frame: DataFrame, columns: Sequence[str], *by: str) -> DataFrame:
@@ -13,13 +14,11 @@ def duplicate_count(frame: DataFrame, columns: Sequence[str], *by: str) -> DataF
 
     Copies are combined within each task before the shuffle, so a much repeated row is no hot key.
     """
-    quoted = [f"`{name}`" for name in columns]
-    copies = frame.groupBy(*by, *quoted).agg(*named(copies="count(*)"))
-    counts = copies.groupBy(*by).agg(
-        *named(total_rows="coalesce(sum(copies), 0)", distinct_rows="count(*)")
-    )
-    return counts.selectExpr(
-        "*",
-        "total_rows - distinct_rows AS duplicate_rows",
-        f"{percent('total_rows - distinct_rows', 'total_rows')} AS duplicate_pct",
+    return (
+        frame.groupBy(*by, *map(identifier, columns))
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*by)
+        .agg(F.zeroifnull(F.sum("copies")).alias("total_rows"), F.count("*").alias("distinct_rows"))
+        .withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows"))
+        .withColumn("duplicate_pct", percent("duplicate_rows", "total_rows"))
     )

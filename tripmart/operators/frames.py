@@ -1,61 +1,68 @@
 """Small relational building blocks that the other operators share."""
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tripmart.functions.columns import ColumnOrName, all_of
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 8
 
 
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions as columns called by their keywords, for ``select``, ``groupBy``, ``agg``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
-
-
-def with_columns(frame: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns given as SQL expressions."""
-    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def fan_out(frame: DataFrame, rows: Iterable[Mapping[str, str]], *keep: str) -> DataFrame:
-    """Turn each input row into one row per mapping of column names to SQL expressions."""
-    structs = (
-        "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in row.items()) + ")"
-        for row in rows
-    )
-    return frame.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of rows as a DataFrame. Sent through Arrow, they need no Python worker to read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
 
+def stack(frame: DataFrame, values: Iterable[ColumnOrName], *keep: str) -> DataFrame:
+    """One row per row and ``value``, numbered from 0 in ``measure_no``.
 
-def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
-    """A handful of rows as a literal in the plan, so that reading them starts no Python worker."""
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+    Unlike ``unpivot`` it puts no name in the rows, which keeps grouping them cheap.
+    """
+    return frame.select(*keep, F.posexplode(F.array(*values)).alias("measure_no", "value"))
 
 
-def ranked(frame: DataFrame, *order: Column, top: int | None = None) -> DataFrame:
-    """Number aggregated rows from 1 in a leading ``position`` column, keeping ``top`` if given."""
+def ranked(frame: DataFrame, *order: ColumnOrName, top: int | None = None) -> DataFrame:
+    """Number rows from 1 in a leading ``position`` column: the ``top`` ones, or a few in all."""
     if top is not None:
         frame = frame.orderBy(*order).limit(top)
     return frame.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a flat frame and mark it for broadcast if it is within ``BROADCAST_LIMIT_BYTES``.
+def with_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is among ``others``, null being equal to null."""
+    return rows.alias("own").join(others.alias("other"), _same_key(keys), "left_semi")
+
+
+def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among ``others``, null being equal to null."""
+    return rows.alias("own").join(others.alias("other"), _same_key(keys), "left_anti")
+
+
+def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Measure a flat frame and mark it for broadcast if it is within ``limit_bytes``.
 
     A larger one is left to a shuffle join, whose hot keys adaptive execution splits. Measuring
     reads the frame, so pass one that is stored or checkpointed.
     """
     texts = [name for name, data_type in frame.dtypes if data_type == "string"]
-    sizes = [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(frame.columns) + 1)}L", *sizes])
-    (size,) = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(frame) if size <= BROADCAST_LIMIT_BYTES else frame
+    rows, *text_bytes = frame.agg(F.count("*"), *(F.sum(F.octet_length(t)) for t in texts)).first()
+    size = rows * _BYTES_PER_FIELD * (len(frame.columns) + 1) + sum(filter(None, text_bytes))
+    return F.broadcast(frame) if size <= limit_bytes else frame
+
+
+def _same_key(keys: Sequence[str]) -> Column:
+    return all_of(F.equal_null(f"own.{key}", f"other.{key}") for key in keys)

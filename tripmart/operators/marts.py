@@ -2,12 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions import money
 from tripmart.operators.frames import broadcast_if_small
 from tripmart.operators.metrics import miles_per_hour
-from tripmart.operators.totals import measures, trip_totals, with_keys
+from tripmart.operators.totals import per_trip, totals_by_each, trip_totals
 from tripmart.operators.zones import ZONE_ATTRIBUTES, enrich_route, enrich_zones
 from tripmart.session import checkpoint
 
@@ -25,8 +26,6 @@ FACT_COLUMNS = (
     "total_amount",
 )
 
-_AVG_DISTANCE = "round(total_distance / trip_count, 2) AS avg_distance"
-
 
 class Marts(NamedTuple):
     """The three aggregate marts."""
@@ -57,12 +56,8 @@ def zone_analysis(metrics: DataFrame, zones: DataFrame) -> DataFrame:
 def all_marts(metrics: DataFrame, zones: DataFrame) -> Marts:
     """The three marts from a single pass, for metrics that are derived rather than stored."""
     keys = ("trip_date", "pickup_hour", "pu_location_id")
-    totals = checkpoint(
-        with_keys(metrics, *keys)
-        .groupingSets([[key] for key in keys], *keys)
-        .agg(*measures(*DAILY_MEASURES, "total_minutes"))
-    )
-    by_date, by_hour, by_zone = (totals.where(f"{key} IS NOT NULL") for key in keys)
+    totals = checkpoint(totals_by_each(metrics, *keys, only=(*DAILY_MEASURES, "total_minutes")))
+    by_date, by_hour, by_zone = (totals.where(F.isnotnull(key)) for key in keys)
     return Marts(
         daily_from_totals(by_date), _hourly_from_totals(by_hour), _zone_from_totals(by_zone, zones)
     )
@@ -76,33 +71,37 @@ def fact_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def daily_from_totals(totals: DataFrame, *keep: str) -> DataFrame:
     """The daily mart from totals per ``trip_date``, followed by the columns in ``keep``."""
-    return totals.selectExpr(
+    return totals.select(
         "trip_date",
         "trip_count",
-        _AVG_DISTANCE,
+        _avg_distance(),
         "total_revenue",
-        f"{money.mean('total_revenue', 'trip_count')} AS avg_revenue_per_trip",
-        f"{money.mean('total_tips', 'trip_count')} AS avg_tip",
+        money.mean("total_revenue", "trip_count").alias("avg_revenue_per_trip"),
+        money.mean("total_tips", "trip_count").alias("avg_tip"),
         *keep,
     )
 
 
 def _hourly_from_totals(totals: DataFrame) -> DataFrame:
-    return totals.selectExpr(
+    return totals.select(
         "pickup_hour",
         "trip_count",
-        _AVG_DISTANCE,
-        f"{money.mean('total_revenue', 'trip_count', places=0)} AS avg_revenue",
-        f"round({miles_per_hour('total_distance', 'total_minutes')}, 2) AS avg_speed",
+        _avg_distance(),
+        money.mean("total_revenue", "trip_count", places=0).alias("avg_revenue"),
+        F.round(miles_per_hour("total_distance", "total_minutes"), 2).alias("avg_speed"),
     )
 
 
 def _zone_from_totals(totals: DataFrame, zones: DataFrame) -> DataFrame:
-    return enrich_zones(totals, zones).selectExpr(
+    return enrich_zones(totals, zones).select(
         "pu_location_id",
         *ZONE_ATTRIBUTES,
-        "trip_count AS total_trips",
-        _AVG_DISTANCE,
-        f"{money.mean('total_revenue', 'trip_count')} AS avg_revenue",
+        F.col("trip_count").alias("total_trips"),
+        _avg_distance(),
+        money.mean("total_revenue", "trip_count").alias("avg_revenue"),
         "total_revenue",
     )
+
+
+def _avg_distance() -> Column:
+    return F.round(per_trip("total_distance"), 2).alias("avg_distance")

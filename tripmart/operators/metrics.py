@@ -1,12 +1,15 @@
 """Measures and categories derived from a single trip. Nothing here shuffles."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.codes import CARD
 from tripmart.functions import clock, money
+from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.labels import Bands
 from tripmart.functions.numbers import as_double, ratio, rounded_quotient, to_two_places
-from tripmart.operators.cleaning import CARD
-from tripmart.operators.frames import with_columns
 from tripmart.schemas import DROPOFF, PICKUP
 
 # Categories of the metrics table, by miles and by pickup hour.
@@ -24,73 +27,75 @@ TIME_PERIODS = Bands(
 MAX_PLAUSIBLE_MPH = 100
 
 
-def miles_per_hour(miles: str, minutes: str) -> str:
+def miles_per_hour(miles: ColumnOrName, minutes: ColumnOrName) -> Column:
     """An unrounded speed; null when no time passed."""
-    return ratio(miles, f"{as_double(minutes)} / 60")
-
-
-def day_type(time: str) -> str:
-    """``Weekend`` or ``Weekday``; null for null."""
-    return f"CASE {clock.is_weekend(time)} WHEN true THEN 'Weekend' WHEN false THEN 'Weekday' END"
-
-
-def with_duration(trips: DataFrame) -> DataFrame:
-    """Add ``trip_duration_minutes`` to clean trips: clock seconds crossed / 60, to 2 places."""
-    seconds = clock.boundaries("SECOND", "pickup_datetime", "dropoff_datetime")
-    hundredths = rounded_quotient(f"100 * {seconds}", "60")
-    return with_columns(trips, trip_duration_minutes=money.from_cents(hundredths))
+    return ratio(miles, as_double(minutes) / 60)
 
 
 def trip_metrics(trips: DataFrame) -> DataFrame:
     """Add duration, speed, tip rate, time fields and categories to clean trips.
 
-    Speed follows from the rounded duration. The tip rate exists only for card payments, because
-    meters don't record cash tips. No row is dropped, however implausible its speed.
+    Duration is the clock seconds crossed, in minutes to 2 places, and speed follows from that
+    rounded figure. The tip rate exists only for card payments, because meters don't record cash
+    tips. No row is dropped, however implausible its speed.
     """
-    tip_basis_points = rounded_quotient(
-        f"10000 * {money.cents('tip_amount')}", money.cents("fare_amount")
-    )
-    tip_rate = money.from_cents(tip_basis_points, precision=18)
-    measured = with_columns(
-        with_duration(trips),
-        avg_speed_mph=to_two_places(miles_per_hour("trip_distance", "trip_duration_minutes")),
-        tip_percentage=f"CASE WHEN payment_type = {CARD} THEN {tip_rate} END",
-        pickup_hour="hour(pickup_datetime)",
-        pickup_day="dayofmonth(pickup_datetime)",
-        pickup_month="month(pickup_datetime)",
-        day_of_week=clock.iso_weekday("pickup_datetime"),
-    )
-    return with_columns(
-        measured,
-        day_of_week=clock.day_name("day_of_week"),
-        categorie_distance=DISTANCE_BANDS.label("trip_distance"),
-        periode_journee=DAY_PERIODS.label("pickup_hour"),
-    )
+    return trips.withColumns(_metric_columns())
+
+
+def has_plausible_speed(max_mph: float = MAX_PLAUSIBLE_MPH) -> Column:
+    """Whether a row of the metrics table has a speed of at most ``max_mph``."""
+    return F.col("avg_speed_mph") <= max_mph
 
 
 def speed_guard(metrics: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
     """Optional filter: the trips with a known speed of at most ``max_mph``."""
-    return metrics.where(f"avg_speed_mph <= {max_mph}")
+    return metrics.where(has_plausible_speed(max_mph))
 
 
-def raw_metrics(trips: DataFrame) -> DataFrame:
+def raw_metrics(raw: DataFrame) -> DataFrame:
     """Add the unrounded measures that profiling uses to raw rows, valid or not."""
-    timed = with_columns(trips, trip_duration_min=f"{clock.elapsed_seconds(PICKUP, DROPOFF)} / 60")
-    speed = miles_per_hour("trip_distance", "trip_duration_min")
-    return with_columns(
-        timed,
-        avg_speed_mph=f"CASE WHEN trip_duration_min > 0 THEN {speed} END",
-        tip_pct=f"CASE WHEN fare_amount > 0 THEN {ratio('100 * tip_amount', 'fare_amount')} END",
-        pickup_hour=f"hour({PICKUP})",
-        pickup_dow=clock.iso_weekday(PICKUP),
+    minutes, fare = clock.seconds_elapsed(PICKUP, DROPOFF) / 60, F.col("fare_amount")
+    return raw.withColumns(
+        {
+            "trip_duration_min": minutes,
+            "avg_speed_mph": F.when(minutes > 0, miles_per_hour("trip_distance", minutes)),
+            "tip_pct": F.when(fare > 0, ratio(as_double("tip_amount") * 100, fare)),
+            "pickup_hour": F.hour(PICKUP),
+            "pickup_dow": clock.iso_weekday(PICKUP),
+        }
     )
 
 
-def with_trip_categories(trips: DataFrame) -> DataFrame:
+def with_trip_categories(raw: DataFrame) -> DataFrame:
     """Add the four distance classes, the rush-hour periods and the day type to raw rows."""
-    return with_columns(
-        trips,
-        distance_category=DISTANCE_CATEGORIES.label("trip_distance"),
-        time_period=TIME_PERIODS.label(f"hour({PICKUP})"),
-        day_type=day_type(PICKUP),
+    return raw.withColumns(
+        {
+            "distance_category": DISTANCE_CATEGORIES.label("trip_distance"),
+            "time_period": TIME_PERIODS.label(F.hour(PICKUP)),
+            "day_type": clock.day_type(PICKUP),
+        }
     )
+
+
+@cache
+def _metric_columns() -> dict[str, Column]:
+    """Built once: nearly every job needs them, and each Column costs calls into the JVM."""
+    pickup, hour = F.col("pickup_datetime"), F.hour("pickup_datetime")
+    hundredths = rounded_quotient(clock.seconds_crossed(pickup, "dropoff_datetime") * 100, 60)
+    return {
+        "trip_duration_minutes": money.from_cents(hundredths),
+        "avg_speed_mph": to_two_places(miles_per_hour("trip_distance", hundredths / 100)),
+        "tip_percentage": _card_tip_percentage(),
+        "pickup_hour": hour,
+        "pickup_day": F.dayofmonth(pickup),
+        "pickup_month": F.month(pickup),
+        "day_of_week": clock.day_name(pickup),
+        "categorie_distance": DISTANCE_BANDS.label("trip_distance"),
+        "periode_journee": DAY_PERIODS.label(hour),
+    }
+
+
+def _card_tip_percentage() -> Column:
+    basis_points = rounded_quotient(money.cents("tip_amount") * 10_000, money.cents("fare_amount"))
+    is_measurable = (F.col("payment_type") == CARD) & (F.col("fare_amount") > 0)
+    return F.when(is_measurable, money.from_cents(basis_points, precision=18))

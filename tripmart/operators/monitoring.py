@@ -12,21 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import clock
+from tripmart.functions.sql import present
 from tripmart.operators import monitoring_views as views
-from tripmart.operators.frames import named, ranked
+from tripmart.operators.frames import ranked
 
 
 def credits_daily(metering: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Credits per day and warehouse over the last 30 days."""
-    return metering.sparkSession.sql(views.credits_daily(clock.present(as_of)), metering=metering)
+    return metering.sparkSession.sql(views.credits_daily(present(as_of)), metering=metering)
 
 
 def credits_trend(metering: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Unrounded compute credits per day over the last 30 days, across all warehouses."""
     return (
-        metering.where(views.within_days(views.USAGE_DAYS, clock.present(as_of)))
-        .groupBy(*named(day=clock.date_of("start_time")))
-        .agg(*named(daily_credits="sum(credits_used_compute)"))
+        metering.where(views.within_days(views.USAGE_DAYS, present(as_of)))
+        .groupBy(clock.date_of("start_time").alias("day"))
+        .agg(F.sum("credits_used_compute").alias("daily_credits"))
         .orderBy("day")
     )
 
@@ -35,30 +36,29 @@ def cost_month(
     metering: DataFrame, as_of: datetime | None = None, price: Decimal = views.CREDIT_PRICE_USD
 ) -> DataFrame:
     """This month's credits and their cost, in total and for compute alone."""
-    query = views.cost_month(clock.present(as_of), price)
-    return metering.sparkSession.sql(query, metering=metering)
+    return metering.sparkSession.sql(views.cost_month(present(as_of), price), metering=metering)
 
 
 def queries_health(log: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Volume, failure rate and durations of the last 7 days' queries."""
-    return log.sparkSession.sql(views.queries_health(clock.present(as_of)), query_log=log)
+    return log.sparkSession.sql(views.queries_health(present(as_of)), query_log=log)
 
 
 def slowest_queries(log: DataFrame, as_of: datetime | None = None, top: int = 10) -> DataFrame:
     """The longest-running queries of the last 7 days."""
-    return log.sparkSession.sql(views.slowest_queries(clock.present(as_of), top), query_log=log)
+    return log.sparkSession.sql(views.slowest_queries(present(as_of), top), query_log=log)
 
 
 def costliest_queries(log: DataFrame, as_of: datetime | None = None, top: int = 10) -> DataFrame:
     """The queries of the last 7 days that used most cloud-service credits."""
-    recent = log.where(views.within_days(views.QUERY_DAYS, clock.present(as_of)))
-    order = F.desc_nulls_last("credits_used_cloud_services"), F.asc("query_id")
-    return ranked(recent, *order, top=top).selectExpr(
+    recent = log.where(views.within_days(views.QUERY_DAYS, present(as_of)))
+    by_credits = F.desc_nulls_last("credits_used_cloud_services")
+    return ranked(recent, by_credits, "query_id", top=top).select(
         "query_id",
         "position",
         "query_text",
         "user_name",
-        "CAST(total_elapsed_time * 0.001 AS DECIMAL(19, 3)) AS seconds",
+        (F.col("total_elapsed_time") * Decimal("0.001")).cast("decimal(19,3)").alias("seconds"),
         "credits_used_cloud_services",
     )
 
@@ -67,13 +67,12 @@ def failed_queries(
     log: DataFrame, as_of: datetime | None = None, whole_text: bool = False
 ) -> DataFrame:
     """The failed queries of the last 7 days, with an excerpt or with their whole text."""
-    query = views.failed_queries(clock.present(as_of), whole_text)
-    return log.sparkSession.sql(query, query_log=log)
+    return log.sparkSession.sql(views.failed_queries(present(as_of), whole_text), query_log=log)
 
 
 def storage_recent(storage: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Table, stage and fail-safe gigabytes per day over the last 30 days."""
-    return storage.sparkSession.sql(views.storage_recent(clock.present(as_of)), storage=storage)
+    return storage.sparkSession.sql(views.storage_recent(present(as_of)), storage=storage)
 
 
 def load_freshness(
@@ -89,4 +88,4 @@ def load_freshness(
     """
     sizes = views.STORED_LAYER_SIZES if built else views.implied_layer_sizes()
     sources = {**(built or {}), "raw": raw, "table_metadata": table_metadata}
-    return raw.sparkSession.sql(views.load_freshness(clock.present(as_of), sizes), **sources)
+    return raw.sparkSession.sql(views.load_freshness(present(as_of), sizes), **sources)

@@ -2,14 +2,13 @@
 
 Each function returns the body of one view. Its sources are placeholders in braces, which
 ``spark.sql`` fills with DataFrames and the monitoring job with names of relations. ``now`` is a SQL
-expression for the present. Look-backs have a lower limit only, which they exclude.
+expression for the present. Look-backs have a lower limit only, which they exclude. A cast to a
+decimal rounds halves away from zero.
 """
 
 from decimal import Decimal
 
-from tripmart.functions import clock
-from tripmart.functions.labels import constant
-from tripmart.functions.numbers import as_double, percent
+from tripmart.functions import sql
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tripmart.schemas import PICKUP
 
@@ -24,63 +23,55 @@ RAW_TABLE = ("RAW", "RAW_TRIPS")
 
 _FAILED = "execution_status = 'FAIL'"
 
-
-def within_days(days: int, now: str) -> str:
-    """Whether ``start_time`` lies in a look-back."""
-    return f"start_time > {now} - INTERVAL {days} DAY"
-
-
-def seconds(milliseconds: str, count: str = "1") -> str:
-    """Milliseconds, divided by ``count``, as seconds rounded once to 2 places."""
-    return f"CAST(CAST({milliseconds} AS DECIMAL(19, 0)) / (1000L * {count}) AS DECIMAL(18, 2))"
-
-
 # Volume, failures and durations of a set of queries.
 HEALTH_MEASURES = {
     "total_queries": "count(*)",
     "failed_queries": f"count_if({_FAILED})",
-    "fail_rate_pct": percent(f"count_if({_FAILED})", "count(*)"),
-    "avg_duration_s": seconds("sum(total_elapsed_time)", "nullif(count(*), 0)"),
-    "max_duration_s": seconds("max(total_elapsed_time)"),
+    "fail_rate_pct": f"CAST(try_divide(count_if({_FAILED}) * 100.0, count(*)) AS DECIMAL(5, 2))",
+    "avg_duration_s": "CAST(sum(total_elapsed_time) * 0.001 / count(*) AS DECIMAL(18, 2))",
+    "max_duration_s": "CAST(max(total_elapsed_time) * 0.001 AS DECIMAL(18, 2))",
 }
 
-# The size of each layer, counted in the layers themselves.
+# The latest load stamp and the size of each layer, counted in the layers themselves.
 STORED_LAYER_SIZES = """
-    SELECT * FROM (
-        SELECT 'raw' AS layer, count(*) AS row_count, max(loaded_at) AS last_load_at FROM {raw}
-        UNION ALL SELECT 'metrics', count(*), NULL FROM {metrics}
-        UNION ALL SELECT 'daily', count(*), NULL FROM {daily}
-        UNION ALL SELECT 'zone', count(*), NULL FROM {zone}
-        UNION ALL SELECT 'hourly', count(*), NULL FROM {hourly}
-    )"""
+    SELECT *,
+           (SELECT count(*) FROM {metrics}) AS staging_metric_rows,
+           (SELECT count(*) FROM {daily}) AS final_daily_rows,
+           (SELECT count(*) FROM {zone}) AS final_zone_rows,
+           (SELECT count(*) FROM {hourly}) AS final_hourly_rows
+    FROM (SELECT max(loaded_at) AS last_stamp, count(*) AS raw_rows FROM {raw})"""
 
 
 def implied_layer_sizes(rules: CleaningRules = DEFAULT_RULES) -> str:
-    """The size that each layer has when built from ``{raw}``, from one scan of that table."""
+    """``STORED_LAYER_SIZES`` as it will be once ``{raw}`` is built, from one scan of that table."""
     return f"""
-        SELECT inline(array(
-            ('raw', coalesce(sum(row_count), 0), max(loaded_at)),
-            ('metrics', coalesce(sum(if(is_clean, row_count, 0)), 0), NULL),
-            ('daily', count(DISTINCT trip_date), NULL),
-            ('zone', count(DISTINCT zone_id), NULL),
-            ('hourly', bit_count(coalesce(bit_or(hours_seen), 0)), NULL)
-        )) AS (layer, row_count, last_load_at)
+        SELECT max(last_stamp) AS last_stamp,
+               zeroifnull(sum(raw_rows)) AS raw_rows,
+               zeroifnull(sum(raw_rows) FILTER (WHERE is_clean)) AS staging_metric_rows,
+               count(DISTINCT trip_date) AS final_daily_rows,
+               count(DISTINCT zone_id) AS final_zone_rows,
+               CAST(zeroifnull(bit_count(bit_or(hours_seen))) AS BIGINT) AS final_hourly_rows
         FROM (
             SELECT is_clean,
-                   if(is_clean, {clock.date_of(PICKUP)}, NULL) AS trip_date,
+                   if(is_clean, CAST({PICKUP} AS DATE), NULL) AS trip_date,
                    if(is_clean, pulocationid, NULL) AS zone_id,
                    bit_or(if(is_clean, shiftleft(1, hour({PICKUP})), 0)) AS hours_seen,
-                   count(*) AS row_count,
-                   max(loaded_at) AS loaded_at
-            FROM (SELECT *, {rules.predicate()} IS TRUE AS is_clean FROM {{raw}})
+                   count(*) AS raw_rows,
+                   max(loaded_at) AS last_stamp
+            FROM (SELECT *, ({rules.predicate()}) IS TRUE AS is_clean FROM {{raw}})
             GROUP BY ALL
         )"""
 
 
+def within_days(days: int, now: str) -> str:
+    """Whether ``start_time`` lies in a look-back."""
+    return f"start_time > {now} - INTERVAL {days} DAY"
+
+
 def credits_daily(now: str) -> str:
     """Credits per day and warehouse over the last 30 days of ``{metering}``."""
     return f"""
-        SELECT {clock.date_of("start_time")} AS day,
+        SELECT CAST(start_time AS DATE) AS day,
                warehouse_name,
                CAST(sum(credits_used_compute) AS DECIMAL(24, 4)) AS credits_compute,
                CAST(sum(credits_used_cloud_services) AS DECIMAL(24, 4)) AS credits_cloud_services,
@@ -92,7 +83,7 @@ def credits_daily(now: str) -> str:
 
 def cost_month(now: str, price: Decimal = CREDIT_PRICE_USD) -> str:
     """This month's cost in ``{metering}``. The compute-only figure omits the first midnight."""
-    month = clock.month_of(now)
+    month = f"trunc(CAST({now} AS DATE), 'month')"
     midnight = f"CAST({month} AS TIMESTAMP_NTZ)"
     return f"""
         SELECT {month} AS month,
@@ -108,10 +99,8 @@ def cost_month(now: str, price: Decimal = CREDIT_PRICE_USD) -> str:
 
 def queries_health(now: str) -> str:
     """Volume, failure rate and durations over the last 7 days of ``{query_log}``."""
-    return f"""
-        SELECT {", ".join(f"{sql} AS {name}" for name, sql in HEALTH_MEASURES.items())}
-        FROM {{query_log}}
-        WHERE {within_days(QUERY_DAYS, now)}"""
+    measures = ", ".join(f"{value} AS {name}" for name, value in HEALTH_MEASURES.items())
+    return f"SELECT {measures} FROM {{query_log}} WHERE {within_days(QUERY_DAYS, now)}"
 
 
 def slowest_queries(now: str, top: int = 10) -> str:
@@ -123,7 +112,7 @@ def slowest_queries(now: str, top: int = 10) -> str:
                left(query_text, {EXCERPT_LENGTH}) AS query_excerpt,
                user_name,
                warehouse_name,
-               {seconds("total_elapsed_time")} AS duration_s,
+               CAST(total_elapsed_time * 0.001 AS DECIMAL(18, 2)) AS duration_s,
                credits_used_cloud_services
         FROM (
             SELECT * FROM {{query_log}} WHERE {within_days(QUERY_DAYS, now)} {order} LIMIT {top}
@@ -142,13 +131,13 @@ def failed_queries(now: str, whole_text: bool = False) -> str:
 def storage_recent(now: str) -> str:
     """Gigabytes stored per day over the last 30 days of ``{storage}``."""
     sizes = ", ".join(
-        as_double(f"round(CAST({kind}_bytes AS DECIMAL(28, 9)) / {GIGABYTE}, 3)") + f" AS {kind}_gb"
+        f"double(round(CAST({kind}_bytes AS DECIMAL(28, 9)) / {GIGABYTE}, 3)) AS {kind}_gb"
         for kind in ("storage", "stage", "failsafe")
     )
     return f"""
         SELECT usage_date, {sizes}
         FROM {{storage}}
-        WHERE usage_date > date_sub({clock.date_of(now)}, {USAGE_DAYS})"""
+        WHERE usage_date > date_sub(CAST({now} AS DATE), {USAGE_DAYS})"""
 
 
 def load_freshness(now: str, layer_sizes: str, raw_table: tuple[str, str] = RAW_TABLE) -> str:
@@ -156,24 +145,19 @@ def load_freshness(now: str, layer_sizes: str, raw_table: tuple[str, str] = RAW_
 
     Where no row has a load stamp, the raw table's last change in ``{table_metadata}`` stands in.
     """
-    schema, name = map(constant, raw_table)
-    last_load = (
-        "coalesce(max(last_load_at) FILTER (WHERE layer = 'raw'), "
-        "max(last_load_at) FILTER (WHERE layer = 'metadata'))"
-    )
+    schema, name = map(sql.literal, raw_table)
     return f"""
-        SELECT {last_load} AS last_load_at,
-               {clock.boundaries("HOUR", last_load, now)} AS hours_since_last_load,
-               max(row_count) FILTER (WHERE layer = 'raw') AS raw_rows,
-               max(row_count) FILTER (WHERE layer = 'metrics') AS staging_metric_rows,
-               max(row_count) FILTER (WHERE layer = 'daily') AS final_daily_rows,
-               max(row_count) FILTER (WHERE layer = 'zone') AS final_zone_rows,
-               max(row_count) FILTER (WHERE layer = 'hourly') AS final_hourly_rows,
-               {now} AS checked_at
-        FROM (
-            {layer_sizes}
-            UNION ALL
-            SELECT 'metadata', NULL, last_altered
+        WITH sizes AS ({layer_sizes}),
+        raw_table AS (
+            SELECT max(last_altered) AS last_altered
             FROM {{table_metadata}}
             WHERE table_schema = {schema} AND table_name = {name}
+        )
+        SELECT last_load_at,
+               {sql.boundary_diff("HOUR", "last_load_at", now)} AS hours_since_last_load,
+               * EXCEPT (last_load_at, last_stamp),
+               {now} AS checked_at
+        FROM (
+            SELECT *, coalesce(last_stamp, (SELECT last_altered FROM raw_table)) AS last_load_at
+            FROM sizes
         )"""

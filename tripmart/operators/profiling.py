@@ -3,19 +3,22 @@
 Each profile counts all of its rules or columns in a single scan.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.codes import PROFILE_LABELS, UNLABELLED
 from tripmart.functions import clock, money
-from tripmart.functions.labels import code_label, constant
+from tripmart.functions.columns import aliased
+from tripmart.functions.labels import code_label, pick
 from tripmart.functions.numbers import finite, percent, positive
+from tripmart.functions.sql import identifier
 from tripmart.operators import billing
-from tripmart.operators.cleaning import DEFAULT_RULES, IN_ORDER, STRICT_SCREEN, CleaningRules
+from tripmart.operators.cleaning import DEFAULT_RULES, IN_ORDER, CleaningRules
 from tripmart.operators.duplicates import duplicate_count
-from tripmart.operators.frames import fan_out, named, ranked, with_columns
+from tripmart.operators.frames import ranked
 from tripmart.operators.metrics import MAX_PLAUSIBLE_MPH, raw_metrics
 from tripmart.schemas import DROPOFF, MONEY_COLUMNS, PICKUP, SOURCE, SOURCE_COLUMNS
 
@@ -32,232 +35,207 @@ NUMERIC_MEASURES = (
 )
 HISTOGRAM_LIMITS = {"trip_distance": (0, 30), "total_amount": (-10, 100)}
 
-# The coded columns with the short labels that profiles show, which differ from those of staging.
-CODE_LABELS = {
-    "payment_type": {
-        0: "Flex Fare",
-        1: "Carte bancaire",
-        2: "Espèces",
-        3: "Sans frais",
-        4: "Litige",
-        5: "Inconnu",
-        6: "Trajet annulé",
-    },
-    "ratecodeid": {
-        1: "Standard",
-        2: "JFK",
-        3: "Newark",
-        4: "Nassau/Westchester",
-        5: "Négocié",
-        6: "Trajet groupé",
-        99: "Null/inconnu",
-    },
-    "vendorid": {1: "Creative Mobile", 2: "Curb Mobility", 6: "Myle Technologies", 7: "Helix"},
-    "store_and_fwd_flag": {},
-}
-UNLABELLED = "?"
-
-# The quick test by which a load's control count estimates its usable rows.
-LOOKS_USABLE = " AND ".join(
-    [
-        *map(positive, ("fare_amount", "total_amount", "trip_distance")),
-        "passenger_count IS NOT NULL",
-        IN_ORDER,
-    ]
-)
+# What a profile calls all of its sources together.
+TOTAL = "total"
 
 # The year and month at the end of a loaded file's name, as in tripdata_2024-03.parquet.
 _FILE_MONTH = r"([0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet\z"
 
 
-def with_source_columns(trips: DataFrame) -> DataFrame:
+def with_source_columns(landed: DataFrame) -> DataFrame:
     """Give landed rows lower-case names, and nulls for the source columns that they lack."""
-    trips = trips.toDF(*map(str.lower, trips.columns))
-    absent = [field for field in SOURCE if field.name not in trips.columns]
-    return trips.selectExpr(
-        "*", *(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in absent)
-    )
+    landed = landed.toDF(*map(str.lower, landed.columns))
+    absent = [field for field in SOURCE if field.name not in landed.columns]
+    return landed.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 
-def tidy_numbers(trips: DataFrame) -> DataFrame:
+def tidy_numbers(landed: DataFrame) -> DataFrame:
     """Round floating-point money to cents, and turn NaN and infinities into null."""
-    tidied = {
-        name: money.round_to_cents(name) if name in MONEY_COLUMNS else finite(name)
-        for name, data_type in trips.dtypes
-        if name in SOURCE_COLUMNS and data_type in ("float", "double")
-    }
-    return with_columns(trips, **tidied)
+    return landed.withColumns(
+        {
+            name: money.round_to_cents(name) if name in MONEY_COLUMNS else finite(name)
+            for name, data_type in landed.dtypes
+            if name in SOURCE_COLUMNS and data_type in ("float", "double")
+        }
+    )
 
 
 def rows_per_source(trips: DataFrame, source: str = "source_month") -> DataFrame:
     """Rows per source, and for all sources together under the name ``total``."""
-    counts = trips.rollup(source).agg(*named(is_total=f"grouping({source})", row_count="count(*)"))
-    return counts.selectExpr(f"if(is_total = 1, 'total', {source}) AS {source}", "row_count")
+    name = F.when(F.grouping(source) == 1, TOTAL).otherwise(F.col(source))
+    counts = trips.rollup(source).agg(name.alias("name"), F.count("*").alias("row_count"))
+    return counts.select(F.col("name").alias(source), "row_count")
 
 
 def null_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The type of each column and how many of its values are null."""
     types = dict(frame.dtypes)
-    counts = _count_matches(frame, [f"`{name}` IS NULL" for name in columns])
-    return counts.selectExpr(
-        f"{_nth('rule_no', columns)} AS column_name",
-        f"{_nth('rule_no', [types[name] for name in columns])} AS data_type",
-        "row_count AS null_count",
-        "row_pct AS null_pct",
+    return _count_matches(frame, (F.isnull(identifier(name)) for name in columns)).select(
+        pick("measure_no", columns).alias("column_name"),
+        pick("measure_no", [types[name] for name in columns]).alias("data_type"),
+        F.col("row_count").alias("null_count"),
+        F.col("row_pct").alias("null_pct"),
     )
 
 
-def anomaly_rules(period_start: datetime, period_end: datetime) -> dict[str, str]:
-    """The overlapping signs of a bad row, as predicates on raw metrics and the ``gap`` in cents."""
+def anomaly_rules(period_start: datetime, period_end: datetime) -> dict[str, Column]:
+    """The overlapping signs of a bad row, as tests on raw metrics and the ``gap`` in cents."""
+    total, miles, minutes = map(F.col, ("total_amount", "trip_distance", "trip_duration_min"))
+    pickup, passengers = F.col(PICKUP), F.col("passenger_count")
     return {
-        "negative fare": "fare_amount < 0",
-        "negative total": "total_amount < 0",
-        "negative tip": "tip_amount < 0",
-        "zero total": "total_amount = 0",
+        "negative fare": F.col("fare_amount") < 0,
+        "negative total": total < 0,
+        "negative tip": F.col("tip_amount") < 0,
+        "zero total": total == 0,
         "total differs from its components": billing.is_mismatch("gap"),
         **{f"gap equals {name}": billing.is_explained_by("gap", name) for name in billing.SUSPECTS},
-        "zero distance": "trip_distance = 0",
-        "distance above 100 miles": "trip_distance > 100",
-        "distance above 1000 miles": "trip_distance > 1000",
-        "pickup at or after dropoff": f"{PICKUP} >= {DROPOFF}",
-        "duration of zero or less": "trip_duration_min <= 0",
-        "duration above 24 hours": "trip_duration_min > 24 * 60",
-        "zero passengers": "passenger_count = 0",
-        "passengers missing": "passenger_count IS NULL",
-        f"speed above {MAX_PLAUSIBLE_MPH} mph": f"avg_speed_mph > {MAX_PLAUSIBLE_MPH}",
+        "zero distance": miles == 0,
+        "distance above 100 miles": miles > 100,
+        "distance above 1000 miles": miles > 1000,
+        "pickup at or after dropoff": pickup >= F.col(DROPOFF),
+        "duration of zero or less": minutes <= 0,
+        "duration above 24 hours": minutes > 24 * 60,
+        "zero passengers": passengers == 0,
+        "passengers missing": passengers.isNull(),
+        f"speed above {MAX_PLAUSIBLE_MPH} mph": F.col("avg_speed_mph") > MAX_PLAUSIBLE_MPH,
         "pickup outside the period": (
-            f"{PICKUP} < {clock.literal(period_start)} OR {PICKUP} >= {clock.literal(period_end)}"
+            (pickup < clock.literal(period_start)) | (pickup >= clock.literal(period_end))
         ),
     }
 
 
-def anomaly_counts(trips: DataFrame, period_start: datetime, period_end: datetime) -> DataFrame:
-    """How many rows match each anomaly rule, given the period that they should lie in."""
-    rules = anomaly_rules(period_start, period_end)
-    measured = with_columns(raw_metrics(tidy_numbers(trips)), gap=billing.gap_cents())
-    return _count_matches(measured, list(rules.values())).selectExpr(
-        "rule_no", f"{_nth('rule_no', list(rules))} AS rule_name", "row_count", "row_pct"
+def anomaly_counts(trips: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """How many rows match each of the named rules. Pass landed rows through ``tidy_numbers``."""
+    measured = raw_metrics(trips).withColumn("gap", billing.gap_cents())
+    return _count_matches(measured, rules.values()).select(
+        (F.col("measure_no") + 1).alias("rule_no"),
+        pick("measure_no", list(rules)).alias("rule_name"),
+        "row_count",
+        "row_pct",
     )
 
 
 def cleaning_rule_impact(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per cleaning rule, the rows that break it and those that lifting it alone would win back."""
-    broken = {name: f"({rule}) IS NOT TRUE" for name, rule in rules.by_name().items()}
-    patterns = raw.groupBy(*named(**broken)).agg(*named(row_count="count(*)"))
-    only_one = f"{' + '.join(f'CAST({name} AS INT)' for name in broken)} = 1"
+    names = list(rules.by_name())
+    broken = raw.select(*((~rules.passes(name)).alias(name) for name in names))
+    breaks_one = sum(F.col(name).cast("int") for name in names) == 1
 
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(if({condition}, row_count, 0)), 0)"
+    def failures(name: str) -> Column:
+        alone = F.count_if(F.col(name) & breaks_one)
+        return F.struct(F.count_if(name).alias("failed_rows"), alone.alias("sole_failure_rows"))
 
-    counts = patterns.agg(
-        *named(all_rows="sum(row_count)"),
-        *named(**{name: rows_where(name) for name in broken}),
-        *named(**{f"only_{name}": rows_where(f"{name} AND {only_one}") for name in broken}),
+    counts = broken.agg(
+        F.count("*").alias("all_rows"), *(failures(name).alias(name) for name in names)
     )
-    return fan_out(
-        counts,
-        [
-            {
-                "rule_name": constant(name),
-                "failed_rows": name,
-                "failed_pct": percent(name, "all_rows"),
-                "sole_failure_rows": f"only_{name}",
-            }
-            for name in broken
-        ],
+    return counts.unpivot("all_rows", names, "rule_name", "rule").select(
+        "rule_name",
+        "rule.failed_rows",
+        percent("rule.failed_rows", "all_rows").alias("failed_pct"),
+        "rule.sole_failure_rows",
     )
 
 
-def filter_survival(trips: DataFrame, *by: str, predicate: str = STRICT_SCREEN) -> DataFrame:
+def filter_survival(frame: DataFrame, keeps: Column, *by: str) -> DataFrame:
     """The rows that a filter keeps and removes, overall or per group. Null counts as removed."""
-    return trips.groupBy(*by).agg(
-        *named(
-            row_count="count(*)",
-            kept_rows=f"count_if({predicate})",
-            removed_rows=f"count(*) - count_if({predicate})",
-            kept_pct=percent(f"count_if({predicate})", "count(*)"),
-            removed_pct=percent(f"count(*) - count_if({predicate})", "count(*)"),
+    removed = F.col("row_count") - F.col("kept_rows")
+    return (
+        frame.groupBy(*by)
+        .agg(F.count("*").alias("row_count"), F.count_if(keeps).alias("kept_rows"))
+        .withColumns(
+            {
+                "removed_rows": removed,
+                "kept_pct": percent("kept_rows", "row_count"),
+                "removed_pct": percent(removed, "row_count"),
+            }
         )
     )
 
 
 def load_control(raw: DataFrame) -> DataFrame:
     """The control counts after a load: all rows, those that look usable, and those unstamped."""
-    return raw.selectExpr(
-        "count(*) AS lignes_inserees",
-        f"count_if({LOOKS_USABLE}) AS propres_attendues",
-        "count_if(loaded_at IS NULL) AS unstamped_rows",
+    looks_usable = (
+        positive("fare_amount")
+        & positive("total_amount")
+        & positive("trip_distance")
+        & F.isnotnull("passenger_count")
+        & F.expr(IN_ORDER)
+    )
+    return raw.agg(
+        F.count("*").alias("lignes_inserees"),
+        F.count_if(looks_usable).alias("propres_attendues"),
+        F.count_if(F.isnull("loaded_at")).alias("unstamped_rows"),
     )
 
 
 def code_distributions(
-    frame: DataFrame, labels: Mapping[str, Mapping[int, str]] = CODE_LABELS
+    frame: DataFrame, labels: Mapping[str, Mapping[int, str]] = PROFILE_LABELS
 ) -> DataFrame:
     """Rows per value of each coded column, with its label. Null is a value too."""
-    columns = list(labels)
-    counts = frame.groupingSets([[name] for name in columns], *columns).agg(
-        *named(column_no=_grouped_column_no(columns), row_count="count(*)")
-    )
-    code = f"coalesce({', '.join(f'CAST({name} AS STRING)' for name in columns)})"
-    texts = ", ".join(code_label(name, own, UNLABELLED) for name, own in labels.items())
-    return counts.selectExpr(
-        f"{_nth('column_no', columns)} AS column_name",
-        f"{code} AS code",
-        f"elt(column_no, {texts}) AS label",
-        "row_count",
-        f"{percent('row_count', 'sum(row_count) OVER (PARTITION BY column_no)')} AS row_pct",
+
+    def described(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("string").alias("code"),
+            code_label(name, labels[name], UNLABELLED).alias("label"),
+        )
+
+    all_rows = F.sum("row_count").over(Window.partitionBy("column_name"))
+    return (
+        frame.groupBy(*labels)
+        .count()
+        .select(F.inline(F.array(*map(described, labels))), "count")
+        .groupBy("column_name", "code", "label")
+        .agg(F.sum("count").alias("row_count"))
+        .withColumn("row_pct", percent("row_count", all_rows))
     )
 
 
 def pickup_time_counts(trips: DataFrame) -> DataFrame:
     """Rows per hour of day and per ISO weekday. Null pickups form a bucket of their own."""
-    slots = named(hour=f"hour({PICKUP})", weekday=clock.iso_weekday(PICKUP))
-    week = trips.groupBy(*slots).agg(*named(row_count="count(*)"))
-    rows = [{"dimension": constant(name), "bucket": name} for name in ("hour", "weekday")]
     return (
-        fan_out(week, rows, "row_count")
+        trips.groupBy(F.hour(PICKUP).alias("hour"), clock.iso_weekday(PICKUP).alias("weekday"))
+        .count()
+        .unpivot("count", ["hour", "weekday"], "dimension", "bucket")
         .groupBy("dimension", "bucket")
-        .agg(*named(row_count="sum(row_count)"))
+        .agg(F.sum("count").alias("row_count"))
     )
 
 
 def top_pickup_zones(trips: DataFrame, top: int = 10) -> DataFrame:
     """The pickup zones with most rows, and their percent of all rows."""
-    counts = trips.groupBy("pulocationid").agg(*named(row_count="count(*)"))
-    shares = with_columns(counts, row_pct=percent("row_count", "sum(row_count) OVER ()"))
-    return ranked(shares, F.desc("row_count"), F.asc_nulls_last("pulocationid"), top=top)
+    counts = trips.groupBy("pulocationid").agg(F.count("*").alias("row_count"))
+    all_rows = counts.agg(F.sum("row_count")).scalar()
+    largest = ranked(counts, F.desc("row_count"), F.asc_nulls_last("pulocationid"), top=top)
+    return largest.withColumn("row_pct", percent("row_count", all_rows))
 
 
 def file_scorecard(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per loaded file: its yield, rows of other months, missing passengers, gaps and duplicates."""
-    counted = {
-        "row_count": "count(*)",
-        "clean_rows": f"count_if({rules.predicate()})",
-        "null_passenger_rows": "count_if(passenger_count IS NULL)",
-        "mismatch_rows": f"count_if({billing.is_mismatch(billing.gap_cents())})",
+    counts = {
+        "row_count": F.count("*"),
+        "clean_rows": F.count_if(rules.passes()),
+        "null_passenger_rows": F.count_if(F.isnull("passenger_count")),
+        "mismatch_rows": F.count_if(billing.is_mismatch(billing.gap_cents())),
     }
-    months = raw.groupBy("source_file", *named(pickup_month=clock.month_of(PICKUP))).agg(
-        *named(**counted, last_loaded_at="max(loaded_at)")
+    # Counting by month first means that a file's name is parsed a few times, not once per row.
+    months = raw.groupBy("source_file", clock.month_of(PICKUP).alias("pickup_month")).agg(
+        *aliased(counts), F.max("loaded_at").alias("loaded_at")
     )
-    file_month = f"nullif(regexp_extract(source_file, {constant(_FILE_MONTH)}), '')"
-    files = (
-        with_columns(months, file_month=file_month)
-        .groupBy("source_file", "file_month")
-        .agg(
-            *named(**{name: f"sum({name})" for name in counted}),
-            *named(
-                late_rows="sum(if(pickup_month < try_cast(file_month AS DATE), row_count, 0))",
-                early_rows="sum(if(pickup_month > try_cast(file_month AS DATE), row_count, 0))",
-                last_loaded_at="max(last_loaded_at)",
-            ),
-        )
+    file_month = F.nullif(F.regexp_extract("source_file", _FILE_MONTH, 1), F.lit(""))
+    days_ahead = F.datediff("pickup_month", file_month.try_cast("date"))
+    files = months.groupBy("source_file").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.sum(F.when(days_ahead < 0, F.col("row_count")).otherwise(0)).alias("late_rows"),
+        F.sum(F.when(days_ahead > 0, F.col("row_count")).otherwise(0)).alias("early_rows"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
-    copies = duplicate_count(raw, SOURCE_COLUMNS, "source_file").selectExpr(
-        "source_file AS counted_file", "duplicate_rows"
+    copies = duplicate_count(raw, SOURCE_COLUMNS, "source_file").withColumnRenamed(
+        "source_file", "counted_file"
     )
-    return files.join(copies, F.expr("source_file <=> counted_file")).selectExpr(
+    return files.join(copies, F.equal_null("source_file", "counted_file")).select(
         "source_file",
-        "file_month",
+        file_month.alias("file_month"),
         "row_count",
         "clean_rows",
         "late_rows",
@@ -269,22 +247,10 @@ def file_scorecard(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     )
 
 
-def _count_matches(frame: DataFrame, predicates: Sequence[str]) -> DataFrame:
-    """One row per predicate, numbered from 1 in ``rule_no``, with its matches and their percent."""
-    counts = frame.selectExpr(
-        "count(*) AS all_rows",
-        f"array({', '.join(f'count_if({predicate})' for predicate in predicates)}) AS matches",
-    )
-    return counts.selectExpr("all_rows", "posexplode(matches) AS (offset, row_count)").selectExpr(
-        "offset + 1 AS rule_no", "row_count", f"{percent('row_count', 'all_rows')} AS row_pct"
+def _count_matches(frame: DataFrame, tests: Iterable[Column]) -> DataFrame:
+    """One row per test, numbered from 0 in ``measure_no``, with its matches and their percent."""
+    return (
+        frame.agg(F.count("*").alias("all_rows"), F.array(*map(F.count_if, tests)).alias("matches"))
+        .select("all_rows", F.posexplode("matches").alias("measure_no", "row_count"))
+        .withColumn("row_pct", percent("row_count", "all_rows"))
     )
-
-
-def _nth(number: str, texts: Sequence[str]) -> str:
-    return code_label(number, dict(enumerate(texts, start=1)))
-
-
-def _grouped_column_no(columns: Sequence[str]) -> str:
-    """Which of the single-column grouping sets a row belongs to, from 1."""
-    flags = ", ".join(f"grouping({name}) = 0" for name in columns)
-    return f"CAST(array_position(array({flags}), true) AS INT)"

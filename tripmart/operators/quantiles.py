@@ -8,17 +8,20 @@ values at or below it.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripmart.operators.frames import named, with_columns
+from tripmart.functions.columns import any_of
+
+QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 
 # Ranges 0.4 percent wide keep the order of the values, and number under 400,000 for all doubles.
-VALUE_RANGE = "CAST(signum(value) * floor(log1p(abs(value)) * 256) AS INT)"
+_RANGES_PER_LOG_UNIT = 256
 
 
-def value_counts(frame: DataFrame, value: str, *keys: str) -> DataFrame:
-    """How often each ``value`` occurs per group, as ``frequency``."""
-    return frame.groupBy(*keys, *named(value=value)).agg(*named(frequency="count(*)"))
+def value_counts(frame: DataFrame, *keys: str) -> DataFrame:
+    """How often each ``value`` occurs per group of ``keys``, as ``frequency``."""
+    return frame.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
 
 
 def quantiles_of_counts(
@@ -26,7 +29,7 @@ def quantiles_of_counts(
 ) -> DataFrame:
     """``value_count`` and the quantiles per group, where a group has few distinct values."""
     running = _with_running_count(counts, keys, "value")
-    return running.groupBy(*keys).agg(*named(value_count="max(total)", **_picks(percents)))
+    return running.groupBy(*keys).agg(F.max("total").alias("value_count"), *_quantiles(percents))
 
 
 def quantiles_of_many_counts(
@@ -37,38 +40,44 @@ def quantiles_of_many_counts(
     A first look at narrow value ranges finds the one that holds each quantile, and only the values
     in these are sorted. The keys must not be null.
     """
-    ranged = with_columns(counts, value_range=VALUE_RANGE)
+    value_range = F.signum("value") * F.floor(F.log1p(F.abs("value")) * _RANGES_PER_LOG_UNIT)
+    ranged = counts.withColumn("value_range", value_range.cast("int"))
     range_keys = [*keys, "value_range"]
-    ranges = ranged.groupBy(*range_keys).agg(*named(frequency="sum(frequency)"))
-    holds_a_quantile = " OR ".join(
-        f"({percent} * total > 100 * (running - frequency) AND {percent} * total <= 100 * running)"
-        for percent in percents.values()
-    )
+    ranges = ranged.groupBy(*range_keys).agg(F.sum("frequency").alias("frequency"))
     wanted = (
         _with_running_count(ranges, keys, "value_range")
-        .where(holds_a_quantile)
-        .selectExpr(*range_keys, "running - frequency AS below", "total")
+        .withColumn("below", F.col("running") - F.col("frequency"))
+        .where(any_of(_reaches("running", p) & ~_reaches("below", p) for p in percents.values()))
+        .select(*range_keys, "below", "total")
     )
-    running = with_columns(
-        ranged.join(wanted, range_keys),
-        running=f"below + sum(frequency) OVER (PARTITION BY {', '.join(range_keys)} ORDER BY value)",
+    within_range = F.sum("frequency").over(Window.partitionBy(*range_keys).orderBy("value"))
+    return (
+        ranged.join(wanted, range_keys)
+        .withColumn("running", F.col("below") + within_range)
+        .groupBy(*keys)
+        .agg(*_quantiles(percents))
     )
-    return running.groupBy(*keys).agg(*named(**_picks(percents)))
 
 
 def _with_running_count(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    group = f"PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING"
-    return with_columns(
-        counts,
-        running=f"sum(frequency) OVER ({group} AND CURRENT ROW)",
-        total=f"sum(frequency) OVER ({group} AND UNBOUNDED FOLLOWING)",
+    group, count = Window.partitionBy(*keys).orderBy(order), F.sum("frequency")
+    first, current, last = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+    return counts.withColumns(
+        {
+            "running": count.over(group.rowsBetween(first, current)),
+            "total": count.over(group.rowsBetween(first, last)),
+        }
     )
 
 
-def _picks(percents: Mapping[str, int]) -> dict[str, str]:
+def _reaches(count: str, percent: int) -> Column:
+    return F.col(count) * 100 >= F.col("total") * percent
+
+
+def _quantiles(percents: Mapping[str, int]) -> list[Column]:
     if not all(0 < percent <= 100 for percent in percents.values()):
         raise ValueError(f"Percents must lie above 0 and not above 100: {dict(percents)}.")
-    return {
-        name: f"min(CASE WHEN 100 * running >= {percent} * total THEN value END)"
+    return [
+        F.min(F.when(_reaches("running", percent), F.col("value"))).alias(name)
         for name, percent in percents.items()
-    }
+    ]

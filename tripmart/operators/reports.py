@@ -5,235 +5,225 @@ Shares and positions are windows over a few aggregated rows. Ties are broken by
 that results repeat.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.codes import CARD
 from tripmart.functions import clock, money
-from tripmart.functions.labels import constant
 from tripmart.functions.numbers import as_double, ratio, share
-from tripmart.operators.cleaning import CARD
-from tripmart.operators.frames import fan_out, named, ranked, union_all, with_columns
-from tripmart.operators.totals import roll_up
+from tripmart.operators.frames import ranked, union_all
+from tripmart.operators.totals import per_trip, roll_up
 
 # Boroughs by which the lookup says that it doesn't know the place.
 UNKNOWN_BOROUGHS = ("Unknown", "N/A")
 
-_AVG_REVENUE = f"{ratio('total_revenue', 'trip_count')} AS avg_revenue"
-_AVG_DISTANCE = f"{ratio('total_distance', 'trip_count')} AS avg_distance"
-_TRIP_SHARE = f"{share('trip_count')} AS trip_share"
-_REVENUE_SHARE = f"{share('total_revenue')} AS revenue_share"
-
 
 def cleaning_yield(raw: DataFrame, totals: DataFrame) -> DataFrame:
     """How many raw rows became clean trips, and how many were removed."""
-    counts = union_all(
-        [
-            raw.selectExpr("count(*) AS raw_rows", "0L AS clean_rows"),
-            totals.selectExpr("0L AS raw_rows", "trip_count AS clean_rows"),
-        ]
-    )
-    return counts.agg(*named(raw_rows="sum(raw_rows)", clean_rows="sum(clean_rows)")).selectExpr(
-        "*",
-        "raw_rows - clean_rows AS removed_rows",
-        f"{ratio('100 * (raw_rows - clean_rows)', 'raw_rows')} AS removed_pct",
+    removed = F.col("raw_rows") - F.col("clean_rows")
+    return (
+        totals.agg(F.zeroifnull(F.sum("trip_count")).alias("clean_rows"))
+        .select(raw.agg(F.count("*")).scalar().alias("raw_rows"), "clean_rows")
+        .withColumns({"removed_rows": removed, "removed_pct": ratio(removed * 100, "raw_rows")})
     )
 
 
 def global_kpis(totals: DataFrame) -> DataFrame:
     """The headline totals and means. Speed is the plain mean of the trips' own speeds."""
-    return roll_up(totals).selectExpr(
-        "coalesce(trip_count, 0) AS trip_count",
+    return roll_up(totals).select(
+        F.zeroifnull("trip_count").alias("trip_count"),
         "total_revenue",
-        _AVG_REVENUE,
-        _AVG_DISTANCE,
+        per_trip("total_revenue").alias("avg_revenue"),
+        per_trip("total_distance").alias("avg_distance"),
         "total_distance",
-        f"{ratio('total_minutes', 'trip_count')} AS avg_duration_minutes",
-        f"{ratio('speed_sum', 'speed_count')} AS avg_speed_mph",
-        f"{ratio('total_passengers', 'trip_count')} AS avg_passengers",
+        per_trip("total_minutes").alias("avg_duration_minutes"),
+        ratio("speed_sum", "speed_count").alias("avg_speed_mph"),
+        per_trip("total_passengers").alias("avg_passengers"),
     )
 
 
 def distance_mix(totals: DataFrame) -> DataFrame:
     """Trips, mean bill and shares of short, medium and long rides."""
     bands = roll_up(totals, "categorie_distance")
-    return ranked(bands, F.desc("trip_count"), F.asc("categorie_distance")).selectExpr(
-        "categorie_distance", "position", "trip_count", _AVG_REVENUE, _TRIP_SHARE, _REVENUE_SHARE
+    return ranked(bands, F.desc("trip_count"), "categorie_distance").select(
+        "categorie_distance",
+        "position",
+        "trip_count",
+        per_trip("total_revenue").alias("avg_revenue"),
+        share("trip_count").alias("trip_share"),
+        share("total_revenue").alias("revenue_share"),
     )
 
 
 def period_mix(totals: DataFrame) -> DataFrame:
     """Trips and their share for night, morning, afternoon and evening."""
     periods = roll_up(totals, "periode_journee")
-    return ranked(periods, F.desc("trip_count"), F.asc("periode_journee")).selectExpr(
-        "periode_journee", "position", "trip_count", _TRIP_SHARE
+    return ranked(periods, F.desc("trip_count"), "periode_journee").select(
+        "periode_journee", "position", "trip_count", share("trip_count").alias("trip_share")
     )
 
 
 def payment_mix(totals: DataFrame) -> DataFrame:
     """Trips and their share per payment type, with the mean tip rate of card payments."""
     types = roll_up(totals, "payment_type")
-    return ranked(types, F.desc("trip_count"), F.asc_nulls_last("payment_type")).selectExpr(
+    return ranked(types, F.desc("trip_count"), F.asc_nulls_last("payment_type")).select(
         "position",
         "payment_type",
         "trip_count",
-        _TRIP_SHARE,
-        f"CASE WHEN payment_type = {CARD} THEN 100 * tip_rate_sum / trip_count END AS avg_tip_pct",
+        share("trip_count").alias("trip_share"),
+        F.when(F.col("payment_type") == CARD, per_trip("tip_rate_sum") * 100).alias("avg_tip_pct"),
     )
 
 
 def weekend_comparison(totals: DataFrame) -> DataFrame:
     """Mean distance and bill of weekday and of weekend trips."""
-    return roll_up(totals, "day_type").selectExpr(
-        "day_type", "trip_count", _AVG_DISTANCE, _AVG_REVENUE
+    return roll_up(totals, "day_type").select(
+        "day_type",
+        "trip_count",
+        per_trip("total_distance").alias("avg_distance"),
+        per_trip("total_revenue").alias("avg_revenue"),
     )
 
 
 def top_revenue_zones(zone_mart: DataFrame, top: int = 10) -> DataFrame:
     """The pickup zones that earn most."""
-    return ranked(zone_mart, F.desc("total_revenue"), F.asc("pu_location_id"), top=top).selectExpr(
-        "position", "pu_location_id", "zone", "borough", "total_trips", "total_revenue"
-    )
+    zones = zone_mart.select("pu_location_id", "zone", "borough", "total_trips", "total_revenue")
+    return ranked(zones, F.desc("total_revenue"), "pu_location_id", top=top)
 
 
 def borough_totals(zone_mart: DataFrame) -> DataFrame:
     """Trips, revenue and shares per pickup borough. Zones without a borough form one group."""
     boroughs = zone_mart.groupBy("borough").agg(
-        *named(total_trips="sum(total_trips)", total_revenue=money.sum_of_sums("total_revenue"))
+        F.sum("total_trips").alias("total_trips"),
+        money.sum_of_sums("total_revenue").alias("total_revenue"),
     )
-    return ranked(boroughs, F.desc("total_revenue"), F.asc_nulls_last("borough")).selectExpr(
-        "*", f"{share('total_trips')} AS trip_share", _REVENUE_SHARE
+    return ranked(boroughs, F.desc("total_revenue"), F.asc_nulls_last("borough")).withColumns(
+        {"trip_share": share("total_trips"), "revenue_share": share("total_revenue")}
     )
 
 
 def unknown_zone_share(zone_mart: DataFrame) -> DataFrame:
     """The share of trips that start in a zone without a known borough."""
-    unknown = f"borough IS NULL OR borough IN ({', '.join(map(constant, UNKNOWN_BOROUGHS))})"
-    counts = zone_mart.selectExpr(
-        "coalesce(sum(total_trips), 0) AS total_trips",
-        f"coalesce(sum(if({unknown}, total_trips, 0)), 0) AS unknown_trips",
-    )
-    return with_columns(counts, unknown_share=ratio("unknown_trips", "total_trips"))
+    is_unknown = F.isnull("borough") | F.col("borough").isin(*UNKNOWN_BOROUGHS)
+    return zone_mart.agg(
+        F.zeroifnull(F.sum("total_trips")).alias("total_trips"),
+        F.zeroifnull(F.sum(F.when(is_unknown, F.col("total_trips")))).alias("unknown_trips"),
+    ).withColumn("unknown_share", ratio("unknown_trips", "total_trips"))
 
 
 def peak_hours(hourly: DataFrame) -> DataFrame:
     """The hours of the day by demand, with the traffic speed of each."""
-    return ranked(hourly, F.desc("trip_count"), F.asc("pickup_hour")).selectExpr(
-        "position", "pickup_hour", "trip_count", "avg_speed"
-    )
+    hours = hourly.select("pickup_hour", "trip_count", "avg_speed")
+    return ranked(hours, F.desc("trip_count"), "pickup_hour")
 
 
 def busiest_days(daily: DataFrame, top: int = 3) -> DataFrame:
     """The days with most trips."""
     days = daily.select("trip_date", "trip_count")
-    return ranked(days, F.desc("trip_count"), F.asc("trip_date"), top=top)
+    return ranked(days, F.desc("trip_count"), "trip_date", top=top)
 
 
 def daily_average(daily: DataFrame) -> DataFrame:
     """Mean trips and revenue per day, over the days that have trips."""
-    return daily.selectExpr(
-        "count(*) AS day_count",
-        "avg(trip_count) AS trips_per_day",
-        f"{ratio('sum(total_revenue)', 'count(*)')} AS revenue_per_day",
+    return daily.agg(
+        F.count("*").alias("day_count"),
+        F.avg("trip_count").alias("trips_per_day"),
+        ratio(F.sum("total_revenue"), F.count("*")).alias("revenue_per_day"),
     )
 
 
 def weekday_profile(daily: DataFrame) -> DataFrame:
     """Mean trips per day for each weekday, over the days that have trips."""
-    return (
-        daily.groupBy(*named(iso_weekday=clock.iso_weekday("trip_date")))
-        .agg(*named(avg_daily_trips="avg(trip_count)"))
-        .selectExpr("iso_weekday", f"{clock.day_name('iso_weekday')} AS day_name", "avg_daily_trips")
-        .orderBy("iso_weekday")
+    weekdays = daily.groupBy(
+        clock.iso_weekday("trip_date").alias("iso_weekday"),
+        clock.day_name("trip_date").alias("day_name"),
     )
+    return weekdays.agg(F.avg("trip_count").alias("avg_daily_trips")).orderBy("iso_weekday")
 
 
 def monthly_trend(daily: DataFrame) -> DataFrame:
     """Trips and revenue per pickup month."""
-    return _per_period(daily, year_month=clock.year_month("trip_date")).orderBy("year_month")
+    month = clock.year_month("trip_date").alias("year_month")
+    return _per_period(daily, month).orderBy("year_month")
 
 
 def yearly_growth(daily: DataFrame) -> DataFrame:
     """Trips and revenue per year, with growth on the calendar year before if it has trips."""
+    year_before = Window.orderBy("pickup_year").rangeBetween(-1, -1)
 
-    def growth(value: str) -> str:
-        before = f"max({value}) OVER (ORDER BY pickup_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-        return ratio(f"100 * ({value} - {before})", before)
+    def growth(total: str) -> Column:
+        return _percent_above(F.col(total), F.max(total).over(year_before))
 
-    return with_columns(
-        _per_period(daily, pickup_year="year(trip_date)"),
-        trips_growth_pct=growth("total_trips"),
-        revenue_growth_pct=growth("total_revenue"),
+    return _per_period(daily, F.year("trip_date").alias("pickup_year")).withColumns(
+        {"trips_growth_pct": growth("total_trips"), "revenue_growth_pct": growth("total_revenue")}
     )
 
 
 def record_periods(daily: DataFrame) -> DataFrame:
     """The best months by trips and by revenue, and the quietest day. Ties go to the earliest."""
-    day = "struct(trip_count, CAST(trip_date AS STRING) AS period, total_revenue)"
-    month = "struct(trip_count, period, total_revenue)"
-    months = roll_up(
-        with_columns(daily, period=clock.year_month("trip_date")),
+    figures = ["trip_count", "total_revenue"]
+    grains = {"month": clock.year_month("trip_date"), "day": F.col("trip_date").cast("string")}
+    periods = roll_up(
+        daily.withColumns(grains).unpivot(figures, list(grains), "grain", "period"),
+        "grain",
         "period",
-        earliness="-unix_date(min(trip_date))",
-        day_count="count(*)",
-        quietest_day=f"min({day})",
     )
-    records = months.selectExpr(
-        f"max_by({month}, struct(trip_count, earliness)) AS best_month_trips",
-        f"max_by({month}, struct(total_revenue, earliness)) AS best_month_revenue",
-        "min(quietest_day) AS quietest_day",
-        "sum(trip_count) / sum(day_count) AS daily_mean",
-    ).where("daily_mean IS NOT NULL")
-    gaps = {
-        "best_month_trips": "NULL",
-        "best_month_revenue": "NULL",
-        "quietest_day": "100 * (quietest_day.trip_count - daily_mean) / daily_mean",
+    rivals, is_day = Window.partitionBy("grain"), F.col("grain") == "day"
+
+    def is_first(order: Column) -> Column:
+        return F.row_number().over(rivals.orderBy(order, "period")) == 1
+
+    records = {
+        "best_month_trips": ~is_day & is_first(F.desc("trip_count")),
+        "best_month_revenue": ~is_day & is_first(F.desc("total_revenue")),
+        "quietest_day": is_day & is_first(F.asc("trip_count")),
     }
-    return fan_out(
-        records,
-        [
-            {
-                "record": constant(record),
-                "period": f"{record}.period",
-                "trip_count": f"{record}.trip_count",
-                "total_revenue": f"{record}.total_revenue",
-                "pct_vs_daily_mean": as_double(gap),
-            }
-            for record, gap in gaps.items()
-        ],
+    gap = _percent_above(F.col("trip_count"), F.avg("trip_count").over(rivals))
+    return (
+        periods.withColumns({**records, "pct_vs_daily_mean": F.when(is_day, gap)})
+        .unpivot(["period", *figures, "pct_vs_daily_mean"], list(records), "record", "holds_it")
+        .where("holds_it")
+        .select("record", "period", *figures, "pct_vs_daily_mean")
     )
 
 
 def headline_figures(
     totals: DataFrame, daily: DataFrame, hourly: DataFrame, zone_mart: DataFrame
 ) -> DataFrame:
-    """The figures on the report's first page, as rows of ``kpi``, ``item`` and ``value``."""
-
-    def figure(kpi: str, value: str, item: str = "'all'", position: str = "NULL") -> dict[str, str]:
-        return {
-            "kpi": constant(kpi),
-            "item": f"CAST({item} AS STRING)",
-            "position": f"CAST({position} AS INT)",
-            "value": as_double(value),
-        }
-
-    busiest_zones = ranked(zone_mart, F.desc("total_trips"), F.asc("pu_location_id"), top=10)
-    sections = [
-        (monthly_trend(daily), [figure("monthly_trips", "total_trips", "year_month")]),
-        (peak_hours(hourly), [figure("peak_hours", "trip_count", "pickup_hour", "position")]),
-        (busiest_zones, [figure("top_pickup_zones", "total_trips", "pu_location_id", "position")]),
-        (
-            global_kpis(totals),
-            [figure("avg_revenue_per_trip", "avg_revenue"), figure("avg_distance", "avg_distance")],
-        ),
-        (
-            daily_average(daily),
-            [figure("trips_per_day", "trips_per_day"), figure("revenue_per_day", "revenue_per_day")],
-        ),
-    ]
-    return union_all(fan_out(table, figures) for table, figures in sections)
-
-
-def _per_period(daily: DataFrame, **period: str) -> DataFrame:
-    return daily.groupBy(*named(**period)).agg(
-        *named(total_trips="sum(trip_count)", total_revenue=money.sum_of_sums("total_revenue"))
+    """The figures on the report's first page, as ``kpi``, ``item``, ``position`` and ``value``."""
+    unranked = F.lit(None).cast("int").alias("position")
+
+    def series(kpi: str, table: DataFrame, item: str, value: str) -> DataFrame:
+        return table.select(
+            F.lit(kpi).alias("kpi"),
+            F.col(item).cast("string").alias("item"),
+            "position" if "position" in table.columns else unranked,
+            as_double(value).alias("value"),
+        )
+
+    def overall(row: DataFrame, *kpis: str) -> DataFrame:
+        figures = row.unpivot([], list(kpis), "kpi", "value")
+        return figures.select("kpi", F.lit("all").alias("item"), unranked, "value")
+
+    busiest_zones = ranked(zone_mart, F.desc("total_trips"), "pu_location_id", top=10)
+    means = global_kpis(totals).withColumnRenamed("avg_revenue", "avg_revenue_per_trip")
+    return union_all(
+        [
+            series("monthly_trips", monthly_trend(daily), "year_month", "total_trips"),
+            series("peak_hours", peak_hours(hourly), "pickup_hour", "trip_count"),
+            series("top_pickup_zones", busiest_zones, "pu_location_id", "total_trips"),
+            overall(means, "avg_revenue_per_trip", "avg_distance"),
+            overall(daily_average(daily), "trips_per_day", "revenue_per_day"),
+        ]
     )
+
+
+def _per_period(daily: DataFrame, period: Column) -> DataFrame:
+    return daily.groupBy(period).agg(
+        F.sum("trip_count").alias("total_trips"),
+        money.sum_of_sums("total_revenue").alias("total_revenue"),
+    )
+
+
+def _percent_above(value: Column, base: Column) -> Column:
+    return ratio((value - base) * 100, base)

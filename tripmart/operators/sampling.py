@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.labels import constant
+from tripmart.functions.sql import identifier
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tripmart.operators.frames import broadcast_if_small, named, with_columns
+from tripmart.operators.frames import broadcast_if_small
 from tripmart.session import checkpoint
 
 # Rows with up to this many copies are found by their lot alone; those with more are looked up.
@@ -20,7 +21,7 @@ def dev_sample(
     raw: DataFrame, fraction: float = 0.01, rules: CleaningRules = DEFAULT_RULES, seed: int = 0
 ) -> DataFrame:
     """A sample of raw rows that has valid and invalid trips, marked ``is_clean``, of every file."""
-    marked = with_columns(raw, is_clean=f"{rules.predicate()} IS TRUE")
+    marked = raw.withColumn("is_clean", rules.passes())
     return stratified_sample(marked, ["source_file", "is_clean"], fraction, seed)
 
 
@@ -36,40 +37,43 @@ def stratified_sample(
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must lie above 0 and not above 1, got {fraction}.")
-    columns = [f"`{name}`" for name in frame.columns]
-    rate = constant(float(fraction))
-    drawn = with_columns(
-        frame,
-        stratum=f"xxhash64({', '.join(strata)})",
-        lot=f"shiftrightunsigned(xxhash64({seed}, {', '.join(columns)}), 11) / {2**53}",
+    columns = list(map(identifier, frame.columns))
+    drawn = frame.withColumns(
+        {
+            "stratum": F.xxhash64(*strata),
+            "lot": F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53),
+        }
     )
-    candidates = drawn.join(
-        broadcast_if_small(_special_lots(drawn, rate)), ["stratum", "lot"], "left"
-    ).where(f"lot < {_FEW_COPIES} * {rate} OR at_least IS NOT NULL")
+    taken = F.greatest(F.ceil(F.count("*") * fraction - F.col("lot")), "at_least")
     winners = (
-        candidates.groupBy(*columns, "lot", "at_least")
-        .agg(*named(taken=f"greatest(ceil(count(*) * {rate} - lot), at_least)"))
+        drawn.join(broadcast_if_small(_special_lots(drawn, fraction)), ["stratum", "lot"], "left")
+        .where((F.col("lot") < _FEW_COPIES * fraction) | F.isnotnull("at_least"))
+        .groupBy(*columns, "lot", "at_least")
+        .agg(taken.alias("taken"))
         .where("taken > 0")
     )
-    blocks = winners.selectExpr(*columns, "taken", f"explode(sequence(1, taken, {_BLOCK})) AS first")
-    return (
-        blocks.hint("rebalance")
-        .selectExpr(*columns, f"explode(sequence(first, least(taken, first + {_BLOCK - 1}))) AS copy")
-        .selectExpr(*columns)
-    )
+    return _repeat_rows(winners, "taken").select(*columns)
 
 
-def _special_lots(drawn: DataFrame, rate: str) -> DataFrame:
+def _special_lots(drawn: DataFrame, fraction: float) -> DataFrame:
     """The lots that may win though they are high: each stratum's lowest, and the much repeated."""
-    lots = drawn.groupBy("stratum", "lot").agg(*named(copies="count(*)"))
-    repeated = f"CASE WHEN copies > {_FEW_COPIES} AND lot < copies * {rate} THEN lot END"
+    lot, copies = F.col("lot"), F.col("count")
+    repeated = F.when((copies > _FEW_COPIES) & (lot < copies * fraction), lot)
     # All other lots of a stratum fall into one group, of which only the lowest is kept.
     special = checkpoint(
-        lots.groupBy("stratum", *named(repeated=repeated)).agg(*named(lot="min(lot)"))
-    )
-    lowest = special.groupBy("stratum").agg(*named(lowest="min(lot)"))
-    return checkpoint(
-        special.join(lowest, "stratum").selectExpr(
-            "stratum", "lot", "if(lot = lowest, 1, 0) AS at_least"
-        )
+        drawn.groupBy("stratum", "lot")
+        .count()
+        .groupBy("stratum", repeated.alias("repeated"))
+        .agg(F.min(lot).alias("lot"))
     )
+    lowest = special.groupBy("stratum").agg(F.min(lot).alias("lowest"))
+    at_least = (lot == F.col("lowest")).cast("int").alias("at_least")
+    return checkpoint(special.join(lowest, "stratum").select("stratum", "lot", at_least))
+
+
+def _repeat_rows(frame: DataFrame, times: str) -> DataFrame:
+    """Repeat each row ``times`` times. Many copies of one row are shared out in blocks."""
+    firsts = F.sequence(F.lit(1), times, F.lit(_BLOCK))
+    copies = F.sequence("first_copy", F.least(times, F.col("first_copy") + (_BLOCK - 1)))
+    blocks = frame.withColumn("first_copy", F.explode(firsts)).hint("rebalance")
+    return blocks.withColumn("copy_no", F.explode(copies))

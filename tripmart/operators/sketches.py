@@ -4,14 +4,15 @@ Every task builds sketches of a fixed size. They are merged in two steps, so tha
 those of a whole large table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.labels import constant
-from tripmart.functions.numbers import as_double, finite
-from tripmart.operators.frames import fan_out, named
-from tripmart.operators.statistics import QUARTILES
+from tripmart.functions.labels import pick
+from tripmart.functions.numbers import finite, quotient
+from tripmart.operators.frames import stack
+from tripmart.operators.quantiles import QUARTILES
 
 # A KLL sketch of this size misses a rank by under 0.04 percent in 99 cases of 100.
 QUANTILE_SKETCH_SIZE = 8192
@@ -19,7 +20,7 @@ QUANTILE_SKETCH_SIZE = 8192
 # A theta sketch of 2 ** 14 entries is exact up to that many values, and 0.8 percent off beyond.
 DISTINCT_SKETCH_BITS = 14
 
-_MERGE_GROUP = "spark_partition_id() DIV 1000 AS merge_group"
+_TASKS_PER_FIRST_MERGE = 1000
 
 
 def approx_quartiles(frame: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -27,30 +28,25 @@ def approx_quartiles(frame: DataFrame, columns: Sequence[str], by: str) -> DataF
 
     Each quartile is an observed value. Null, NaN and infinite values are left out.
     """
-    values = frame.selectExpr(
-        by, _MERGE_GROUP, *(f"{finite(as_double(name))} AS {name}" for name in columns)
-    )
-    partial = values.groupBy(by, "merge_group").agg(
-        *_per_column(columns, "count", "count({})"),
-        *_per_column(columns, "sketch", f"kll_sketch_agg_double({{}}, {QUANTILE_SKETCH_SIZE})"),
-    )
-    merged = partial.rollup(by).agg(
-        *_per_column(columns, "count", "sum({}_count)"),
-        *_per_column(columns, "sketch", "kll_merge_agg_double({}_sketch)"),
-    )
-    return (
-        fan_out(merged, _one_row_each(columns, "measure"), by)
-        .where("value_count > 0")
-        .selectExpr(
-            "measure",
-            by,
-            "value_count",
-            *(
-                f"kll_sketch_get_quantile_double(sketch, {constant(percent / 100)}) AS {name}"
-                for name, percent in QUARTILES.items()
-            ),
+    values = frame.withColumns({name: finite(name) for name in columns})
+    sketches = (F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE) for name in columns)
+    merged = (
+        _first_merge(values, columns, sketches, by)
+        .groupingSets([["measure_no", by], ["measure_no"]], "measure_no", by)
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_double("sketch").alias("sketch"),
         )
     )
+    return merged.where("value_count > 0").select(
+        pick("measure_no", columns).alias("measure"),
+        by,
+        "value_count",
+        *(
+            F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(name)
+            for name, percent in QUARTILES.items()
+        ),
+    )
 
 
 def approx_distinct(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,28 +55,35 @@ def approx_distinct(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     A theta sketch keeps the smallest hashes, so the estimate depends only on the set of values and
     not on their order or repeats.
     """
-    hashes = frame.selectExpr(
-        _MERGE_GROUP, *(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in columns)
+    hashes = frame.withColumns(
+        {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns}
     )
-    partial = hashes.groupBy("merge_group").agg(
-        *_per_column(columns, "count", "count({})"),
-        *_per_column(columns, "sketch", f"theta_sketch_agg({{}}, {DISTINCT_SKETCH_BITS})"),
+    sketches = (F.theta_sketch_agg(name, DISTINCT_SKETCH_BITS) for name in columns)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS))
+    merged = (
+        _first_merge(hashes, columns, sketches)
+        .groupBy("measure_no")
+        .agg(F.sum("value_count").alias("value_count"), estimate.alias("distinct_estimate"))
     )
-    merged = partial.agg(
-        *_per_column(columns, "count", "coalesce(sum({}_count), 0)"),
-        *_per_column(columns, "sketch", f"theta_union_agg({{}}_sketch, {DISTINCT_SKETCH_BITS})"),
+    every_column = frame.sparkSession.range(len(columns), numPartitions=1).toDF("measure_no")
+    return every_column.join(merged, "measure_no", "left").select(
+        pick(F.col("measure_no").cast("int"), columns).alias("column_name"),
+        F.zeroifnull("value_count").alias("value_count"),
+        F.zeroifnull("distinct_estimate").alias("distinct_estimate"),
     )
-    return fan_out(merged, _one_row_each(columns, "column_name")).selectExpr(
-        "column_name", "value_count", "theta_sketch_estimate(sketch) AS distinct_estimate"
-    )
-
 
-def _per_column(columns: Sequence[str], suffix: str, aggregate: str):
-    return named(**{f"{name}_{suffix}": aggregate.format(name) for name in columns})
 
-
-def _one_row_each(columns: Sequence[str], label: str) -> list[dict[str, str]]:
-    return [
-        {label: constant(name), "value_count": f"{name}_count", "sketch": f"{name}_sketch"}
-        for name in columns
+def _first_merge(
+    frame: DataFrame, columns: Sequence[str], sketches: Iterable[Column], *by: str
+) -> DataFrame:
+    """One row per column, group and run of tasks, with its ``value_count`` and ``sketch``."""
+    summaries = [
+        F.struct(F.count(name).alias("value_count"), sketch.alias("sketch")).alias(name)
+        for name, sketch in zip(columns, sketches, strict=True)
     ]
+    merged = (
+        frame.withColumn("merge_no", quotient(F.spark_partition_id(), _TASKS_PER_FIRST_MERGE))
+        .groupBy("merge_no", *by)
+        .agg(*summaries)
+    )
+    return stack(merged, columns, *by).select("measure_no", *by, "value.*")

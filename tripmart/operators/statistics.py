@@ -1,60 +1,51 @@
-"""Exact distributions of numeric columns, for any table. NaN and infinities count as missing."""
+"""Exact distributions of numeric columns, for any table. NaN and infinities count as missing.
+
+The table is scanned once, into counts of distinct values. Everything else reads those.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.labels import code_label, constant
 from tripmart.functions.numbers import as_double, finite
-from tripmart.operators.frames import named, small_table, with_columns
-from tripmart.operators.quantiles import quantiles_of_many_counts, value_counts
+from tripmart.operators.frames import small_table, stack
+from tripmart.operators.quantiles import QUARTILES, quantiles_of_many_counts, value_counts
 from tripmart.session import scratch_table
 
-QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
-
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts, mean, sample standard deviation, extremes and exact quartiles, one row per column.
-
-    The table is scanned once, into counts of distinct values; everything else reads those.
-    """
-    values = ", ".join(finite(as_double(column)) for column in columns)
-    stacked = frame.selectExpr(f"posexplode(array({values})) AS (measure_no, value)")
-    counts = scratch_table(value_counts(stacked, "value", "measure_no"), "value_counts")
-    present = counts.where("value IS NOT NULL")
+    """Counts, mean, sample standard deviation, extremes and exact quartiles, one row per column."""
+    stacked = stack(frame, map(finite, columns))
+    counts = scratch_table(value_counts(stacked, "measure_no"), "value_counts")
+    value, frequency = F.col("value"), F.col("frequency")
+    present = counts.where(value.isNotNull())
 
-    value_count = "sum(if(value IS NULL, 0, frequency))"
+    value_count = F.sum(F.when(value.isNotNull(), frequency))
     centres = counts.groupBy("measure_no").agg(
-        *named(
-            value_count=value_count,
-            null_count="sum(if(value IS NULL, frequency, 0))",
-            mean=f"try_divide(sum(value * frequency), {value_count})",
-            min_value="min(value)",
-            max_value="max(value)",
-        )
+        value_count.alias("value_count"),
+        F.sum(F.when(value.isNull(), frequency)).alias("null_count"),
+        (F.sum(value * frequency) / value_count).alias("mean"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
     )
+    variance = F.try_divide(F.sum((value - F.col("mean")) ** 2 * frequency), F.sum(frequency) - 1)
     spreads = (
-        present.join(centres, "measure_no")
-        .groupBy("measure_no")
-        .agg(*named(squares="sum(frequency * (value - mean) * (value - mean))"))
-    )
-    measures = small_table(
-        frame.sparkSession,
-        [{"measure_no": number, "measure": name} for number, name in enumerate(columns)],
-        "measure_no INT, measure STRING",
+        present.join(centres, "measure_no").groupBy("measure_no").agg(F.sqrt(variance).alias("std"))
     )
     return (
-        measures.join(centres, "measure_no", "left")
+        small_table(frame.sparkSession, enumerate(columns), "measure_no INT, measure STRING")
+        .join(centres, "measure_no", "left")
         .join(spreads, "measure_no", "left")
         .join(quantiles_of_many_counts(present, ["measure_no"], QUARTILES), "measure_no", "left")
-        .selectExpr(
+        .select(
             "measure",
-            "coalesce(value_count, 0) AS value_count",
-            "coalesce(null_count, 0) AS null_count",
+            F.zeroifnull("value_count").alias("value_count"),
+            F.zeroifnull("null_count").alias("null_count"),
             "mean",
-            "sqrt(try_divide(squares, value_count - 1)) AS std",
+            "std",
             "min_value",
             *QUARTILES,
             "max_value",
@@ -71,53 +62,44 @@ def histograms(
     last one its upper edge too. A value is placed as it is written: 0.3 lies on an edge at 0.3,
     though the nearest double is a little smaller. Bins without rows are left out.
     """
-    kept = frame.selectExpr(
-        *(
-            f"CASE WHEN {name} BETWEEN {low} AND {high} THEN {as_double(name)} END AS {name}"
-            for name, (low, high) in limits.items()
-        )
-    )
-    spans = kept.selectExpr(*(f"array(min({name}), max({name})) AS {name}" for name in limits))
-    edges = {name: _bin_edges(*span, bins) for name, span in spans.first().asDict().items()}
+    names = list(limits)
+    kept = (F.when(F.col(name).between(*limits[name]), as_double(name)) for name in names)
+    stacked = stack(frame, kept).where(F.isnotnull("value"))
+    counts = scratch_table(value_counts(stacked, "measure_no"), "value_counts")
 
-    bin_numbers = ", ".join(
-        f"CASE WHEN {name} IS NOT NULL THEN {_find_bin(name, own, 1, bins)} END"
-        for name, own in edges.items()
-    )
-    counts = (
-        kept.selectExpr(f"posexplode(array({bin_numbers})) AS (measure_no, bin_no)")
-        .where("bin_no IS NOT NULL")
-        .groupBy("measure_no", "bin_no")
-        .agg(*named(row_count="count(*)"))
+    spans = counts.groupBy("measure_no").agg(F.min("value"), F.max("value")).collect()
+    layouts = small_table(
+        frame.sparkSession,
+        [(number, names[number], *_bin_layout(low, high, bins)) for number, low, high in spans],
+        "measure_no INT, measure STRING, edges ARRAY<DOUBLE>, first_values ARRAY<DOUBLE>",
     )
-    all_edges = ", ".join(constant(float(edge)) for own in edges.values() for edge in own)
-    return with_columns(counts, edges=f"array({all_edges})").selectExpr(
-        f"{code_label('measure_no', dict(enumerate(limits)))} AS measure",
-        "bin_no",
-        f"get(edges, measure_no * {bins + 1} + bin_no - 1) AS bin_low",
-        f"get(edges, measure_no * {bins + 1} + bin_no) AS bin_high",
-        "row_count",
+    bin_no = F.size(F.filter("first_values", lambda first: first <= F.col("value")))
+    return (
+        counts.join(F.broadcast(layouts), "measure_no")
+        .withColumn("bin_no", bin_no)
+        .groupBy(
+            "measure",
+            "bin_no",
+            F.get("edges", F.col("bin_no") - 1).alias("bin_low"),
+            F.get("edges", "bin_no").alias("bin_high"),
+        )
+        .agg(F.sum("frequency").alias("row_count"))
     )
 
 
-def _as_written(value: float) -> Fraction:
-    return Fraction(repr(value))
-
-
-def _bin_edges(smallest: float | None, largest: float | None, bins: int) -> list[Fraction]:
-    low, high = _as_written(smallest or 0.0), _as_written(largest or 0.0)
+def _bin_layout(smallest: float, largest: float, bins: int) -> tuple[list[float], list[float]]:
+    """The edges of the bins, and for each bin the smallest double that belongs in it."""
+    low, high = _as_written(smallest), _as_written(largest)
     if low == high:
         low, high = low - Fraction(1, 2), high + Fraction(1, 2)
-    return [low + (high - low) * step / bins for step in range(bins + 1)]
-
-
-def _find_bin(value: str, edges: Sequence[Fraction], first: int, last: int) -> str:
-    """A binary search among the bins ``first`` to ``last``, as nested comparisons of doubles."""
-    if first == last:
-        return str(first)
-    middle = (first + last) // 2
-    threshold = float(edges[middle])
-    if _as_written(threshold) < edges[middle]:
-        threshold = math.nextafter(threshold, math.inf)
-    lower, upper = _find_bin(value, edges, first, middle), _find_bin(value, edges, middle + 1, last)
-    return f"if({value} < {constant(threshold)}, {lower}, {upper})"
+    edges = [low + (high - low) * step / bins for step in range(bins + 1)]
+    return [float(edge) for edge in edges], [_first_double_from(edge) for edge in edges[:-1]]
+
+
+def _first_double_from(edge: Fraction) -> float:
+    nearest = float(edge)
+    return nearest if _as_written(nearest) >= edge else math.nextafter(nearest, math.inf)
+
+
+def _as_written(value: float) -> Fraction:
+    return Fraction(repr(value))

@@ -6,57 +6,78 @@ before the shuffle, so a zone or day with most of the trips costs no more than a
 prunes the measures that a caller doesn't use.
 """
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions import clock, money
+from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.numbers import as_double, ratio
-from tripmart.operators.frames import named, with_columns
-from tripmart.operators.metrics import day_type
-
-# Keys that totals can be grouped by besides the columns of the metrics table.
-DERIVED_KEYS = {
-    "trip_date": clock.date_of("pickup_datetime"),
-    "hour_start": clock.truncate("HOUR", "pickup_datetime"),
-    "day_type": day_type("pickup_datetime"),
-}
 
-_PLAIN = {
-    "trip_count": "count(*)",
-    "total_distance": "sum(trip_distance)",
-    "total_passengers": f"sum({as_double('passenger_count')})",
-    "speed_count": "count(avg_speed_mph)",
-    "speed_sum": "sum(avg_speed_mph)",
-    "tip_rate_sum": f"sum({ratio('tip_amount', 'fare_amount')})",
+# Keys that totals can be grouped by besides the columns of the metrics table, from the pickup.
+_DERIVED_KEYS = {
+    "trip_date": clock.date_of,
+    "hour_start": clock.hour_start,
+    "day_type": clock.day_type,
 }
-_EXACT = {
-    "total_revenue": money.exact_sum("total_amount"),
-    "total_tips": money.exact_sum("tip_amount"),
-    "total_minutes": money.exact_sum("trip_duration_minutes"),
+
+# The measures that are exact sums, with the decimal column behind each.
+_EXACT_SUMS = {
+    "total_revenue": "total_amount",
+    "total_tips": "tip_amount",
+    "total_minutes": "trip_duration_minutes",
 }
-MEASURES = _PLAIN | _EXACT
 
 
-def measures(*names: str) -> list[Column]:
-    """The named measures, or all of them, as aggregates over the metrics table."""
-    return named(**{name: MEASURES[name] for name in names or MEASURES})
+def trip_totals(metrics: DataFrame, *keys: str, only: Sequence[str] = ()) -> DataFrame:
+    """Totals per combination of ``keys``. Name measures in ``only`` if the result is stored."""
+    return _with_keys(metrics, keys).groupBy(*keys).agg(*_chosen_measures(only))
 
 
-def with_keys(metrics: DataFrame, *keys: str) -> DataFrame:
-    """Add those of ``keys`` that are derived rather than stored."""
-    derived = {key: DERIVED_KEYS[key] for key in keys if key in DERIVED_KEYS}
-    return with_columns(metrics, **derived) if derived else metrics
+def totals_by_each(metrics: DataFrame, *keys: str, only: Sequence[str] = ()) -> DataFrame:
+    """Totals per value of each key on its own, from one pass. A row's other keys are null."""
+    grouped = _with_keys(metrics, keys).groupingSets([[key] for key in keys], *keys)
+    return grouped.agg(*_chosen_measures(only))
 
 
-def trip_totals(metrics: DataFrame, *keys: str, only: tuple[str, ...] = ()) -> DataFrame:
-    """Totals per combination of ``keys``. Name measures in ``only`` if the result is stored."""
-    return with_keys(metrics, *keys).groupBy(*keys).agg(*measures(*only))
+def roll_up(totals: DataFrame, *keys: ColumnOrName, also: Sequence[Column] = ()) -> DataFrame:
+    """Add up totals to one row per combination of ``keys``, with the aggregates in ``also``."""
+    sums = [_sum_of(name) for name in totals.columns if name in _measures()]
+    return totals.groupBy(*keys).agg(*sums, *also)
+
+
+def per_trip(total: str) -> Column:
+    """A measure's unrounded mean over the trips of a row of totals."""
+    return ratio(total, "trip_count")
 
 
-def roll_up(totals: DataFrame, *keys: str, **other_aggregates: str) -> DataFrame:
-    """Add up totals to one row per combination of ``keys``."""
-    sums = {
-        name: money.sum_of_sums(name) if name in _EXACT else f"sum({name})"
-        for name in totals.columns
-        if name in MEASURES
+def _with_keys(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return metrics.withColumns(
+        {key: _DERIVED_KEYS[key]("pickup_datetime") for key in keys if key in _DERIVED_KEYS}
+    )
+
+
+def _chosen_measures(names: Sequence[str]) -> list[Column]:
+    return [_measures()[name] for name in names or _measures()]
+
+
+@cache
+def _measures() -> dict[str, Column]:
+    measures = {
+        "trip_count": F.count("*"),
+        "total_distance": F.sum("trip_distance"),
+        "total_passengers": F.sum(as_double("passenger_count")),
+        "speed_count": F.count("avg_speed_mph"),
+        "speed_sum": F.sum("avg_speed_mph"),
+        "tip_rate_sum": F.sum(ratio("tip_amount", "fare_amount")),
+        **{name: money.exact_sum(column) for name, column in _EXACT_SUMS.items()},
     }
-    return totals.groupBy(*keys).agg(*named(**sums, **other_aggregates))
+    return {name: aggregate.alias(name) for name, aggregate in measures.items()}
+
+
+@cache
+def _sum_of(measure: str) -> Column:
+    add = money.sum_of_sums if measure in _EXACT_SUMS else F.sum
+    return add(measure).alias(measure)

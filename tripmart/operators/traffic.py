@@ -4,57 +4,56 @@ Trips are aggregated by zone id first. Names and windows come afterwards, on one
 or zone hour, so a zone with most of the trips makes no task larger than another.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import as_double, ratio, share
-from tripmart.operators.frames import named, with_columns
-from tripmart.operators.metrics import MAX_PLAUSIBLE_MPH
+from tripmart.functions.numbers import as_double, share
+from tripmart.operators.metrics import MAX_PLAUSIBLE_MPH, has_plausible_speed
 from tripmart.operators.quantiles import quantiles_of_counts, value_counts
-from tripmart.operators.totals import roll_up, trip_totals
+from tripmart.operators.totals import per_trip, roll_up, trip_totals
 from tripmart.operators.zones import ROUTE, enrich_route
 
 
 def origin_destination_flows(metrics: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue, distance and duration per ordered pair of zones that has trips."""
-    return enrich_route(trip_totals(metrics, *ROUTE), zones).selectExpr(
+    return enrich_route(trip_totals(metrics, *ROUTE), zones).select(
         *ROUTE,
         "pu_zone",
         "do_zone",
         "trip_count",
         "total_revenue",
-        f"{ratio('total_distance', 'trip_count')} AS avg_distance",
-        f"{ratio('total_minutes', 'trip_count')} AS avg_duration_minutes",
-        f"{share('trip_count', 'pu_location_id')} AS origin_share",
+        per_trip("total_distance").alias("avg_distance"),
+        per_trip("total_minutes").alias("avg_duration_minutes"),
+        share("trip_count", "pu_location_id").alias("origin_share"),
     )
 
 
 def service_zone_breakdown(metrics: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue between kinds of zone, which shows what the airports add."""
-    kinds = ("pu_service_zone", "do_service_zone")
-    return roll_up(enrich_route(trip_totals(metrics, *ROUTE), zones), *kinds).selectExpr(
-        *kinds,
-        "trip_count",
-        "total_revenue",
-        f"{ratio('total_revenue', 'trip_count')} AS avg_revenue",
-        f"{share('trip_count')} AS trip_share",
-        f"{share('total_revenue')} AS revenue_share",
+    routes = trip_totals(metrics, *ROUTE, only=("trip_count", "total_revenue"))
+    return roll_up(enrich_route(routes, zones), "pu_service_zone", "do_service_zone").withColumns(
+        {
+            "avg_revenue": per_trip("total_revenue"),
+            "trip_share": share("trip_count"),
+            "revenue_share": share("total_revenue"),
+        }
     )
 
 
 def zone_peak_hours(metrics: DataFrame, top: int = 3) -> DataFrame:
     """The busiest hours of every pickup zone, on weekdays and at weekends."""
-    by_demand = "PARTITION BY pu_location_id, day_type ORDER BY trip_count DESC, pickup_hour"
+    group = ("pu_location_id", "day_type")
+    by_demand = Window.partitionBy(*group).orderBy(F.desc("trip_count"), "pickup_hour")
     return (
-        trip_totals(metrics, "pu_location_id", "day_type", "pickup_hour")
-        .selectExpr(
-            "pu_location_id",
-            "day_type",
-            f"row_number() OVER ({by_demand}) AS position",
+        trip_totals(metrics, *group, "pickup_hour")
+        .select(
+            *group,
+            F.row_number().over(by_demand).alias("position"),
             "pickup_hour",
             "trip_count",
-            f"{share('trip_count', 'pu_location_id', 'day_type')} AS trip_share",
+            share("trip_count", *group).alias("trip_share"),
         )
-        .where(f"position <= {top}")
+        .where(F.col("position") <= top)
     )
 
 
@@ -64,20 +63,19 @@ def route_duration_quantiles(metrics: DataFrame) -> DataFrame:
     A clean trip lasts a whole number of seconds up to five hours, so a route has some 18,000
     distinct durations at most. Counting them is exact, and cheaper than a sketch per route.
     """
-    durations = value_counts(metrics, as_double("trip_duration_minutes"), *ROUTE)
-    quantiles = quantiles_of_counts(durations, ROUTE, {"p50_minutes": 50, "p90_minutes": 90})
-    return quantiles.withColumnRenamed("value_count", "trip_count")
+    durations = metrics.withColumn("value", as_double("trip_duration_minutes"))
+    return quantiles_of_counts(
+        value_counts(durations, *ROUTE), ROUTE, {"p50_minutes": 50, "p90_minutes": 90}
+    ).withColumnRenamed("value_count", "trip_count")
 
 
 def speed_guard_impact(metrics: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
     """What the optional speed guard would drop per hour of day, and how mean speed would move."""
-    kept = f"avg_speed_mph <= {max_mph}"
+    is_kept, speed = has_plausible_speed(max_mph), F.col("avg_speed_mph")
     return metrics.groupBy("pickup_hour").agg(
-        *named(
-            trip_count="count(*)",
-            kept_trips=f"count_if({kept})",
-            dropped_trips=f"count(*) - count_if({kept})",
-            avg_speed_before="avg(avg_speed_mph)",
-            avg_speed_after=f"avg(CASE WHEN {kept} THEN avg_speed_mph END)",
-        )
+        F.count("*").alias("trip_count"),
+        F.count_if(is_kept).alias("kept_trips"),
+        (F.count("*") - F.count_if(is_kept)).alias("dropped_trips"),
+        F.avg(speed).alias("avg_speed_before"),
+        F.avg(F.when(is_kept, speed)).alias("avg_speed_after"),
     )

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tripmart.functions import clock
 from tripmart.functions.labels import code_label
 from tripmart.functions.numbers import as_double, share
-from tripmart.operators.frames import named, with_columns
 
 # Each warehouse's credits per calendar month, and what to do at each percent of them.
 MONTHLY_QUOTA = Decimal(100)
@@ -17,7 +17,8 @@ QUOTA_ACTIONS = {50: "NOTIFY", 80: "NOTIFY", 95: "SUSPEND", 100: "SUSPEND_IMMEDI
 # A warehouse suspends itself after this long without a query.
 IDLE_SECONDS = 60
 
-_HOUR = 3_600_000_000
+_MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_HOUR = 3600 * _MICROS_PER_SECOND
 
 
 def quota_alerts(
@@ -27,22 +28,17 @@ def quota_alerts(
 
     Metering is hourly, so the running sum spans some 744 rows however busy a warehouse is.
     """
-    running = metering.selectExpr(
-        f"{clock.month_of('start_time')} AS month", "warehouse_name", "start_time", "credits_used"
-    ).selectExpr(
-        "*",
-        "sum(credits_used) OVER (PARTITION BY month, warehouse_name ORDER BY start_time) AS so_far",
-    )
+    month_so_far = Window.partitionBy("month", "warehouse_name").orderBy("start_time")
     return (
-        running.selectExpr("*", f"explode(array({', '.join(map(str, actions))})) AS threshold_pct")
-        .where(f"so_far * 100 >= threshold_pct * {quota}")
+        metering.withColumn("month", clock.month_of("start_time"))
+        .withColumn("spent", F.sum("credits_used").over(month_so_far))
+        .withColumn("threshold_pct", F.explode(F.lit(list(actions))))
+        .where(F.col("spent") * 100 >= F.col("threshold_pct") * quota)
         .groupBy("month", "warehouse_name", "threshold_pct")
         .agg(
-            *named(
-                action=code_label("threshold_pct", actions),
-                reached_at="min(start_time)",
-                running_credits="CAST(min_by(so_far, start_time) AS DECIMAL(28, 9))",
-            )
+            code_label("threshold_pct", actions).alias("action"),
+            F.min("start_time").alias("reached_at"),
+            F.min_by("spent", "start_time").cast("decimal(28,9)").alias("running_credits"),
         )
     )
 
@@ -51,49 +47,24 @@ def credits_by_user(metering: DataFrame, log: DataFrame) -> DataFrame:
     """Share each metered hour's compute credits among users by how long their queries ran in it.
 
     Hours in which no query ran make one ``idle`` row per warehouse, so nothing goes unaccounted.
-    Queries and metered hours meet in an equi-join on warehouse and clock hour, which also spreads
-    the busiest warehouse over many tasks.
     """
-    start = clock.ticks("MICROSECOND", "start_time")
-    hours = metering.selectExpr(
+    start = clock.epoch_micros("start_time")
+    hours = metering.select(
         "warehouse_name",
-        f"{start} AS meter_start",
-        f"{start} + {_HOUR} AS meter_end",
-        f"{as_double('credits_used_compute')} AS credits",
+        start.alias("meter_start"),
+        (start + _MICROS_PER_HOUR).alias("meter_end"),
+        as_double("credits_used_compute").alias("credits"),
     )
-    # Cutting queries to the metered span keeps a runaway duration from making endless clock hours.
-    queries = (
-        log.withColumns(
-            {
-                "first_metered": hours.selectExpr("min(meter_start)").scalar(),
-                "last_metered": hours.selectExpr("max(meter_end)").scalar(),
-            }
-        )
-        .where("total_elapsed_time > 0 AND first_metered IS NOT NULL")
-        .selectExpr(
-            "warehouse_name",
-            "user_name",
-            f"greatest({start}, first_metered) AS query_start",
-            f"least(try_add({start}, try_multiply(total_elapsed_time, 1000)), last_metered)"
-            " AS query_end",
+    hour_key = ["warehouse_name", "meter_start"]
+    users_share = F.coalesce(share("busy_seconds", *hour_key), F.lit(1))
+    return (
+        hours.join(_busy_seconds(hours, log), hour_key, "left")
+        .withColumns({"idle": F.isnull("busy_seconds"), "credits": F.col("credits") * users_share})
+        .groupBy("warehouse_name", "user_name", "idle")
+        .agg(
+            F.zeroifnull(F.sum("busy_seconds")).alias("busy_seconds"),
+            F.sum("credits").alias("credits"),
         )
-        .where("query_start < query_end")
-    )
-    overlap = "least(query_end, meter_end) - greatest(query_start, meter_start)"
-    busy = (
-        _per_clock_hour(queries, "query_start", "query_end")
-        .join(_per_clock_hour(hours, "meter_start", "meter_end"), ["warehouse_name", "clock_hour"])
-        .where(f"{overlap} > 0")
-        .groupBy("warehouse_name", "meter_start", "user_name")
-        .agg(*named(busy_seconds=f"sum({overlap}) / 1000000"))
-    )
-    shared = with_columns(
-        hours.join(busy, ["warehouse_name", "meter_start"], "left"),
-        idle="busy_seconds IS NULL",
-        credits=f"credits * coalesce({share('busy_seconds', 'warehouse_name', 'meter_start')}, 1)",
-    )
-    return shared.groupBy("warehouse_name", "user_name", "idle").agg(
-        *named(busy_seconds="coalesce(sum(busy_seconds), 0)", credits="sum(credits)")
     )
 
 
@@ -103,17 +74,16 @@ def activity_spans(log: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFram
     Queries that start less than the idle limit apart are sure to share a session. Grouping them in
     slots of that length leaves a warehouse at most one row per slot, however many queries it ran.
     """
-    end = "start_time + greatest(total_elapsed_time, 0) * INTERVAL 1 MILLISECOND"
-    slot = f"{clock.ticks('SECOND', 'start_time')} DIV {idle_seconds}"
+    awake_millis = F.greatest("total_elapsed_time", F.lit(0)) + 1000 * idle_seconds
+    awake_until = F.col("start_time") + F.expr("INTERVAL 1 MILLISECOND") * awake_millis
+    slot = F.floor(clock.epoch_seconds("start_time") / idle_seconds)
     return (
-        log.where("warehouse_name IS NOT NULL")
-        .groupBy("warehouse_name", *named(slot=slot))
+        log.where(F.isnotnull("warehouse_name"))
+        .groupBy("warehouse_name", slot.alias("slot"))
         .agg(
-            *named(
-                session_start="min(start_time)",
-                session_end=f"max({end}) + INTERVAL {idle_seconds} SECOND",
-                query_count="count(*)",
-            )
+            F.min("start_time").alias("session_start"),
+            F.max(awake_until).alias("session_end"),
+            F.count("*").alias("query_count"),
         )
         .drop("slot")
     )
@@ -124,25 +94,52 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
     Sessions are spans too, so stored ones can be merged with the spans of late queries.
     """
-    in_order = "PARTITION BY warehouse_name ORDER BY session_start"
-    awake_until = (
-        f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    in_order = Window.partitionBy("warehouse_name").orderBy("session_start")
+    awake_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.selectExpr("*", f"if(session_start <= {awake_until}, 0, 1) AS opens")
-        .selectExpr("*", f"sum(opens) OVER ({in_order}) AS session_no")
+        spans.withColumn("wakes_up", F.col("session_start") > awake_until)
+        .withColumn("session_no", F.count_if("wakes_up").over(in_order))
         .groupBy("warehouse_name", "session_no")
         .agg(
-            *named(
-                session_start="min(session_start)",
-                session_end="max(session_end)",
-                query_count="sum(query_count)",
-            )
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("query_count").alias("query_count"),
         )
         .drop("session_no")
     )
 
 
+def _busy_seconds(hours: DataFrame, log: DataFrame) -> DataFrame:
+    """How long each user's queries overlap each metered hour.
+
+    Queries and metered hours meet in an equi-join on warehouse and clock hour, which also spreads
+    the busiest warehouse over many tasks.
+    """
+    start = clock.epoch_micros("start_time")
+    end = F.try_add(start, F.try_multiply("total_elapsed_time", F.lit(1000)))
+    # Cutting queries to the metered span keeps a runaway duration from making endless clock hours.
+    queries = (
+        log.where("total_elapsed_time > 0")
+        .withColumns(
+            {
+                "first_metered": hours.agg(F.min("meter_start")).scalar(),
+                "last_metered": hours.agg(F.max("meter_end")).scalar(),
+            }
+        )
+        .withColumn("query_start", F.greatest(start, "first_metered"))
+        .withColumn("query_end", F.least(end, "last_metered"))
+        .where("query_start < query_end AND last_metered IS NOT NULL")
+    )
+    overlap = F.least("query_end", "meter_end") - F.greatest("query_start", "meter_start")
+    return (
+        _per_clock_hour(queries, "query_start", "query_end")
+        .join(_per_clock_hour(hours, "meter_start", "meter_end"), ["warehouse_name", "clock_hour"])
+        .where(overlap > 0)
+        .groupBy("warehouse_name", "meter_start", "user_name")
+        .agg((F.sum(overlap) / _MICROS_PER_SECOND).alias("busy_seconds"))
+    )
+
+
 def _per_clock_hour(spans: DataFrame, start: str, end: str) -> DataFrame:
-    clock_hours = f"sequence({start} DIV {_HOUR}, ({end} - 1) DIV {_HOUR})"
-    return spans.selectExpr("*", f"explode({clock_hours}) AS clock_hour")
+    first, last = (F.floor(micros / _MICROS_PER_HOUR) for micros in (F.col(start), F.col(end) - 1))
+    return spans.withColumn("clock_hour", F.explode(F.sequence(first, last)))

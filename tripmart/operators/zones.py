@@ -1,8 +1,10 @@
 """Joins to the zone lookup."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.operators.frames import fan_out, named
+from tripmart.functions.labels import pick
+from tripmart.operators.frames import stack
 
 ZONE_ATTRIBUTES = ("borough", "zone", "service_zone")
 ROUTE = ("pu_location_id", "do_location_id")
@@ -12,8 +14,8 @@ def enrich_zones(
     frame: DataFrame, zones: DataFrame, key: str = "pu_location_id", prefix: str = ""
 ) -> DataFrame:
     """Add the borough, name and service zone of ``key``. An unknown id stays, with nulls."""
-    attributes = zones.selectExpr(
-        f"locationid AS {key}", *(f"{name} AS {prefix}{name}" for name in ZONE_ATTRIBUTES)
+    attributes = zones.select("locationid", *ZONE_ATTRIBUTES).toDF(
+        key, *(prefix + name for name in ZONE_ATTRIBUTES)
     )
     return frame.join(attributes, key, "left")
 
@@ -26,16 +28,12 @@ def enrich_route(frame: DataFrame, zones: DataFrame) -> DataFrame:
 
 def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The pickup and dropoff ids that the lookup lacks, with the number of trips of each."""
-    ends = fan_out(
-        trips,
-        [
-            {"is_pickup": "true", "location_id": "pu_location_id"},
-            {"is_pickup": "false", "location_id": "do_location_id"},
-        ],
-    )
     return (
-        ends.groupBy("is_pickup", "location_id")
-        .agg(*named(trip_count="count(*)"))
-        .join(zones.selectExpr("locationid AS location_id"), "location_id", "left_anti")
-        .selectExpr("if(is_pickup, 'pickup', 'dropoff') AS side", "location_id", "trip_count")
+        stack(trips, ROUTE)
+        .groupBy("measure_no", F.col("value").alias("location_id"))
+        .agg(F.count("*").alias("trip_count"))
+        .join(zones, F.col("location_id") == F.col("locationid"), "left_anti")
+        .select(
+            pick("measure_no", ["pickup", "dropoff"]).alias("side"), "location_id", "trip_count"
+        )
     )

@@ -1,13 +1,13 @@
 """The main job: load landed files and rebuild every layer behind its quality gate."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
 from tripmart.operators import marts
-from tripmart.operators.checks import ERROR, PASS, Check, DataCheckError, run_checks, worst_status
+from tripmart.operators.checks import ERROR, PASS, DataCheckError, Suite, run_checks, worst_status
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips_view
 from tripmart.operators.frames import small_table
 from tripmart.operators.metrics import trip_metrics
@@ -21,8 +21,6 @@ logger = logging.getLogger(__name__)
 
 SKIPPED = "skipped"
 
-Suite = Mapping[str, Sequence[Check]]
-
 # The layers of one step don't depend on each other and are built side by side.
 _STEPS = (("raw", "lookup"), ("staging",), ("metrics",), ("daily", "hourly", "zone"))
 
@@ -56,8 +54,9 @@ class BuildResult:
     def summary(self) -> DataFrame:
         """Status, rows and revenue per layer, read back from what was published."""
         sizes = layer_sizes(self.layers).drop("trip_count")
-        rows = [{"layer": layer, "status": status} for layer, status in self.statuses.items()]
-        statuses = small_table(sizes.sparkSession, rows, "layer STRING, status STRING")
+        statuses = small_table(
+            sizes.sparkSession, self.statuses.items(), "layer STRING, status STRING"
+        )
         return statuses.join(sizes, "layer", "left")
 
 
@@ -108,11 +107,14 @@ def build_layers(
 
     def publish_and_check(name: str) -> tuple[DataFrame, list[Row]]:
         rows = publish(name)
-        verdicts = run_checks(rows, suite[name], result.layers).collect() if suite.get(name) else []
+        if not suite.get(name):
+            return rows, []
+        verdicts = run_checks({**result.layers, name: rows}, {name: suite[name]}).collect()
         return rows, [verdict for verdict in verdicts if verdict.status != PASS]
 
     def gate_is_open(name: str) -> bool:
-        return not {result.statuses[source] for source in LAYERS[name].depends_on} & {ERROR, SKIPPED}
+        sources = LAYERS[name].depends_on
+        return all(result.statuses[source] not in (ERROR, SKIPPED) for source in sources)
 
     for step in _STEPS:
         built = in_parallel(warehouse.spark, publish_and_check, filter(gate_is_open, step))
@@ -120,7 +122,7 @@ def build_layers(
         for name, (rows, findings) in built.items():
             result.layers[name], result.findings[name] = rows, findings
             result.statuses[name] = worst_status(finding.status for finding in findings)
-            _log_findings(name, findings)
+            _log_findings(findings)
     return result
 
 
@@ -131,7 +133,7 @@ def publish_staging(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES)
     return warehouse.read(staging)
 
 
-def _log_findings(layer: str, findings: Sequence[Row]) -> None:
-    for found in findings:
-        level = logging.ERROR if found.status == ERROR else logging.WARNING
-        logger.log(level, "%s.%s fails %s: %d", layer, found.column_name, found.kind, found.failures)
+def _log_findings(findings: Sequence[Row]) -> None:
+    for layer, column, kind, failures, status in findings:
+        level = logging.ERROR if status == ERROR else logging.WARNING
+        logger.log(level, "%s.%s fails %s: %d", layer, column, kind, failures)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
-from tripmart.operators.frames import broadcast_if_small, with_columns
+from tripmart.operators.frames import broadcast_if_small, with_matches
 from tripmart.operators.marts import DAILY_MEASURES, daily_from_totals
 from tripmart.operators.metrics import trip_metrics
 from tripmart.operators.totals import roll_up, trip_totals
 from tripmart.schemas import LINEAGE
-from tripmart.session import checkpoint
-from tripmart.sources.tables import StoredTable
+from tripmart.sources.tables import StoredTable, Version
 
 # The totals that the merged mart stores beside its published columns, to correct its means.
 CARRIED_TOTALS = ("total_distance", "total_tips")
@@ -25,29 +24,28 @@ def append_new_loads(
     the latest time, so a null stamp or a second file with the same stamp is not missed. Each row
     gets the ``run_no`` that appended it. Pickup dates play no part: late trips are simply added.
     """
+    base = _own_version(table, "run_no")
+    run_no = base.progress.get("run_no", 0) + 1
     ledger = StoredTable(table.spark, f"{table.location}/processed_loads")
-    base = table.current()
-    new = raw.select(*LINEAGE.names).distinct()
-    done = ledger.read(ledger.version(base.progress["ledger"])) if base.number else None
-    if done is not None:
-        new = _match_loads(new, done, "left_anti")
-    new = checkpoint(new)
-    found = new.selectExpr(
-        "count(*) AS loads", "min(source_file) AS first", "max(source_file) AS last"
-    ).first()
-    if base.number and not found.loads:
+    loads = raw.select(*LINEAGE.names, F.lit(run_no).alias("run_no"))
+    if base.number:
+        loads = loads.unionByName(ledger.read(ledger.version(base.progress["ledger"])))
+
+    # The new ledger counts only once the table names it, so a stop in between changes nothing.
+    entered = ledger.replace(loads.groupBy(*LINEAGE.names).agg(F.min("run_no").alias("run_no")))
+    progress = {"run_no": run_no, "ledger": ledger.current().number}
+    new, source_file = entered.where(F.col("run_no") == run_no), F.col("source_file")
+    count, first, last = new.agg(F.count("*"), F.min(source_file), F.max(source_file)).first()
+    if base.number and not count:
+        table.record(base, progress)
         return False
 
     # The range of file names reaches the scan, which then skips the row groups of older files.
-    source_file = F.col("source_file")
-    nearby = raw.where(source_file.between(found.first, found.last) | source_file.isNull())
-    arrived = _match_loads(nearby, broadcast_if_small(new), "left_semi")
-    metrics = with_columns(trip_metrics(clean_trips(arrived, rules)), run_no=str(base.number + 1))
-
-    # The new ledger counts only once the table names it, so a stop in between changes nothing.
-    ledger.replace(new if done is None else new.unionByName(done))
-    table.append(metrics, base, {"ledger": ledger.current().number})
-    return True
+    nearby = raw.where(source_file.between(first, last) | source_file.isNull())
+    arrived = with_matches(nearby, broadcast_if_small(new), LINEAGE.names)
+    metrics = trip_metrics(clean_trips(arrived, rules))
+    table.append(metrics.withColumn("run_no", F.lit(run_no)), base, progress)
+    return count > 0
 
 
 def merge_daily_summary(
@@ -58,21 +56,22 @@ def merge_daily_summary(
     New days are inserted and days that late trips touch are corrected, from stored totals and
     without reading earlier trips. Batch numbers must rise: one that doesn't is a replay.
     """
-    base = table.current()
+    base = _own_version(table, "batch")
     if base.has_batch(batch_no):
         return False
-    metrics = trip_metrics(clean_trips(raw_batch, rules))
-    totals = with_columns(
-        trip_totals(metrics, "trip_date", only=DAILY_MEASURES), last_batch=str(batch_no)
-    )
+    totals = trip_totals(clean_trips(raw_batch, rules), "trip_date", only=DAILY_MEASURES)
+    totals = totals.withColumn("last_batch", F.lit(batch_no))
     if base.number:
         both = totals.unionByName(table.read(base).select(*totals.columns))
-        totals = roll_up(both, "trip_date", last_batch="max(last_batch)")
+        totals = roll_up(both, "trip_date", also=[F.max("last_batch").alias("last_batch")])
     mart = daily_from_totals(totals, "last_batch", *CARRIED_TOTALS)
     table.replace(mart, base, {"batch": batch_no})
     return True
 
 
-def _match_loads(rows: DataFrame, loads: DataFrame, how: str) -> DataFrame:
-    same_load = F.expr("source_file <=> load_file AND loaded_at <=> load_time")
-    return rows.join(loads.toDF("load_file", "load_time"), same_load, how)
+def _own_version(table: StoredTable, progress_key: str) -> Version:
+    """The current version, unless another job wrote it: adding to that would double trips."""
+    version = table.current()
+    if version.number and progress_key not in version.progress:
+        raise ValueError(f"{table.location} was not written by this incremental job.")
+    return version

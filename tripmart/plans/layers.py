@@ -4,9 +4,9 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions import money
-from tripmart.functions.labels import constant
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from tripmart.operators.frames import union_all
 from tripmart.operators.marts import all_marts
@@ -16,25 +16,22 @@ from tripmart.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Layer:
-    """A layer's address, its inputs, and the aggregates that give its trips and its revenue."""
+    """A layer's address, its inputs, and the columns, if any, that hold its revenue and trips."""
 
     address: str
     depends_on: tuple[str, ...] = ()
-    trips: str = "count(*)"
-    revenue: str = "NULL"
+    revenue: str | None = None
+    trips: str | None = None
 
 
-_OF_TRIPS = money.exact_sum("total_amount")
-_OF_MART = "sum(total_revenue)"
-
 LAYERS = {
-    "raw": Layer("raw.raw_trips", revenue=_OF_TRIPS),
-    "lookup": Layer("staging.taxi_zones", trips="0"),
-    "staging": Layer("staging.clean_trips", ("raw",), revenue=_OF_TRIPS),
-    "metrics": Layer("staging.trip_metrics", ("staging",), revenue=_OF_TRIPS),
-    "daily": Layer("final.daily_summary", ("metrics",), "sum(trip_count)", _OF_MART),
-    "hourly": Layer("final.hourly_patterns", ("metrics",), "sum(trip_count)"),
-    "zone": Layer("final.zone_analysis", ("metrics", "lookup"), "sum(total_trips)", _OF_MART),
+    "raw": Layer("raw.raw_trips", revenue="total_amount"),
+    "lookup": Layer("staging.taxi_zones"),
+    "staging": Layer("staging.clean_trips", ("raw",), "total_amount"),
+    "metrics": Layer("staging.trip_metrics", ("staging",), "total_amount"),
+    "daily": Layer("final.daily_summary", ("metrics",), "total_revenue", "trip_count"),
+    "hourly": Layer("final.hourly_patterns", ("metrics",), trips="trip_count"),
+    "zone": Layer("final.zone_analysis", ("metrics", "lookup"), "total_revenue", "total_trips"),
 }
 
 # Tables that are published on request, outside the regular build.
@@ -61,12 +58,14 @@ def published_layers(warehouse: Warehouse, names: Iterable[str] = LAYERS) -> dic
 
 def layer_sizes(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, trips and revenue per layer. From staging on, trips and revenue must all agree."""
-    return union_all(
-        rows.selectExpr(
-            f"{constant(name)} AS layer",
-            "count(*) AS row_count",
-            f"CAST(coalesce({LAYERS[name].trips}, 0) AS BIGINT) AS trip_count",
-            f"CAST({LAYERS[name].revenue} AS DECIMAL(22, 2)) AS total_revenue",
+
+    def size(name: str) -> DataFrame:
+        layer = LAYERS[name]
+        return layers[name].agg(
+            F.lit(name).alias("layer"),
+            F.count("*").alias("row_count"),
+            (F.zeroifnull(F.sum(layer.trips)) if layer.trips else F.count("*")).alias("trip_count"),
+            money.sum_of_sums(layer.revenue or F.lit(None)).alias("total_revenue"),
         )
-        for name, rows in layers.items()
-    )
+
+    return union_all(map(size, layers))

@@ -3,9 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions import clock
-from tripmart.functions.labels import constant
+from tripmart.functions.sql import present
 from tripmart.operators import monitoring_views as views
 from tripmart.operators.frames import union_all
 from tripmart.plans.layers import LAYERS
@@ -34,7 +34,7 @@ def publish_monitoring(
     given, the time of that read. Freshness counts the warehouse's layers if they have been built,
     and otherwise what its raw table would put in them.
     """
-    now = clock.present(as_of)
+    now = present(as_of)
     is_built = all(warehouse.has(LAYERS[name].address) for name in _COUNTED_LAYERS)
     layer_sizes = views.STORED_LAYER_SIZES if is_built else views.implied_layer_sizes()
     bodies = {
@@ -61,6 +61,6 @@ def view_sizes(warehouse: Warehouse, names: list[str]) -> DataFrame:
 
     def size(name: str) -> DataFrame:
         rows = warehouse.read(f"{MONITORING_LAYER}.{name}")
-        return rows.selectExpr(f"{constant(name)} AS view_name", "count(*) AS row_count")
+        return rows.agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
 
     return union_all(in_parallel(warehouse.spark, size, names).values())

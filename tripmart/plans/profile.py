@@ -2,19 +2,20 @@
 
 from collections.abc import Callable, Collection, Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.labels import constant
 from tripmart.operators import billing, profiling, statistics
+from tripmart.operators.cleaning import passes_strict_screen
 from tripmart.operators.duplicates import duplicate_count
-from tripmart.operators.frames import with_columns
+from tripmart.operators.frames import small_table
 from tripmart.operators.metrics import raw_metrics
 from tripmart.sources.monthly import read_months, scan_monthly, schema_drift
 from tripmart.sources.warehouse import Warehouse
 
 PROFILE_LAYER = "profile"
-TOTAL = "total"
 
 
 def profile_months(
@@ -23,9 +24,10 @@ def profile_months(
     """Profile the files of ``months`` and return each section as stored in the profile layer."""
     files = read_months(warehouse.spark, landing, months)
     landed = scan_monthly(files)
-    file_columns = [name for name in landed.columns if name != "source_month"]
+    file_columns = landed.drop("source_month").columns
     trips = profiling.with_source_columns(landed)
     tidy = profiling.tidy_numbers(trips)
+    period = expected_period(months)
     sections: dict[str, Callable[[], DataFrame]] = {
         "overview": lambda: overview(files),
         "describe_numeric": lambda: statistics.describe(
@@ -34,7 +36,7 @@ def profile_months(
         "value_histograms": lambda: statistics.histograms(tidy, profiling.HISTOGRAM_LIMITS),
         "schema_drift": lambda: schema_drift(files),
         "null_profile": lambda: profiling.null_profile(landed, file_columns),
-        "anomaly_counts": lambda: profiling.anomaly_counts(trips, *expected_period(months)),
+        "anomaly_counts": lambda: profiling.anomaly_counts(tidy, profiling.anomaly_rules(*period)),
         "gap_attribution": lambda: billing.gap_attribution(tidy),
         "code_distributions": lambda: profiling.code_distributions(trips),
         "pickup_time_counts": lambda: profiling.pickup_time_counts(trips),
@@ -52,24 +54,28 @@ def expected_period(months: Collection[str]) -> tuple[datetime, datetime]:
 def overview(files: Mapping[str, DataFrame]) -> DataFrame:
     """Size, duplicates and yield of the strict screen, per file and for all files together."""
     trips = profiling.with_source_columns(scan_monthly(files))
-    columns = [name for name in trips.columns if name != "source_month"]
 
     def per_month_and_in_total(measure: Callable[..., DataFrame]) -> DataFrame:
-        total = with_columns(measure(), source_month=constant(TOTAL))
+        total = measure().withColumn("source_month", F.lit(profiling.TOTAL))
         return measure("source_month").unionByName(total)
 
-    survival = per_month_and_in_total(lambda *by: profiling.filter_survival(trips, *by))
-    copies = per_month_and_in_total(lambda *by: duplicate_count(trips, columns, *by))
+    survival = partial(profiling.filter_survival, trips, passes_strict_screen())
+    copies = partial(duplicate_count, trips, trips.drop("source_month").columns)
     widths = {month: len(frame.columns) for month, frame in files.items()}
-    widths[TOTAL] = len({name for frame in files.values() for name in frame.columns})
-    width = " ".join(f"WHEN {constant(month)} THEN {count}" for month, count in widths.items())
-    return survival.join(copies, "source_month").selectExpr(
-        "source_month",
-        "row_count",
-        f"CASE source_month {width} END AS column_count",
-        "duplicate_rows",
-        "kept_rows",
-        "removed_rows",
-        "kept_pct",
-        "removed_pct",
+    widths[profiling.TOTAL] = len({name for frame in files.values() for name in frame.columns})
+    return (
+        small_table(trips.sparkSession, widths.items(), "source_month STRING, column_count INT")
+        .join(per_month_and_in_total(survival), "source_month", "left")
+        .join(per_month_and_in_total(copies), "source_month", "left")
+        .fillna(0, ["row_count", "duplicate_rows", "kept_rows", "removed_rows"])
+        .select(
+            "source_month",
+            "row_count",
+            "column_count",
+            "duplicate_rows",
+            "kept_rows",
+            "removed_rows",
+            "kept_pct",
+            "removed_pct",
+        )
     )

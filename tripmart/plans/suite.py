@@ -1,7 +1,9 @@
 """The declared data checks of each layer. An error stops what depends on the layer."""
 
+from tripmart.codes import PAYMENT_TYPES, RATE_CODES, VENDORS
 from tripmart.operators.checks import (
     WARN,
+    RowCheck,
     accepted_range,
     accepted_values,
     expression,
@@ -9,7 +11,6 @@ from tripmart.operators.checks import (
     relationship,
     unique,
 )
-from tripmart.operators.cleaning import PAYMENT_TYPES, RATE_CODES, VENDORS
 from tripmart.operators.metrics import MAX_PLAUSIBLE_MPH
 from tripmart.operators.zones import ZONE_ATTRIBUTES
 from tripmart.schemas import DROPOFF, PICKUP
@@ -21,11 +22,11 @@ SERVICE_ZONES = ("Yellow Zone", "Boro Zone", "Airports", "EWR", "N/A", "Unknown"
 _ZONE_MEASURES = ("avg_distance", "avg_revenue", "total_revenue")
 
 
-def _non_negative(*columns: str):
+def _non_negative(*columns: str) -> tuple[RowCheck, ...]:
     return tuple(expression(column, f"{column} >= 0") for column in columns)
 
 
-def _trip_rules(pickup: str, dropoff: str):
+def _trip_rules(pickup: str, dropoff: str) -> tuple[RowCheck, ...]:
     return (
         *_non_negative("fare_amount", "total_amount", "trip_distance"),
         expression(dropoff, f"{dropoff} > {pickup}"),

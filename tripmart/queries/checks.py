@@ -13,7 +13,7 @@ from tripmart.schemas import TRIP_KEY
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures and status of all 41 declared checks, from the raw table to the marts."""
     layers = derive_layers(inputs.raw(spark, data_dir), inputs.zones(spark, data_dir))
-    return checks.run_suite(layers, suite.SUITE)
+    return checks.run_checks(layers, suite.SUITE)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +33,13 @@ def check_unique_trip_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment, rate and vendor codes of clean trips that no list accepts, with their counts."""
-    return checks.offending_values(inputs.trips(spark, data_dir), suite.STAGING_CODES, "BIGINT")
+    return checks.offending_values(inputs.trips(spark, data_dir), suite.STAGING_CODES, "bigint")
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips whose duration, speed or tip rate is out of range, with the severity."""
-    offenders = checks.offending_rows(inputs.metrics(spark, data_dir), suite.METRIC_RANGES)
-    return checks.with_offending_value(offenders, suite.METRIC_RANGES, "DOUBLE").selectExpr(
+    metrics = inputs.metrics(spark, data_dir)
+    return checks.offending_rows(metrics, suite.METRIC_RANGES, value_type="double").select(
         "column_name",
         "severity",
         "pickup_datetime",

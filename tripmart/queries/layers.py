@@ -12,7 +12,8 @@ from tripmart.sources.warehouse import Warehouse
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files, build and check every layer, and give each one's status and size."""
-    return build.full_run(Warehouse.scratch(spark), data_dir, inputs.zones(spark, data_dir)).summary()
+    zones = inputs.zones(spark, data_dir)
+    return build.full_run(Warehouse.scratch(spark), data_dir, zones).summary()
 
 
 def ingest_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:

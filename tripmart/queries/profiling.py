@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import billing, duplicates, profiling, sketches, statistics
+from tripmart.operators.cleaning import passes_strict_screen
 from tripmart.operators.metrics import raw_metrics
 from tripmart.plans.profile import expected_period, profile_months
 from tripmart.queries import inputs
@@ -43,7 +44,8 @@ def anomaly_counts(
 ) -> DataFrame:
     """How many rows of the chosen monthly files match each of 17 overlapping anomaly rules."""
     landed = monthly.scan_monthly(monthly.read_months(spark, data_dir, months))
-    return profiling.anomaly_counts(profiling.with_source_columns(landed), *expected_period(months))
+    trips = profiling.tidy_numbers(profiling.with_source_columns(landed))
+    return profiling.anomaly_counts(trips, profiling.anomaly_rules(*expected_period(months)))
 
 
 def raw_trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows the strict screen would keep and remove."""
-    return profiling.filter_survival(inputs.raw(spark, data_dir))
+    return profiling.filter_survival(inputs.raw(spark, data_dir), passes_strict_screen())
 
 
 def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT (row_number() OVER (ORDER BY sum(total_amount) DESC, pu_borough NULLS LAST))::INT AS position,
+SELECT (row_number() OVER (ORDER BY sum(total_amount) DESC, pu_borough NULLS LAST))::INT
+           AS position,
        pu_borough AS borough,
        count(*) AS total_trips,
        sum(total_amount)::DECIMAL(22, 2) AS total_revenue,

@@ -17,7 +17,8 @@ labels (column_name, codes) AS (
                '1': 'Standard', '2': 'JFK', '3': 'Newark', '4': 'Nassau/Westchester',
                '5': 'Négocié', '6': 'Trajet groupé', '99': 'Null/inconnu'}),
            ('vendorid', MAP {
-               '1': 'Creative Mobile', '2': 'Curb Mobility', '6': 'Myle Technologies', '7': 'Helix'})
+               '1': 'Creative Mobile', '2': 'Curb Mobility', '6': 'Myle Technologies',
+               '7': 'Helix'})
 )
 SELECT column_name,
        code,

@@ -7,4 +7,5 @@ FROM (
 JOIN (
     VALUES (50, 'NOTIFY'), (80, 'NOTIFY'), (95, 'SUSPEND'), (100, 'SUSPEND_IMMEDIATE')
 ) AS thresholds (threshold_pct, action) ON running_credits >= threshold_pct
-QUALIFY row_number() OVER (PARTITION BY month, warehouse_name, threshold_pct ORDER BY start_time) = 1
+QUALIFY
+    row_number() OVER (PARTITION BY month, warehouse_name, threshold_pct ORDER BY start_time) = 1

@@ -1,9 +1,11 @@
 """The Spark session, its shared scratch space, and jobs that run side by side in it."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,12 +16,18 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_JOBS = 12
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every Column makes building a plan ten times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the one that ``spark-submit`` configured."""
-    builder = SparkSession.builder.appName("tripmart").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("tripmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -27,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a session on a single machine falls
-    back on a temporary folder.
+    back on a temporary folder, which lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -35,8 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(_local_folder().name).as_posix()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -70,3 +77,8 @@ def in_parallel(
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
     return {name: future.result() for name, future in running.items()}
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="tripmart-", ignore_cleanup_errors=True)

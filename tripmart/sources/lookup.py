@@ -45,5 +45,5 @@ def load_lookup(table: StoredTable, csv_path: str) -> DataFrame:
     A repeated id would multiply trips in every join, so a bad key leaves the old table in place.
     """
     zones = read_lookup_csv(table.spark, csv_path)
-    require(zones, KEY_CHECKS)
+    require({"lookup": zones}, {"lookup": KEY_CHECKS})
     return table.replace(zones)

@@ -1,13 +1,16 @@
 """Monthly trip files as they land. Their columns, column order and types drift over time."""
 
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from tripmart.functions.labels import constant
-from tripmart.operators.frames import small_table, union_all, with_columns
+from tripmart.functions.sql import identifier
+from tripmart.operators.frames import small_table
 from tripmart.session import in_parallel
 from tripmart.sources.files import Folder, escape_glob
 
@@ -55,32 +58,27 @@ def read_months(
     return read_files(spark, dict(sorted(paths.items())))
 
 
-def union_relaxed(frames: Iterable[DataFrame]) -> DataFrame:
+def union_relaxed(frames: Sequence[DataFrame]) -> DataFrame:
     """Union by column name, ignoring case. Absent columns are null and differing types widen."""
-    frames = list(frames)
-    spellings: dict[str, str] = {}
-    types: dict[str, set[str]] = {}
+    types = defaultdict(set)
     for frame in frames:
         for name, data_type in frame.dtypes:
-            spellings.setdefault(name.lower(), name)
-            types.setdefault(name.lower(), set()).add(data_type)
-
-    def aligned(frame: DataFrame) -> DataFrame:
-        own = {name.lower(): f"`{name}`" for name in frame.columns}
-        return frame.selectExpr(
-            *(
-                f"CAST({own.get(key, 'NULL')} AS {_widest(types[key])}) AS `{name}`"
-                for key, name in spellings.items()
-            )
+            types[name.lower()].add(data_type)
+    widest = {name: _widest(found) for name, found in types.items()}
+
+    def widened(frame: DataFrame) -> DataFrame:
+        narrow = [name for name, data_type in frame.dtypes if data_type != widest[name.lower()]]
+        return frame.withColumns(
+            {name: F.col(identifier(name)).cast(widest[name.lower()]) for name in narrow}
         )
 
-    return union_all(map(aligned, frames))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(widened, frames))
 
 
 def scan_monthly(files: Mapping[str, DataFrame]) -> DataFrame:
     """The files as one table. ``source_month`` is the file's month, not that of the pickup."""
     rows = union_relaxed(
-        with_columns(frame, source_month=constant(month)) for month, frame in sorted(files.items())
+        [files[month].withColumn("source_month", F.lit(month)) for month in sorted(files)]
     )
     return rows.selectExpr("* EXCEPT (source_month)", "source_month")
 
@@ -91,22 +89,15 @@ def schema_drift(files: Mapping[str, DataFrame]) -> DataFrame:
     Names compare exactly, so a change of case shows up as drift.
     """
     types = {month: dict(frame.dtypes) for month, frame in files.items()}
-    names = sorted(set().union(*types.values()))
-    rows = [
-        {
-            "source_month": month,
-            "column_name": name,
-            "present": name in own,
-            "data_type": own.get(name),
-            "column_count": len(own),
-            "drifted": any(name not in other for other in types.values()),
-        }
-        for month, own in types.items()
-        for name in names
-    ]
+    in_any = set().union(*types.values())
+    in_all = in_any.intersection(*types.values())
     return small_table(
         next(iter(files.values())).sparkSession,
-        rows,
+        [
+            (month, name, name in own, own.get(name), len(own), name not in in_all)
+            for month, own in types.items()
+            for name in sorted(in_any)
+        ],
         "source_month STRING, column_name STRING, present BOOLEAN, data_type STRING, "
         "column_count INT, drifted BOOLEAN",
     )

@@ -1,8 +1,10 @@
 """The raw table: every landed row, in one declared schema, loaded exactly once."""
 
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     FractionalType,
@@ -14,8 +16,8 @@ from pyspark.sql.types import (
 
 from tripmart import schemas
 from tripmart.functions import clock, money
-from tripmart.functions.labels import constant
-from tripmart.operators.frames import union_all, with_columns
+from tripmart.functions.sql import identifier
+from tripmart.operators.frames import union_all
 from tripmart.sources.monthly import FILE_PATTERN, landed_files, read_files
 from tripmart.sources.tables import StoredTable, Version
 
@@ -35,15 +37,13 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     found = {field.name.lower(): field for field in frame.schema}
     if len(found) < len(frame.schema):
         raise ValueError(f"Column names differ only in case: {frame.columns}.")
-    return frame.selectExpr(
-        *(f"{_convert(found.get(field.name.lower()), field)} AS {field.name}" for field in schema)
-    )
+    return frame.select([_bound(found.get(field.name.lower()), field) for field in schema])
 
 
 def with_lineage(frame: DataFrame, source_file: str, loaded_at: datetime) -> DataFrame:
     """Stamp every row with the file that it came from and the time at which its load began."""
-    return with_columns(
-        frame, source_file=constant(source_file), loaded_at=clock.literal(loaded_at)
+    return frame.withColumns(
+        {"source_file": F.lit(source_file), "loaded_at": clock.literal(loaded_at)}
     )
 
 
@@ -87,7 +87,7 @@ class RawTable:
     def insert(self, rows: DataFrame) -> None:
         """Append rows without making history. An omitted ``loaded_at`` defaults to now."""
         if "loaded_at" not in map(str.lower, rows.columns):
-            rows = with_columns(rows, loaded_at=clock.literal(clock.utc_now()))
+            rows = rows.withColumn("loaded_at", clock.literal(clock.utc_now()))
         base = self.table.current()
         self.table.append(conform(rows, schemas.RAW_TRIPS), base, base.progress)
 
@@ -100,20 +100,31 @@ def _history(version: Version) -> list[str]:
     return version.progress.get(_HISTORY, [])
 
 
-def _convert(source: StructField | None, target: StructField) -> str:
-    target_type = target.dataType.simpleString()
+@cache
+def _bound(source: StructField | None, target: StructField) -> Column:
+    """A file's column as the table's. Most are alike in all files, so each is built only once."""
     if source is None:
-        return f"CAST(NULL AS {target_type})"
-    value = f"`{source.name}`"
-    is_code = target.dataType == LongType()
-    if source.dataType == target.dataType or (is_code and isinstance(source.dataType, IntegralType)):
-        return f"CAST({value} AS {target_type})"
-
-    rounds = is_code and isinstance(source.dataType, FractionalType)
-    exact = f"if({value} = floor({value}), {value}, round({value}))" if rounds else value
-    refusal = f"raise_error(concat('{target.name} ', {value}, ' does not fit {target_type}'))"
-    checked = f"WHEN {value} IS NOT NULL THEN coalesce(try_cast({exact} AS {target_type}), {refusal})"
-    if source.dataType == DoubleType() and target.dataType == schemas.MONEY:
-        through_cents = money.from_cents(money.cents(money.round_to_cents(value)))
-        return f"CASE WHEN abs({value}) < {_SAFE_AMOUNT} THEN {through_cents} {checked} END"
-    return f"CASE {checked} END"
+        return F.lit(None).cast(target.dataType).alias(target.name)
+    value = F.col(identifier(source.name))
+    if source.dataType == target.dataType:
+        return value.alias(target.name)
+
+    if target.dataType == LongType() and isinstance(source.dataType, IntegralType):
+        converted = value.cast(target.dataType)
+    elif target.dataType == LongType() and isinstance(source.dataType, FractionalType):
+        whole = F.when(value == F.rint(value), value).otherwise(F.round(value))
+        converted = _cast_or_fail(whole, target)
+    elif target.dataType == schemas.MONEY and source.dataType == DoubleType():
+        # A cast prints every double as text. That is needed only to settle a half cent.
+        is_plain = (F.abs(value) < _SAFE_AMOUNT) & money.is_clear_of_half_cent(value)
+        through_cents = money.from_cents(money.cents(value))
+        converted = F.when(is_plain, through_cents).otherwise(_cast_or_fail(value, target))
+    else:
+        converted = _cast_or_fail(value, target)
+    return converted.alias(target.name)
+
+
+def _cast_or_fail(value: Column, target: StructField) -> Column:
+    complaint = f"{target.name} %s does not fit {target.dataType.simpleString()}"
+    failure = F.raise_error(F.format_string(complaint, value))
+    return F.when(value.isNotNull(), F.coalesce(value.try_cast(target.dataType), failure))

@@ -12,10 +12,10 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripmart.functions.sql import identifier
 from tripmart.sources.files import Folder, escape_glob
 
 _PART_COLUMN = "table_part"
@@ -47,7 +47,7 @@ class Version:
 
 def parquet_relation(pattern: str) -> str:
     """The Parquet files that match ``pattern``, as SQL to select from."""
-    return f"parquet.`{pattern.replace('`', '``')}`"
+    return f"parquet.{identifier(pattern)}"
 
 
 class StoredTable:
@@ -99,12 +99,12 @@ class StoredTable:
         rows: DataFrame,
         base: Version,
         progress: Mapping,
-        part: str | None = None,
+        part: Column | None = None,
         replacing: Collection[str] = (),
     ) -> Version:
         """Add rows to ``base``, the version from which the caller decided what is new.
 
-        ``part`` is a SQL expression that gives each row's part a plain name, such as its month.
+        ``part`` gives each row's part a plain name that is never null, such as its month.
         The parts named in ``replacing`` lose their earlier rows; the others are not rewritten.
         """
         parts = {name: folders for name, folders in base.parts.items() if name not in replacing}
@@ -112,6 +112,10 @@ class StoredTable:
             parts[name] = parts.get(name, []) + folders
         return self._publish(base, rows.schema, parts, progress)
 
+    def record(self, base: Version, progress: Mapping) -> None:
+        """Publish new progress with the rows of ``base`` unchanged."""
+        self._publish(base, StructType.fromJson(base.schema), base.parts, progress)
+
     def register(self, version: Version | None = None) -> None:
         """Point the table's catalog view, if it has one, at the current rows."""
         if self.catalog_name is None:
@@ -126,19 +130,21 @@ class StoredTable:
         used = {path.split("/")[0] for path in self.current().folders()}
         return [self._data.child(name) for name in self._data.names() if name not in used]
 
-    def _write(self, rows: DataFrame, part: str | None = None) -> Parts:
+    def _write(self, rows: DataFrame, part: Column | None = None) -> Parts:
         folder = uuid.uuid4().hex
         if part is None:
             rows.write.parquet(self._data.child(folder))
             return {"": [folder]}
-        writer = rows.withColumn(_PART_COLUMN, F.expr(part)).write.partitionBy(_PART_COLUMN)
+        writer = rows.withColumn(_PART_COLUMN, part).write.partitionBy(_PART_COLUMN)
         writer.parquet(self._data.child(folder))
         return {
             name.removeprefix(f"{_PART_COLUMN}="): [f"{folder}/{name}"]
             for name in self._data.names(f"{folder}/{_PART_COLUMN}=*")
         }
 
-    def _publish(self, base: Version, schema: StructType, parts: Parts, progress: Mapping) -> Version:
+    def _publish(
+        self, base: Version, schema: StructType, parts: Parts, progress: Mapping
+    ) -> Version:
         """Record the version after ``base``. Fails if another writer has already done so."""
         version = Version(base.number + 1, schema.jsonValue(), parts, dict(progress))
         self._versions.create_text(_record_name(version.number), json.dumps(asdict(version)))
@@ -152,7 +158,7 @@ def _record_name(number: int) -> str:
 
 def _no_rows(version: Version) -> str:
     columns = ", ".join(
-        f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`"
+        f"CAST(NULL AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
         for column in StructType.fromJson(version.schema)
     )
     return f"SELECT {columns} WHERE false"

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.functions.labels import constant
+from tripmart.functions import sql
 from tripmart.session import in_parallel, scratch_folder
 from tripmart.sources.files import Folder, escape_glob
 from tripmart.sources.tables import StoredTable, parquet_relation
@@ -88,11 +88,16 @@ class Warehouse:
         ]
         return {address: self.table(address) for address in addresses}
 
+    def register_tables(self) -> None:
+        """Enter every stored table in the catalog, which forgets them unless it has a metastore."""
+        tables = self.stored_tables()
+        in_parallel(self.spark, lambda address: tables[address].register(), tables)
+
     def _prepare(self, address: str) -> str:
         """Create the layer of ``address`` if it is absent, and return the catalog name."""
         name, layer = self.catalog_name(address), address.split(".")[0]
         if layer not in self._created_layers:
-            folder = constant(self.root.child(layer))
+            folder = sql.literal(self.root.child(layer))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}_{layer} LOCATION {folder}")
             self._created_layers.add(layer)
         return name

@@ -4,11 +4,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripmart.operators.frames import without_matches
 from tripmart.sources.tables import StoredTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -55,7 +55,7 @@ def for_each_batch(
 
 
 def upsert_aggregate(
-    rows: DataFrame, table: StoredTable, keys: Sequence[str], part: str, interval: str | None
+    rows: DataFrame, table: StoredTable, keys: Sequence[str], part: Column, interval: str | None
 ) -> RunningStream:
     """Keep ``table`` equal to a streaming aggregate, rewriting only the parts that change.
 
@@ -76,15 +76,9 @@ def upsert_aggregate(
     return for_each_batch(rows, upsert, table, rows.schema, interval, output_mode="update")
 
 
-def parts_of(rows: DataFrame, part: str) -> list[str]:
+def parts_of(rows: DataFrame, part: Column) -> list[str]:
     """The names of the table parts, calendar periods in every job, that ``rows`` fall in."""
-    return [name for (name,) in rows.selectExpr(f"CAST({part} AS STRING)").distinct().collect()]
-
-
-def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among ``others``, null being equal to null."""
-    same_key = F.expr(" AND ".join(f"own.{key} <=> other.{key}" for key in keys))
-    return rows.alias("own").join(others.alias("other"), same_key, "left_anti")
+    return [name for (name,) in rows.select(part.cast("string")).distinct().collect()]
 
 
 @contextmanager

@@ -1,9 +1,11 @@
 """Jobs on a stream of raw trips. They share every definition with the batch build."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions import clock
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
+from tripmart.operators.frames import without_matches
 from tripmart.operators.marts import daily_summary
 from tripmart.operators.metrics import trip_metrics
 from tripmart.operators.totals import trip_totals
@@ -28,7 +30,7 @@ def maintain_daily_summary(
 ) -> sinks.RunningStream:
     """Keep the daily mart current. Its state is one row per day of the cleaning period."""
     days = daily_summary(trip_metrics(clean_trips(raw, rules)))
-    return sinks.upsert_aggregate(days, table, ["trip_date"], "year(trip_date)", interval)
+    return sinks.upsert_aggregate(days, table, ["trip_date"], F.year("trip_date"), interval)
 
 
 def maintain_zone_hourly_demand(
@@ -44,7 +46,7 @@ def maintain_zone_hourly_demand(
     """
     keys, measures = ("hour_start", "pu_location_id"), ("trip_count", "total_revenue")
     totals = trip_totals(clean_trips(raw, rules), *keys, only=measures)
-    demand = enrich_zones(totals, zones).selectExpr(*keys, "borough", "zone", *measures)
+    demand = enrich_zones(totals, zones).select(*keys, "borough", "zone", *measures)
     return sinks.upsert_aggregate(demand, table, keys, clock.year_month("hour_start"), interval)
 
 
@@ -57,7 +59,7 @@ def append_distinct_trips(
     second copy of every trip for ever, and would send all copies of a trip to one task. Copies
     share their pickup, so a batch is compared only with the months of the year that it touches.
     """
-    part = f"coalesce(month({PICKUP}), 0)"
+    part = F.zeroifnull(F.month(PICKUP))
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         base = table.current()
@@ -66,8 +68,8 @@ def append_distinct_trips(
         unseen = batch.distinct()
         if base.parts:
             seen = table.read(base, sinks.parts_of(batch, part))
-            unseen = sinks.without_matches(unseen, seen, SOURCE_COLUMNS)
+            unseen = without_matches(unseen, seen, SOURCE_COLUMNS)
         table.append(unseen, base, {"batch": batch_id}, part)
 
-    trips = raw.selectExpr(*SOURCE_COLUMNS)
+    trips = raw.select(*SOURCE_COLUMNS)
     return sinks.for_each_batch(trips, append_unseen, table, SOURCE, interval)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import clock
 from tripmart.operators import usage
-from tripmart.operators.frames import named
 from tripmart.operators.monitoring_views import HEALTH_MEASURES
 from tripmart.sources.tables import StoredTable
 from tripmart.streaming import sinks
@@ -21,8 +20,8 @@ def maintain_query_health(
     keys = ("window_start", "warehouse_name")
     health = (
         log.groupBy(F.window("start_time", "1 hour", "15 minutes"), "warehouse_name")
-        .agg(*named(**HEALTH_MEASURES))
-        .selectExpr("window.start AS window_start", "warehouse_name", *HEALTH_MEASURES)
+        .agg(*(F.expr(value).alias(name) for name, value in HEALTH_MEASURES.items()))
+        .select(F.col("window.start").alias("window_start"), "warehouse_name", *HEALTH_MEASURES)
     )
     return sinks.upsert_aggregate(health, table, keys, clock.year_month("window_start"), interval)
 
