@@ -2,6 +2,9 @@
 
 CARD = 1
 CASH = 2
+NO_CHARGE = 3
+DISPUTE = 4
+UNKNOWN_RATE_CODE = 99
 
 # The labels that staging publishes, and those that it gives to null and unlisted codes.
 VENDORS = {

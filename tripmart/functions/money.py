@@ -50,18 +50,11 @@ def mean(total: ColumnOrName, count: ColumnOrName, places: int = 2) -> Column:
     return F.try_divide(total, count).cast(f"decimal(12,{places})")
 
 
-def is_clear_of_half_cent(amount: ColumnOrName) -> Column:
-    """Whether a double is finite and no floating-point error could change its nearest cent."""
-    in_cents = as_column(amount) * 100
-    return F.abs(in_cents - F.rint(in_cents)) < 0.49
-
-
 def round_to_cents(amount: ColumnOrName) -> Column:
     """A double rounded as it is written (1.005 gives 1.01); null for NaN and the infinities.
 
-    Only an amount close to half a cent needs the slow route through its decimal digits.
+    ``F.round`` prints each double as text, which an amount in whole cents can be spared.
     """
     amount = as_column(amount)
-    return F.when(is_clear_of_half_cent(amount), whole_cents(amount) / 100).when(
-        is_finite(amount), F.round(amount, 2)
-    )
+    rounded = F.when(F.rint(amount * 100) / 100 == amount, amount).otherwise(F.round(amount, 2))
+    return F.when(is_finite(amount), rounded)

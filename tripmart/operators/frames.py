@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.columns import ColumnOrName, all_of
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+_BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 8
 
 
@@ -22,9 +23,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a DataFrame. Sent through Arrow, they need no Python worker to read."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def stack(frame: DataFrame, values: Iterable[ColumnOrName], *keep: str) -> DataFrame:
@@ -52,16 +53,23 @@ def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return rows.alias("own").join(others.alias("other"), _same_key(keys), "left_anti")
 
 
-def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a flat frame and mark it for broadcast if it is within ``limit_bytes``.
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a flat frame, as a hash table, would be within ``BROADCAST_LIMIT_BYTES``.
 
-    A larger one is left to a shuffle join, whose hot keys adaptive execution splits. Measuring
-    reads the frame, so pass one that is stored or checkpointed.
+    Measuring reads the frame, so pass one that is stored or checkpointed.
     """
     texts = [name for name, data_type in frame.dtypes if data_type == "string"]
     rows, *text_bytes = frame.agg(F.count("*"), *(F.sum(F.octet_length(t)) for t in texts)).first()
-    size = rows * _BYTES_PER_FIELD * (len(frame.columns) + 1) + sum(filter(None, text_bytes))
-    return F.broadcast(frame) if size <= limit_bytes else frame
+    row_bytes = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)
+    return rows * row_bytes + sum(filter(None, text_bytes)) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a frame for broadcast if ``fits_broadcast`` says so.
+
+    A larger one is left to a shuffle join, whose hot keys adaptive execution splits.
+    """
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def _same_key(keys: Sequence[str]) -> Column:

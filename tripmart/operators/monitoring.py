@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import clock
@@ -39,6 +39,18 @@ def cost_month(
     return metering.sparkSession.sql(views.cost_month(present(as_of), price), metering=metering)
 
 
+def cost_to_date(metering: DataFrame, price: Decimal = views.CREDIT_PRICE_USD) -> DataFrame:
+    """Credits and cost per month since metering began, and the cost of all months so far."""
+    months = metering.groupBy(clock.month_of("start_time").alias("month"))
+    so_far = F.sum("credits").over(Window.orderBy("month"))
+    return months.agg(F.sum("credits_used").alias("credits")).withColumns(
+        {
+            "cost_usd": (F.col("credits") * price).cast("decimal(22,2)"),
+            "cost_to_date_usd": (so_far * price).cast("decimal(22,2)"),
+        }
+    )
+
+
 def queries_health(log: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Volume, failure rate and durations of the last 7 days' queries."""
     return log.sparkSession.sql(views.queries_health(present(as_of)), query_log=log)

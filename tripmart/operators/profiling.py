@@ -9,18 +9,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.codes import PROFILE_LABELS, UNLABELLED
+from tripmart import codes
 from tripmart.functions import clock, money
 from tripmart.functions.columns import aliased
 from tripmart.functions.labels import code_label, pick
 from tripmart.functions.numbers import finite, percent, positive
 from tripmart.functions.sql import identifier
 from tripmart.operators import billing
-from tripmart.operators.cleaning import DEFAULT_RULES, IN_ORDER, CleaningRules
-from tripmart.operators.duplicates import duplicate_count
+from tripmart.operators.cleaning import DEFAULT_RULES, IN_ORDER, CleaningRules, keep_valid
+from tripmart.operators.duplicates import duplicate_rows, possible_copies
 from tripmart.operators.frames import ranked
 from tripmart.operators.metrics import MAX_PLAUSIBLE_MPH, raw_metrics
-from tripmart.schemas import DROPOFF, MONEY_COLUMNS, PICKUP, SOURCE, SOURCE_COLUMNS
+from tripmart.schemas import DROPOFF, MONEY_COLUMNS, PICKUP, SOURCE, SOURCE_COLUMNS, TRIP_KEY
 
 # The measures that are described, and the inclusive limits of those that get a histogram.
 NUMERIC_MEASURES = (
@@ -136,6 +136,22 @@ def cleaning_rule_impact(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
     )
 
 
+def tolerated_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The flaws that cleaning puts up with, and the clean trips that refusing each would cost."""
+    flaws = {
+        "tariff missing": F.isnull("ratecodeid"),
+        "tariff unknown": F.col("ratecodeid") == codes.UNKNOWN_RATE_CODE,
+        "passengers missing": F.isnull("passenger_count"),
+        "zero passengers": F.col("passenger_count") == 0,
+        "not charged or disputed": F.col("payment_type").isin(codes.NO_CHARGE, codes.DISPUTE),
+    }
+    return _count_matches(keep_valid(raw, rules=rules), flaws.values()).select(
+        pick("measure_no", list(flaws)).alias("flaw"),
+        F.col("row_count").alias("trip_count"),
+        F.col("row_pct").alias("trip_pct"),
+    )
+
+
 def filter_survival(frame: DataFrame, keeps: Column, *by: str) -> DataFrame:
     """The rows that a filter keeps and removes, overall or per group. Null counts as removed."""
     removed = F.col("row_count") - F.col("kept_rows")
@@ -169,7 +185,7 @@ def load_control(raw: DataFrame) -> DataFrame:
 
 
 def code_distributions(
-    frame: DataFrame, labels: Mapping[str, Mapping[int, str]] = PROFILE_LABELS
+    frame: DataFrame, labels: Mapping[str, Mapping[int, str]] = codes.PROFILE_LABELS
 ) -> DataFrame:
     """Rows per value of each coded column, with its label. Null is a value too."""
 
@@ -177,7 +193,7 @@ def code_distributions(
         return F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).cast("string").alias("code"),
-            code_label(name, labels[name], UNLABELLED).alias("label"),
+            code_label(name, labels[name], codes.UNLABELLED).alias("label"),
         )
 
     all_rows = F.sum("row_count").over(Window.partitionBy("column_name"))
@@ -230,10 +246,9 @@ def file_scorecard(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
         F.sum(F.when(days_ahead > 0, F.col("row_count")).otherwise(0)).alias("early_rows"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    copies = duplicate_count(raw, SOURCE_COLUMNS, "source_file").withColumnRenamed(
-        "source_file", "counted_file"
-    )
-    return files.join(copies, F.equal_null("source_file", "counted_file")).select(
+    candidates = possible_copies(raw, ("source_file", *TRIP_KEY))
+    copies = duplicate_rows(candidates, SOURCE_COLUMNS, "source_file").toDF("file", "copies")
+    return files.join(copies, F.equal_null("source_file", "file"), "left").select(
         "source_file",
         file_month.alias("file_month"),
         "row_count",
@@ -242,7 +257,7 @@ def file_scorecard(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
         "early_rows",
         "null_passenger_rows",
         "mismatch_rows",
-        "duplicate_rows",
+        F.zeroifnull("copies").alias("duplicate_rows"),
         "last_loaded_at",
     )
 

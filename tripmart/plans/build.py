@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, Row
 
 from tripmart.operators import marts
 from tripmart.operators.checks import ERROR, PASS, DataCheckError, Suite, run_checks, worst_status
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips_view
+from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tripmart.operators.frames import small_table
 from tripmart.operators.metrics import trip_metrics
-from tripmart.plans.layers import LAYERS, layer_sizes
+from tripmart.plans.layers import LAYERS, layer_sizes, publish_staging, raw_table
 from tripmart.plans.suite import SUITE
 from tripmart.session import in_parallel
-from tripmart.sources.raw import RawTable
 from tripmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -60,11 +59,6 @@ class BuildResult:
         return statuses.join(sizes, "layer", "left")
 
 
-def raw_table(warehouse: Warehouse) -> RawTable:
-    """The warehouse's raw table, created if it is absent."""
-    return RawTable(warehouse.table(LAYERS["raw"].address))
-
-
 def full_run(
     warehouse: Warehouse,
     landing: str,
@@ -76,8 +70,7 @@ def full_run(
 
     Each step publishes at once or not at all, so the job can simply be run again after a stop.
     """
-    loaded = raw_table(warehouse).load_new_files(landing)
-    logger.info("Loaded %d new files: %s", len(loaded), loaded)
+    raw_table(warehouse).load_new_files(landing)
     return build_layers(warehouse, zones, suite, rules)
 
 
@@ -126,13 +119,6 @@ def build_layers(
     return result
 
 
-def publish_staging(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Publish the clean trips as a view that follows the raw table, and return its rows."""
-    raw, staging = LAYERS["raw"].address, LAYERS["staging"].address
-    warehouse.publish_view(staging, clean_trips_view(warehouse.catalog_name(raw), rules))
-    return warehouse.read(staging)
-
-
 def _log_findings(findings: Sequence[Row]) -> None:
     for layer, column, kind, failures, status in findings:
         level = logging.ERROR if status == ERROR else logging.WARNING

@@ -3,14 +3,15 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import money
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
+from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips, clean_trips_view
 from tripmart.operators.frames import union_all
 from tripmart.operators.marts import all_marts
 from tripmart.operators.metrics import trip_metrics
+from tripmart.sources.raw import RawTable
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -40,6 +41,34 @@ REJECTED_TRIPS = "quarantine.rejected_trips"
 DEV_SAMPLE = "sandbox.dev_sample"
 
 
+def open_warehouse(
+    spark: SparkSession, root: str, prefix: str = "trips", rules: CleaningRules = DEFAULT_RULES
+) -> Warehouse:
+    """The warehouse in ``root``, set up if it is new and entered in this session's catalog.
+
+    No rows change. ``rules`` define the staging view if the catalog doesn't have one yet.
+    """
+    warehouse = Warehouse(spark, root, prefix)
+    warehouse.register_tables()
+    if not warehouse.has(LAYERS["raw"].address):
+        raw_table(warehouse)
+    if not warehouse.has(LAYERS["staging"].address):
+        publish_staging(warehouse, rules)
+    return warehouse
+
+
+def raw_table(warehouse: Warehouse) -> RawTable:
+    """The warehouse's raw table, created if it is absent."""
+    return RawTable(warehouse.table(LAYERS["raw"].address))
+
+
+def publish_staging(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Publish the clean trips as a view that follows the raw table, and return its rows."""
+    raw, staging = LAYERS["raw"].address, LAYERS["staging"].address
+    warehouse.publish_view(staging, clean_trips_view(warehouse.catalog_name(raw), rules))
+    return warehouse.read(staging)
+
+
 def derive_layers(
     raw: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:

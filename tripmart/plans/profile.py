@@ -2,16 +2,16 @@
 
 from collections.abc import Callable, Collection, Mapping
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators import billing, profiling, statistics
 from tripmart.operators.cleaning import passes_strict_screen
-from tripmart.operators.duplicates import duplicate_count
+from tripmart.operators.duplicates import duplicate_rows, possible_copies
 from tripmart.operators.frames import small_table
 from tripmart.operators.metrics import raw_metrics
+from tripmart.schemas import TRIP_KEY
 from tripmart.sources.monthly import read_months, scan_monthly, schema_drift
 from tripmart.sources.warehouse import Warehouse
 
@@ -54,19 +54,19 @@ def expected_period(months: Collection[str]) -> tuple[datetime, datetime]:
 def overview(files: Mapping[str, DataFrame]) -> DataFrame:
     """Size, duplicates and yield of the strict screen, per file and for all files together."""
     trips = profiling.with_source_columns(scan_monthly(files))
-
-    def per_month_and_in_total(measure: Callable[..., DataFrame]) -> DataFrame:
-        total = measure().withColumn("source_month", F.lit(profiling.TOTAL))
-        return measure("source_month").unionByName(total)
-
-    survival = partial(profiling.filter_survival, trips, passes_strict_screen())
-    copies = partial(duplicate_count, trips, trips.drop("source_month").columns)
+    file_columns = trips.drop("source_month").columns
+    survival = profiling.filter_survival(
+        _also_in_total(trips), passes_strict_screen(), "source_month"
+    )
+    copies = duplicate_rows(
+        _also_in_total(possible_copies(trips, TRIP_KEY)), file_columns, "source_month"
+    )
     widths = {month: len(frame.columns) for month, frame in files.items()}
     widths[profiling.TOTAL] = len({name for frame in files.values() for name in frame.columns})
     return (
         small_table(trips.sparkSession, widths.items(), "source_month STRING, column_count INT")
-        .join(per_month_and_in_total(survival), "source_month", "left")
-        .join(per_month_and_in_total(copies), "source_month", "left")
+        .join(survival, "source_month", "left")
+        .join(copies, "source_month", "left")
         .fillna(0, ["row_count", "duplicate_rows", "kept_rows", "removed_rows"])
         .select(
             "source_month",
@@ -79,3 +79,9 @@ def overview(files: Mapping[str, DataFrame]) -> DataFrame:
             "removed_pct",
         )
     )
+
+
+def _also_in_total(trips: DataFrame) -> DataFrame:
+    """Each row twice: under its own month and under the name of all months together."""
+    both = F.array("source_month", F.lit(profiling.TOTAL))
+    return trips.withColumn("source_month", F.explode(both))

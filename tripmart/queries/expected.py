@@ -10,15 +10,13 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 
-def expected_sql(*more_folders: Path) -> dict[str, str]:
-    """Every statement of the library and of ``more_folders`` by name, ready to run."""
-    texts = {
-        path.stem: path.read_text(encoding="utf-8")
-        for folder in (SQL_FOLDER, *more_folders)
-        for path in sorted(folder.glob("*.sql"))
-    }
+def has_expected_sql(name: str) -> bool:
+    """Whether SQL states the result of the query ``name``."""
+    return (SQL_FOLDER / f"{name}.sql").exists()
 
-    def expand(name: str) -> str:
-        return re.sub(r"\$(\w+)", lambda used: f"(\n{expand(used[1])})", texts[name])
 
-    return {name: expand(name) for name in texts}
+def expected_sql(name: str, folder: Path = SQL_FOLDER) -> str:
+    """The statement ``name``, ready to run. Those in ``folder`` may build on the library's."""
+    source = folder if (folder / f"{name}.sql").exists() else SQL_FOLDER
+    text = (source / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$(\w+)", lambda used: f"(\n{expected_sql(used[1], folder)})", text)

@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators import cleaning, marts, sampling
 from tripmart.operators.metrics import with_trip_categories
 from tripmart.plans import build
-from tripmart.plans.layers import DEV_SAMPLE, FACT_TRIPS, LAYERS, REJECTED_TRIPS, layer_sizes
+from tripmart.plans.layers import (
+    DEV_SAMPLE,
+    FACT_TRIPS,
+    LAYERS,
+    REJECTED_TRIPS,
+    layer_sizes,
+    publish_staging,
+    raw_table,
+)
 from tripmart.queries import inputs
 from tripmart.sources.warehouse import Warehouse
 
@@ -18,7 +26,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed monthly files into an empty raw table, and return that table."""
-    raw = build.raw_table(Warehouse.scratch(spark))
+    raw = raw_table(Warehouse.scratch(spark))
     raw.load_new_files(data_dir)
     return raw.read()
 
@@ -32,7 +40,7 @@ def build_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view of valid, renamed and labelled trips, and read through it."""
-    return build.publish_staging(inputs.warehouse_over_raw(spark, data_dir))
+    return publish_staging(inputs.warehouse_over_raw(spark, data_dir))
 
 
 def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,11 @@ def cost_month(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
     return monitoring.cost_month(_metering(spark, data_dir), as_of)
 
 
+def cost_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of every metered month, and the running cost of the whole project."""
+    return monitoring.cost_to_date(_metering(spark, data_dir))
+
+
 def queries_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Volume, failure rate and durations of the last seven days' queries."""
     return monitoring.queries_health(_query_log(spark, data_dir), as_of)
@@ -54,6 +59,12 @@ def failed_queries(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return monitoring.failed_queries(_query_log(spark, data_dir), as_of)
 
 
+def failed_query_texts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The failed queries of the last seven days with their whole text, newest first."""
+    failures = monitoring.failed_queries(_query_log(spark, data_dir), as_of, whole_text=True)
+    return failures.orderBy("start_time", "query_id", ascending=[False, True])
+
+
 def storage_recent(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Table, stage and fail-safe storage per day over the last 30 days, in gigabytes."""
     return monitoring.storage_recent(read_table(spark, data_dir, "storage_usage"), as_of)

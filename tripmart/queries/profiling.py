@@ -9,7 +9,7 @@ from tripmart.operators.cleaning import passes_strict_screen
 from tripmart.operators.metrics import raw_metrics
 from tripmart.plans.profile import expected_period, profile_months
 from tripmart.queries import inputs
-from tripmart.schemas import SOURCE_COLUMNS
+from tripmart.schemas import SOURCE_COLUMNS, TRIP_KEY
 from tripmart.sources import monthly
 from tripmart.sources.warehouse import Warehouse
 
@@ -60,7 +60,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of duplicate trips, within and across files."""
-    return duplicates.duplicate_count(inputs.raw(spark, data_dir), SOURCE_COLUMNS)
+    return duplicates.duplicate_count(inputs.raw(spark, data_dir), SOURCE_COLUMNS, TRIP_KEY)
 
 
 def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +124,11 @@ def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.cleaning_rule_impact(inputs.raw(spark, data_dir))
 
 
+def tolerated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clean trips have each flaw that cleaning puts up with, such as a missing tariff."""
+    return profiling.tolerated_trips(inputs.raw(spark, data_dir))
+
+
 def load_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control counts of the raw table: all rows, usable-looking rows and unstamped rows."""
     return profiling.load_control(inputs.raw(spark, data_dir))

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every Column makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets a longer method, which is far slower than not fusing the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

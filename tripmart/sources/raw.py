@@ -1,30 +1,23 @@
 """The raw table: every landed row, in one declared schema, loaded exactly once."""
 
+import logging
 from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    FractionalType,
-    IntegralType,
-    LongType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
 from tripmart import schemas
-from tripmart.functions import clock, money
+from tripmart.functions import clock
 from tripmart.functions.sql import identifier
 from tripmart.operators.frames import union_all
 from tripmart.sources.monthly import FILE_PATTERN, landed_files, read_files
 from tripmart.sources.tables import StoredTable, Version
 
-_HISTORY = "loaded_files"
+logger = logging.getLogger(__name__)
 
-# Amounts below this size fit the money columns however they round.
-_SAFE_AMOUNT = 10**9
+_HISTORY = "loaded_files"
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -82,6 +75,7 @@ class RawTable:
                 for name, frame in read_files(spark, new).items()
             )
             self.table.append(rows, base, {_HISTORY: sorted(loaded.union(new))})
+        logger.info("Loaded %d new files from %s", len(new), landing)
         return list(new)
 
     def insert(self, rows: DataFrame) -> None:
@@ -105,26 +99,12 @@ def _bound(source: StructField | None, target: StructField) -> Column:
     """A file's column as the table's. Most are alike in all files, so each is built only once."""
     if source is None:
         return F.lit(None).cast(target.dataType).alias(target.name)
-    value = F.col(identifier(source.name))
+    value = exact = F.col(identifier(source.name))
     if source.dataType == target.dataType:
         return value.alias(target.name)
-
-    if target.dataType == LongType() and isinstance(source.dataType, IntegralType):
-        converted = value.cast(target.dataType)
-    elif target.dataType == LongType() and isinstance(source.dataType, FractionalType):
-        whole = F.when(value == F.rint(value), value).otherwise(F.round(value))
-        converted = _cast_or_fail(whole, target)
-    elif target.dataType == schemas.MONEY and source.dataType == DoubleType():
-        # A cast prints every double as text. That is needed only to settle a half cent.
-        is_plain = (F.abs(value) < _SAFE_AMOUNT) & money.is_clear_of_half_cent(value)
-        through_cents = money.from_cents(money.cents(value))
-        converted = F.when(is_plain, through_cents).otherwise(_cast_or_fail(value, target))
-    else:
-        converted = _cast_or_fail(value, target)
-    return converted.alias(target.name)
-
-
-def _cast_or_fail(value: Column, target: StructField) -> Column:
+    if isinstance(source.dataType, FractionalType) and isinstance(target.dataType, IntegralType):
+        # A cast would cut the fraction off. Rounding is slow, and hardly any code has one.
+        exact = F.when(value == F.rint(value), value).otherwise(F.round(value))
     complaint = f"{target.name} %s does not fit {target.dataType.simpleString()}"
-    failure = F.raise_error(F.format_string(complaint, value))
-    return F.when(value.isNotNull(), F.coalesce(value.try_cast(target.dataType), failure))
+    failure = F.when(value.isNotNull(), F.raise_error(F.format_string(complaint, value)))
+    return F.coalesce(exact.try_cast(target.dataType), failure).alias(target.name)
