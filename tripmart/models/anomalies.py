@@ -83,9 +83,11 @@ def route_profiles(metrics: DataFrame) -> DataFrame:
     def blend(own: Column, of_city: str) -> Column:
         return (trips * own + _CITY_WEIGHT * F.col(of_city)) / (trips + _CITY_WEIGHT)
 
+    # On a rare route an oddity can itself be a quartile, so none may vary more than the whole city.
+    credible_span = F.least(span, "city_span")
     figures = {
         "usual": blend(median, "city_median"),
-        "spread": clamp(blend(span, "city_span") / _QUARTILE_SPAN, low=_MIN_SPREAD),
+        "spread": clamp(blend(credible_span, "city_span") / _QUARTILE_SPAN, low=_MIN_SPREAD),
     }
     per_measure = [
         F.max(F.when(F.col("measure_no") == number, value)).alias(f"{name}_{figure}")

@@ -18,7 +18,7 @@ from tripmart.functions.sql import identifier
 from tripmart.operators import billing
 from tripmart.operators.cleaning import DEFAULT_RULES, IN_ORDER, CleaningRules, keep_valid
 from tripmart.operators.duplicates import duplicate_rows, possible_copies
-from tripmart.operators.frames import ranked
+from tripmart.operators.frames import ranked, union_all
 from tripmart.operators.metrics import MAX_PLAUSIBLE_MPH, raw_metrics
 from tripmart.schemas import DROPOFF, MONEY_COLUMNS, PICKUP, SOURCE, SOURCE_COLUMNS, TRIP_KEY
 
@@ -38,6 +38,8 @@ HISTOGRAM_LIMITS = {"trip_distance": (0, 30), "total_amount": (-10, 100)}
 # What a profile calls all of its sources together.
 TOTAL = "total"
 
+_FLOATING_POINT = ("float", "double")
+
 # The year and month at the end of a loaded file's name, as in tripdata_2024-03.parquet.
 _FILE_MONTH = r"([0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet\z"
 
@@ -55,16 +57,23 @@ def tidy_numbers(landed: DataFrame) -> DataFrame:
         {
             name: money.round_to_cents(name) if name in MONEY_COLUMNS else finite(name)
             for name, data_type in landed.dtypes
-            if name in SOURCE_COLUMNS and data_type in ("float", "double")
+            if name in SOURCE_COLUMNS and data_type in _FLOATING_POINT
         }
     )
 
 
-def rows_per_source(trips: DataFrame, source: str = "source_month") -> DataFrame:
-    """Rows per source, and for all sources together under the name ``total``."""
-    name = F.when(F.grouping(source) == 1, TOTAL).otherwise(F.col(source))
-    counts = trips.rollup(source).agg(name.alias("name"), F.count("*").alias("row_count"))
-    return counts.select(F.col("name").alias(source), "row_count")
+def rows_per_source(files: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of each month's file, and of all together under the name ``total``."""
+    counts = union_all(
+        rows.agg(F.lit(month).alias("source_month"), F.count("*").alias("row_count"))
+        for month, rows in files.items()
+    )
+    return also_in_total(counts).groupBy("source_month").agg(F.sum("row_count").alias("row_count"))
+
+
+def also_in_total(rows: DataFrame) -> DataFrame:
+    """Each row twice: under its own ``source_month`` and under the name of all months together."""
+    return rows.withColumn("source_month", F.explode(F.array("source_month", F.lit(TOTAL))))
 
 
 def null_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -187,12 +196,15 @@ def load_control(raw: DataFrame) -> DataFrame:
 def code_distributions(
     frame: DataFrame, labels: Mapping[str, Mapping[int, str]] = codes.PROFILE_LABELS
 ) -> DataFrame:
-    """Rows per value of each coded column, with its label. Null is a value too."""
+    """Rows per value of each coded column, with its label. Null is a value too, and 1.0 is 1."""
 
     def described(name: str) -> Column:
+        code = F.col(name).cast("string")
+        if dict(frame.dtypes)[name] in _FLOATING_POINT:
+            code = F.regexp_replace(code, r"\.0$", "")
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.col(name).cast("string").alias("code"),
+            code.alias("code"),
             code_label(name, labels[name], codes.UNLABELLED).alias("label"),
         )
 

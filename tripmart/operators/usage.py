@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import clock
@@ -130,16 +130,22 @@ def _busy_seconds(hours: DataFrame, log: DataFrame) -> DataFrame:
         .withColumn("query_end", F.least(end, "last_metered"))
         .where("query_start < query_end AND last_metered IS NOT NULL")
     )
-    overlap = F.least("query_end", "meter_end") - F.greatest("query_start", "meter_start")
+    overlap_start = F.greatest("query_start", "meter_start")
+    overlap = F.least("query_end", "meter_end") - overlap_start
+    # A pair that meets in two clock hours counts only in the one where its overlap starts.
     return (
         _per_clock_hour(queries, "query_start", "query_end")
         .join(_per_clock_hour(hours, "meter_start", "meter_end"), ["warehouse_name", "clock_hour"])
-        .where(overlap > 0)
+        .where((overlap > 0) & (F.col("clock_hour") == _clock_hour(overlap_start)))
         .groupBy("warehouse_name", "meter_start", "user_name")
         .agg((F.sum(overlap) / _MICROS_PER_SECOND).alias("busy_seconds"))
     )
 
 
 def _per_clock_hour(spans: DataFrame, start: str, end: str) -> DataFrame:
-    first, last = (F.floor(micros / _MICROS_PER_HOUR) for micros in (F.col(start), F.col(end) - 1))
-    return spans.withColumn("clock_hour", F.explode(F.sequence(first, last)))
+    clock_hours = F.sequence(_clock_hour(F.col(start)), _clock_hour(F.col(end) - 1))
+    return spans.withColumn("clock_hour", F.explode(clock_hours))
+
+
+def _clock_hour(micros: Column) -> Column:
+    return F.floor(micros / _MICROS_PER_HOUR)

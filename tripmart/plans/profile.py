@@ -4,7 +4,6 @@ from collections.abc import Callable, Collection, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmart.operators import billing, profiling, statistics
 from tripmart.operators.cleaning import passes_strict_screen
@@ -56,10 +55,10 @@ def overview(files: Mapping[str, DataFrame]) -> DataFrame:
     trips = profiling.with_source_columns(scan_monthly(files))
     file_columns = trips.drop("source_month").columns
     survival = profiling.filter_survival(
-        _also_in_total(trips), passes_strict_screen(), "source_month"
+        profiling.also_in_total(trips), passes_strict_screen(), "source_month"
     )
     copies = duplicate_rows(
-        _also_in_total(possible_copies(trips, TRIP_KEY)), file_columns, "source_month"
+        profiling.also_in_total(possible_copies(trips, TRIP_KEY)), file_columns, "source_month"
     )
     widths = {month: len(frame.columns) for month, frame in files.items()}
     widths[profiling.TOTAL] = len({name for frame in files.values() for name in frame.columns})
@@ -79,9 +78,3 @@ def overview(files: Mapping[str, DataFrame]) -> DataFrame:
             "removed_pct",
         )
     )
-
-
-def _also_in_total(trips: DataFrame) -> DataFrame:
-    """Each row twice: under its own month and under the name of all months together."""
-    both = F.array("source_month", F.lit(profiling.TOTAL))
-    return trips.withColumn("source_month", F.explode(both))

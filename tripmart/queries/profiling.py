@@ -36,7 +36,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each monthly file, and of all together."""
-    return profiling.rows_per_source(scan_monthly_union(spark, data_dir))
+    return profiling.rows_per_source(monthly.read_months(spark, data_dir))
 
 
 def anomaly_counts(

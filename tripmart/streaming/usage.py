@@ -77,7 +77,7 @@ def maintain_warehouse_sessions(
             return
         spans, reachable = usage.activity_spans(batch, idle_seconds), []
         if base.parts:
-            (earliest,) = batch.selectExpr(clock.year_month("min(start_time)")).first()
+            (earliest,) = batch.agg(clock.year_month(F.min("start_time"))).first()
             reachable = [month for month in base.parts if earliest and month >= earliest]
             spans = spans.unionByName(table.read(base, reachable))
         table.append(usage.merge_spans(spans), base, {"batch": batch_id}, part, reachable)
