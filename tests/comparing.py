@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 # Means of doubles that are rounded to 2 places: a half may go either way, by the order of the sum.
 ROUNDED_MEANS = {
     "daily_summary": ["avg_distance"],
+    "daily_summary_merge": ["avg_distance"],
     "stream_daily_summary": ["avg_distance"],
     "hourly_patterns": ["avg_distance", "avg_speed"],
     "zone_analysis": ["avg_distance"],
@@ -18,6 +19,19 @@ ROUNDED_MEANS = {
 }
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns, or all of them, in the order in which Spark returns the rows."""
+    return [tuple(row) for row in rows.select(*(columns or "*")).collect()]
+
+
+def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
+    """For each value of ``key``, that of one other column or a tuple of several."""
+    found = tuples(rows, key, *columns)
+    result = {first: rest[0] if len(rest) == 1 else tuple(rest) for first, *rest in found}
+    assert len(result) == len(found), f"{key} repeats"
+    return result
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
