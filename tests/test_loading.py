@@ -103,6 +103,16 @@ def test_each_file_is_loaded_once_and_left_in_place(raw, landing):
     assert len(list(landing.iterdir())) == 3
 
 
+def test_files_of_one_schema_share_a_scan_and_keep_their_names(spark, tmp_path):
+    landing = tmp_path / "a landing [folder]"
+    names = ["tripdata_2024-01.parquet", "é+ 100% tripdata_{2}.parquet", "tripdata_pieces.parquet"]
+    for path in (names[0], names[1], f"{names[2]}/{names[0]}"):
+        write(landing / path, [trip()])
+    assert monthly.landed_files(spark, f"{landing}/") == sorted(names)
+    (rows,) = monthly.read_by_schema(spark, f"file://{landing}/", names)
+    assert sorted(name for (name,) in tuples(rows, "source_file")) == sorted(names)
+
+
 def test_a_load_that_stops_midway_shows_nothing_and_can_be_run_again(warehouse, raw, landing):
     write(landing / "tripdata_2024-01.parquet", [trip()] * 2)
     with stop_before_publishing(raw.table), pytest.raises(Stopped):

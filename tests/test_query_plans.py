@@ -11,7 +11,7 @@ from tripmart import schemas
 from tripmart.operators import marts
 from tripmart.queries import inputs
 from tripmart.queries.catalog import all_queries
-from tripmart.sources.monthly import read_months
+from tripmart.sources.monthly import landed_files, read_by_schema
 from tripmart.sources.raw import conform
 
 QUERIES = all_queries()
@@ -91,11 +91,12 @@ def test_a_top_list_sorts_nothing_whole(spark, small_dir, name):
 
 
 def test_the_code_that_runs_on_every_row_is_small_enough_to_be_compiled(spark, small_dir):
+    landed = read_by_schema(spark, small_dir, landed_files(spark, small_dir))
     wide_stages = [
         inputs.metrics(spark, small_dir),
         QUERIES["total_mismatches"](spark, small_dir),
         QUERIES["check_accepted_range"](spark, small_dir),
-        *(conform(rows, schemas.SOURCE) for rows in read_months(spark, small_dir).values()),
+        *(conform(rows, schemas.RAW_TRIPS) for rows in landed),
     ]
     for rows in wide_stages:
         (size,) = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
@@ -23,15 +23,14 @@ _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 _NUMBERS = (*_INTEGERS, "float", "double", "decimal")
 
 
-def landed_files(spark: SparkSession, landing: str, pattern: str = FILE_PATTERN) -> dict[str, str]:
-    """The paths of the landed files by name.
+def landed_files(spark: SparkSession, landing: str, pattern: str = FILE_PATTERN) -> list[str]:
+    """The names of the landed files.
 
     A "file" may be a folder of pieces. Names that start with a dot or an underscore are uploads in
     progress and are passed over.
     """
-    folder = Folder(spark, landing)
-    names = [name for name in folder.names(pattern) if not name.startswith((".", "_"))]
-    return {name: folder.child(name) for name in names}
+    names = Folder(spark, landing).names(pattern)
+    return [name for name in names if not name.startswith((".", "_"))]
 
 
 def read_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
@@ -39,18 +38,33 @@ def read_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataF
     return in_parallel(spark, lambda key: _read(spark, paths[key]), paths)
 
 
+def read_by_schema(spark: SparkSession, landing: str, names: Collection[str]) -> list[DataFrame]:
+    """The named files as one frame per distinct schema, with each row's ``source_file``.
+
+    A plan thus grows with the number of times that the schema changed, not with the files.
+    """
+    folder = Folder(spark, landing)
+    alike = defaultdict(list)
+    for name, frame in read_files(spark, {name: folder.child(name) for name in names}).items():
+        alike[frame.schema].append(escape_glob(folder.child(name)))
+    return [
+        spark.read.schema(schema).parquet(*paths).withColumn("source_file", _entry_name(folder))
+        for schema, paths in alike.items()
+    ]
+
+
 def read_months(
     spark: SparkSession, landing: str, months: Collection[str] | None = None
 ) -> dict[str, DataFrame]:
     """The files of the given months (``YYYY-MM``), or of all. A missing month is an error."""
-    paths: dict[str, str] = {}
-    for name, path in landed_files(spark, landing).items():
+    folder, paths = Folder(spark, landing), {}
+    for name in landed_files(spark, landing):
         match = _MONTH_IN_NAME.search(name)
         month = match and "-".join(match.groups())
         if month in paths:
             raise ValueError(f"Two files in {landing} claim the month {month}.")
         if month and (months is None or month in months):
-            paths[month] = path
+            paths[month] = folder.child(name)
     if missing := sorted(set(months or ()) - set(paths)):
         raise FileNotFoundError(f"No file in {landing} for {', '.join(missing)}.")
     if not paths:
@@ -119,6 +133,15 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(wall_clock).parquet(escape_glob(path))
 
 
+def _entry_name(folder: Folder) -> Column:
+    """The name of the entry of ``folder`` that a row is read from, be it a file or in pieces."""
+    entry = F.substring_index("_metadata.file_path", "/", folder.path.count("/") + 2)
+    name = F.substring_index(entry, "/", -1)
+    # Spark gives the path as a URI, in which a plus sign is not a space.
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
 def _widest(types: set[str]) -> str:
     if len(types) == 1:
         return next(iter(types))

@@ -1,7 +1,6 @@
 """The raw table: every landed row, in one declared schema, loaded exactly once."""
 
 import logging
-from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from tripmart import schemas
 from tripmart.functions import clock
 from tripmart.functions.sql import identifier
 from tripmart.operators.frames import union_all
-from tripmart.sources.monthly import FILE_PATTERN, landed_files, read_files
+from tripmart.sources.monthly import FILE_PATTERN, landed_files, read_by_schema
 from tripmart.sources.tables import StoredTable, Version
 
 logger = logging.getLogger(__name__)
@@ -33,13 +32,6 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     return frame.select([_bound(found.get(field.name.lower()), field) for field in schema])
 
 
-def with_lineage(frame: DataFrame, source_file: str, loaded_at: datetime) -> DataFrame:
-    """Stamp every row with the file that it came from and the time at which its load began."""
-    return frame.withColumns(
-        {"source_file": F.lit(source_file), "loaded_at": clock.literal(loaded_at)}
-    )
-
-
 class RawTable:
     """Loads, inserts and resets of the raw trips. The table is created, empty, if it is absent."""
 
@@ -61,22 +53,22 @@ class RawTable:
     def load_new_files(self, landing: str, pattern: str = FILE_PATTERN) -> list[str]:
         """Append the landed files that were not loaded before, and return their names.
 
-        A file is known by its name, so one that is sent again is skipped. The rows and the history
-        are published together: a load that fails or is stopped adds nothing and can be run again.
-        The landed files stay where they are.
+        Each row is stamped with its file and with the time at which the load began. A file is known
+        by its name, so one that is sent again is skipped. The rows and the history are published
+        together: a load that fails or is stopped adds nothing and can be run again. The landed
+        files stay where they are.
         """
         spark, base, began = self.table.spark, self.table.current(), clock.utc_now()
         loaded = set(_history(base))
-        landed = landed_files(spark, landing, pattern)
-        new = {name: path for name, path in landed.items() if name not in loaded}
+        new = [name for name in landed_files(spark, landing, pattern) if name not in loaded]
         if new:
             rows = union_all(
-                with_lineage(conform(frame, schemas.SOURCE), name, began)
-                for name, frame in read_files(spark, new).items()
+                conform(frame.withColumn("loaded_at", clock.literal(began)), schemas.RAW_TRIPS)
+                for frame in read_by_schema(spark, landing, new)
             )
             self.table.append(rows, base, {_HISTORY: sorted(loaded.union(new))})
         logger.info("Loaded %d new files from %s", len(new), landing)
-        return list(new)
+        return new
 
     def insert(self, rows: DataFrame) -> None:
         """Append rows without making history. An omitted ``loaded_at`` defaults to now."""
