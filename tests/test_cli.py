@@ -64,6 +64,24 @@ def test_failed_checks_show_in_the_exit_status_until_the_file_is_corrected(
     assert command("check")[0] == 0
 
 
+def test_incremental_runs_and_the_tables_made_on_request(command, landing, zones_csv, awkward_dir):
+    def rows_in(table):
+        return command("sql", f"SELECT count(*) FROM trips_{table}")[1].split("|")[3]
+
+    for month in ("2024-05", "2024-06"):
+        write(landing / f"tripdata_{month}.parquet", [trip(f"{month}-01"), trip(fare_amount=0)])
+        assert command("run", "--landing", landing, "--zones", zones_csv, "--incremental")[0] == 0
+    assert rows_in("staging.trip_metrics WHERE run_no = 1") == "1"
+    assert rows_in("final.daily_summary") == "2"
+
+    assert "|amounts|2|" in command("quarantine")[1]
+    command("facts")
+    command("sample", "--fraction", "0.5")
+    command("stream", "quota_alerts", "--data", awkward_dir)
+    sizes = map(rows_in, ("final.fact_trips", "sandbox.dev_sample", "live.quota_alerts"))
+    assert list(sizes) == ["2", "4", "9"]
+
+
 def test_a_query_is_written_whole(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "peak_hours", "--data", small_dir, "--output", output]) == 0

@@ -8,6 +8,7 @@ from tests.awkward import ordinary_trips
 from tests.building import at, frame, metrics_of, trip
 from tests.comparing import assert_same_rows, by_key, tuples
 from tests.stopping import Stopped, stop_after_publishing, stop_before_publishing
+from tripmart.operators.cleaning import CleaningRules
 from tripmart.operators.marts import daily_summary
 from tripmart.plans.incremental import CARRIED_TOTALS, append_new_loads, merge_daily_summary
 
@@ -26,15 +27,27 @@ def test_every_load_is_appended_once_whatever_its_stamp(spark, table):
         trip(source_file="a", loaded_at=at("2025-01-01")),
     ]
     arrived = [first, first, first + second, first + second]
-    appended = [append_new_loads(table, frame(spark, rows)) for rows in arrived]
-    assert appended == [True, False, True, False]
+    assert [append_new_loads(table, frame(spark, rows)).count() for rows in arrived] == [3, 3, 7, 7]
     assert_same_rows(table.read().drop("run_no"), metrics_of(spark, first + second))
     assert sorted(tuples(table.read(), "run_no")) == [(1,)] * 3 + [(3,)] * 4
 
 
 def test_the_first_run_may_find_nothing(spark, table):
-    assert not append_new_loads(table, frame(spark, []))
-    assert table.read().isEmpty()
+    assert append_new_loads(table, frame(spark, [])).isEmpty()
+
+
+def test_earlier_rows_are_not_written_again(spark, table):
+    before = append_new_loads(table, frame(spark, [trip()]))
+    after = append_new_loads(table, frame(spark, [trip(), trip(source_file="next")]))
+    assert set(before.inputFiles()) < set(after.inputFiles())
+
+
+def test_the_metrics_are_rebuilt_where_appending_would_be_wrong(spark, table):
+    table.replace(metrics_of(spark, [trip()]))
+    assert append_new_loads(table, frame(spark, [trip()])).count() == 1
+    reloaded = frame(spark, [trip(loaded_at=at("2026-01-01"))])
+    assert append_new_loads(table, reloaded).count() == 1
+    assert append_new_loads(table, reloaded, CleaningRules(min_miles=5)).count() == 0
 
 
 @pytest.mark.parametrize("stop", [stop_before_publishing, stop_after_publishing])
@@ -69,9 +82,7 @@ def test_only_clean_trips_touch_a_day(spark, table):
     }
 
 
-def test_a_table_that_a_rebuild_wrote_is_not_added_to(spark, table):
-    table.replace(metrics_of(spark, [trip()]))
-    with pytest.raises(ValueError, match="incremental"):
-        append_new_loads(table, frame(spark, [trip()]))
-    with pytest.raises(ValueError, match="incremental"):
+def test_no_batch_is_added_to_a_mart_that_was_rebuilt(spark, table):
+    table.replace(daily_summary(metrics_of(spark, [trip()])))
+    with pytest.raises(ValueError, match="rebuilt"):
         merge_daily_summary(table, frame(spark, [trip()]), 1)

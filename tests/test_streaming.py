@@ -1,5 +1,6 @@
 """Arrival order, batch boundaries, crashes and restarts must not change a stream's result."""
 
+import os
 import random
 from collections.abc import Callable
 from pathlib import Path
@@ -15,7 +16,7 @@ from tests.stopping import stop_after_publishing, stop_before_publishing
 from tripmart.queries.expected import expected_sql
 from tripmart.sources.dataset import TABLES, stream_table
 from tripmart.sources.tables import StoredTable
-from tripmart.streaming import trips, usage
+from tripmart.streaming import jobs, trips, usage
 
 
 class Job(NamedTuple):
@@ -25,6 +26,7 @@ class Job(NamedTuple):
 
 
 JOBS = {
+    "stream_trip_metrics": Job("raw_trips", awkward.raw_trips, trips.append_trip_metrics),
     "stream_daily_summary": Job("raw_trips", awkward.raw_trips, trips.maintain_daily_summary),
     "stream_drop_duplicates": Job("raw_trips", awkward.raw_trips, trips.append_distinct_trips),
     "stream_zone_hourly_demand": Job(
@@ -46,10 +48,11 @@ class Feed:
     def __init__(self, spark, folder: Path, name: str):
         self.spark, self.folder, self.name, self.pieces = spark, folder, name, 0
 
-    def add(self, rows) -> None:
+    def add(self, rows) -> Path:
         self.pieces += 1
         path = self.folder / f"{self.name}.parquet" / f"{self.pieces}.parquet"
         write(path, rows, TABLES[self.name])
+        return path
 
     def stream(self):
         return stream_table(self.spark, str(self.folder), self.name, files_per_batch=1)
@@ -82,16 +85,20 @@ def test_shuffled_batches_with_crashes_end_in_the_batch_result(spark, tmp_path,
     )
 
 
-def test_trip_metrics_are_appended_once_across_a_failed_batch(spark, tmp_path):
-    feed, rows, location = Feed(spark, tmp_path, "raw_trips"), awkward.raw_trips(), tmp_path / "out"
-    feed.add(rows[::2])
-    trips.append_trip_metrics(feed.stream(), str(location)).drain()
-    feed.add([*rows[1::2], trip(source_file="last")])
-    failing = feed.stream().where("assert_true(source_file != 'last') IS NULL")
-    with pytest.raises(StreamingQueryException):
-        trips.append_trip_metrics(failing, str(location)).drain()
-    stored = trips.append_trip_metrics(feed.stream(), str(location)).drain()
-    assert_same_rows(stored, run_sql(tmp_path, expected_sql("trip_metrics")))
+def test_a_piece_that_arrives_with_an_old_date_is_not_passed_over(spark, tmp_path, table):
+    feed = Feed(spark, tmp_path, "raw_trips")
+    feed.add([trip()])
+    trips.append_trip_metrics(feed.stream(), table).drain()
+    os.utime(feed.add([trip()]), (1, 1))
+    assert trips.append_trip_metrics(feed.stream(), table).drain().count() == 2
+
+
+@pytest.mark.parametrize("name", jobs.SOURCES)
+def test_a_job_started_by_name_fills_its_table_in_the_warehouse(warehouse, awkward_dir, name):
+    stored = jobs.start_job(warehouse, name, awkward_dir).drain()
+    sql = "stream_drop_duplicates" if name == "distinct_trips" else f"stream_{name}"
+    assert_same_rows(stored, run_sql(awkward_dir, expected_sql(sql)), ROUNDED_MEANS.get(sql, ()))
+    assert_same_rows(warehouse.read(f"live.{name}"), stored)
 
 
 def test_a_late_query_joins_sessions_across_the_end_of_a_month(spark, tmp_path, table):
@@ -131,4 +138,4 @@ def test_a_running_stream_rewrites_only_the_months_that_change(spark, tmp_path,
         running.query.stop()
     after = table.current().parts
     assert [month for month in before if before[month] != after[month]] == ["2024-01"]
-    assert sorted(tuples(running.read(), "trip_count")) == [(1,), (2,)]
+    assert sorted(tuples(table.read(), "trip_count")) == [(1,), (2,)]

@@ -6,14 +6,24 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import __doc__ as description
 from tripmart.operators.checks import ERROR, PASS, DataCheckError, run_checks
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, rejected_trips
+from tripmart.operators.marts import fact_trips
 from tripmart.operators.profiling import load_control
+from tripmart.operators.sampling import dev_sample
 from tripmart.plans.build import BuildResult, build_layers, full_run
-from tripmart.plans.layers import LAYERS, open_warehouse, published_layers, raw_table
+from tripmart.plans.layers import (
+    DEV_SAMPLE,
+    FACT_TRIPS,
+    LAYERS,
+    REJECTED_TRIPS,
+    open_warehouse,
+    published_layers,
+    raw_table,
+)
 from tripmart.plans.monitor import MONITORING_LAYER, publish_monitoring
 from tripmart.plans.profile import profile_months
 from tripmart.plans.report import write_report
@@ -22,6 +32,7 @@ from tripmart.queries.catalog import all_queries
 from tripmart.session import build_session, checkpoint
 from tripmart.sources.lookup import read_lookup_csv
 from tripmart.sources.warehouse import Warehouse
+from tripmart.streaming.jobs import SOURCES, start_job
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +43,7 @@ def run(args: Arguments) -> None:
     """Load the new landed files, then rebuild and check every layer."""
     warehouse = _warehouse(args)
     zones = read_lookup_csv(warehouse.spark, args.zones)
-    _conclude(args, full_run(warehouse, args.landing, zones, rules=_rules(args)))
+    _conclude(args, full_run(warehouse, args.landing, zones, SUITE, _rules(args), args.incremental))
 
 
 def load(args: Arguments) -> None:
@@ -51,7 +62,7 @@ def build(args: Arguments) -> None:
     """Rebuild and check every layer from the raw table as it is."""
     warehouse = _warehouse(args)
     zones = read_lookup_csv(warehouse.spark, args.zones)
-    _conclude(args, build_layers(warehouse, zones, rules=_rules(args)))
+    _conclude(args, build_layers(warehouse, zones, SUITE, _rules(args), args.incremental))
 
 
 def check(args: Arguments) -> None:
@@ -71,6 +82,27 @@ def report(args: Arguments) -> None:
     _show(args, headline.orderBy("kpi", "position", "item"))
 
 
+def facts(args: Arguments) -> None:
+    """Publish the trip-level mart: every clean trip with the names of its zones."""
+    warehouse = _warehouse(args)
+    trips, zones = (warehouse.read(LAYERS[name].address) for name in ("metrics", "lookup"))
+    warehouse.publish_table(FACT_TRIPS, fact_trips(trips, zones))
+
+
+def quarantine(args: Arguments) -> None:
+    """Publish the raw rows that cleaning drops, and count them by the rules that they break."""
+    warehouse = _warehouse(args)
+    rejected = rejected_trips(raw_table(warehouse).read(), _rules(args))
+    _show(args, warehouse.publish_table(REJECTED_TRIPS, rejected).groupBy("reasons").count())
+
+
+def sample(args: Arguments) -> None:
+    """Publish a repeatable sample of raw rows to develop on."""
+    warehouse = _warehouse(args)
+    drawn = dev_sample(raw_table(warehouse).read(), args.fraction, _rules(args))
+    warehouse.publish_table(DEV_SAMPLE, drawn)
+
+
 def profile(args: Arguments) -> None:
     """Measure the quality of landed monthly files, without loading them."""
     sections = profile_months(_warehouse(args), args.landing, args.months)
@@ -85,6 +117,11 @@ def monitor(args: Arguments) -> None:
         _show(args, warehouse.read(f"{MONITORING_LAYER}.{name}"))
 
 
+def stream(args: Arguments) -> None:
+    """Keep a table of the live layer current from an input table that grows."""
+    start_job(_warehouse(args), args.job, args.data, args.interval, _rules(args)).drain()
+
+
 def sql(args: Arguments) -> None:
     """Run a Spark SQL statement on the warehouse's tables."""
     _show(args, _warehouse(args).spark.sql(args.statement))
@@ -99,7 +136,7 @@ def unused(args: Arguments) -> None:
 
 def query(args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables."""
-    rows = all_queries()[args.name](build_session(args.master), args.data)
+    rows = all_queries()[args.name](_session(args), args.data)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -124,26 +161,34 @@ _OPTIONS = {
     },
     "--landing": {"required": True, "help": "folder of monthly trip files"},
     "--zones": {"required": True, "help": "CSV file of the zone lookup"},
+    "--incremental": {"action": "store_true", "help": "add only new loads to the metrics table"},
+    "--fraction": {"type": float, "default": 0.01, "help": "share of rows (default: 0.01)"},
     "--months": {"required": True, "nargs": "+", "metavar": "YYYY-MM"},
     "--logs": {"required": True, "help": "folder of the usage logs"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time taken as the present"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "new folder to write the whole result to, as Parquet"},
+    "--interval": {"help": "such as '1 minute'; without it the job ends once it has caught up"},
     "statement": {},
+    "job": {"choices": list(SOURCES)},
     "name": {"choices": sorted(all_queries()), "metavar": "name"},
 }
 
 _WAREHOUSE = ("--warehouse", "--prefix", "--period")
 
 _COMMANDS = {
-    run: (*_WAREHOUSE, "--landing", "--zones"),
+    run: (*_WAREHOUSE, "--landing", "--zones", "--incremental"),
     load: (*_WAREHOUSE, "--landing"),
     reset: _WAREHOUSE,
-    build: (*_WAREHOUSE, "--zones"),
+    build: (*_WAREHOUSE, "--zones", "--incremental"),
     check: _WAREHOUSE,
     report: _WAREHOUSE,
+    facts: _WAREHOUSE,
+    quarantine: _WAREHOUSE,
+    sample: (*_WAREHOUSE, "--fraction"),
     profile: (*_WAREHOUSE, "--landing", "--months"),
     monitor: (*_WAREHOUSE, "--logs", "--as-of"),
+    stream: (*_WAREHOUSE, "job", "--data", "--interval"),
     sql: (*_WAREHOUSE, "statement"),
     unused: _WAREHOUSE,
     query: ("name", "--data", "--output"),
@@ -167,6 +212,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description=description)
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--rows", type=int, default=100, help="most rows to print of a table")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, options in _COMMANDS.items():
@@ -182,13 +230,17 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _session(args: Arguments) -> SparkSession:
+    return build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+
+
 def _rules(args: Arguments) -> CleaningRules:
     start, end = args.period
     return CleaningRules(period_start=start, period_end=end)
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    return open_warehouse(build_session(args.master), args.warehouse, args.prefix, _rules(args))
+    return open_warehouse(_session(args), args.warehouse, args.prefix, _rules(args))
 
 
 def _show(args: Arguments, rows: DataFrame) -> None:

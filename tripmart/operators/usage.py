@@ -92,7 +92,8 @@ def activity_spans(log: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFram
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Merge each warehouse's spans that overlap or touch into sessions.
 
-    Sessions are spans too, so stored ones can be merged with the spans of late queries.
+    The window of a warehouse holds about one span per minute at most, not its queries. Sessions
+    are spans too, so stored ones can be merged with the spans of late queries.
     """
     in_order = Window.partitionBy("warehouse_name").orderBy("session_start")
     awake_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

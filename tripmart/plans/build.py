@@ -11,7 +11,8 @@ from tripmart.operators.checks import ERROR, PASS, DataCheckError, Suite, run_ch
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tripmart.operators.frames import small_table
 from tripmart.operators.metrics import trip_metrics
-from tripmart.plans.layers import LAYERS, layer_sizes, publish_staging, raw_table
+from tripmart.plans.incremental import append_new_loads
+from tripmart.plans.layers import LAYERS, create_layers, layer_sizes, publish_staging, raw_table
 from tripmart.plans.suite import SUITE
 from tripmart.session import in_parallel
 from tripmart.sources.warehouse import Warehouse
@@ -65,13 +66,15 @@ def full_run(
     zones: DataFrame,
     suite: Suite = SUITE,
     rules: CleaningRules = DEFAULT_RULES,
+    incremental: bool = False,
 ) -> BuildResult:
     """Load the files that are new in ``landing``, then rebuild and check every layer.
 
     Each step publishes at once or not at all, so the job can simply be run again after a stop.
     """
+    create_layers(warehouse)
     raw_table(warehouse).load_new_files(landing)
-    return build_layers(warehouse, zones, suite, rules)
+    return build_layers(warehouse, zones, suite, rules, incremental)
 
 
 def build_layers(
@@ -79,11 +82,13 @@ def build_layers(
     zones: DataFrame,
     suite: Suite = SUITE,
     rules: CleaningRules = DEFAULT_RULES,
+    incremental: bool = False,
 ) -> BuildResult:
     """Rebuild the layers from the warehouse's raw table, checking each once it is built.
 
     An error skips the layers that depend on the failed one, and their readers keep the last good
-    contents. A warning stops nothing. Pass an empty ``suite`` to build without gates.
+    contents. A warning stops nothing. Pass an empty ``suite`` to build without gates. With
+    ``incremental`` only new loads are added to the metrics table, which is most of a build's work.
     """
     result = BuildResult({}, {}, {})
 
@@ -95,6 +100,8 @@ def build_layers(
             return warehouse.publish_table(layer.address, zones)
         if name == "staging":
             return publish_staging(warehouse, rules)
+        if name == "metrics" and incremental:
+            return append_new_loads(warehouse.table(layer.address), result.layers["raw"], rules)
         inputs = [result.layers[source] for source in layer.depends_on]
         return warehouse.publish_table(layer.address, _MODELS[name](*inputs))
 

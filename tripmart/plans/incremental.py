@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
-from tripmart.operators.frames import broadcast_if_small, with_matches
+from tripmart.operators.frames import broadcast_if_small, with_matches, without_matches
 from tripmart.operators.marts import DAILY_MEASURES, daily_from_totals
 from tripmart.operators.metrics import trip_metrics
 from tripmart.operators.totals import roll_up, trip_totals
 from tripmart.schemas import LINEAGE
-from tripmart.sources.tables import StoredTable, Version
+from tripmart.session import checkpoint
+from tripmart.sources.tables import StoredTable
 
 # The totals that the merged mart stores beside its published columns, to correct its means.
 CARRIED_TOTALS = ("total_distance", "total_tips")
@@ -17,35 +18,34 @@ CARRIED_TOTALS = ("total_distance", "total_tips")
 
 def append_new_loads(
     table: StoredTable, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES
-) -> bool:
-    """Append the trip metrics of the loads in ``raw`` that ``table`` lacks; say if there were any.
+) -> DataFrame:
+    """Append the trip metrics of the loads in ``raw`` that ``table`` lacks, and return the table.
 
     A load is a ``loaded_at`` together with its file. The set of processed loads is kept, not just
     the latest time, so a null stamp or a second file with the same stamp is not missed. Each row
     gets the ``run_no`` that appended it. Pickup dates play no part: late trips are simply added.
+
+    Where appending would be wrong, the table is rebuilt instead: after a reset of the raw table, a
+    change of the rules, or a write by another job.
     """
-    base = _own_version(table, "run_no")
+    base, ledger = table.current(), StoredTable(table.spark, f"{table.location}/processed_loads")
     run_no = base.progress.get("run_no", 0) + 1
-    ledger = StoredTable(table.spark, f"{table.location}/processed_loads")
-    loads = raw.select(*LINEAGE.names, F.lit(run_no).alias("run_no"))
-    if base.number:
-        loads = loads.unionByName(ledger.read(ledger.version(base.progress["ledger"])))
-
     # The new ledger counts only once the table names it, so a stop in between changes nothing.
-    entered = ledger.replace(loads.groupBy(*LINEAGE.names).agg(F.min("run_no").alias("run_no")))
-    progress = {"run_no": run_no, "ledger": ledger.current().number}
-    new, source_file = entered.where(F.col("run_no") == run_no), F.col("source_file")
-    count, first, last = new.agg(F.count("*"), F.min(source_file), F.max(source_file)).first()
-    if base.number and not count:
-        table.record(base, progress)
-        return False
+    loads = ledger.replace(raw.select(*LINEAGE.names).distinct())
+    progress = {"run_no": run_no, "rules": rules.predicate(), "ledger": ledger.current().number}
 
-    # The range of file names reaches the scan, which then skips the row groups of older files.
-    nearby = raw.where(source_file.between(first, last) | source_file.isNull())
-    arrived = with_matches(nearby, broadcast_if_small(new), LINEAGE.names)
-    metrics = trip_metrics(clean_trips(arrived, rules))
-    table.append(metrics.withColumn("run_no", F.lit(run_no)), base, progress)
-    return count > 0
+    def metrics_of(rows: DataFrame) -> DataFrame:
+        return trip_metrics(clean_trips(rows, rules)).withColumn("run_no", F.lit(run_no))
+
+    if base.progress.get("rules") != progress["rules"]:
+        return table.replace(metrics_of(raw), base, progress)
+    processed = ledger.read(ledger.version(base.progress["ledger"]))
+    if not without_matches(processed, loads, LINEAGE.names).isEmpty():
+        return table.replace(metrics_of(raw), base, progress)
+    new = checkpoint(without_matches(loads, processed, LINEAGE.names))
+    if new.isEmpty():
+        return table.read(table.record(base, progress))
+    return table.read(table.append(metrics_of(_rows_of_loads(raw, new)), base, progress))
 
 
 def merge_daily_summary(
@@ -56,7 +56,9 @@ def merge_daily_summary(
     New days are inserted and days that late trips touch are corrected, from stored totals and
     without reading earlier trips. Batch numbers must rise: one that doesn't is a replay.
     """
-    base = _own_version(table, "batch")
+    base = table.current()
+    if base.number and "batch" not in base.progress:
+        raise ValueError(f"{table.location} was rebuilt, so adding batches would double trips.")
     if base.has_batch(batch_no):
         return False
     totals = trip_totals(clean_trips(raw_batch, rules), "trip_date", only=DAILY_MEASURES)
@@ -69,9 +71,9 @@ def merge_daily_summary(
     return True
 
 
-def _own_version(table: StoredTable, progress_key: str) -> Version:
-    """The current version, unless another job wrote it: adding to that would double trips."""
-    version = table.current()
-    if version.number and progress_key not in version.progress:
-        raise ValueError(f"{table.location} was not written by this incremental job.")
-    return version
+def _rows_of_loads(raw: DataFrame, loads: DataFrame) -> DataFrame:
+    """The range of file names reaches the scan, which then skips the row groups of older files."""
+    source_file = F.col("source_file")
+    first, last = loads.agg(F.min(source_file), F.max(source_file)).first()
+    nearby = raw.where(source_file.between(first, last) | source_file.isNull())
+    return with_matches(nearby, broadcast_if_small(loads), LINEAGE.names)

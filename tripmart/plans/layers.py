@@ -57,6 +57,12 @@ def open_warehouse(
     return warehouse
 
 
+def create_layers(warehouse: Warehouse) -> None:
+    """Create the raw, staging and final schemas if they are absent."""
+    for layer in LAYERS.values():
+        warehouse.create_layer(layer.address.partition(".")[0])
+
+
 def raw_table(warehouse: Warehouse) -> RawTable:
     """The warehouse's raw table, created if it is absent."""
     return RawTable(warehouse.table(LAYERS["raw"].address))

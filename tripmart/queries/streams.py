@@ -12,7 +12,7 @@ from tripmart.streaming import trips, usage
 def stream_trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich streamed trips, and return the table that they were appended to."""
     raw = stream_table(spark, data_dir, "raw_trips")
-    return trips.append_trip_metrics(raw, scratch_folder(spark, "trip_metrics")).drain()
+    return trips.append_trip_metrics(raw, _new_table(spark, "trip_metrics")).drain()
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

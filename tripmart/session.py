@@ -22,13 +22,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM only interprets a longer method, which is far slower than not fusing the stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Late rows always count, so streams never drop state. It belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the one that ``spark-submit`` configured."""
+    """A session as ``spark-submit`` configured it, with ``SETTINGS`` and ``settings`` on top."""
     builder = SparkSession.builder.appName("tripmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

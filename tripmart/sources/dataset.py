@@ -18,6 +18,9 @@ TABLES = {
 # How much of a backlog one micro-batch takes on, so that a failure repeats little work.
 BATCH_BYTES_PER_CORE = 1024**3
 
+# By default a stream passes over any file that is dated a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """The full path of an input table."""
@@ -38,7 +41,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream that picks up each new piece once."""
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -112,9 +112,9 @@ class StoredTable:
             parts[name] = parts.get(name, []) + folders
         return self._publish(base, rows.schema, parts, progress)
 
-    def record(self, base: Version, progress: Mapping) -> None:
+    def record(self, base: Version, progress: Mapping) -> Version:
         """Publish new progress with the rows of ``base`` unchanged."""
-        self._publish(base, StructType.fromJson(base.schema), base.parts, progress)
+        return self._publish(base, StructType.fromJson(base.schema), base.parts, progress)
 
     def register(self, version: Version | None = None) -> None:
         """Point the table's catalog view, if it has one, at the current rows."""

@@ -44,6 +44,13 @@ class Warehouse:
         """The folder in which ``address`` is stored."""
         return self.root.child(address.replace(".", "/"))
 
+    def create_layer(self, layer: str) -> None:
+        """Create a layer's schema in the catalog if it is absent."""
+        if layer not in self._created_layers:
+            name, folder = sql.identifier(f"{self.prefix}_{layer}"), self.root.child(layer)
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql.literal(folder)}")
+            self._created_layers.add(layer)
+
     def table(self, address: str) -> StoredTable:
         """The stored table at ``address``, whether or not it has been written."""
         return StoredTable(self.spark, self.location(address), self._prepare(address))
@@ -95,9 +102,6 @@ class Warehouse:
 
     def _prepare(self, address: str) -> str:
         """Create the layer of ``address`` if it is absent, and return the catalog name."""
-        name, layer = self.catalog_name(address), address.split(".")[0]
-        if layer not in self._created_layers:
-            folder = sql.literal(self.root.child(layer))
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}_{layer} LOCATION {folder}")
-            self._created_layers.add(layer)
+        name = self.catalog_name(address)
+        self.create_layer(address.partition(".")[0])
         return name

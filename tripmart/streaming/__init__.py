@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Trips arrive months late and must still count, so no job sets a watermark. Each takes a streaming
-DataFrame and a place to store its result, and keeps its checkpoint there. With an ``interval`` such
-as ``"1 minute"`` it runs until stopped; without one it works off what has arrived and ends.
+DataFrame and the table for its result, beside which it keeps its checkpoint. With an ``interval``
+such as ``"1 minute"`` it runs until stopped; without one it works off what has arrived and ends.
 """

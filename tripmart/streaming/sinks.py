@@ -4,23 +4,20 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmart.operators.frames import without_matches
 from tripmart.sources.tables import StoredTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class RunningStream:
-    """A started streaming query and the way to read what it has stored."""
+    """A started streaming query and the table that it writes to."""
 
     query: StreamingQuery
-    read: Callable[[], DataFrame]
+    table: StoredTable
 
     def drain(self) -> DataFrame:
         """Wait for the query to end, raising its error if it failed, and return the stored rows."""
@@ -28,15 +25,7 @@ class RunningStream:
             self.query.awaitTermination()
         finally:
             self.query.stop()
-        return self.read()
-
-
-def append_to_folder(rows: DataFrame, location: str, interval: str | None) -> RunningStream:
-    """Append a stream to Parquet files exactly once, through Spark's own file sink."""
-    spark, data = rows.sparkSession, f"{location}/data"
-    writer = rows.writeStream.format("parquet").option("path", data)
-    query = _start(spark, writer, location, interval)
-    return RunningStream(query, lambda: spark.read.schema(rows.schema).parquet(data))
+        return self.table.read()
 
 
 def for_each_batch(
@@ -50,8 +39,26 @@ def for_each_batch(
     """Run a stream whose micro-batches ``write_batch`` stores in ``table``, created if absent."""
     if not table.exists():
         table.clear(schema)
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-    return RunningStream(_start(rows.sparkSession, writer, table.location, interval), table.read)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = (
+        rows.writeStream.outputMode(output_mode)
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", f"{table.location}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
+    return RunningStream(query, table)
+
+
+def append_once(rows: DataFrame, table: StoredTable, interval: str | None) -> RunningStream:
+    """Append a stream to ``table``. A batch is published with its number, and skipped on replay."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        base = table.current()
+        if not base.has_batch(batch_id):
+            table.append(batch, base, {"batch": batch_id})
+
+    return for_each_batch(rows, append, table, rows.schema, interval)
 
 
 def upsert_aggregate(
@@ -68,7 +75,7 @@ def upsert_aggregate(
         if not base.parts:
             table.append(changed, base, {"batch": batch_id}, part)
             return
-        with cached(changed):
+        with _cached(changed):
             touched = parts_of(changed, part)
             merged = changed.unionByName(without_matches(table.read(base, touched), changed, keys))
             table.append(merged, base, {"batch": batch_id}, part, replacing=touched)
@@ -82,25 +89,10 @@ def parts_of(rows: DataFrame, part: Column) -> list[str]:
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
+def _cached(batch: DataFrame) -> Iterator[None]:
     """Keep a micro-batch while it is read more than once. Lost blocks are computed again."""
     batch.persist()
     try:
         yield
     finally:
         batch.unpersist()
-
-
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, location: str, interval: str | None
-) -> StreamingQuery:
-    """Start a query with its state off the heap, unless the session names a state store itself."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

@@ -16,10 +16,13 @@ from tripmart.streaming import sinks
 
 
 def append_trip_metrics(
-    raw: DataFrame, location: str, interval: str | None = None, rules: CleaningRules = DEFAULT_RULES
+    raw: DataFrame,
+    table: StoredTable,
+    interval: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> sinks.RunningStream:
     """Clean and enrich trips as they arrive, and write each exactly once. It keeps no state."""
-    return sinks.append_to_folder(trip_metrics(clean_trips(raw, rules)), location, interval)
+    return sinks.append_once(trip_metrics(clean_trips(raw, rules)), table, interval)
 
 
 def maintain_daily_summary(
