@@ -82,6 +82,13 @@ def test_incremental_runs_and_the_tables_made_on_request(command, landing, zones
     assert list(sizes) == ["2", "4", "9"]
 
 
+def test_a_lookup_that_repeats_an_id_is_refused(command, zones_csv):
+    assert command("lookup", "--zones", zones_csv)[0] == 0
+    zones_csv.write_text(zones_csv.read_text() + '1,"South","Airfield","Airports"\n')
+    assert command("lookup", "--zones", zones_csv)[0] == 1
+    assert "Airfield" not in command("sql", "SELECT * FROM trips_staging.taxi_zones")[1]
+
+
 def test_a_query_is_written_whole(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "peak_hours", "--data", small_dir, "--output", output]) == 0

@@ -86,6 +86,7 @@ def test_each_anomaly_rule_finds_its_row(spark):
         trip(fare_amount=0, tip_amount=0, total_amount=-0.004),
         trip(congestion_surcharge=2.5),
         trip(extra=1),
+        trip(trip_distance=4.25, seconds=153),
         *(trip(trip_distance=miles) for miles in (0.0, 101.0, 1001.0, math.nan, math.inf)),
         *(trip(seconds=seconds) for seconds in (0, 0.9, 86400.9, 86401)),
         *(trip(passenger_count=count) for count in (0, None)),

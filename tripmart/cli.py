@@ -30,7 +30,7 @@ from tripmart.plans.report import write_report
 from tripmart.plans.suite import SUITE
 from tripmart.queries.catalog import all_queries
 from tripmart.session import build_session, checkpoint
-from tripmart.sources.lookup import read_lookup_csv
+from tripmart.sources.lookup import load_lookup, read_lookup_csv
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.jobs import SOURCES, start_job
 
@@ -53,6 +53,11 @@ def load(args: Arguments) -> None:
     _show(args, load_control(raw.read()))
 
 
+def lookup(args: Arguments) -> None:
+    """Replace the zone lookup, unless the file is malformed or repeats an id."""
+    load_lookup(_warehouse(args).table(LAYERS["lookup"].address), args.zones)
+
+
 def reset(args: Arguments) -> None:
     """Empty the raw table and forget which files were loaded."""
     raw_table(_warehouse(args)).reset()
@@ -179,6 +184,7 @@ _WAREHOUSE = ("--warehouse", "--prefix", "--period")
 _COMMANDS = {
     run: (*_WAREHOUSE, "--landing", "--zones", "--incremental"),
     load: (*_WAREHOUSE, "--landing"),
+    lookup: (*_WAREHOUSE, "--zones"),
     reset: _WAREHOUSE,
     build: (*_WAREHOUSE, "--zones", "--incremental"),
     check: _WAREHOUSE,

@@ -19,7 +19,7 @@ from tripmart.operators import billing
 from tripmart.operators.cleaning import DEFAULT_RULES, IN_ORDER, CleaningRules, keep_valid
 from tripmart.operators.duplicates import duplicate_rows, possible_copies
 from tripmart.operators.frames import ranked, union_all
-from tripmart.operators.metrics import MAX_PLAUSIBLE_MPH, raw_metrics
+from tripmart.operators.metrics import MAX_PLAUSIBLE_MPH
 from tripmart.schemas import DROPOFF, MONEY_COLUMNS, PICKUP, SOURCE, SOURCE_COLUMNS, TRIP_KEY
 
 # The measures that are described, and the inclusive limits of those that get a histogram.
@@ -88,9 +88,11 @@ def null_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def anomaly_rules(period_start: datetime, period_end: datetime) -> dict[str, Column]:
-    """The overlapping signs of a bad row, as tests on raw metrics and the ``gap`` in cents."""
-    total, miles, minutes = map(F.col, ("total_amount", "trip_distance", "trip_duration_min"))
-    pickup, passengers = F.col(PICKUP), F.col("passenger_count")
+    """The overlapping signs of a bad row, as tests on a raw row and its ``gap`` in cents."""
+    total, miles, passengers = map(F.col, ("total_amount", "trip_distance", "passenger_count"))
+    pickup, seconds = F.col(PICKUP), clock.seconds_elapsed(PICKUP, DROPOFF)
+    # Dividing would let rounding push a trip at exactly the limit over it.
+    is_too_fast = (seconds > 0) & (miles * 3600 > seconds * MAX_PLAUSIBLE_MPH)
     return {
         "negative fare": F.col("fare_amount") < 0,
         "negative total": total < 0,
@@ -102,11 +104,11 @@ def anomaly_rules(period_start: datetime, period_end: datetime) -> dict[str, Col
         "distance above 100 miles": miles > 100,
         "distance above 1000 miles": miles > 1000,
         "pickup at or after dropoff": pickup >= F.col(DROPOFF),
-        "duration of zero or less": minutes <= 0,
-        "duration above 24 hours": minutes > 24 * 60,
+        "duration of zero or less": seconds <= 0,
+        "duration above 24 hours": seconds > 24 * 3600,
         "zero passengers": passengers == 0,
         "passengers missing": passengers.isNull(),
-        f"speed above {MAX_PLAUSIBLE_MPH} mph": F.col("avg_speed_mph") > MAX_PLAUSIBLE_MPH,
+        f"speed above {MAX_PLAUSIBLE_MPH} mph": is_too_fast,
         "pickup outside the period": (
             (pickup < clock.literal(period_start)) | (pickup >= clock.literal(period_end))
         ),
@@ -115,8 +117,7 @@ def anomaly_rules(period_start: datetime, period_end: datetime) -> dict[str, Col
 
 def anomaly_counts(trips: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """How many rows match each of the named rules. Pass landed rows through ``tidy_numbers``."""
-    measured = raw_metrics(trips).withColumn("gap", billing.gap_cents())
-    return _count_matches(measured, rules.values()).select(
+    return _count_matches(trips.withColumn("gap", billing.gap_cents()), rules.values()).select(
         (F.col("measure_no") + 1).alias("rule_no"),
         pick("measure_no", list(rules)).alias("rule_name"),
         "row_count",

@@ -34,7 +34,7 @@ counts AS (
         ('zero passengers', count(*) FILTER (passengers = 0)),
         ('passengers missing', count(*) FILTER (passengers IS NULL)),
         ('speed above 100 mph',
-         count(*) FILTER (seconds > 0 AND miles / (seconds / 60 / 60) > 100)),
+         count(*) FILTER (seconds > 0 AND 36 * miles > seconds)),
         ('pickup outside the period',
          count(*) FILTER (pickup::DATE NOT BETWEEN '2024-01-01' AND '2025-01-31'))
     ] AS rules

@@ -121,7 +121,7 @@ class StoredTable:
         if self.catalog_name is None:
             return
         version = version or self.current()
-        pattern = f"{escape_glob(self._data.path)}/{{{','.join(version.folders())}}}"
+        pattern = f"{escape_glob(self._data.path)}/{_one_of(version.folders())}"
         rows = f"SELECT * FROM {parquet_relation(pattern)}" if version.parts else _no_rows(version)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {rows}")
 
@@ -156,6 +156,10 @@ def _record_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _one_of(folders: list[str]) -> str:
+    return folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+
+
 def _no_rows(version: Version) -> str:
     columns = ", ".join(
         f"CAST(NULL AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
