@@ -118,14 +118,25 @@ def test_a_mean_is_rounded_only_once(spark):
     assert evaluate(spark, just_under_half_a_cent, "BIGINT", [10_000_000, 0]) == [0, None]
 
 
-def test_doubles_round_to_cents_as_they_are_written(spark):
-    values = [thousandths / 1000 for thousandths in range(-3000, 3000, 5)] + [0.1 + 0.2, 1e15]
+@few_examples
+@given(st.lists(st.integers(-money.MAX_CENTS, money.MAX_CENTS), min_size=50, max_size=100))
+@example(list(range(-2000, 2000)))
+def test_doubles_round_to_cents_as_they_are_written(spark, cents):
+    marks = [(cent + part) / 100 for cent in cents for part in (0, 0.5)]
+    values = [math.nextafter(mark, way) for mark in marks for way in (-math.inf, mark, math.inf)]
     expected = [float(half_up(Decimal(repr(value)))) for value in values]
     unusable = [math.nan, math.inf, -math.inf, None]
     found = evaluate(spark, money.round_to_cents("x"), "DOUBLE", values + unusable)
     assert found == expected + [None] * len(unusable)
 
 
+@pytest.mark.parametrize("precision", [12, 14, 18])
+def test_cents_fill_a_decimal_to_its_last_digit(spark, precision):
+    values = [0, 1, -1, 10**precision - 1, 1 - 10**precision]
+    found = evaluate(spark, money.from_cents(F.col("x"), precision), "BIGINT", values)
+    assert found == [Decimal(value) / 100 for value in values]
+
+
 def test_nan_is_neither_positive_nor_finite(spark):
     values = [math.nan, math.inf, 0.0, 1.0]
     assert evaluate(spark, numbers.positive("x"), "DOUBLE", values) == [False, True, False, True]

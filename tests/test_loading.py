@@ -103,8 +103,9 @@ def test_each_file_is_loaded_once_and_left_in_place(raw, landing):
     assert len(list(landing.iterdir())) == 3
 
 
-def test_files_of_one_schema_share_a_scan_and_keep_their_names(spark, tmp_path):
-    landing = tmp_path / "a landing [folder]"
+@pytest.mark.parametrize("folder", ["plain", "a landing [folder] é"])
+def test_files_of_one_schema_share_a_scan_and_keep_their_names(spark, tmp_path, folder):
+    landing = tmp_path / folder
     names = ["tripdata_2024-01.parquet", "é+ 100% tripdata_{2}.parquet", "tripdata_pieces.parquet"]
     for path in (names[0], names[1], f"{names[2]}/{names[0]}"):
         write(landing / path, [trip()])

@@ -1,6 +1,6 @@
 """Exact arithmetic on amounts with two decimal places, carried out in whole cents.
 
-Spark sums and divides ``decimal(12,2)`` in arbitrary precision, several times slower than it does
+Spark sums, multiplies and rounds decimals in arbitrary precision, several times slower than it does
 integers. The helpers for work on every row therefore go through cents and give the same digits.
 """
 
@@ -9,28 +9,54 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import ColumnOrName, as_column
+from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.numbers import as_double, is_finite, quotient
 
-CENT = Decimal("0.01")
+# The most cents that a decimal(12,2) holds.
+MAX_CENTS = 10**12 - 1
 
 # Cents are summed as a high and a low part, so that trillions of the largest amounts still fit.
 _PART = 1_000_000
 
+# The most digits, two of them decimal places, that Spark casts from an interval to a decimal.
+_INTERVAL_DIGITS = 14
+
 
 def whole_cents(amount: ColumnOrName) -> Column:
-    """An amount in the nearest number of cents, as a double without a fraction."""
+    """An amount that has two decimal places, in cents, as a double without a fraction."""
     return F.rint(as_double(amount) * 100)
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """An amount in the nearest number of cents, as a bigint. Exact for a ``decimal(12,2)``."""
+    """A ``decimal(12,2)`` in cents, as a bigint."""
     return whole_cents(amount).cast("bigint")
 
 
+def nearest_cents(amount: ColumnOrName) -> Column:
+    """Any double in whole cents, rounded as it is written: 1.005 gives 101. NaN stays NaN.
+
+    The double nearest to 1.005 is a little smaller, so multiplying by 100 would round it down.
+    Comparing it with the double nearest to that half cent does not.
+    """
+    size = F.abs(amount)
+    below = F.floor(size * 100)
+    return F.signum(amount) * (below + as_double(size >= (below + 0.5) / 100))
+
+
+def round_to_cents(amount: ColumnOrName) -> Column:
+    """A double rounded to 2 places as it is written; null for NaN and the infinities."""
+    return F.when(is_finite(amount), nearest_cents(amount) / 100)
+
+
 def from_cents(value: Column, precision: int = 12) -> Column:
-    """An integer number of hundredths as a decimal with two places."""
-    return (value * CENT).cast(f"decimal({precision},2)")
+    """An integer number of hundredths as a decimal with two places.
+
+    An interval of seconds is the one type that Spark turns into decimal places with integer
+    arithmetic alone, so values that fit one are scaled as hundredths of a second.
+    """
+    fits_interval = precision <= _INTERVAL_DIGITS
+    hundredth = F.expr("INTERVAL '0.01' SECOND") if fits_interval else F.lit(Decimal("0.01"))
+    return (hundredth * value).cast(f"decimal({precision},2)")
 
 
 def exact_sum(amount: ColumnOrName) -> Column:
@@ -48,13 +74,3 @@ def sum_of_sums(total: ColumnOrName) -> Column:
 def mean(total: ColumnOrName, count: ColumnOrName, places: int = 2) -> Column:
     """A mean rounded once, halves away from zero. ``round(avg(x))`` would round twice."""
     return F.try_divide(total, count).cast(f"decimal(12,{places})")
-
-
-def round_to_cents(amount: ColumnOrName) -> Column:
-    """A double rounded as it is written (1.005 gives 1.01); null for NaN and the infinities.
-
-    ``F.round`` prints each double as text, which an amount in whole cents can be spared.
-    """
-    amount = as_column(amount)
-    rounded = F.when(F.rint(amount * 100) / 100 == amount, amount).otherwise(F.round(amount, 2))
-    return F.when(is_finite(amount), rounded)

@@ -135,9 +135,11 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 def _entry_name(folder: Folder) -> Column:
     """The name of the entry of ``folder`` that a row is read from, be it a file or in pieces."""
-    entry = F.substring_index("_metadata.file_path", "/", folder.path.count("/") + 2)
-    name = F.substring_index(entry, "/", -1)
-    # Spark gives the path as a URI, in which a plus sign is not a space.
+    path, file_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    is_whole = F.octet_length(path) - F.octet_length(file_name) == len(folder.child(""))
+    up_to_entry = F.substring_index(path, "/", folder.path.count("/") + 2)
+    name = F.when(is_whole, file_name).otherwise(F.substring_index(up_to_entry, "/", -1))
+    # Spark gives both as in a URI, where a plus sign is not a space.
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name)
 

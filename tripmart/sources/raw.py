@@ -5,10 +5,10 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
+from pyspark.sql.types import DoubleType, FractionalType, IntegralType, StructField, StructType
 
 from tripmart import schemas
-from tripmart.functions import clock
+from tripmart.functions import clock, money
 from tripmart.functions.sql import identifier
 from tripmart.operators.frames import union_all
 from tripmart.sources.monthly import FILE_PATTERN, landed_files, read_by_schema
@@ -29,7 +29,8 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     found = {field.name.lower(): field for field in frame.schema}
     if len(found) < len(frame.schema):
         raise ValueError(f"Column names differ only in case: {frame.columns}.")
-    return frame.select([_bound(found.get(field.name.lower()), field) for field in schema])
+    columns = [_converted(found.get(field.name.lower()), field) for field in schema]
+    return frame.select(columns).toDF(*schema.names)
 
 
 class RawTable:
@@ -87,16 +88,22 @@ def _history(version: Version) -> list[str]:
 
 
 @cache
-def _bound(source: StructField | None, target: StructField) -> Column:
-    """A file's column as the table's. Most are alike in all files, so each is built only once."""
+def _converted(source: StructField | None, target: StructField) -> Column:
+    """A file's column in the table's type. Most are alike in all files, so each is built once."""
     if source is None:
-        return F.lit(None).cast(target.dataType).alias(target.name)
-    value = exact = F.col(identifier(source.name))
+        return F.lit(None).cast(target.dataType)
+    value = F.col(identifier(source.name))
     if source.dataType == target.dataType:
-        return value.alias(target.name)
+        return value
+
+    complaint = f"{target.name} %s does not fit {target.dataType.simpleString()}"
+    failure = F.raise_error(F.format_string(complaint, value))
+    if source.dataType == DoubleType() and target.dataType == schemas.MONEY:
+        cents = money.nearest_cents(value)
+        fits = cents.between(-money.MAX_CENTS, money.MAX_CENTS)
+        return F.when(~fits, failure).otherwise(money.from_cents(cents.cast("bigint")))
+    rounded = value
     if isinstance(source.dataType, FractionalType) and isinstance(target.dataType, IntegralType):
         # A cast would cut the fraction off. Rounding is slow, and hardly any code has one.
-        exact = F.when(value == F.rint(value), value).otherwise(F.round(value))
-    complaint = f"{target.name} %s does not fit {target.dataType.simpleString()}"
-    failure = F.when(value.isNotNull(), F.raise_error(F.format_string(complaint, value)))
-    return F.coalesce(exact.try_cast(target.dataType), failure).alias(target.name)
+        rounded = F.when(value == F.rint(value), value).otherwise(F.round(value))
+    return F.coalesce(rounded.try_cast(target.dataType), F.when(value.isNotNull(), failure))
