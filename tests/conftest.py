@@ -27,6 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             # These jobs end before the JVM's optimising compiler could pay off.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

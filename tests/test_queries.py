@@ -5,17 +5,23 @@ import pytest
 from tests.comparing import ROUNDED_MEANS, assert_same_rows, run_sql
 from tripmart.queries.catalog import all_queries
 from tripmart.queries.expected import expected_sql, has_expected_sql
+from tripmart.session import in_parallel
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_expected_sql(name)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(
-        QUERIES[name](spark, data_dir),
-        run_sql(data_dir, expected_sql(name)),
-        ROUNDED_MEANS.get(name, ()),
-    )
+def test_query_matches_its_sql(spark, name, small_dir, awkward_dir, empty_dir):
+    def compare(data_dir):
+        try:
+            assert_same_rows(
+                QUERIES[name](spark, data_dir),
+                run_sql(data_dir, expected_sql(name)),
+                ROUNDED_MEANS.get(name, ()),
+            )
+        except Exception as failure:
+            failure.add_note(f"On the tables in {data_dir}")
+            raise
+
+    in_parallel(spark, compare, [small_dir, awkward_dir, empty_dir])

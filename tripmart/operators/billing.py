@@ -66,8 +66,7 @@ def gap_attribution(trips: DataFrame, suspects: Sequence[str] = SUSPECTS) -> Dat
 def gap_distribution(trips: DataFrame) -> DataFrame:
     """How often each non-zero gap occurs, which tells systematic surcharges from noise."""
     counts = trips.groupBy(gap_cents().alias("gap")).agg(F.count("*").alias("row_count"))
-    # Naming the count keeps Spark from pushing the filter down and working out each gap twice.
-    return counts.where("gap * row_count != 0").withColumn("gap", _in_dollars("gap"))
+    return counts.where("gap != 0").withColumn("gap", _in_dollars("gap"))
 
 
 def revenue_by_component(trips: DataFrame) -> DataFrame:

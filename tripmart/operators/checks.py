@@ -5,6 +5,7 @@ so that a suite can be declared without a Spark session.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -161,19 +162,22 @@ def offending_values(frame: DataFrame, checks: Sequence[RowCheck], value_type: s
 def run_checks(tables: Tables, suite: Suite) -> DataFrame:
     """One row per check, with the name of its table as ``layer``, its ``failures`` and ``status``.
 
-    A table's checks on single rows and values share one filtered scan, however many there are.
-    Where Parquet's statistics show that nothing offends, that scan reads no rows at all.
+    A frame's checks on single rows and values share one scan, however many there are and under
+    however many names the frame is given. Only offending rows get past that scan.
     """
-    declared = [(layer, check) for layer, checks in suite.items() for check in checks]
-    if not declared:
+    layers = [layer for layer, own in suite.items() for _ in own]
+    checks = [check for own in suite.values() for check in own]
+    if not checks:
         raise ValueError("The suite has no checks.")
-    layers, checks = zip(*declared, strict=True)
-
-    spark = tables[layers[0]].sparkSession
-    counts = [spark.range(len(checks), numPartitions=1).select(F.col("id").cast("int"), F.lit(0))]
-    for layer in suite:
-        own = {number: check for number, check in enumerate(checks) if layers[number] == layer}
-        counts.extend(_failure_counts(tables[layer], own, tables))
+    by_frame: dict[DataFrame, dict[int, Check]] = defaultdict(dict)
+    for number, layer in enumerate(layers):
+        by_frame[tables[layer]][number] = checks[number]
+
+    # Every check starts from a count of zero, so that those that pass are reported too.
+    numbers = tables[layers[0]].sparkSession.range(len(checks), numPartitions=1)
+    counts = [numbers.select(F.col("id").cast("int"), F.lit(0))]
+    for frame, own in by_frame.items():
+        counts.extend(_failure_counts(frame, own, tables))
     totals = (
         union_all(count.toDF("check_no", "failures") for count in counts)
         .groupBy("check_no")

@@ -13,7 +13,8 @@ from tripmart.schemas import TRIP_KEY
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures and status of all 41 declared checks, from the raw table to the marts."""
     layers = derive_layers(inputs.raw(spark, data_dir), inputs.zones(spark, data_dir))
-    return checks.run_checks(layers, suite.SUITE)
+    # The metrics are staging's rows with more columns, so one scan serves the checks of both.
+    return checks.run_checks(layers | {"staging": layers["metrics"]}, suite.SUITE)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,7 @@ class RawTable:
 
     def __init__(self, table: StoredTable):
         self.table = table
-        if table.exists():
-            table.register()
-        else:
-            table.clear(schemas.RAW_TRIPS)
+        table.create_if_absent(schemas.RAW_TRIPS)
 
     def read(self) -> DataFrame:
         """The rows of all completed loads and inserts."""

@@ -83,6 +83,13 @@ class StoredTable:
             return self.spark.sql(_no_rows(version))
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Publish an empty table if there is none, or else bring the catalog view up to date."""
+        if self.exists():
+            self.register()
+        else:
+            self.clear(schema)
+
     def clear(self, schema: StructType) -> None:
         """Publish an empty table and forget all progress."""
         self._publish(self.current(), schema, {}, {})

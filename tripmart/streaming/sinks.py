@@ -37,8 +37,7 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> RunningStream:
     """Run a stream whose micro-batches ``write_batch`` stores in ``table``, created if absent."""
-    if not table.exists():
-        table.clear(schema)
+    table.create_if_absent(schema)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         rows.writeStream.outputMode(output_mode)
