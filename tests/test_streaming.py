@@ -123,6 +123,13 @@ def test_late_hours_advance_an_alert_or_withdraw_it(spark, tmp_path, table):
     assert alerts_after(("2026-02-02", -40)) == []
 
 
+def test_a_small_aggregate_is_stored_in_one_file_per_month(spark, tmp_path, table):
+    feed = Feed(spark, tmp_path, "raw_trips")
+    feed.add(awkward.ordinary_trips(500))
+    stored = trips.maintain_zone_hourly_demand(feed.stream(), zones(spark), table).drain()
+    assert len(stored.inputFiles()) == 24
+
+
 def test_a_running_stream_rewrites_only_the_months_that_change(spark, tmp_path, table):
     feed = Feed(spark, tmp_path, "raw_trips")
     feed.add([trip("2024-01-05"), trip("2024-02-05")])

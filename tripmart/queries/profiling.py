@@ -9,7 +9,7 @@ from tripmart.operators.cleaning import passes_strict_screen
 from tripmart.operators.metrics import raw_metrics
 from tripmart.plans.profile import expected_period, profile_months
 from tripmart.queries import inputs
-from tripmart.schemas import SOURCE_COLUMNS, TRIP_KEY
+from tripmart.schemas import COMPONENTS, SOURCE_COLUMNS, TRIP_KEY
 from tripmart.sources import monthly
 from tripmart.sources.warehouse import Warehouse
 
@@ -73,6 +73,11 @@ def gap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.gap_attribution(inputs.raw(spark, data_dir))
 
 
+def gap_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many billing mismatches each of the nine charges explains, to find new suspects."""
+    return billing.gap_attribution(inputs.raw(spark, data_dir), COMPONENTS)
+
+
 def gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each size of billing gap occurs."""
     return billing.gap_distribution(inputs.raw(spark, data_dir))

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from tripmart.operators.frames import without_matches
 from tripmart.sources.tables import StoredTable
 
+ROWS_PER_WRITER = 250_000
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -71,20 +73,23 @@ def upsert_aggregate(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         base = table.current()
-        if not base.parts:
-            table.append(changed, base, {"batch": batch_id}, part)
-            return
         with _cached(changed):
-            touched = parts_of(changed, part)
-            merged = changed.unionByName(without_matches(table.read(base, touched), changed, keys))
-            table.append(merged, base, {"batch": batch_id}, part, replacing=touched)
+            touched = rows_per_part(changed, part)
+            merged, size = changed, sum(touched.values())
+            if base.folders(touched):
+                stored = table.read(base, touched)
+                merged = changed.unionByName(without_matches(stored, changed, keys))
+                size += stored.count()
+            # Left as they are, the rows of every state partition would make a file in every part.
+            gathered = merged.repartitionByRange(size // ROWS_PER_WRITER + 1, part, *keys)
+            table.append(gathered, base, {"batch": batch_id}, part, replacing=touched)
 
     return for_each_batch(rows, upsert, table, rows.schema, interval, output_mode="update")
 
 
-def parts_of(rows: DataFrame, part: Column) -> list[str]:
-    """The names of the table parts, calendar periods in every job, that ``rows`` fall in."""
-    return [name for (name,) in rows.select(part.cast("string")).distinct().collect()]
+def rows_per_part(rows: DataFrame, part: Column) -> dict[str, int]:
+    """The table parts, calendar periods in every job, that ``rows`` fall in, and how many do."""
+    return dict(rows.groupBy(part.cast("string")).count().collect())
 
 
 @contextmanager

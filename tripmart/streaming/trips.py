@@ -70,7 +70,7 @@ def append_distinct_trips(
             return
         unseen = batch.distinct()
         if base.parts:
-            seen = table.read(base, sinks.parts_of(batch, part))
+            seen = table.read(base, sinks.rows_per_part(batch, part))
             unseen = without_matches(unseen, seen, SOURCE_COLUMNS)
         table.append(unseen, base, {"batch": batch_id}, part)
 

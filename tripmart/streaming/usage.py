@@ -45,7 +45,7 @@ def maintain_quota_alerts(
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
         entered = ledger.current()
         if not entered.has_batch(batch_id):
-            progress = {"batch": batch_id, "months": sinks.parts_of(batch, month)}
+            progress = {"batch": batch_id, "months": list(sinks.rows_per_part(batch, month))}
             entered = ledger.append(batch, entered, progress, month)
         touched = entered.progress["months"]
         alerts = usage.quota_alerts(ledger.read(entered, touched), quota, actions)
