@@ -12,6 +12,11 @@ from tripmart.operators.cleaning import clean_trips, passes_strict_screen
 from tripmart.schemas import SOURCE_COLUMNS, TRIP_KEY
 
 
+@pytest.fixture(params=[frames.BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffle"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", request.param)
+
+
 def test_a_gap_of_one_cent_is_no_mismatch(spark):
     totals = (12, 12.01, 11.99, 12.02, 11.98, None)
     raw = frame(spark, [trip(total_amount=total, extra=None) for total in totals])
@@ -33,6 +38,7 @@ def test_a_mismatch_can_be_explained_by_both_suspects_with_either_sign(spark):
     ]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_trip_is_reversed_once_however_often_the_reversal_is_sent(spark):
     back = {"fare_amount": -10, "total_amount": -12}
     rows = [
@@ -46,10 +52,9 @@ def test_a_trip_is_reversed_once_however_often_the_reversal_is_sent(spark):
     assert tuples(billing.reversed_revenue(clean_trips(raw), raw)) == [("2024-05", 4, 48, 2, 24)]
 
 
-@pytest.mark.parametrize("limit_bytes", [0, frames.BROADCAST_LIMIT_BYTES])
+@pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("key", [(), TRIP_KEY])
-def test_duplicates_are_counted_exactly_by_every_route(spark, monkeypatch, key, limit_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", limit_bytes)
+def test_duplicates_are_counted_exactly_by_every_route(spark, key):
     rows = [
         trip(),
         trip(source_file="another"),

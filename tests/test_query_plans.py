@@ -5,10 +5,11 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import setting
 from tripmart import schemas
-from tripmart.operators import marts
+from tripmart.operators import frames, marts
 from tripmart.queries import inputs
 from tripmart.queries.catalog import all_queries
 from tripmart.sources.monthly import landed_files, read_by_schema
@@ -31,6 +32,22 @@ def executed_plan(rows) -> str:
     return plan_of(rows).split("== Initial Plan ==")[0]
 
 
+def steps_above_trips(spark, name, data_dir) -> list[str]:
+    """The steps of a query's executed plan down to the raw trips, which it must scan only once."""
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = executed_plan(QUERIES[name](spark, data_dir))
+    assert not re.search("Python|Cartesian|NestedLoop", plan)
+    above_scan, _ = re.split(r"FileScan .*raw_trips\.parquet", plan)
+    return re.findall(r"Aggregate|Exchange|Window|\w+Join", above_scan)
+
+
+@pytest.fixture
+def nothing_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 def test_a_mart_reads_only_its_columns_and_pushes_the_rules_to_the_scan(spark, small_dir):
     plan = plan_of(marts.daily_summary(inputs.metrics(spark, small_dir)), "formatted")
     (pushed,), (read,) = re.findall("PushedFilters: .*", plan), re.findall("ReadSchema: .*", plan)
@@ -62,18 +79,11 @@ def test_row_by_row_queries_do_not_shuffle(spark, small_dir, name):
     ],
 )
 def test_trips_are_scanned_once_and_combined_before_any_shuffle_or_join(spark, small_dir, name):
-    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
-        plan = executed_plan(QUERIES[name](spark, small_dir))
-    above_scan, _ = re.split(r"FileScan .*raw_trips\.parquet", plan)
-    assert re.findall("Aggregate|Exchange|Join|Window", above_scan)[-1] == "Aggregate"
-    assert not re.search("Python|Cartesian|NestedLoop", plan)
+    assert steps_above_trips(spark, name, small_dir)[-1] == "Aggregate"
 
 
 def test_unknown_zones_are_found_in_one_scan_that_shuffles_only_counts(spark, small_dir):
-    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
-        plan = executed_plan(QUERIES["check_zone_relationship"](spark, small_dir))
-    above_scan, _ = re.split(r"FileScan .*raw_trips\.parquet", plan)
-    steps = re.findall(r"Aggregate|Exchange|\w+Join", above_scan)
+    steps = steps_above_trips(spark, "check_zone_relationship", small_dir)
     assert steps[-3:] == ["Exchange", "Aggregate", "BroadcastHashJoin"]
 
 
@@ -84,6 +94,25 @@ def test_fact_trips_broadcast_the_measured_lookup_and_shuffle_no_trip(spark, sma
     assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
 
 
+def test_without_a_broadcast_the_join_of_a_hot_zone_is_split(spark, small_dir, nothing_broadcast):
+    trips = inputs.trips(spark, small_dir).repartition(8)
+    is_hot = F.col("payment_type") == 1
+    skewed = trips.withColumn("pu_location_id", F.when(is_hot, 1).otherwise(trips.pu_location_id))
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        plan = executed_plan(marts.fact_trips(skewed, inputs.zones(spark, small_dir)))
+    assert "skew=true" in plan
+
+
+def test_without_a_broadcast_copies_are_combined_before_they_meet_reversals(
+    spark, small_dir, nothing_broadcast
+):
+    steps = steps_above_trips(spark, "reversed_revenue", small_dir)
+    assert steps[-4:] == ["SortMergeJoin", "Aggregate", "Exchange", "Aggregate"]
+
+
 @pytest.mark.parametrize("name", ["slowest_queries", "costliest_queries", "top_pickup_zones"])
 def test_a_top_list_sorts_nothing_whole(spark, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))

@@ -76,6 +76,7 @@ def route_profiles(metrics: DataFrame) -> DataFrame:
     )
     city_counts = counts.groupBy("measure_no", "value").agg(F.sum("frequency").alias("frequency"))
     median, span, trips = F.col("p50"), F.col("p75") - F.col("p25"), F.col("value_count")
+    # One row per measure, whatever the number of trips.
     city = quantiles_of_counts(city_counts, ["measure_no"], QUARTILES).select(
         "measure_no", median.alias("city_median"), span.alias("city_span")
     )

@@ -11,7 +11,8 @@ from tripmart.functions import clock, money
 from tripmart.functions.columns import ColumnOrName, as_column
 from tripmart.functions.numbers import as_double, percent, ratio
 from tripmart.operators.cleaning import RENAMED
-from tripmart.operators.frames import broadcast_if_small
+from tripmart.operators.frames import fits_broadcast
+from tripmart.operators.totals import roll_up, trip_totals
 from tripmart.schemas import COMPONENTS, MONEY_COLUMNS, TRIP_KEY
 from tripmart.session import scratch_table
 
@@ -71,14 +72,19 @@ def gap_distribution(trips: DataFrame) -> DataFrame:
 
 def revenue_by_component(trips: DataFrame) -> DataFrame:
     """Each month's revenue from clean trips, split into its charges and an unexplained rest."""
-    sums = (F.zeroifnull(money.exact_sum(name)).alias(name) for name in MONEY_COLUMNS)
     rest = F.col("total_amount") - reduce(add, map(F.col, COMPONENTS))
     amounts = [*COMPONENTS, rest.cast("decimal(22,2)").alias("unexplained")]
     return (
-        _per_month(trips, *sums)
-        .unpivot(["year_month", "total_amount"], amounts, "component", "amount")
-        .withColumn("revenue_share", ratio("amount", "total_amount"))
-        .drop("total_amount")
+        _with_month(trips)
+        .groupBy("month")
+        .agg(*(F.zeroifnull(money.exact_sum(name)).alias(name) for name in MONEY_COLUMNS))
+        .unpivot(["month", "total_amount"], amounts, "component", "amount")
+        .select(
+            clock.year_month("month").alias("year_month"),
+            "component",
+            "amount",
+            ratio("amount", "total_amount").alias("revenue_share"),
+        )
     )
 
 
@@ -94,21 +100,28 @@ def reversed_revenue(trips: DataFrame, raw: DataFrame) -> DataFrame:
         .withColumnsRenamed(RENAMED)
         .distinct()
     )
+    key, measures = reversals.columns, ("trip_count", "total_revenue")
     marks = scratch_table(reversals.withColumn("is_reversed", F.lit(True)), "reversals")
-    paid_back = F.when(F.col("is_reversed"), F.col("total_amount"))
-    return _per_month(
-        trips.join(broadcast_if_small(marks), reversals.columns, "left"),
-        F.count("*").alias("trip_count"),
-        money.exact_sum("total_amount").alias("total_revenue"),
-        F.count("is_reversed").alias("reversed_trips"),
-        F.zeroifnull(money.exact_sum(paid_back)).alias("reversed_revenue"),
+    if fits_broadcast(marks):
+        marked = _with_month(trips).join(F.broadcast(marks), key, "left")
+        totals = trip_totals(marked, "month", "is_reversed", only=measures)
+    else:
+        # The copies of a trip are combined first, or they would all meet in one task of the join.
+        totals = _with_month(trip_totals(trips, *key, only=measures)).join(marks, key, "left")
+
+    trips_back, revenue_back = (F.when(F.col("is_reversed"), F.col(name)) for name in measures)
+    return roll_up(
+        totals,
+        clock.year_month("month").alias("year_month"),
+        also=[
+            F.zeroifnull(F.sum(trips_back)).alias("reversed_trips"),
+            F.zeroifnull(money.sum_of_sums(revenue_back)).alias("reversed_revenue"),
+        ],
     )
 
 
-def _per_month(trips: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate by pickup month, which is turned into text only afterwards."""
-    months = trips.groupBy(clock.month_of("pickup_datetime").alias("year_month")).agg(*aggregates)
-    return months.withColumn("year_month", clock.year_month("year_month"))
+def _with_month(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("month", clock.month_of("pickup_datetime"))
 
 
 def _in_dollars(gap: ColumnOrName) -> Column:

@@ -32,29 +32,27 @@ def quantiles_of_counts(
     return running.groupBy(*keys).agg(F.max("total").alias("value_count"), *_quantiles(percents))
 
 
-def quantiles_of_many_counts(
-    counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int]
-) -> DataFrame:
-    """The quantiles per group, for finite values of which any number may be distinct.
+def quantiles_per_measure(counts: DataFrame, percents: Mapping[str, int]) -> DataFrame:
+    """The quantiles of stacked columns, for finite values of which any number may be distinct.
 
-    A first look at narrow value ranges finds the one that holds each quantile, and only the values
-    in these are sorted. The keys must not be null.
+    A first look at narrow value ranges finds the one that holds each quantile. Those, one row per
+    ``measure_no`` and percent at most, are broadcast, and only the values in them are sorted.
     """
     value_range = F.signum("value") * F.floor(F.log1p(F.abs("value")) * _RANGES_PER_LOG_UNIT)
     ranged = counts.withColumn("value_range", value_range.cast("int"))
-    range_keys = [*keys, "value_range"]
+    range_keys = ["measure_no", "value_range"]
     ranges = ranged.groupBy(*range_keys).agg(F.sum("frequency").alias("frequency"))
     wanted = (
-        _with_running_count(ranges, keys, "value_range")
+        _with_running_count(ranges, ["measure_no"], "value_range")
         .withColumn("below", F.col("running") - F.col("frequency"))
         .where(any_of(_reaches("running", p) & ~_reaches("below", p) for p in percents.values()))
         .select(*range_keys, "below", "total")
     )
     within_range = F.sum("frequency").over(Window.partitionBy(*range_keys).orderBy("value"))
     return (
-        ranged.join(wanted, range_keys)
+        ranged.join(F.broadcast(wanted), range_keys)
         .withColumn("running", F.col("below") + within_range)
-        .groupBy(*keys)
+        .groupBy("measure_no")
         .agg(*_quantiles(percents))
     )
 

@@ -1,6 +1,7 @@
 """Exact distributions of numeric columns, for any table. NaN and infinities count as missing.
 
-The table is scanned once, into counts of distinct values. Everything else reads those.
+The table is scanned once, into counts of distinct values. Everything else reads those, and what is
+broadcast to them has one row per column.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import as_double, finite
 from tripmart.operators.frames import small_table, stack
-from tripmart.operators.quantiles import QUARTILES, quantiles_of_many_counts, value_counts
+from tripmart.operators.quantiles import QUARTILES, quantiles_per_measure, value_counts
 from tripmart.session import scratch_table
 
 
@@ -33,13 +34,15 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     variance = F.try_divide(F.sum((value - F.col("mean")) ** 2 * frequency), F.sum(frequency) - 1)
     spreads = (
-        present.join(centres, "measure_no").groupBy("measure_no").agg(F.sqrt(variance).alias("std"))
+        present.join(F.broadcast(centres), "measure_no")
+        .groupBy("measure_no")
+        .agg(F.sqrt(variance).alias("std"))
     )
     return (
         small_table(frame.sparkSession, enumerate(columns), "measure_no INT, measure STRING")
         .join(centres, "measure_no", "left")
         .join(spreads, "measure_no", "left")
-        .join(quantiles_of_many_counts(present, ["measure_no"], QUARTILES), "measure_no", "left")
+        .join(quantiles_per_measure(present, QUARTILES), "measure_no", "left")
         .select(
             "measure",
             F.zeroifnull("value_count").alias("value_count"),
