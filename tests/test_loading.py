@@ -67,6 +67,11 @@ def test_columns_bind_by_name_and_numbers_round_as_written(raw, landing):
     }
 
 
+def test_two_columns_for_one_name_are_refused(spark, raw):
+    with pytest.raises(ValueError, match="only in case"):
+        raw.insert(spark.sql("SELECT 1 AS extra, 2 AS Extra"))
+
+
 def test_times_marked_as_utc_keep_their_clock_reading(raw, landing):
     pickup = at("2024-03-10 02:30")
     land(landing, "2024-03", **{schemas.PICKUP: [pickup.replace(tzinfo=timezone.utc)]})
@@ -153,6 +158,8 @@ def test_a_union_widens_types_and_ignores_case(spark, landing):
 
 
 def test_a_month_must_have_exactly_one_file(spark, landing):
+    with pytest.raises(FileNotFoundError, match="No monthly files"):
+        monthly.read_months(spark, str(landing))
     land(landing, "2024-01", fee=[1])
     with pytest.raises(FileNotFoundError, match="2024-02"):
         monthly.read_months(spark, str(landing), ["2024-01", "2024-02"])

@@ -56,6 +56,18 @@ def test_effects_equal_a_ridge_regression_on_one_hot_columns(spark):
     assert predicted == pytest.approx(target.mean() + design @ weights, abs=1e-6)
 
 
+def test_parameters_that_make_no_sense_are_refused(spark):
+    trips = metrics_of(spark, [trip()])
+    with pytest.raises(ValueError, match="levels"):
+        fit_effects(trips, F.lit(1), [Factor(F.lit(0), 2000, 1)] * 2, default=0)
+    with pytest.raises(ValueError, match="Damping"):
+        flow_rank.rank_zones(trips, damping=1)
+    with pytest.raises(ValueError, match="cutoff"):
+        forecast.forecast_daily_trips(trips, cutoff=date(2023, 1, 1))
+    with pytest.raises(ValueError, match="standard deviation"):
+        speed_limits.trim_speeds(trips, deviations=0.5)
+
+
 def test_fares_equal_a_least_squares_fit(spark, any_dir):
     found = {row.rate_code_id: row[1:] for row in models.fare_model(spark, any_dir).collect()}
     for code, trips in known_trips(any_dir).groupby("rate_code_id", dropna=False):

@@ -85,6 +85,11 @@ def test_an_address_must_be_two_plain_names(warehouse, address):
         warehouse.table(address)
 
 
+def test_a_prefix_must_be_a_plain_name(spark, tmp_path):
+    with pytest.raises(ValueError, match="prefix"):
+        Warehouse(spark, str(tmp_path), "two words")
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     shared = spark.conf.get(session.SHARED_FOLDER_SETTING)
     assert ids(session.checkpoint(spark.range(2))) == [0, 1]

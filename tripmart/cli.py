@@ -97,14 +97,14 @@ def facts(args: Arguments) -> None:
 def quarantine(args: Arguments) -> None:
     """Publish the raw rows that cleaning drops, and count them by the rules that they break."""
     warehouse = _warehouse(args)
-    rejected = rejected_trips(raw_table(warehouse).read(), _rules(args))
+    rejected = rejected_trips(warehouse.read(LAYERS["raw"].address), _rules(args))
     _show(args, warehouse.publish_table(REJECTED_TRIPS, rejected).groupBy("reasons").count())
 
 
 def sample(args: Arguments) -> None:
     """Publish a repeatable sample of raw rows to develop on."""
     warehouse = _warehouse(args)
-    drawn = dev_sample(raw_table(warehouse).read(), args.fraction, _rules(args))
+    drawn = dev_sample(warehouse.read(LAYERS["raw"].address), args.fraction, _rules(args))
     warehouse.publish_table(DEV_SAMPLE, drawn)
 
 

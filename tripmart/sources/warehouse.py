@@ -96,9 +96,13 @@ class Warehouse:
         return {address: self.table(address) for address in addresses}
 
     def register_tables(self) -> None:
-        """Enter every stored table in the catalog, which forgets them unless it has a metastore."""
+        """Enter the stored tables that the catalog lacks: all of them, unless it has a metastore.
+
+        The others are left alone, as their writers may be updating them at this moment.
+        """
         tables = self.stored_tables()
-        in_parallel(self.spark, lambda address: tables[address].register(), tables)
+        missing = [address for address in tables if not self.has(address)]
+        in_parallel(self.spark, lambda address: tables[address].register(), missing)
 
     def _prepare(self, address: str) -> str:
         """Create the layer of ``address`` if it is absent, and return the catalog name."""

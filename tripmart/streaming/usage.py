@@ -53,9 +53,9 @@ def maintain_quota_alerts(
             alerts, table.current(), {"batch": batch_id}, clock.year_month("month"), touched
         )
 
-    credits = metering.select("start_time", "warehouse_name", "credits_used")
-    schema = usage.quota_alerts(credits, quota, actions).schema
-    return sinks.for_each_batch(credits, update_alerts, table, schema, interval)
+    hours = metering.select("start_time", "warehouse_name", "credits_used")
+    schema = usage.quota_alerts(hours, quota, actions).schema
+    return sinks.for_each_batch(hours, update_alerts, table, schema, interval)
 
 
 def maintain_warehouse_sessions(
