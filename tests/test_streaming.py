@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.building import ZONES, at, logged_query, metered_hour, trip, write, zones
+from tests.building import ZONES, at, logged_query, metered_hour, metrics_of, trip, write, zones
 from tests.comparing import ROUNDED_MEANS, assert_same_rows, run_sql, tuples
 from tests.stopping import stop_after_publishing, stop_before_publishing
 from tripmart.queries.expected import expected_sql
@@ -85,6 +85,14 @@ def test_shuffled_batches_with_crashes_end_in_the_batch_result(spark, tmp_path,
     )
 
 
+def test_a_table_whose_checkpoint_is_gone_is_not_streamed_into(spark, tmp_path, table):
+    feed = Feed(spark, tmp_path, "raw_trips")
+    feed.add([trip()])
+    table.replace(metrics_of(spark, [trip()]), progress={"batch": 3})
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        trips.append_trip_metrics(feed.stream(), table)
+
+
 def test_a_piece_that_arrives_with_an_old_date_is_not_passed_over(spark, tmp_path, table):
     feed = Feed(spark, tmp_path, "raw_trips")
     feed.add([trip()])

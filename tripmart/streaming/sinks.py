@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmart.operators.frames import without_matches
+from tripmart.sources.files import Folder
 from tripmart.sources.tables import StoredTable
 
 ROWS_PER_WRITER = 250_000
@@ -40,11 +41,15 @@ def for_each_batch(
 ) -> RunningStream:
     """Run a stream whose micro-batches ``write_batch`` stores in ``table``, created if absent."""
     table.create_if_absent(schema)
+    checkpoint = Folder(table.spark, f"{table.location}/checkpoint")
+    if table.current().has_batch(0) and not checkpoint.names():
+        # Batch numbers would start again, and new rows would be taken for replays.
+        raise FileNotFoundError(f"{checkpoint.path} is gone. Stream into a new table instead.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{table.location}/checkpoint")
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()
     )
