@@ -128,6 +128,7 @@ def test_doubles_round_to_cents_as_they_are_written(spark, cents):
     unusable = [math.nan, math.inf, -math.inf, None]
     found = evaluate(spark, money.round_to_cents("x"), "DOUBLE", values + unusable)
     assert found == expected + [None] * len(unusable)
+    assert evaluate(spark, money.nearest_cents("x") / 100, "DOUBLE", values) == expected
 
 
 @pytest.mark.parametrize("precision", [12, 14, 18])

@@ -119,14 +119,26 @@ def test_a_top_list_sorts_nothing_whole(spark, small_dir, name):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_the_code_that_runs_on_every_row_is_small_enough_to_be_compiled(spark, small_dir):
-    landed = read_by_schema(spark, small_dir, landed_files(spark, small_dir))
-    wide_stages = [
-        inputs.metrics(spark, small_dir),
-        QUERIES["total_mismatches"](spark, small_dir),
-        QUERIES["check_accepted_range"](spark, small_dir),
-        *(conform(rows, schemas.RAW_TRIPS) for rows in landed),
-    ]
-    for rows in wide_stages:
-        (size,) = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
-        assert int(size) < LARGEST_COMPILED_METHOD
+def largest_method(rows) -> int:
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))))
+
+
+def test_the_code_of_loads_and_metrics_is_small_enough_to_be_compiled(spark, small_dir):
+    assert largest_method(inputs.metrics(spark, small_dir)) < LARGEST_COMPILED_METHOD
+    for landed in read_by_schema(spark, small_dir, landed_files(spark, small_dir)):
+        assert largest_method(conform(landed, schemas.RAW_TRIPS)) < LARGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "anomaly_counts",
+        "check_accepted_range",
+        "quality_suite",
+        "revenue_by_component",
+        "total_mismatches",
+    ],
+)
+def test_the_code_of_a_wide_query_is_small_enough_to_be_compiled(spark, small_dir, name):
+    assert largest_method(QUERIES[name](spark, small_dir)) < LARGEST_COMPILED_METHOD

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import ColumnOrName
+from tripmart.functions.columns import ColumnOrName, as_column
 from tripmart.functions.numbers import as_double, is_finite, quotient
 
 # The most cents that a decimal(12,2) holds.
@@ -44,8 +44,13 @@ def nearest_cents(amount: ColumnOrName) -> Column:
 
 
 def round_to_cents(amount: ColumnOrName) -> Column:
-    """A double rounded to 2 places as it is written; null for NaN and the infinities."""
-    return F.when(is_finite(amount), nearest_cents(amount) / 100)
+    """A double rounded to 2 places as it is written; null for NaN and the infinities.
+
+    Most amounts are in whole cents already, and are spared the slow ``F.round``.
+    """
+    amount = as_column(amount)
+    rounded = F.when(F.rint(amount * 100) / 100 == amount, amount).otherwise(F.round(amount, 2))
+    return F.when(is_finite(amount), rounded)
 
 
 def from_cents(value: Column, precision: int = 12) -> Column:
