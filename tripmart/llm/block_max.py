@@ -23,8 +23,8 @@ class BlockMaxIndex:
     def __init__(self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
         distinct, owners = np.unique(ids, return_inverse=True)
         # Vectors with the same heaviest term share blocks, which keeps the bounds tight.
-        ends = np.cumsum(np.bincount(owners)) - 1
-        order = terms[np.lexsort((terms, weights, owners))[ends]].argsort(kind="stable")
+        heaviest = np.lexsort((terms, weights, owners))[np.cumsum(np.bincount(owners)) - 1]
+        order = np.lexsort((weights[heaviest], terms[heaviest]))
         rows = order.argsort()[owners]
         self._ids = distinct[order]
         self._n_blocks = -(-len(distinct) // BLOCK_SIZE)

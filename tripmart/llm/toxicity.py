@@ -2,8 +2,9 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors. The terms are lower-case words and
 their first letters, which tie the forms of a word together in any language. A few words make a text
-toxic, and on all terms its neighbours would merely share its topic. So the vectors span only the
-terms that go significantly with either label, by the log-likelihood ratio test.
+toxic, and on all terms its neighbours would merely share its topic. So only the terms that go
+significantly with either label, by the log-likelihood ratio test, have dimensions of their own. The
+rest of a text is pooled in a last one, so that one chance word in a long text weighs little.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.block_max import BlockMaxIndex
 from tripmart.llm.rows import Batches, map_batches, unused_name, whole_text, with_measures
 from tripmart.llm.training import fit_calibration, labelled_sample, sigmoid
-from tripmart.llm.words import WITHOUT_PUNCTUATION, count_per_text, split_words
+from tripmart.llm.words import WITHOUT_PUNCTUATION, Words, count_per_text, split_words
 
 THRESHOLD = 0.5
 
@@ -29,17 +30,18 @@ _EVIDENCE = "array<struct<example_id: long, label: int, similarity: double>>"
 class Settings:
     """How many examples and terms a model holds at most, and how its examples vote.
 
-    ``min_association`` is the least test statistic of a term; 10.83 stands for p = 0.001. Each of
-    the ``neighbours`` has a vote that weighs its squared cosine. ``doubt`` weighs against toxicity,
-    so that a few distant examples convict nothing.
+    ``min_association`` is the least test statistic of a term; 10.83 stands for p = 0.001. The pool
+    weighs ``pool_weight`` times the root of a text's words. Each of the ``neighbours`` has a vote
+    that weighs its squared cosine, and ``doubt`` keeps a few distant ones from deciding.
     """
 
     max_examples: int = 20_000
     max_terms: int = 1000
     min_association: float = 10.83
     stem_characters: int = 4
+    pool_weight: float = 0.5
     neighbours: int = 15
-    doubt: float = 1.0
+    doubt: float = 0.1
     evidence: int = 3
 
 
@@ -49,12 +51,18 @@ class Vectoriser:
 
     terms: pa.Array
     rarity: np.ndarray
-    stem_characters: int
+    settings: Settings
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The unit vectors of some texts: for each entry its text, its term and its weight."""
-        _, owners, terms, counts = _count_terms(texts, self.stem_characters, self.terms)
+        """The unit vectors of the texts that have a term: each entry's text, term and weight."""
+        words = split_words(texts, WITHOUT_PUNCTUATION)
+        _, owners, terms, counts = _count_terms(words, self.settings, self.terms)
         weights = (1 + np.log(counts)) * self.rarity[terms]
+
+        pooled, firsts = np.unique(owners, return_index=True)
+        pools = self.settings.pool_weight * np.sqrt(words.lengths[pooled])
+        owners, terms = np.insert(owners, firsts, pooled), np.insert(terms, firsts, len(self.terms))
+        weights = np.insert(weights, firsts, pools)
         return owners, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
@@ -107,13 +115,13 @@ def fit_toxicity(
     examples = labelled_sample(docs, labels, settings.max_examples)
     toxic_ids = frozenset(examples.where("label = 1").select("doc_id").toArrow()[0].to_pylist())
     terms = _telling_terms(examples, len(toxic_ids), settings)
-    vectoriser = Vectoriser(terms, _rarity(docs, terms, settings), settings.stem_characters)
+    vectoriser = Vectoriser(terms, _rarity(docs, terms, settings), settings)
     model = ToxicityModel(settings, vectoriser, _index(examples, vectoriser), toxic_ids)
     return _calibrate(model, examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that a text is toxic, and its nearest examples as ``evidence``.
+    """Add the probability that a text is toxic as ``score``, and near examples as ``evidence``.
 
     Of equally near examples, those with smaller ids count. A text without any of the model's
     terms, such as a null or empty one, has no evidence and the score of a vote of zero. Every row
@@ -131,11 +139,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col(score) < threshold).drop(score)
 
 
-def _count_terms(texts: pa.Array, stem_characters: int, terms: pa.Array | None = None) -> tuple:
+def _count_terms(words: Words, settings: Settings, terms: pa.Array | None = None) -> tuple:
     """``terms``, or else all that occur, and then how often each text has each of them."""
-    words = split_words(texts, WITHOUT_PUNCTUATION)
     plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[\pP\pZ]+", "")
-    stems = pc.utf8_replace_slice(plain, stem_characters, 2**31, "*")
+    stems = pc.utf8_replace_slice(plain, settings.stem_characters, 2**31, "*")
     spelled = pa.concat_arrays([plain, stems])
     terms = spelled.unique() if terms is None else terms
     numbers = pc.index_in(spelled, terms).fill_null(-1).to_numpy()
@@ -150,7 +157,8 @@ def _telling_terms(examples: DataFrame, n_toxic: int, settings: Settings) -> pa.
 
     def count(batches: Batches) -> Iterator[list]:
         for batch in batches:
-            terms, owners, numbers, _ = _count_terms(batch["text"], settings.stem_characters)
+            words = split_words(batch["text"], WITHOUT_PUNCTUATION)
+            terms, owners, numbers, _ = _count_terms(words, settings)
             is_toxic = batch["label"].to_numpy()[owners] == 1
             by_label = (numbers[is_toxic], numbers[~is_toxic])
             yield [terms, *(np.bincount(own, minlength=len(terms)) for own in by_label)]
@@ -175,7 +183,8 @@ def _telling_terms(examples: DataFrame, n_toxic: int, settings: Settings) -> pa.
 
 def _entropy(first: Column, second: Column) -> Column:
     """The entropy of a split into two counts, times their sum."""
-    total, own, other = (n * F.log(F.greatest(n, F.lit(1))) for n in (first + second, first, second))
+    counts = (first + second, first, second)
+    total, own, other = (count * F.log(F.greatest(count, F.lit(1))) for count in counts)
     return total - own - other
 
 
@@ -183,7 +192,8 @@ def _rarity(docs: DataFrame, terms: pa.Array, settings: Settings) -> np.ndarray:
     def count(batches: Batches) -> Iterator[list]:
         frequencies = np.zeros(len(terms), np.int64)
         for batch in batches:
-            _, _, numbers, _ = _count_terms(batch[0], settings.stem_characters, terms)
+            words = split_words(batch[0], WITHOUT_PUNCTUATION)
+            _, _, numbers, _ = _count_terms(words, settings, terms)
             frequencies += np.bincount(numbers, minlength=len(terms))
         yield [np.arange(len(terms)), frequencies]
 
@@ -200,7 +210,8 @@ def _index(examples: DataFrame, vectoriser: Vectoriser) -> BlockMaxIndex:
             yield [batch["doc_id"].take(owners), terms, weights]
 
     postings = map_batches(examples, entries, "doc_id long, term int, weight double").toArrow()
-    return BlockMaxIndex(*(column.to_numpy() for column in postings.columns), len(vectoriser.terms))
+    ids, terms, weights = (column.to_numpy() for column in postings.columns)
+    return BlockMaxIndex(ids, terms, weights, len(vectoriser.terms) + 1)
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
