@@ -1,5 +1,7 @@
 """Ready-made queries that apply each corpus operator to a whole input table."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from tripmart.llm.page_archives import archive_pages, archived_pages
 from tripmart.llm.token_shards import read_token_shards, write_token_shards
 from tripmart.session import scratch_folder
 
+# DuckDB statements of those columns of the queries that SQL can compute.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 END_ID = 1
 
