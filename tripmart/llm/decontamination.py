@@ -165,36 +165,36 @@ def _seeds(texts: DataFrame, key: str, overlap: Overlap) -> DataFrame:
 
 
 def _verify(aligned: DataFrame, overlap: Overlap) -> DataFrame:
-    """Compare ``own`` and ``theirs``, and keep what lies between the outermost good windows."""
-    is_short = F.size("tokens") < overlap.window
+    """Compare ``own`` and ``theirs``, and keep what lies between the outermost good runs.
+
+    A run reaches from one changed token to the first that is one too many. It is good if a window
+    fits in it.
+    """
+    window = F.least(F.size("tokens"), F.lit(overlap.window))
+    allowed = F.when(window < overlap.window, 0).otherwise(overlap.substitutions)
     differing = F.transform("theirs", lambda token, at: F.when(token != F.get("own", at), at))
-    compared = aligned.withColumns(
-        {
-            "changed": F.array_compact(differing),
-            "window": F.least(F.size("tokens"), F.lit(overlap.window)),
-            "allowed": F.when(is_short, 0).otherwise(overlap.substitutions),
-        }
-    ).where(F.size("theirs") >= F.col("window"))
-
-    def changes(start: Column, end: Column) -> Column:
-        return F.size(F.filter("changed", lambda at: (at >= start) & (at < end)))
-
-    window = F.col("window")
-    starts = F.sequence(F.lit(0), F.size("theirs") - window)
-    good = F.filter(starts, lambda start: changes(start, start + window) <= F.col("allowed"))
-    covered = F.sequence(F.array_min("good"), F.array_max("good") + window - 1)
+    limits = F.concat(F.lit([-1]), "changed", F.array_repeat(F.size("theirs"), allowed + 1))
+    runs = F.zip_with(
+        limits,
+        F.slice(limits, allowed + 2, F.size(limits)),
+        lambda before, after: F.struct((before + 1).alias("first"), (after - 1).alias("last")),
+    )
+    good = F.filter(runs, lambda run: run.last - run.first + 1 >= window)
+    covered = F.sequence(F.array_min("good.first"), F.array_max("good.last"))
+    if_any = F.array_compact(F.array(F.array_except(covered, "changed")))
     first, end = F.array_min("equal"), F.array_max("equal") + 1
     return (
-        compared.withColumn("good", good)
-        .where(F.size("good") > 0)
-        .withColumn("equal", F.array_except(covered, "changed"))
+        aligned.withColumn("changed", F.array_compact(differing))
+        .withColumn("good", good)
+        # A filter would be pushed below these columns and compute them all over again.
+        .withColumn("equal", F.explode(if_any))
         .select(
             "key",
             (F.col("start") + first).alias("start"),
             (F.col("start") + end).alias("end"),
             "item.item_id",
             (F.col("item_start") + first).alias("item_start"),
-            changes(first, end).alias("substitutions"),
+            (end - first - F.size("equal")).alias("substitutions"),
         )
     )
 
