@@ -207,3 +207,53 @@ def test_a_bad_lookup_file_leaves_the_old_table(warehouse, tmp_path, text, failu
     with pytest.raises(failure):
         load_lookup(table, str(bad))
     assert tuples(table.read()) == [(7, "a", "b", "c")]
+
+
+def land_pieces(landing, pieces):
+    for name, columns in pieces.items():
+        path = landing / "tripdata_2024-01.parquet" / f"{name}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(columns), path)
+
+
+def test_pieces_that_differ_keep_every_value(spark, raw, landing):
+    land_pieces(
+        landing,
+        {
+            "a": {"vendorid": pa.array([1], pa.int32()), "passenger_count": [1]},
+            "b": {"VendorID": [2], "passenger_count": [3.0], "cbd_congestion_fee": [0.75]},
+            "_upload": {"vendorid": [9]},
+        },
+    )
+    raw.load_new_files(str(landing))
+    (profiled,) = monthly.read_months(spark, str(landing)).values()
+    for rows in (raw.read(), profiled):
+        values = by_key(rows, "vendorid", "passenger_count", "cbd_congestion_fee")
+        assert values == {1: (1, None), 2: (3, 0.75)}
+    assert rows_per_file(raw) == {"tripdata_2024-01.parquet": 2}
+
+
+def test_columns_in_the_names_of_folders_are_loaded(raw, landing):
+    land_pieces(landing, {"vendorid=1/a": {"extra": [1.0]}, "vendorid=2/a": {"mta_tax": [0.5]}})
+    raw.load_new_files(str(landing))
+    assert by_key(raw.read(), "vendorid", "extra", "mta_tax") == {1: (1, None), 2: (None, 0.5)}
+
+
+@pytest.mark.parametrize("zone", [None, "UTC"])
+def test_nanoseconds_are_cut_off(raw, landing, zone):
+    texts = ["2024-03-10 02:30:00.000001999", "1969-12-31 23:59:59.999999999", None]
+    times = pa.array(texts).cast(pa.timestamp("ns")).cast(pa.timestamp("ns", zone))
+    land(landing, "2024-03", vendorid=[0, 1, 2], **{schemas.PICKUP: times})
+    raw.load_new_files(str(landing))
+    assert by_key(raw.read(), "vendorid", schemas.PICKUP) == {
+        0: at("2024-03-10 02:30:00.000001"),
+        1: at("1969-12-31 23:59:59.999999"),
+        2: None,
+    }
+
+
+def test_a_delivery_without_any_piece_is_not_taken_for_loaded(raw, landing):
+    (landing / "tripdata_2024-01.parquet").mkdir()
+    with pytest.raises(FileNotFoundError, match="no data"):
+        raw.load_new_files(str(landing))
+    assert raw.loaded_files() == []

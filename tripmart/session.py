@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -74,8 +75,8 @@ def scratch_table(frame: DataFrame, label: str) -> DataFrame:
 
 
 def in_parallel(
-    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
+    spark: SparkSession, job: Callable[[Name], Result], names: Iterable[Name]
+) -> dict[Name, Result]:
     """Run ``job`` for all names side by side, so that the tail of one doesn't idle the cluster.
 
     Every job is allowed to finish before the first failure, if any, is raised.

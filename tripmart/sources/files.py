@@ -33,6 +33,28 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._file_system.exists(self._entry(name))
+
+    def data_files(self, name: str) -> dict[str, int]:
+        """The bytes of each file that Spark reads for an entry, by full path."""
+        files, folders = {}, [self._entry(name)]
+        while folders:
+            for status in self._file_system.listStatus(folders.pop()):
+                path = status.getPath().toString()
+                if path.rpartition("/")[2].startswith((".", "_")):
+                    continue
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    files[path] = status.getLen()
+        return files
+
+    def remove(self, name: str) -> None:
+        """Remove an entry with all that it holds, if it exists."""
+        self._file_system.delete(self._entry(name), True)
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._file_system.open(self._entry(name))

@@ -7,12 +7,12 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tripmart.functions.sql import identifier
 from tripmart.operators.frames import small_table
 from tripmart.session import in_parallel
-from tripmart.sources.files import Folder, escape_glob
+from tripmart.sources.files import Folder
+from tripmart.sources.pieces import read_pieces
 
 FILE_PATTERN = "*tripdata_*.parquet"
 
@@ -33,43 +33,36 @@ def landed_files(spark: SparkSession, landing: str, pattern: str = FILE_PATTERN)
     return [name for name in names if not name.startswith((".", "_"))]
 
 
-def read_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Each file with its own schema. Only footers are read here."""
-    return in_parallel(spark, lambda key: _read(spark, paths[key]), paths)
-
-
 def read_by_schema(spark: SparkSession, landing: str, names: Collection[str]) -> list[DataFrame]:
     """The named files as one frame per distinct schema, with each row's ``source_file``.
 
     A plan thus grows with the number of times that the schema changed, not with the files.
     """
     folder = Folder(spark, landing)
-    alike = defaultdict(list)
-    for name, frame in read_files(spark, {name: folder.child(name) for name in names}).items():
-        alike[frame.schema].append(escape_glob(folder.child(name)))
-    return [
-        spark.read.schema(schema).parquet(*paths).withColumn("source_file", _entry_name(folder))
-        for schema, paths in alike.items()
-    ]
+    return read_pieces(spark, folder, names, source_file=_entry_name(folder))
 
 
 def read_months(
     spark: SparkSession, landing: str, months: Collection[str] | None = None
 ) -> dict[str, DataFrame]:
     """The files of the given months (``YYYY-MM``), or of all. A missing month is an error."""
-    folder, paths = Folder(spark, landing), {}
+    folder, names = Folder(spark, landing), {}
     for name in landed_files(spark, landing):
         match = _MONTH_IN_NAME.search(name)
         month = match and "-".join(match.groups())
-        if month in paths:
+        if month in names:
             raise ValueError(f"Two files in {landing} claim the month {month}.")
         if month and (months is None or month in months):
-            paths[month] = folder.child(name)
-    if missing := sorted(set(months or ()) - set(paths)):
+            names[month] = name
+    if missing := sorted(set(months or ()) - set(names)):
         raise FileNotFoundError(f"No file in {landing} for {', '.join(missing)}.")
-    if not paths:
+    if not names:
         raise FileNotFoundError(f"No monthly files to read in {landing}.")
-    return read_files(spark, dict(sorted(paths.items())))
+
+    def read(month: str) -> DataFrame:
+        return union_relaxed(read_pieces(spark, folder, [names[month]]))
+
+    return in_parallel(spark, read, sorted(names))
 
 
 def union_relaxed(frames: Sequence[DataFrame]) -> DataFrame:
@@ -117,22 +110,6 @@ def schema_drift(files: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    """Read times as they are stored, even where the writer marked them as UTC instants."""
-    frame = spark.read.parquet(escape_glob(path))
-    wall_clock = StructType(
-        [
-            StructField(field.name, TimestampNTZType())
-            if field.dataType == TimestampType()
-            else field
-            for field in frame.schema
-        ]
-    )
-    if wall_clock == frame.schema:
-        return frame
-    return spark.read.schema(wall_clock).parquet(escape_glob(path))
-
-
 def _entry_name(folder: Folder) -> Column:
     """The name of the entry of ``folder`` that a row is read from, be it a file or in pieces."""
     path, file_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
