@@ -132,10 +132,32 @@ def test_zone_scores_solve_the_equations_of_the_walk(spark, any_dir):
     assert found["score"] == pytest.approx(scores / scores.sum(), abs=1e-11)
 
 
-def test_a_network_too_large_for_memory_gets_the_same_scores(spark):
-    trips = clean_trips(frame(spark, [*ordinary_trips(40), trip(dolocationid=9)]))
-    with_joins = flow_rank.rank_zones(trips, damping=0.3, max_routes_in_memory=0)
-    assert_same_rows(with_joins, flow_rank.rank_zones(trips, damping=0.3))
+@pytest.mark.parametrize("damping", [0.3, 0.85])
+def test_a_walk_that_swings_between_two_zones_reaches_its_limit(spark, damping):
+    routes = [trip(pulocationid=start, dolocationid=end) for start, end in [(1, 2), (2, 1), (3, 1)]]
+    ranks = flow_rank.rank_zones(clean_trips(frame(spark, routes)), damping)
+    jumped_to = (1 - damping) / 3
+    first = jumped_to * (1 + 2 * damping) / (1 - damping**2)
+    assert by_key(ranks, "location_id", "score") == pytest.approx(
+        {1: first, 2: jumped_to + damping * first, 3: jumped_to}, abs=1e-12
+    )
+
+
+def test_a_predicted_tip_follows_the_fare_however_high(spark):
+    cash = [trip(payment_type=2, fare_amount=fare) for fare in (10, 500, 8000)]
+    scored = estimates.estimate_tips(clean_trips(frame(spark, [trip()] * 20 + cash)))
+    tips = by_key(scored, "fare_amount", "predicted_tip")
+    assert tips == pytest.approx({10: 2, 500: 100, 8000: 1600}, rel=1e-5)
+
+
+def test_every_zone_id_has_an_effect_of_its_own_and_no_count_is_clipped(spark):
+    counts = {88: 1, 600: 21}
+    examples = [trip(pulocationid=zone, passenger_count=counts[zone]) for zone in counts] * 500
+    unreported = [trip(pulocationid=zone, passenger_count=None) for zone in (88, 600, 1112)]
+    scored = estimates.estimate_passengers(frame(spark, examples + unreported))
+    # With 500 examples, a zone keeps half of its distance from the mean of 11.
+    predicted = by_key(scored, "pu_location_id", "predicted_passengers")
+    assert predicted == pytest.approx({88: 6, 600: 16, 1112: 11})
 
 
 def test_durations_beat_the_median_on_later_trips(spark, medium_dir):

@@ -1,7 +1,8 @@
 """Per-trip estimates of duration, unrecorded tips and unreported passengers.
 
 Each model learns from the trips picked up before ``cutoff`` and scores only other trips, so the
-later ones with a known answer show how good it is.
+later ones with a known answer show how good it is. No value is clipped: where a few faulty meters
+could move a model, it is fitted on logarithms. Each zone among the examples has its own effect.
 """
 
 import math
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.codes import CARD, CASH
 from tripmart.functions import clock
+from tripmart.functions.labels import constants
 from tripmart.functions.numbers import as_double, clamp
 from tripmart.models.effects import Factor, fit_effects
 from tripmart.operators.cleaning import DEFAULT_RULES, RENAMED, CleaningRules, keep_valid
@@ -19,14 +21,8 @@ from tripmart.operators.zones import ROUTE
 
 LAST_QUARTER = datetime(2025, 10, 1)
 
-# Zone ids are folded into this many levels, which gives each zone of a city its own.
-_ZONE_LEVELS = 512
-
-# Limits on what a model learns from, so that a few faulty meters don't move it.
-_SHORTEST_MINUTES = 0.5
-_HIGHEST_TIPPED_FARE = 150
-_HIGHEST_TIP_RATE = 2
-_MOST_PASSENGERS = 9
+# Added to every duration, because a trip within one clock second has no logarithm.
+_SECOND = 1 / 60
 
 
 def predict_durations(metrics: DataFrame, cutoff: datetime = LAST_QUARTER) -> DataFrame:
@@ -35,13 +31,14 @@ def predict_durations(metrics: DataFrame, cutoff: datetime = LAST_QUARTER) -> Da
     The model is fitted on logarithms: traffic multiplies a duration rather than adding to it, and
     the prediction is then a typical trip instead of a mean that jams pull up.
     """
+    examples = metrics.where(_is_before(cutoff))
     model = fit_effects(
-        metrics.where(_is_before(cutoff)),
-        F.ln(clamp(as_double("trip_duration_minutes"), low=_SHORTEST_MINUTES)),
+        examples,
+        F.ln(as_double("trip_duration_minutes") + _SECOND),
         [
             _log_bands("trip_distance", 0.05, 100, bands=64, shrinkage=0.3),
             _hour_of_week(shrinkage=2),
-            *_zones(shrinkage=30),
+            *_zones(examples, shrinkage=30),
         ],
         default=math.log(12),
     )
@@ -59,15 +56,15 @@ def estimate_tips(trips: DataFrame, cutoff: datetime = LAST_QUARTER) -> DataFram
 
     The model learns the tip as a rate on the fare from card payments, the only ones that record it.
     """
-    payment = F.col("payment_type")
-    fare = clamp(as_double("fare_amount"), high=_HIGHEST_TIPPED_FARE)
+    payment, fare = F.col("payment_type"), as_double("fare_amount")
+    examples = trips.where((payment == CARD) & _is_before(cutoff))
     model = fit_effects(
-        trips.where((payment == CARD) & _is_before(cutoff)),
-        clamp(as_double("tip_amount") / fare, high=_HIGHEST_TIP_RATE),
+        examples,
+        F.log1p(as_double("tip_amount") / fare),
         [
             _log_bands("fare_amount", 2, 400, bands=32, shrinkage=3),
             _hour_of_week(shrinkage=50),
-            *_zones(shrinkage=15),
+            *_zones(examples, shrinkage=15),
         ],
         default=0.0,
     )
@@ -79,7 +76,7 @@ def estimate_tips(trips: DataFrame, cutoff: datetime = LAST_QUARTER) -> DataFram
         "fare_amount",
         "payment_type",
         "tip_amount",
-        (fare * clamp(model.prediction(), low=0)).alias("predicted_tip"),
+        (fare * clamp(F.expm1(model.prediction()), low=0)).alias("predicted_tip"),
     )
 
 
@@ -92,13 +89,14 @@ def estimate_passengers(
     """
     trips = keep_valid(raw, rules=rules).withColumnsRenamed(RENAMED)
     is_example = (F.zeroifnull("passenger_count") > 0) & _is_before(cutoff)
+    examples = trips.where(is_example)
     model = fit_effects(
-        trips.where(is_example),
-        clamp("passenger_count", high=_MOST_PASSENGERS),
+        examples,
+        F.col("passenger_count"),
         [
             _log_bands("trip_distance", 0.5, 50, bands=8, shrinkage=500),
             _hour_of_week(shrinkage=30),
-            *_zones(shrinkage=500),
+            *_zones(examples, shrinkage=500),
         ],
         default=1.0,
     )
@@ -128,5 +126,10 @@ def _hour_of_week(shrinkage: float) -> Factor:
     return Factor(level, 48, shrinkage)
 
 
-def _zones(shrinkage: float) -> list[Factor]:
-    return [Factor(F.pmod(side, _ZONE_LEVELS), _ZONE_LEVELS, shrinkage) for side in ROUTE]
+def _zones(examples: DataFrame, shrinkage: float) -> list[Factor]:
+    """A level for each zone id of the examples. Level 0, which has no effect, is for all others."""
+    seen = examples.agg(*map(F.collect_set, ROUTE)).first()
+    return [
+        Factor(F.array_position(constants(sorted(ids)), F.col(side)), len(ids) + 1, shrinkage)
+        for side, ids in zip(ROUTE, seen, strict=True)
+    ]

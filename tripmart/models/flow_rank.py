@@ -2,29 +2,24 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.frames import broadcast_if_small
 from tripmart.operators.zones import ROUTE
 from tripmart.session import checkpoint
 
-# Up to this many distinct routes, some 24 MB, the walk is iterated in memory.
-MAX_ROUTES_IN_MEMORY = 1_000_000
 
-
-def rank_zones(
-    trips: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_routes_in_memory: int = MAX_ROUTES_IN_MEMORY,
-) -> DataFrame:
+def rank_zones(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each zone's trips out and in, and the long-run share of time that a random walker is there.
 
     With probability ``damping`` the walker follows one of the trips from its zone. Otherwise, or
-    where no trip starts, it jumps to any zone. The trips are scanned once, into counts per route.
-    A city has few enough routes to iterate on directly; a larger network is iterated with joins.
+    where no trip starts, it jumps to any zone. So the shares are in proportion to the visits that
+    walkers who start in every zone make before their first jump.
+
+    The trips are scanned once, into counts per route. Each squaring of the matrix of moves then
+    doubles the length of the walks that are counted, so seven cover the 175 steps that the defaults
+    call for. A squaring joins routes with routes and does not grow with the trips.
     """
     if not 0 < damping < 1:
         raise ValueError(f"Damping must lie between 0 and 1, got {damping}.")
@@ -38,51 +33,26 @@ def rank_zones(
             F.sum(F.when(~is_origin, F.col("trips")).otherwise(0)).alias("trips_in"),
         )
     )
-    route_count = routes.count()
-    if not route_count:
-        return zones.withColumn("score", F.lit(None).cast("double"))
-    if route_count <= max_routes_in_memory:
-        return zones.join(_walk_in_memory(routes, damping, tolerance), "location_id")
-    return _walk_with_joins(routes, zones, damping, tolerance)
-
-
-def _most_steps(damping: float, tolerance: float) -> int:
-    """Each step shrinks the distance to the limit by ``damping`` at least."""
-    return math.ceil(math.log(tolerance / 2) / math.log(damping))
-
-
-def _walk_in_memory(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    *ends, trips = (column.to_numpy() for column in routes.toArrow().columns)
-    ids, positions = np.unique(np.concatenate(ends), return_inverse=True)
-    origin, destination = np.split(positions, 2)
-    chance = damping * trips / np.bincount(origin, trips)[origin]
-    scores = np.full(len(ids), 1 / len(ids))
-    for _ in range(_most_steps(damping, tolerance)):
-        arrived = np.bincount(destination, scores[origin] * chance, minlength=len(ids))
-        scores = arrived + (1 - arrived.sum()) / len(ids)
-    return routes.sparkSession.createDataFrame(pa.table({"location_id": ids, "score": scores}))
-
-
-def _walk_with_joins(
-    routes: DataFrame, zones: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    zone_count, score = zones.count(), F.col("score")
-    scores = checkpoint(zones.withColumns({"score": F.lit(1 / zone_count), "change": F.lit(1.0)}))
-    for _ in range(_most_steps(damping, tolerance)):
-        change, can_follow = scores.agg(
-            F.sum("change"), F.sum(F.when(F.col("trips_out") > 0, score))
-        ).first()
-        if change < tolerance:
-            break
-        arrivals = (
-            routes.join(scores.withColumnRenamed("location_id", "origin"), "origin")
-            .groupBy(F.col("destination").alias("location_id"))
-            .agg(F.sum(score * F.col("trips") / F.col("trips_out")).alias("arrived"))
-        )
-        new_score = damping * F.zeroifnull("arrived") + (1 - damping * can_follow) / zone_count
-        scores = checkpoint(
-            scores.join(arrivals, "location_id", "left")
-            .withColumns({"score": new_score, "change": F.abs(new_score - score)})
-            .drop("arrived")
-        )
-    return scores.drop("change")
+    chance = damping * F.col("trips") / F.sum("trips").over(Window.partitionBy("origin"))
+    moves = routes.select("origin", "destination", chance.alias("weight"))
+    # The visits so far ride along as the one row of the matrix that has no origin.
+    matrix = moves.union(zones.select(F.lit(None), "location_id", F.lit(1.0)))
+    steps = math.log(tolerance / 2) / math.log(damping)
+    for _ in range(math.ceil(math.log2(steps)) - 1):
+        matrix = checkpoint(_advance(matrix, matrix))
+
+    visits = _advance(matrix.where(F.isnull("origin")), matrix)
+    score = F.col("weight") / F.sum("weight").over(Window.partitionBy("origin"))
+    scores = visits.select(F.col("destination").alias("location_id"), score.alias("score"))
+    return zones.join(scores, "location_id")
+
+
+def _advance(rows: DataFrame, matrix: DataFrame) -> DataFrame:
+    """``rows`` times the moves of ``matrix``. The row of visits also keeps those that it had."""
+    # A small matrix still has many products, which Spark would leave to a single task.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "origin")
+    moves = broadcast_if_small(matrix.toDF("stop", "end", "second"))
+    onward = spread.toDF("origin", "stop", "first").join(moves, "stop")
+    products = onward.select("origin", "end", F.col("first") * F.col("second"))
+    walks = rows.where(F.isnull("origin")).union(products)
+    return walks.groupBy("origin", "destination").agg(F.sum("weight").alias("weight"))
