@@ -9,7 +9,7 @@ from tests.building import LANDED, at, frame, trip
 from tests.comparing import by_key, tuples
 from tripmart.operators import billing, duplicates, frames, profiling
 from tripmart.operators.cleaning import clean_trips, passes_strict_screen
-from tripmart.schemas import SOURCE_COLUMNS, TRIP_KEY
+from tripmart.schemas import SOURCE_COLUMNS
 
 
 @pytest.fixture(params=[frames.BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffle"])
@@ -52,9 +52,7 @@ def test_a_trip_is_reversed_once_however_often_the_reversal_is_sent(spark):
     assert tuples(billing.reversed_revenue(clean_trips(raw), raw)) == [("2024-05", 4, 48, 2, 24)]
 
 
-@pytest.mark.usefixtures("either_join")
-@pytest.mark.parametrize("key", [(), TRIP_KEY])
-def test_duplicates_are_counted_exactly_by_every_route(spark, key):
+def test_duplicates_are_counted_exactly(spark):
     rows = [
         trip(),
         trip(source_file="another"),
@@ -64,16 +62,13 @@ def test_duplicates_are_counted_exactly_by_every_route(spark, key):
         *(trip("2024-07-01", trip_distance=zero) for zero in (0.0, -0.0)),
         trip(store_and_fwd_flag="n"),
     ]
-    counts = duplicates.duplicate_count(frame(spark, rows), SOURCE_COLUMNS, key)
+    counts = duplicates.duplicate_count(frame(spark, rows), SOURCE_COLUMNS)
     assert tuples(counts) == [(10, 6, 4, 40)]
 
 
-def test_only_rows_with_a_repeated_key_are_compared_whole(spark):
+def test_a_corrected_trip_is_no_duplicate(spark):
     raw = frame(spark, [trip(), trip(fare_amount=11), trip("2024-06-01")])
-    candidates = duplicates.possible_copies(raw, TRIP_KEY)
-    assert sorted(tuples(candidates, "fare_amount")) == [(10,), (11,)]
-    with pytest.raises(ValueError, match="among the compared columns"):
-        duplicates.duplicate_count(raw, SOURCE_COLUMNS, ["source_file"])
+    assert tuples(duplicates.duplicate_count(raw, SOURCE_COLUMNS)) == [(3, 3, 0, 0)]
 
 
 def test_a_null_test_counts_as_removed(spark):

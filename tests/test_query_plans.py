@@ -66,6 +66,8 @@ def test_row_by_row_queries_do_not_shuffle(spark, small_dir, name):
     "name",
     [
         "null_profile",
+        "duplicate_count",
+        "file_quality_scorecard",
         "code_distributions",
         "cleaning_rule_impact",
         "record_periods",

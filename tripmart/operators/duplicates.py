@@ -1,58 +1,34 @@
 """Exact counts of repeated rows. Null equals null, NaN equals NaN, and text compares exactly.
 
-Copies are combined within each task before any shuffle, so a much repeated row is no hot key.
+There is one plan at every size: a single scan, in which each task combines its copies before the
+shuffle, so that a much repeated row is no hot key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.columns import ColumnOrName, as_column
 from tripmart.functions.numbers import percent
 from tripmart.functions.sql import identifier
-from tripmart.operators.frames import fits_broadcast
-from tripmart.session import scratch_table
 
 
-def possible_copies(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Narrow ``frame`` down to rows among which are all that share their ``key`` with another.
+def distinct_rows(frame: DataFrame, columns: Sequence[str], *also: Column) -> DataFrame:
+    """Each combination of ``columns`` with its ``copies``, and with the aggregates in ``also``."""
+    return frame.groupBy(*map(identifier, columns)).agg(F.count("*").alias("copies"), *also)
 
-    Comparing whole rows would shuffle the whole table. This shuffles only a hash of the key. If too
-    many hashes repeat to broadcast them, narrowing would save nothing and all rows are returned.
-    """
-    hashed = frame.withColumn("key_hash", F.xxhash64(*key))
-    repeated = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
-    repeated = scratch_table(repeated, "repeated_keys")
-    if not fits_broadcast(repeated):
-        return frame
-    return hashed.join(F.broadcast(repeated), "key_hash", "left_semi").drop("key_hash")
 
+def count_copies(test: Column | None = None, copies: ColumnOrName = "copies") -> Column:
+    """Aggregate over ``distinct_rows``: the original rows, or those that pass ``test``."""
+    return F.zeroifnull(F.sum(copies if test is None else F.when(test, as_column(copies))))
 
-def duplicate_rows(frame: DataFrame, columns: Sequence[str], *by: str) -> DataFrame:
-    """The rows beyond the first of each combination of ``columns``, overall or per group."""
-    return (
-        frame.groupBy(*by, *map(identifier, columns))
-        .agg((F.count("*") - 1).alias("surplus"))
-        .groupBy(*by)
-        .agg(F.zeroifnull(F.sum("surplus")).alias("duplicate_rows"))
-    )
-
-
-def duplicate_count(frame: DataFrame, columns: Sequence[str], key: Sequence[str] = ()) -> DataFrame:
-    """All rows, the distinct combinations of ``columns``, and the surplus with its percent.
 
-    ``key`` may name those few of the columns that tell nearly all rows apart. It only saves work.
-    """
-    if not set(key) <= set(columns):
-        raise ValueError(f"The key {list(key)} must be among the compared columns.")
-    candidates = possible_copies(frame, key) if key else frame
+def duplicate_count(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows, the distinct combinations of ``columns``, and the surplus with its percent."""
+    surplus = F.col("total_rows") - F.col("distinct_rows")
     return (
-        duplicate_rows(candidates, columns)
-        .withColumn("total_rows", frame.agg(F.count("*")).scalar())
-        .select(
-            "total_rows",
-            (F.col("total_rows") - F.col("duplicate_rows")).alias("distinct_rows"),
-            "duplicate_rows",
-            percent("duplicate_rows", "total_rows").alias("duplicate_pct"),
-        )
+        distinct_rows(frame, columns)
+        .agg(count_copies().alias("total_rows"), F.count("*").alias("distinct_rows"))
+        .withColumns({"duplicate_rows": surplus, "duplicate_pct": percent(surplus, "total_rows")})
     )

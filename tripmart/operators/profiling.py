@@ -5,6 +5,7 @@ Each profile counts all of its rules or columns in a single scan.
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from tripmart.functions.numbers import finite, percent, positive
 from tripmart.functions.sql import identifier
 from tripmart.operators import billing
 from tripmart.operators.cleaning import DEFAULT_RULES, IN_ORDER, CleaningRules, keep_valid
-from tripmart.operators.duplicates import duplicate_rows, possible_copies
+from tripmart.operators.duplicates import count_copies, distinct_rows
 from tripmart.operators.frames import ranked, union_all
 from tripmart.operators.metrics import MAX_PLAUSIBLE_MPH
-from tripmart.schemas import DROPOFF, MONEY_COLUMNS, PICKUP, SOURCE, SOURCE_COLUMNS, TRIP_KEY
+from tripmart.schemas import DROPOFF, MONEY_COLUMNS, PICKUP, SOURCE, SOURCE_COLUMNS
+from tripmart.session import checkpoint
 
 # The measures that are described, and the inclusive limits of those that get a histogram.
 NUMERIC_MEASURES = (
@@ -39,6 +41,8 @@ HISTOGRAM_LIMITS = {"trip_distance": (0, 30), "total_amount": (-10, 100)}
 TOTAL = "total"
 
 _FLOATING_POINT = ("float", "double")
+_MISMATCH_RULE = "total differs from its components"
+_EXPLAINED_RULE = "gap equals "
 
 # The year and month at the end of a loaded file's name, as in tripdata_2024-03.parquet.
 _FILE_MONTH = r"([0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet\z"
@@ -68,23 +72,43 @@ def rows_per_source(files: Mapping[str, DataFrame]) -> DataFrame:
         rows.agg(F.lit(month).alias("source_month"), F.count("*").alias("row_count"))
         for month, rows in files.items()
     )
-    return also_in_total(counts).groupBy("source_month").agg(F.sum("row_count").alias("row_count"))
-
-
-def also_in_total(rows: DataFrame) -> DataFrame:
-    """Each row twice: under its own ``source_month`` and under the name of all months together."""
-    return rows.withColumn("source_month", F.explode(F.array("source_month", F.lit(TOTAL))))
+    twice = counts.withColumn("source_month", F.explode(F.array("source_month", F.lit(TOTAL))))
+    return twice.groupBy("source_month").agg(F.sum("row_count").alias("row_count"))
 
 
 def null_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The type of each column and how many of its values are null."""
     types = dict(frame.dtypes)
-    return _count_matches(frame, (F.isnull(identifier(name)) for name in columns)).select(
-        pick("measure_no", columns).alias("column_name"),
-        pick("measure_no", [types[name] for name in columns]).alias("data_type"),
-        F.col("row_count").alias("null_count"),
-        F.col("row_pct").alias("null_pct"),
-    )
+    nulls = _count_matches(frame, (F.isnull(identifier(name)) for name in columns))
+    return _describe_nulls(nulls, {name: types[name] for name in columns})
+
+
+def completeness(
+    landed: DataFrame, months: Iterable[str], keeps: Column
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan of monthly files, their ``null_profile`` and a table of what would be left.
+
+    That table has the rows, the duplicates and the rows that ``keeps`` accepts and removes, for
+    each of the ``months`` and in total. Only the total counts copies across files.
+    """
+    trips, types = with_source_columns(landed), dict(landed.drop("source_month").dtypes)
+    copies = {month: f"copies_{number}" for number, month in enumerate(months)}
+    in_month = [F.count_if(F.col("source_month") == month).alias(copies[month]) for month in copies]
+    sources = [
+        F.struct(
+            F.lit(month).alias("source_month"),
+            count_copies(copies=own).alias("row_count"),
+            count_copies(F.col(own) > 1, F.col(own) - 1).alias("duplicate_rows"),
+            count_copies(F.col("is_kept"), own).alias("kept_rows"),
+        )
+        for month, own in (copies | {TOTAL: "copies"}).items()
+    ]
+    nulls = [count_copies(F.isnull(identifier(name.lower()))) for name in types]
+    counts = {"sources": F.array(sources), "all_rows": count_copies(), "matches": F.array(nulls)}
+    distinct = distinct_rows(trips, trips.drop("source_month").columns, *in_month)
+    totals = checkpoint(distinct.withColumn("is_kept", keeps).agg(*aliased(counts)))
+    survival = _with_removed(totals.select(F.inline("sources")))
+    return _describe_nulls(_per_test(totals), types), survival
 
 
 def anomaly_rules(period_start: datetime, period_end: datetime) -> dict[str, Column]:
@@ -98,8 +122,8 @@ def anomaly_rules(period_start: datetime, period_end: datetime) -> dict[str, Col
         "negative total": total < 0,
         "negative tip": F.col("tip_amount") < 0,
         "zero total": total == 0,
-        "total differs from its components": billing.is_mismatch("gap"),
-        **{f"gap equals {name}": billing.is_explained_by("gap", name) for name in billing.SUSPECTS},
+        _MISMATCH_RULE: billing.is_mismatch("gap"),
+        **{_EXPLAINED_RULE + own: billing.is_explained_by("gap", own) for own in billing.SUSPECTS},
         "zero distance": miles == 0,
         "distance above 100 miles": miles > 100,
         "distance above 1000 miles": miles > 1000,
@@ -125,6 +149,21 @@ def anomaly_counts(trips: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def attribute_gaps(anomalies: DataFrame) -> DataFrame:
+    """``billing.gap_attribution`` from the counts of ``anomaly_rules``, which include it."""
+    rule, rows = F.col("rule_name"), F.col("row_count")
+    mismatches = anomalies.where(rule == _MISMATCH_RULE).agg(F.max(rows)).scalar()
+    return (
+        anomalies.where(rule.startswith(_EXPLAINED_RULE))
+        .select(
+            F.replace(rule, F.lit(_EXPLAINED_RULE)).alias("suspect"),
+            mismatches.alias("mismatch_rows"),
+            rows.alias("explained_rows"),
+        )
+        .withColumn("explained_pct", percent("explained_rows", "mismatch_rows"))
+    )
+
+
 def cleaning_rule_impact(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per cleaning rule, the rows that break it and those that lifting it alone would win back."""
     names = list(rules.by_name())
@@ -164,18 +203,8 @@ def tolerated_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 def filter_survival(frame: DataFrame, keeps: Column, *by: str) -> DataFrame:
     """The rows that a filter keeps and removes, overall or per group. Null counts as removed."""
-    removed = F.col("row_count") - F.col("kept_rows")
-    return (
-        frame.groupBy(*by)
-        .agg(F.count("*").alias("row_count"), F.count_if(keeps).alias("kept_rows"))
-        .withColumns(
-            {
-                "removed_rows": removed,
-                "kept_pct": percent("kept_rows", "row_count"),
-                "removed_pct": percent(removed, "row_count"),
-            }
-        )
-    )
+    counts = F.count("*").alias("row_count"), F.count_if(keeps).alias("kept_rows")
+    return _with_removed(frame.groupBy(*by).agg(*counts))
 
 
 def load_control(raw: DataFrame) -> DataFrame:
@@ -198,58 +227,48 @@ def code_distributions(
     frame: DataFrame, labels: Mapping[str, Mapping[int, str]] = codes.PROFILE_LABELS
 ) -> DataFrame:
     """Rows per value of each coded column, with its label. Null is a value too, and 1.0 is 1."""
-
-    def described(name: str) -> Column:
-        code = F.col(name).cast("string")
-        if dict(frame.dtypes)[name] in _FLOATING_POINT:
-            code = F.regexp_replace(code, r"\.0$", "")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            code.alias("code"),
-            code_label(name, labels[name], codes.UNLABELLED).alias("label"),
-        )
-
-    all_rows = F.sum("row_count").over(Window.partitionBy("column_name"))
-    return (
-        frame.groupBy(*labels)
-        .count()
-        .select(F.inline(F.array(*map(described, labels))), "count")
-        .groupBy("column_name", "code", "label")
-        .agg(F.sum("count").alias("row_count"))
-        .withColumn("row_pct", percent("row_count", all_rows))
-    )
+    return _code_shares(frame.groupBy(*labels).count(), labels)
 
 
 def pickup_time_counts(trips: DataFrame) -> DataFrame:
     """Rows per hour of day and per ISO weekday. Null pickups form a bucket of their own."""
-    return (
-        trips.groupBy(F.hour(PICKUP).alias("hour"), clock.iso_weekday(PICKUP).alias("weekday"))
-        .count()
-        .unpivot("count", ["hour", "weekday"], "dimension", "bucket")
-        .groupBy("dimension", "bucket")
-        .agg(F.sum("count").alias("row_count"))
-    )
+    return _time_counts(_with_pickup_times(trips).groupBy("hour", "weekday").count())
 
 
 def top_pickup_zones(trips: DataFrame, top: int = 10) -> DataFrame:
     """The pickup zones with most rows, and their percent of all rows."""
-    counts = trips.groupBy("pulocationid").agg(F.count("*").alias("row_count"))
-    all_rows = counts.agg(F.sum("row_count")).scalar()
-    largest = ranked(counts, F.desc("row_count"), F.asc_nulls_last("pulocationid"), top=top)
-    return largest.withColumn("row_pct", percent("row_count", all_rows))
+    return _largest_zones(trips.groupBy("pulocationid").count(), top)
+
+
+def frequencies(trips: DataFrame, top: int = 10) -> dict[str, DataFrame]:
+    """``code_distributions``, ``pickup_time_counts`` and ``top_pickup_zones`` from one scan."""
+    sets = [list(codes.PROFILE_LABELS), ["hour", "weekday"], ["pulocationid"]]
+    is_of_set = F.array(*(F.grouping(keys[0]) == 0 for keys in sets)).alias("is_of_set")
+    grouped = _with_pickup_times(trips).groupingSets(sets, *chain.from_iterable(sets))
+    counts = checkpoint(grouped.agg(F.count("*").alias("count"), is_of_set))
+    by_code, by_time, by_zone = (counts.where(counts.is_of_set[n]) for n in range(len(sets)))
+    return {
+        "code_distributions": _code_shares(by_code, codes.PROFILE_LABELS),
+        "pickup_time_counts": _time_counts(by_time),
+        "top_pickup_zones": _largest_zones(by_zone, top),
+    }
 
 
 def file_scorecard(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per loaded file: its yield, rows of other months, missing passengers, gaps and duplicates."""
     counts = {
-        "row_count": F.count("*"),
-        "clean_rows": F.count_if(rules.passes()),
-        "null_passenger_rows": F.count_if(F.isnull("passenger_count")),
-        "mismatch_rows": F.count_if(billing.is_mismatch(billing.gap_cents())),
+        "row_count": count_copies(),
+        "clean_rows": count_copies(rules.passes()),
+        "null_passenger_rows": count_copies(F.isnull("passenger_count")),
+        "mismatch_rows": count_copies(billing.is_mismatch(billing.gap_cents())),
+        "duplicate_rows": count_copies(copies=F.col("copies") - 1),
     }
+    latest = F.max("loaded_at").alias("loaded_at")
     # Counting by month first means that a file's name is parsed a few times, not once per row.
-    months = raw.groupBy("source_file", clock.month_of(PICKUP).alias("pickup_month")).agg(
-        *aliased(counts), F.max("loaded_at").alias("loaded_at")
+    months = (
+        distinct_rows(raw, ("source_file", *SOURCE_COLUMNS), latest)
+        .groupBy("source_file", clock.month_of(PICKUP).alias("pickup_month"))
+        .agg(*aliased(counts), latest)
     )
     file_month = F.nullif(F.regexp_extract("source_file", _FILE_MONTH, 1), F.lit(""))
     days_ahead = F.datediff("pickup_month", file_month.try_cast("date"))
@@ -259,9 +278,7 @@ def file_scorecard(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
         F.sum(F.when(days_ahead > 0, F.col("row_count")).otherwise(0)).alias("early_rows"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    candidates = possible_copies(raw, ("source_file", *TRIP_KEY))
-    copies = duplicate_rows(candidates, SOURCE_COLUMNS, "source_file").toDF("file", "copies")
-    return files.join(copies, F.equal_null("source_file", "file"), "left").select(
+    return files.select(
         "source_file",
         file_month.alias("file_month"),
         "row_count",
@@ -270,15 +287,73 @@ def file_scorecard(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
         "early_rows",
         "null_passenger_rows",
         "mismatch_rows",
-        F.zeroifnull("copies").alias("duplicate_rows"),
+        "duplicate_rows",
         "last_loaded_at",
     )
 
 
 def _count_matches(frame: DataFrame, tests: Iterable[Column]) -> DataFrame:
     """One row per test, numbered from 0 in ``measure_no``, with its matches and their percent."""
+    matches = F.array(*map(F.count_if, tests)).alias("matches")
+    return _per_test(frame.agg(F.count("*").alias("all_rows"), matches))
+
+
+def _per_test(totals: DataFrame) -> DataFrame:
+    counts = totals.select("all_rows", F.posexplode("matches").alias("measure_no", "row_count"))
+    return counts.withColumn("row_pct", percent("row_count", "all_rows"))
+
+
+def _describe_nulls(nulls: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    return nulls.select(
+        pick("measure_no", list(types)).alias("column_name"),
+        pick("measure_no", list(types.values())).alias("data_type"),
+        F.col("row_count").alias("null_count"),
+        F.col("row_pct").alias("null_pct"),
+    )
+
+
+def _with_removed(counts: DataFrame) -> DataFrame:
+    removed = F.col("row_count") - F.col("kept_rows")
+    return counts.withColumns(
+        {
+            "removed_rows": removed,
+            "kept_pct": percent("kept_rows", "row_count"),
+            "removed_pct": percent(removed, "row_count"),
+        }
+    )
+
+
+def _code_shares(counts: DataFrame, labels: Mapping[str, Mapping[int, str]]) -> DataFrame:
+    def described(name: str) -> Column:
+        code = F.col(name).cast("string")
+        if dict(counts.dtypes)[name] in _FLOATING_POINT:
+            code = F.regexp_replace(code, r"\.0$", "")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            code.alias("code"),
+            code_label(name, labels[name], codes.UNLABELLED).alias("label"),
+        )
+
+    all_rows = F.sum("row_count").over(Window.partitionBy("column_name"))
     return (
-        frame.agg(F.count("*").alias("all_rows"), F.array(*map(F.count_if, tests)).alias("matches"))
-        .select("all_rows", F.posexplode("matches").alias("measure_no", "row_count"))
-        .withColumn("row_pct", percent("row_count", "all_rows"))
+        counts.select(F.inline(F.array(*map(described, labels))), "count")
+        .groupBy("column_name", "code", "label")
+        .agg(F.sum("count").alias("row_count"))
+        .withColumn("row_pct", percent("row_count", all_rows))
     )
+
+
+def _with_pickup_times(trips: DataFrame) -> DataFrame:
+    return trips.withColumns({"hour": F.hour(PICKUP), "weekday": clock.iso_weekday(PICKUP)})
+
+
+def _time_counts(counts: DataFrame) -> DataFrame:
+    buckets = counts.unpivot("count", ["hour", "weekday"], "dimension", "bucket")
+    return buckets.groupBy("dimension", "bucket").agg(F.sum("count").alias("row_count"))
+
+
+def _largest_zones(counts: DataFrame, top: int) -> DataFrame:
+    counts = counts.select("pulocationid", F.col("count").alias("row_count"))
+    all_rows = counts.agg(F.sum("row_count")).scalar()
+    largest = ranked(counts, F.desc("row_count"), F.asc_nulls_last("pulocationid"), top=top)
+    return largest.withColumn("row_pct", percent("row_count", all_rows))

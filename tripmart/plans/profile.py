@@ -1,16 +1,15 @@
 """The profiling job: measure the quality of landed monthly files before anything is loaded."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tripmart.operators import billing, profiling, statistics
+from tripmart.operators import profiling, statistics
 from tripmart.operators.cleaning import passes_strict_screen
-from tripmart.operators.duplicates import duplicate_rows, possible_copies
 from tripmart.operators.frames import small_table
 from tripmart.operators.metrics import raw_metrics
-from tripmart.schemas import TRIP_KEY
+from tripmart.session import checkpoint, in_parallel
 from tripmart.sources.monthly import read_months, scan_monthly, schema_drift
 from tripmart.sources.warehouse import Warehouse
 
@@ -20,28 +19,30 @@ PROFILE_LAYER = "profile"
 def profile_months(
     warehouse: Warehouse, landing: str, months: Collection[str]
 ) -> dict[str, DataFrame]:
-    """Profile the files of ``months`` and return each section as stored in the profile layer."""
+    """Profile the files of ``months`` and return each section as stored in the profile layer.
+
+    The ten sections come from five scans of the files, which run side by side.
+    """
     files = read_months(warehouse.spark, landing, months)
-    landed = scan_monthly(files)
-    file_columns = landed.drop("source_month").columns
-    trips = profiling.with_source_columns(landed)
+    trips = profiling.with_source_columns(scan_monthly(files))
     tidy = profiling.tidy_numbers(trips)
-    period = expected_period(months)
-    sections: dict[str, Callable[[], DataFrame]] = {
-        "overview": lambda: overview(files),
-        "describe_numeric": lambda: statistics.describe(
-            raw_metrics(trips), profiling.NUMERIC_MEASURES
-        ),
-        "value_histograms": lambda: statistics.histograms(tidy, profiling.HISTOGRAM_LIMITS),
-        "schema_drift": lambda: schema_drift(files),
-        "null_profile": lambda: profiling.null_profile(landed, file_columns),
-        "anomaly_counts": lambda: profiling.anomaly_counts(tidy, profiling.anomaly_rules(*period)),
-        "gap_attribution": lambda: billing.gap_attribution(tidy),
-        "code_distributions": lambda: profiling.code_distributions(trips),
-        "pickup_time_counts": lambda: profiling.pickup_time_counts(trips),
-        "top_pickup_zones": lambda: profiling.top_pickup_zones(trips),
-    }
-    return warehouse.publish_tables(PROFILE_LAYER, sections)
+    scans = [
+        lambda: _completeness(files),
+        lambda: _anomalies(tidy, months),
+        lambda: profiling.frequencies(trips),
+        lambda: {
+            "describe_numeric": statistics.describe(raw_metrics(trips), profiling.NUMERIC_MEASURES)
+        },
+        lambda: {"value_histograms": statistics.histograms(tidy, profiling.HISTOGRAM_LIMITS)},
+    ]
+    sections = {"schema_drift": schema_drift(files)}
+    for found in in_parallel(warehouse.spark, lambda scan: scan(), scans).values():
+        sections |= found
+
+    def publish(name: str) -> DataFrame:
+        return warehouse.publish_table(f"{PROFILE_LAYER}.{name}", sections[name])
+
+    return in_parallel(warehouse.spark, publish, sections)
 
 
 def expected_period(months: Collection[str]) -> tuple[datetime, datetime]:
@@ -50,31 +51,18 @@ def expected_period(months: Collection[str]) -> tuple[datetime, datetime]:
     return first, (last + timedelta(days=31)).replace(day=1)
 
 
-def overview(files: Mapping[str, DataFrame]) -> DataFrame:
-    """Size, duplicates and yield of the strict screen, per file and for all files together."""
-    trips = profiling.with_source_columns(scan_monthly(files))
-    file_columns = trips.drop("source_month").columns
-    survival = profiling.filter_survival(
-        profiling.also_in_total(trips), passes_strict_screen(), "source_month"
-    )
-    copies = duplicate_rows(
-        profiling.also_in_total(possible_copies(trips, TRIP_KEY)), file_columns, "source_month"
-    )
+def _completeness(files: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Nulls per column, and size, duplicates and yield of the strict screen per file."""
+    nulls, survival = profiling.completeness(scan_monthly(files), files, passes_strict_screen())
     widths = {month: len(frame.columns) for month, frame in files.items()}
     widths[profiling.TOTAL] = len({name for frame in files.values() for name in frame.columns})
-    return (
-        small_table(trips.sparkSession, widths.items(), "source_month STRING, column_count INT")
-        .join(survival, "source_month", "left")
-        .join(copies, "source_month", "left")
-        .fillna(0, ["row_count", "duplicate_rows", "kept_rows", "removed_rows"])
-        .select(
-            "source_month",
-            "row_count",
-            "column_count",
-            "duplicate_rows",
-            "kept_rows",
-            "removed_rows",
-            "kept_pct",
-            "removed_pct",
-        )
-    )
+    known = small_table(nulls.sparkSession, widths.items(), "source_month STRING, column_count INT")
+    first, second, *rest = survival.columns
+    overview = survival.join(known, "source_month").select(first, second, "column_count", *rest)
+    return {"overview": overview, "null_profile": nulls}
+
+
+def _anomalies(tidy: DataFrame, months: Collection[str]) -> dict[str, DataFrame]:
+    rules = profiling.anomaly_rules(*expected_period(months))
+    anomalies = checkpoint(profiling.anomaly_counts(tidy, rules))
+    return {"anomaly_counts": anomalies, "gap_attribution": profiling.attribute_gaps(anomalies)}

@@ -9,7 +9,7 @@ from tripmart.operators.cleaning import passes_strict_screen
 from tripmart.operators.metrics import raw_metrics
 from tripmart.plans.profile import expected_period, profile_months
 from tripmart.queries import inputs
-from tripmart.schemas import COMPONENTS, SOURCE_COLUMNS, TRIP_KEY
+from tripmart.schemas import COMPONENTS, SOURCE_COLUMNS
 from tripmart.sources import monthly
 from tripmart.sources.warehouse import Warehouse
 
@@ -60,7 +60,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of duplicate trips, within and across files."""
-    return duplicates.duplicate_count(inputs.raw(spark, data_dir), SOURCE_COLUMNS, TRIP_KEY)
+    return duplicates.duplicate_count(inputs.raw(spark, data_dir), SOURCE_COLUMNS)
 
 
 def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
