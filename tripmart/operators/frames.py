@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tripmart.functions.columns import ColumnOrName, all_of
 
@@ -53,14 +53,20 @@ def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return rows.alias("own").join(others.alias("other"), _same_key(keys), "left_anti")
 
 
+def gathered_by(rows: DataFrame, key: Column) -> DataFrame:
+    """Bring the rows of each key together to be written. Adaptive execution splits a large one."""
+    return rows.withColumn("gathered_by", key).hint("rebalance", "gathered_by").drop("gathered_by")
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a flat frame, as a hash table, would be within ``BROADCAST_LIMIT_BYTES``.
+    """Whether a frame, as a hash table, would be within ``BROADCAST_LIMIT_BYTES``.
 
+    Its columns may be texts, values of a fixed size, and structs of the latter.
     Measuring reads the frame, so pass one that is stored or checkpointed.
     """
     texts = [name for name, data_type in frame.dtypes if data_type == "string"]
     rows, *text_bytes = frame.agg(F.count("*"), *(F.sum(F.octet_length(t)) for t in texts)).first()
-    row_bytes = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)
+    row_bytes = _BYTES_PER_ROW + sum(_fixed_bytes(field.dataType) for field in frame.schema)
     return rows * row_bytes + sum(filter(None, text_bytes)) <= BROADCAST_LIMIT_BYTES
 
 
@@ -72,5 +78,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def _fixed_bytes(data_type: DataType) -> int:
+    if isinstance(data_type, StructType):
+        return _BYTES_PER_ROW + sum(_fixed_bytes(field.dataType) for field in data_type)
+    return _BYTES_PER_FIELD
+
+
 def _same_key(keys: Sequence[str]) -> Column:
     return all_of(F.equal_null(f"own.{key}", f"other.{key}") for key in keys)

@@ -3,23 +3,32 @@
 Overwriting a folder in place leaves it empty when the job fails. So every write here goes to a new
 folder, and only then is a small JSON record added that lists the folders making up the table. The
 same record holds the writer's progress, such as the files loaded so far, which is what lets a
-restarted job neither lose nor double rows. A table has one writer at a time. Nothing is deleted:
-``unused_folders`` names what a retention job may remove.
+restarted job neither lose nor double rows. A table has one writer at a time.
 """
 
 import json
+import math
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.functions.sql import identifier
+from tripmart.operators.frames import gathered_by
 from tripmart.sources.files import Folder, escape_glob
 
+FILE_BYTES = 128 * 1024 * 1024
+
 _PART_COLUMN = "table_part"
 
+# The folders that this process has written and published, by table. No others are ever removed.
+_own_folders: dict[str, set[str]] = defaultdict(set)
+
 Parts = dict[str, list[str]]
 
 
@@ -28,12 +37,16 @@ class Version:
     """One published state of a table. Number 0 is the table before its first write.
 
     ``parts`` lists the folders of each named part. A table that isn't split has one, named "".
+    No row has been removed after version ``grown_since``. ``added_by`` gives for each write the
+    first and the last version whose rows it holds.
     """
 
     number: int = 0
     schema: dict | None = None
     parts: Parts = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
+    grown_since: int = 0
+    added_by: dict[str, list[int]] = field(default_factory=dict)
 
     def folders(self, parts: Iterable[str] | None = None) -> list[str]:
         """The folders of the named parts, or of all."""
@@ -44,6 +57,29 @@ class Version:
         """Whether a writer that records rising ``batch`` numbers has already got this far."""
         return "batch" in self.progress and number <= self.progress["batch"]
 
+    def span(self, folder: str) -> list[int]:
+        """The first and the last version whose rows a folder holds."""
+        return self.added_by.get(_write_of(folder), [0, 0])
+
+    def emptied(self) -> "Version":
+        """This version as the base of a write that keeps neither its rows nor its progress."""
+        return Version(self.number, self.schema, grown_since=self.number + 1)
+
+    def added_after(self, number: int) -> "Version | None":
+        """Only the rows that came after an earlier version.
+
+        There is no answer if rows were removed since, or if earlier and later ones were merged.
+        """
+        is_merged = any(first <= number < last for first, last in self.added_by.values())
+        if is_merged or not self.grown_since <= number <= self.number:
+            return None
+        return self.without({each for each in self.folders() if self.span(each)[0] <= number})
+
+    def without(self, folders: Collection[str]) -> "Version":
+        """This version with some folders left out."""
+        parts = {name: [f for f in own if f not in folders] for name, own in self.parts.items()}
+        return replace(self, parts={name: own for name, own in parts.items() if own})
+
 
 def parquet_relation(pattern: str) -> str:
     """The Parquet files that match ``pattern``, as SQL to select from."""
@@ -62,8 +98,12 @@ class StoredTable:
 
     def current(self) -> Version:
         """The latest published version."""
-        record = self._versions.last_name("*.json")
-        return self.version(int(record.removesuffix(".json"))) if record else Version()
+        # Numbers have no gaps, so a few probes find the last one however many there are.
+        absent = 1
+        while not self._lacks_version(absent):
+            absent *= 2
+        absent = bisect_left(range(absent), True, absent // 2 + 1, key=self._lacks_version)
+        return self.version(absent - 1) if absent > 1 else Version()
 
     def version(self, number: int) -> Version:
         """An earlier version, readable for as long as its folders are kept."""
@@ -71,7 +111,16 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, was ever published."""
-        return self._versions.last_name("*.json") is not None
+        return not self._lacks_version(1)
+
+    def kept_versions(self) -> range:
+        """The numbers of the versions that have not expired."""
+        marker = self._versions.last_name("*.oldest") or "1"
+        return range(int(marker.removesuffix(".oldest")), self.current().number + 1)
+
+    def changes(self) -> DataFrame:
+        """A stream with a row for each version as it is published."""
+        return self.spark.readStream.text(f"{escape_glob(self._versions.path)}/*.json")
 
     def read(self, version: Version | None = None, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes don't change them."""
@@ -92,13 +141,13 @@ class StoredTable:
 
     def clear(self, schema: StructType) -> None:
         """Publish an empty table and forget all progress."""
-        self._publish(self.current(), schema, {}, {})
+        self._publish(self.current().emptied(), schema, {}, {})
 
     def replace(
         self, rows: DataFrame, base: Version | None = None, progress: Mapping | None = None
     ) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        base = base or self.current()
+        base = (base or self.current()).emptied()
         return self.read(self._publish(base, rows.schema, self._write(rows), progress or {}))
 
     def append(
@@ -114,14 +163,13 @@ class StoredTable:
         ``part`` gives each row's part a plain name that is never null, such as its month.
         The parts named in ``replacing`` lose their earlier rows; the others are not rewritten.
         """
-        parts = {name: folders for name, folders in base.parts.items() if name not in replacing}
-        for name, folders in self._write(rows, part).items():
-            parts[name] = parts.get(name, []) + folders
-        return self._publish(base, rows.schema, parts, progress)
+        if replaced := set(base.folders(replacing)):
+            base = replace(base.without(replaced), grown_since=base.number + 1)
+        return self._publish(base, rows.schema, self._write(rows, part), progress)
 
     def record(self, base: Version, progress: Mapping) -> Version:
         """Publish new progress with the rows of ``base`` unchanged."""
-        return self._publish(base, StructType.fromJson(base.schema), base.parts, progress)
+        return self._publish(base, StructType.fromJson(base.schema), {}, progress)
 
     def register(self, version: Version | None = None) -> None:
         """Point the table's catalog view, if it has one, at the current rows."""
@@ -132,10 +180,69 @@ class StoredTable:
         rows = f"SELECT * FROM {parquet_relation(pattern)}" if version.parts else _no_rows(version)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {rows}")
 
-    def unused_folders(self) -> list[str]:
-        """Folders outside the current version: superseded, abandoned or still being written."""
-        used = {path.split("/")[0] for path in self.current().folders()}
-        return [self._data.child(name) for name in self._data.names() if name not in used]
+    def compact(self, file_bytes: int = FILE_BYTES, up_to: int | None = None) -> Version:
+        """Publish the same rows with the small files that appends left in each part merged.
+
+        Rows that came after version ``up_to`` stay where they are.
+        """
+        base, small = self.current(), {}
+        for folders in base.parts.values():
+            settled = [each for each in folders if up_to is None or base.span(each)[1] <= up_to]
+            small |= self._worth_merging(settled, file_bytes)
+        if not small:
+            return base
+        rows = self.read(replace(base, parts={"": list(small)}))
+        if "" in base.parts:
+            written = self._write(rows.coalesce(math.ceil(sum(small.values()) / file_bytes)))
+        else:
+            name = F.regexp_extract("_metadata.file_path", f"/{_PART_COLUMN}=([^/]*)/[^/]*$", 1)
+            part = F.col(_PART_COLUMN)
+            written = self._write(gathered_by(rows.withColumn(_PART_COLUMN, name), part), part)
+        numbers = [number for folder in small for number in base.span(folder)]
+        span = [min(numbers), max(numbers)]
+        return self._publish(base.without(small), rows.schema, written, base.progress, span)
+
+    def expire(self, keep: int) -> list[str]:
+        """Give up all but the newest ``keep`` versions, whose readers are not disturbed.
+
+        Of the folders that are no longer needed, those that this process wrote are removed. The
+        others are returned: only the owner of the storage can know that they are the table's.
+        """
+        if keep < 1:
+            raise ValueError(f"The current version must be kept, got {keep}.")
+        kept = self.kept_versions()
+        if len(kept) > keep:
+            # A writer that was stopped may have left the view on an earlier version.
+            self.register()
+            self._versions.create_text(f"{kept[-keep]:012d}.oldest", "")
+        own = _own_folders[self._data.path]
+        for name in own - self._needed_writes(keep):
+            self._data.remove(name)
+            own.remove(name)
+        return self.unused_folders(keep)
+
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """Folders outside the newest versions: superseded, abandoned or still being written."""
+        needed = self._needed_writes(keep)
+        return [self._data.child(name) for name in self._data.names() if name not in needed]
+
+    def stored_files(self) -> list[str]:
+        """Every data file that takes up storage, whichever version it belongs to."""
+        return [path for name in self._data.names() for path in self._data.data_files(name)]
+
+    def _lacks_version(self, number: int) -> bool:
+        return not self._versions.has(_record_name(number))
+
+    def _needed_writes(self, keep: int) -> set[str]:
+        versions = map(self.version, self.kept_versions()[-keep:])
+        return {_write_of(folder) for version in versions for folder in version.folders()}
+
+    def _worth_merging(self, folders: list[str], file_bytes: int) -> dict[str, int]:
+        """The bytes of the folders whose files are under half the size, if there are several."""
+        sizes = {folder: self._data.data_files(folder).values() for folder in folders}
+        half = file_bytes / 2
+        small = {name: sum(own) for name, own in sizes.items() if sum(own) < len(own) * half}
+        return small if len(small) > 1 else {}
 
     def _write(self, rows: DataFrame, part: Column | None = None) -> Parts:
         folder = uuid.uuid4().hex
@@ -150,15 +257,32 @@ class StoredTable:
         }
 
     def _publish(
-        self, base: Version, schema: StructType, parts: Parts, progress: Mapping
+        self,
+        base: Version,
+        schema: StructType,
+        written: Parts,
+        progress: Mapping,
+        span: list[int] | None = None,
     ) -> Version:
-        """Record the version after ``base``. Fails if another writer has already done so."""
-        version = Version(base.number + 1, schema.jsonValue(), parts, dict(progress))
-        self._versions.create_text(_record_name(version.number), json.dumps(asdict(version)))
+        """Record ``base`` plus ``written`` as the next version, unless another writer was first."""
+        number = base.number + 1
+        parts = base.parts | {name: base.folders([name]) + new for name, new in written.items()}
+        writes = {_write_of(folder) for folders in written.values() for folder in folders}
+        added_by = {_write_of(folder): base.span(folder) for folder in base.folders()}
+        added_by |= dict.fromkeys(writes, span or [number, number])
+        fields = schema.jsonValue(), parts, dict(progress), base.grown_since, added_by
+        version = Version(number, *fields)
+        self._versions.create_text(_record_name(number), json.dumps(asdict(version)))
+        _own_folders[self._data.path] |= writes
         self.register(version)
         return version
 
 
+def _write_of(folder: str) -> str:
+    """The folder of the write that a folder of one part came from."""
+    return folder.partition("/")[0]
+
+
 def _record_name(number: int) -> str:
     return f"{number:012d}.json"
 
