@@ -7,10 +7,12 @@ import pytest
 from tests.awkward import ordinary_trips
 from tests.building import at, frame, metrics_of, trip
 from tests.comparing import assert_same_rows, by_key, tuples
+from tests.measuring import counting_reads
 from tests.stopping import Stopped, stop_after_publishing, stop_before_publishing
 from tripmart.operators.cleaning import CleaningRules
 from tripmart.operators.marts import daily_summary
 from tripmart.plans.incremental import CARRIED_TOTALS, append_new_loads, merge_daily_summary
+from tripmart.plans.layers import raw_table
 
 
 @pytest.fixture
@@ -18,7 +20,24 @@ def table(warehouse):
     return warehouse.table("final.kept_current")
 
 
-def test_every_load_is_appended_once_whatever_its_stamp(spark, table):
+@pytest.fixture
+def raw(warehouse):
+    return raw_table(warehouse)
+
+
+@pytest.fixture
+def run_after(spark, table, raw):
+    """Insert raw rows, if any are given, and bring the table up to date."""
+
+    def run(*rows):
+        if rows:
+            raw.insert(frame(spark, rows))
+        return append_new_loads(table, raw.table)
+
+    return run
+
+
+def test_every_load_is_appended_once_whatever_its_stamp(spark, table, run_after):
     first = [trip(source_file="a")] * 2 + [trip(source_file="b", loaded_at=None)]
     second = [
         trip(source_file="same stamp"),
@@ -26,38 +45,56 @@ def test_every_load_is_appended_once_whatever_its_stamp(spark, table):
         trip(source_file="earlier stamp", loaded_at=at("2024-06-01")),
         trip(source_file="a", loaded_at=at("2025-01-01")),
     ]
-    arrived = [first, first, first + second, first + second]
-    assert [append_new_loads(table, frame(spark, rows)).count() for rows in arrived] == [3, 3, 7, 7]
+    assert [run_after(*rows).count() for rows in (first, [], second, [])] == [3, 3, 7, 7]
     assert_same_rows(table.read().drop("run_no"), metrics_of(spark, first + second))
     assert sorted(tuples(table.read(), "run_no")) == [(1,)] * 3 + [(3,)] * 4
 
 
-def test_the_first_run_may_find_nothing(spark, table):
-    assert append_new_loads(table, frame(spark, [])).isEmpty()
+def test_rows_under_a_file_and_stamp_that_were_seen_before_are_still_new(spark, run_after):
+    run_after(trip())
+    assert_same_rows(run_after(trip()).drop("run_no"), metrics_of(spark, [trip(), trip()]))
+
+
+def test_a_run_reads_only_the_new_raw_rows(spark, raw, run_after):
+    run_after(*ordinary_trips(200))
+    raw.insert(frame(spark, [trip()] * 3))
+    with counting_reads(spark) as with_news:
+        run_after()
+    with counting_reads(spark) as without_news:
+        run_after()
+    assert (with_news.rows, without_news.rows) == (3, 0)
+
 
+def test_the_first_run_may_find_nothing(run_after):
+    assert run_after().isEmpty()
 
-def test_earlier_rows_are_not_written_again(spark, table):
-    before = append_new_loads(table, frame(spark, [trip()]))
-    after = append_new_loads(table, frame(spark, [trip(), trip(source_file="next")]))
+
+def test_earlier_rows_are_not_written_again(run_after):
+    before, after = run_after(trip()), run_after(trip(source_file="next"))
     assert set(before.inputFiles()) < set(after.inputFiles())
 
 
-def test_the_metrics_are_rebuilt_where_appending_would_be_wrong(spark, table):
+def test_the_metrics_are_rebuilt_where_appending_would_be_wrong(spark, table, raw, run_after):
     table.replace(metrics_of(spark, [trip()]))
-    assert append_new_loads(table, frame(spark, [trip()])).count() == 1
-    reloaded = frame(spark, [trip(loaded_at=at("2026-01-01"))])
-    assert append_new_loads(table, reloaded).count() == 1
-    assert append_new_loads(table, reloaded, CleaningRules(min_miles=5)).count() == 0
+    assert run_after(trip()).count() == 1
+    raw.reset()
+    assert run_after(trip()).count() == 1
+    assert append_new_loads(table, raw.table, CleaningRules(min_miles=5)).count() == 0
+
+
+def test_the_metrics_stay_right_if_seen_and_unseen_rows_were_merged(spark, raw, run_after):
+    run_after(trip())
+    raw.insert(frame(spark, [trip()]))
+    raw.table.compact()
+    assert run_after().count() == 2
 
 
 @pytest.mark.parametrize("stop", [stop_before_publishing, stop_after_publishing])
-def test_a_stopped_append_can_be_run_again(spark, table, stop):
-    append_new_loads(table, frame(spark, [trip(source_file="a")]))
-    raw = frame(spark, [trip(source_file="a"), trip(source_file="b")])
+def test_a_stopped_append_can_be_run_again(table, run_after, stop):
+    run_after(trip(source_file="a"))
     with stop(table), pytest.raises(Stopped):
-        append_new_loads(table, raw)
-    append_new_loads(table, raw)
-    assert by_key(table.read(), "source_file", "run_no") == {"a": 1, "b": 2}
+        run_after(trip(source_file="b"))
+    assert by_key(run_after(), "source_file", "run_no") == {"a": 1, "b": 2}
 
 
 def test_merged_batches_give_the_same_mart_as_a_rebuild(spark, table):

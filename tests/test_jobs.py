@@ -4,7 +4,8 @@ from datetime import datetime
 
 from tests import awkward
 from tests.building import frame, logged_query, trip, write, zones
-from tests.comparing import ROUNDED_MEANS, assert_same_rows, run_sql, tuples
+from tests.comparing import ROUNDED_MEANS, assert_same_rows, by_key, run_sql, tuples
+from tests.measuring import counting_reads
 from tripmart import schemas
 from tripmart.plans.build import build_layers
 from tripmart.plans.layers import raw_table
@@ -61,7 +62,7 @@ def test_a_profile_expects_pickups_from_its_first_month_to_the_end_of_its_last()
 def test_each_monitoring_view_holds_the_rows_of_its_query(spark, awkward_dir):
     warehouse = inputs.warehouse_over_raw(spark, awkward_dir)
     publish_monitoring(warehouse, awkward_dir, datetime(2000, 1, 1))
-    for name in publish_monitoring(warehouse, awkward_dir, AS_OF):
+    for name in publish_monitoring(warehouse, awkward_dir, AS_OF, implied_sizes=True):
         view = warehouse.read(f"monitoring.{name}")
         assert_same_rows(view, run_sql(awkward_dir, expected_sql(name)))
 
@@ -82,3 +83,32 @@ def test_monitoring_views_see_later_changes_to_logs_and_layers(spark, warehouse,
     write(logs / "query_history.parquet" / "later.parquet", [failure], schemas.QUERY_LOG)
     raw.insert(frame(spark, [trip()]))
     assert seen() == (5, 2, 1)
+
+
+def test_freshness_shows_no_layer_that_a_gate_kept_from_being_built(spark, warehouse, awkward_dir):
+    def seen():
+        freshness = warehouse.read("monitoring.load_freshness")
+        return tuples(freshness, "raw_rows", "staging_metric_rows", "final_daily_rows")
+
+    raw = raw_table(warehouse)
+    raw.insert(frame(spark, [trip(), trip(), trip(pulocationid=None)]))
+    assert build_layers(warehouse, zones(spark)).failed
+    publish_monitoring(warehouse, awkward_dir, AS_OF)
+    assert seen() == [(3, None, None)]
+    build_layers(warehouse, zones(spark), suite={})
+    assert seen() == [(3, 2, 1)]
+
+
+def test_a_profile_scans_the_files_five_times(spark, warehouse, landing):
+    write(landing / "tripdata_2024-05.parquet", [trip()] * 1500)
+    write(landing / "tripdata_2024-06.parquet", [trip(), trip(passenger_count=None)] * 250)
+    with counting_reads(spark) as reads:
+        sections = profile_months(warehouse, str(landing), ["2024-05", "2024-06"])
+    assert reads.rows // 2000 == 5
+    assert by_key(sections["overview"], "source_month", "duplicate_rows", "kept_rows") == {
+        "2024-05": (1499, 1500),
+        "2024-06": (498, 250),
+        "total": (1998, 1750),
+    }
+    nulls = sections["null_profile"].where("null_count > 0")
+    assert tuples(nulls) == [("passenger_count", "bigint", 250, 12.5)]

@@ -4,7 +4,8 @@ Cleaning is one filter and one projection. It never shuffles and never removes r
 written in SQL, so that DataFrames, streams and the staging view in the catalog share them.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ RENAMED = {
 IN_ORDER = f"{PICKUP} < {DROPOFF}"
 HAS_ZONES = "pulocationid IS NOT NULL AND dolocationid IS NOT NULL"
 
+_PERIOD = ("period_start", "period_end")
 _AT_LEAST_ONE_PASSENGER = "coalesce(nullif(passenger_count, 0), 1)"
 _LABELS = {
     "vendor_libelle": sql.code_label("vendorid", codes.VENDORS, codes.OTHER_VENDOR),
@@ -40,13 +42,27 @@ _LABELS = {
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """The limits within which a raw row counts as a real trip. Both distance limits are open."""
+    """The limits within which a raw row counts as a real trip. Both distance limits are open.
+
+    ``max_mph`` turns on the speed guard. Speed is a metric, so the guard leaves staging alone and
+    drops trips from the metrics table.
+    """
 
     min_miles: float = 0
     max_miles: float = 100
     max_minutes: int = 300
     period_start: datetime = datetime(2024, 1, 1)
     period_end: datetime = datetime(2026, 1, 1)
+    max_mph: float | None = None
+
+    @classmethod
+    def from_record(cls, record: Mapping) -> "CleaningRules":
+        """The rules that ``as_record`` has written down."""
+        return cls(**{**record, **{name: datetime.fromisoformat(record[name]) for name in _PERIOD}})
+
+    def as_record(self) -> dict:
+        """The rules as values that JSON can hold."""
+        return asdict(self) | {name: getattr(self, name).isoformat() for name in _PERIOD}
 
     def by_name(self) -> dict[str, str]:
         """Each rule as a predicate on a raw row. A row passes only if it is true, not null."""
@@ -84,9 +100,12 @@ def keep_valid(raw: DataFrame, *names: str, rules: CleaningRules = DEFAULT_RULES
     return raw.where(rules.predicate(*names))
 
 
-def to_staging(raw: DataFrame) -> DataFrame:
-    """Raw rows with readable column names, at least one passenger, and labels for the codes."""
-    return raw.selectExpr(*_staging_columns())
+def to_staging(raw: DataFrame, **also: str) -> DataFrame:
+    """Raw rows with readable column names, at least one passenger, and labels for the codes.
+
+    ``also`` names further columns, as SQL on the raw ones.
+    """
+    return raw.selectExpr(*_staging_columns(), *(f"({also[name]}) AS {name}" for name in also))
 
 
 def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

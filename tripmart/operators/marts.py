@@ -26,6 +26,8 @@ FACT_COLUMNS = (
     "total_amount",
 )
 
+_MART_KEYS = ("trip_date", "pickup_hour", "pu_location_id")
+
 
 class Marts(NamedTuple):
     """The three aggregate marts."""
@@ -54,10 +56,19 @@ def zone_analysis(metrics: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def all_marts(metrics: DataFrame, zones: DataFrame) -> Marts:
-    """The three marts from a single pass, for metrics that are derived rather than stored."""
-    keys = ("trip_date", "pickup_hour", "pu_location_id")
-    totals = checkpoint(totals_by_each(metrics, *keys, only=(*DAILY_MEASURES, "total_minutes")))
-    by_date, by_hour, by_zone = (totals.where(F.isnotnull(key)) for key in keys)
+    """The three marts from a single pass."""
+    return marts_from_totals(mart_totals(metrics), zones)
+
+
+def mart_totals(metrics: DataFrame, *also: Column) -> DataFrame:
+    """Compute the totals per date, per hour and per zone at once, with the aggregates ``also``."""
+    measures = (*DAILY_MEASURES, "total_minutes")
+    return checkpoint(totals_by_each(metrics, *_MART_KEYS, only=measures, also=also))
+
+
+def marts_from_totals(totals: DataFrame, zones: DataFrame) -> Marts:
+    """The three marts from ``mart_totals``."""
+    by_date, by_hour, by_zone = (totals.where(F.isnotnull(key)) for key in _MART_KEYS)
     return Marts(
         daily_from_totals(by_date), _hourly_from_totals(by_hour), _zone_from_totals(by_zone, zones)
     )

@@ -10,6 +10,7 @@ from tripmart.functions import clock, money
 from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.labels import Bands
 from tripmart.functions.numbers import as_double, ratio, rounded_quotient, to_two_places
+from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from tripmart.schemas import DROPOFF, PICKUP
 
 # Categories of the metrics table, by miles and by pickup hour.
@@ -52,6 +53,12 @@ def speed_guard(metrics: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataF
     return metrics.where(has_plausible_speed(max_mph))
 
 
+def metrics_from_raw(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The rows of the metrics table, behind the speed guard if the rules turn it on."""
+    metrics = trip_metrics(clean_trips(raw, rules))
+    return metrics if rules.max_mph is None else speed_guard(metrics, rules.max_mph)
+
+
 def raw_metrics(raw: DataFrame) -> DataFrame:
     """Add the unrounded measures that profiling uses to raw rows, valid or not."""
     minutes, fare = clock.seconds_elapsed(PICKUP, DROPOFF) / 60, F.col("fare_amount")

@@ -95,9 +95,9 @@ def load_freshness(
 ) -> DataFrame:
     """When raw data was last loaded and how many rows each layer holds.
 
-    ``built`` gives the ``metrics``, ``daily``, ``zone`` and ``hourly`` tables to count. Without it
-    their sizes are worked out from ``raw``.
+    ``built`` gives those of the ``metrics``, ``daily``, ``zone`` and ``hourly`` tables that exist;
+    the others count as null. Only without it are the sizes worked out from ``raw``.
     """
-    sizes = views.STORED_LAYER_SIZES if built else views.implied_layer_sizes()
+    sizes = views.implied_layer_sizes() if built is None else views.stored_layer_sizes(built)
     sources = {**(built or {}), "raw": raw, "table_metadata": table_metadata}
     return raw.sparkSession.sql(views.load_freshness(present(as_of), sizes), **sources)

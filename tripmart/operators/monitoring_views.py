@@ -6,6 +6,7 @@ expression for the present. Look-backs have a lower limit only, which they exclu
 decimal rounds halves away from zero.
 """
 
+from collections.abc import Collection
 from decimal import Decimal
 
 from tripmart.functions import sql
@@ -32,18 +33,30 @@ HEALTH_MEASURES = {
     "max_duration_s": "CAST(max(total_elapsed_time) * 0.001 AS DECIMAL(18, 2))",
 }
 
-# The latest load stamp and the size of each layer, counted in the layers themselves.
-STORED_LAYER_SIZES = """
-    SELECT *,
-           (SELECT count(*) FROM {metrics}) AS staging_metric_rows,
-           (SELECT count(*) FROM {daily}) AS final_daily_rows,
-           (SELECT count(*) FROM {zone}) AS final_zone_rows,
-           (SELECT count(*) FROM {hourly}) AS final_hourly_rows
-    FROM (SELECT max(loaded_at) AS last_stamp, count(*) AS raw_rows FROM {raw})"""
+# The freshness column that holds the size of each layer after raw.
+COUNTED_LAYERS = {
+    "metrics": "staging_metric_rows",
+    "daily": "final_daily_rows",
+    "zone": "final_zone_rows",
+    "hourly": "final_hourly_rows",
+}
+
+
+def stored_layer_sizes(built: Collection[str]) -> str:
+    """The latest load stamp and the rows in each layer; null for one that is not ``built``."""
+    counts = ", ".join(
+        f"(SELECT count(*) FROM {{{layer}}}) AS {name}"
+        if layer in built
+        else f"CAST(NULL AS BIGINT) AS {name}"
+        for layer, name in COUNTED_LAYERS.items()
+    )
+    return f"""
+        SELECT *, {counts}
+        FROM (SELECT max(loaded_at) AS last_stamp, count(*) AS raw_rows FROM {{raw}})"""
 
 
 def implied_layer_sizes(rules: CleaningRules = DEFAULT_RULES) -> str:
-    """``STORED_LAYER_SIZES`` as it will be once ``{raw}`` is built, from one scan of that table."""
+    """``stored_layer_sizes`` as it would be if ``{raw}`` were built, from one scan of it."""
     return f"""
         SELECT max(last_stamp) AS last_stamp,
                zeroifnull(sum(raw_rows)) AS raw_rows,

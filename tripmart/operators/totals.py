@@ -36,10 +36,12 @@ def trip_totals(metrics: DataFrame, *keys: str, only: Sequence[str] = ()) -> Dat
     return _with_keys(metrics, keys).groupBy(*keys).agg(*_chosen_measures(only))
 
 
-def totals_by_each(metrics: DataFrame, *keys: str, only: Sequence[str] = ()) -> DataFrame:
+def totals_by_each(
+    metrics: DataFrame, *keys: str, only: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """Totals per value of each key on its own, from one pass. A row's other keys are null."""
     grouped = _with_keys(metrics, keys).groupingSets([[key] for key in keys], *keys)
-    return grouped.agg(*_chosen_measures(only))
+    return grouped.agg(*_chosen_measures(only), *also)
 
 
 def roll_up(totals: DataFrame, *keys: ColumnOrName, also: Sequence[Column] = ()) -> DataFrame:

@@ -1,19 +1,40 @@
-"""The main job: load landed files and rebuild every layer behind its quality gate."""
+"""The main job: load landed files and rebuild every layer behind its quality gate.
+
+A build reads trips three times: for the gates of raw and staging, to write the metrics, and from
+the stored metrics for their gate and all three marts.
+"""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Row
 
-from tripmart.operators import marts
-from tripmart.operators.checks import ERROR, PASS, DataCheckError, Suite, run_checks, worst_status
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tripmart.operators.checks import (
+    ERROR,
+    PASS,
+    DataCheckError,
+    RowCheck,
+    Suite,
+    run_checks,
+    worst_status,
+)
+from tripmart.operators.cleaning import CleaningRules
 from tripmart.operators.frames import small_table
-from tripmart.operators.metrics import trip_metrics
-from tripmart.plans.incremental import append_new_loads
-from tripmart.plans.layers import LAYERS, create_layers, layer_sizes, publish_staging, raw_table
+from tripmart.operators.marts import marts_from_totals
+from tripmart.operators.metrics import metrics_from_raw
+from tripmart.plans.incremental import Backlog, append_metrics, find_backlog
+from tripmart.plans.layers import (
+    LAYERS,
+    create_layers,
+    layer_sizes,
+    publish_staging,
+    raw_table,
+    stored_rules,
+)
+from tripmart.plans.monitor import LAYER_ROWS, publish_layer_rows
 from tripmart.plans.suite import SUITE
+from tripmart.plans.tallies import Tally, row_tests, tally_metrics, tally_raw_and_staging
 from tripmart.session import in_parallel
 from tripmart.sources.warehouse import Warehouse
 
@@ -21,39 +42,47 @@ logger = logging.getLogger(__name__)
 
 SKIPPED = "skipped"
 
-# The layers of one step don't depend on each other and are built side by side.
-_STEPS = (("raw", "lookup"), ("staging",), ("metrics",), ("daily", "hourly", "zone"))
-
-# How each derived table follows from the layers that it depends on.
-_MODELS = {
-    "metrics": trip_metrics,
-    "daily": marts.daily_summary,
-    "hourly": marts.hourly_patterns,
-    "zone": marts.zone_analysis,
-}
+_Finding = Row("layer", "column_name", "kind", "failures", "status")
 
 
 @dataclass(frozen=True)
 class BuildResult:
-    """Each layer's status, the rows of those that were built, and their checks that failed."""
+    """Each layer's status, and of those that were built the rows, failed checks and tallies."""
 
-    statuses: dict[str, str]
-    layers: dict[str, DataFrame]
-    findings: dict[str, list[Row]]
+    statuses: dict[str, str] = field(default_factory=dict)
+    layers: dict[str, DataFrame] = field(default_factory=dict)
+    findings: dict[str, list[Row]] = field(default_factory=dict)
+    tallies: dict[str, Tally] = field(default_factory=dict)
+
+    @property
+    def status(self) -> str:
+        """The worst status of a layer that was built."""
+        return worst_status(self.statuses[name] for name in self.layers)
 
     @property
     def failed(self) -> bool:
         """Whether any layer failed a check of severity ``error``."""
-        return ERROR in self.statuses.values()
+        return self.status == ERROR
 
     def raise_on_error(self) -> None:
         """Raise ``DataCheckError`` if the build failed."""
         if self.failed:
             raise DataCheckError(f"The build stopped at failed checks: {self.statuses}.")
 
+    def sizes(self) -> DataFrame:
+        """The ``layer_sizes`` of what was published, without reading the trips once more."""
+        small = layer_sizes({n: rows for n, rows in self.layers.items() if n not in self.tallies})
+        tallied = [
+            (name, tally.rows, tally.rows, tally.revenue)
+            for name, tally in self.tallies.items()
+            if name in self.layers
+        ]
+        schema = "layer STRING, row_count BIGINT, trip_count BIGINT, total_revenue DECIMAL(22,2)"
+        return small_table(small.sparkSession, tallied, schema).unionByName(small)
+
     def summary(self) -> DataFrame:
-        """Status, rows and revenue per layer, read back from what was published."""
-        sizes = layer_sizes(self.layers).drop("trip_count")
+        """Status, rows and revenue per layer."""
+        sizes = self.sizes().drop("trip_count")
         statuses = small_table(
             sizes.sparkSession, self.statuses.items(), "layer STRING, status STRING"
         )
@@ -65,7 +94,7 @@ def full_run(
     landing: str,
     zones: DataFrame,
     suite: Suite = SUITE,
-    rules: CleaningRules = DEFAULT_RULES,
+    rules: CleaningRules | None = None,
     incremental: bool = False,
 ) -> BuildResult:
     """Load the files that are new in ``landing``, then rebuild and check every layer.
@@ -77,53 +106,125 @@ def full_run(
     return build_layers(warehouse, zones, suite, rules, incremental)
 
 
+def refresh(warehouse: Warehouse, landing: str, zones: DataFrame) -> BuildResult:
+    """The recurring job: an incremental ``full_run`` whose outcome ``LAYER_ROWS`` always shows.
+
+    That view comes first, so it also tells what a run that stopped has left behind.
+    """
+    raw_table(warehouse)
+    publish_layer_rows(warehouse)
+    return full_run(warehouse, landing, zones, incremental=True)
+
+
 def build_layers(
     warehouse: Warehouse,
     zones: DataFrame,
     suite: Suite = SUITE,
-    rules: CleaningRules = DEFAULT_RULES,
+    rules: CleaningRules | None = None,
     incremental: bool = False,
 ) -> BuildResult:
     """Rebuild the layers from the warehouse's raw table, checking each once it is built.
 
     An error skips the layers that depend on the failed one, and their readers keep the last good
-    contents. A warning stops nothing. Pass an empty ``suite`` to build without gates. With
-    ``incremental`` only new loads are added to the metrics table, which is most of a build's work.
+    contents. A warning stops nothing. Pass an empty ``suite`` to build without gates. Without
+    ``rules``, those stored with the warehouse hold. With ``incremental``, only the raw rows that
+    were added since the last such build are read.
     """
-    result = BuildResult({}, {}, {})
-
-    def publish(name: str) -> DataFrame:
-        layer = LAYERS[name]
-        if name == "raw":
-            return warehouse.read(layer.address)
-        if name == "lookup":
-            return warehouse.publish_table(layer.address, zones)
-        if name == "staging":
-            return publish_staging(warehouse, rules)
-        if name == "metrics" and incremental:
-            return append_new_loads(warehouse.table(layer.address), result.layers["raw"], rules)
-        inputs = [result.layers[source] for source in layer.depends_on]
-        return warehouse.publish_table(layer.address, _MODELS[name](*inputs))
-
-    def publish_and_check(name: str) -> tuple[DataFrame, list[Row]]:
-        rows = publish(name)
-        if not suite.get(name):
-            return rows, []
-        verdicts = run_checks({**result.layers, name: rows}, {name: suite[name]}).collect()
-        return rows, [verdict for verdict in verdicts if verdict.status != PASS]
-
-    def gate_is_open(name: str) -> bool:
-        sources = LAYERS[name].depends_on
-        return all(result.statuses[source] not in (ERROR, SKIPPED) for source in sources)
-
-    for step in _STEPS:
-        built = in_parallel(warehouse.spark, publish_and_check, filter(gate_is_open, step))
-        result.statuses.update(dict.fromkeys(step, SKIPPED))
+    build = _Build(warehouse, suite, rules or stored_rules(warehouse), incremental)
+    build.step(raw=build.raw, lookup=lambda: build.store("lookup", zones))
+    build.step(staging=lambda: publish_staging(warehouse, build.rules))
+    build.step(metrics=build.metrics)
+    build.step(**{name: build.mart(name) for name in ("daily", "hourly", "zone")})
+    return build.result
+
+
+class _Build:
+    """One run through the layers."""
+
+    def __init__(self, warehouse: Warehouse, suite: Suite, rules: CleaningRules, incremental: bool):
+        self.warehouse, self.suite, self.rules = warehouse, suite, rules
+        self.result = BuildResult()
+        self._totals: DataFrame | None = None
+        self._backlog: Backlog | None = None
+        if incremental:
+            metrics, raw = (warehouse.table(LAYERS[name].address) for name in ("metrics", "raw"))
+            self._backlog = find_backlog(metrics, raw, rules)
+        self._is_monitored = warehouse.has(LAYER_ROWS)
+
+    def step(self, **publishers: Callable[[], DataFrame]) -> None:
+        """Publish and check, side by side, those of some independent layers whose gate is open."""
+
+        def publish_and_check(name: str) -> tuple[DataFrame, list[Row]]:
+            rows = publishers[name]()
+            return rows, self._findings(name, rows)
+
+        result, names = self.result, filter(self._gate_is_open, publishers)
+        built = in_parallel(self.warehouse.spark, publish_and_check, names)
+        result.statuses.update(dict.fromkeys(publishers, SKIPPED))
         for name, (rows, findings) in built.items():
             result.layers[name], result.findings[name] = rows, findings
             result.statuses[name] = worst_status(finding.status for finding in findings)
             _log_findings(findings)
-    return result
+        if built and self._is_monitored:
+            publish_layer_rows(self.warehouse)
+
+    def raw(self) -> DataFrame:
+        """Tally raw and staging, from new rows alone if the last build left fitting tallies."""
+        rows = self.warehouse.read(LAYERS["raw"].address)
+        carried = self._carried_tallies()
+        unseen = self._backlog and (self._backlog.rows if carried else self._backlog.all_rows)
+        for name, tally in tally_raw_and_staging(unseen or rows, self.suite, self.rules).items():
+            self.result.tallies[name] = tally + carried[name] if carried else tally
+        return rows
+
+    def metrics(self) -> DataFrame:
+        """Store the metrics, and read them back once for their tally and the marts' totals."""
+        if self._backlog:
+            tallies = {name: asdict(tally) for name, tally in self.result.tallies.items()}
+            rows = append_metrics(self._backlog, tallies=tallies)
+        else:
+            rows = self.store("metrics", metrics_from_raw(self.result.layers["raw"], self.rules))
+        self.result.tallies["metrics"], self._totals = tally_metrics(rows, self.suite)
+        return rows
+
+    def mart(self, name: str) -> Callable[[], DataFrame]:
+        """What publishes one mart from the totals."""
+
+        def publish() -> DataFrame:
+            marts = marts_from_totals(self._totals, self.result.layers["lookup"])
+            return self.store(name, getattr(marts, name))
+
+        return publish
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a layer's table."""
+        return self.warehouse.publish_table(LAYERS[name].address, rows)
+
+    def _gate_is_open(self, name: str) -> bool:
+        sources = LAYERS[name].depends_on
+        return all(self.result.statuses[source] not in (ERROR, SKIPPED) for source in sources)
+
+    def _carried_tallies(self) -> dict[str, Tally]:
+        stored = self._backlog.base.progress.get("tallies", {}) if self._backlog else {}
+        carried = {name: Tally(**fields) for name, fields in stored.items()}
+        cover_the_checks = all(
+            tally.offenders.keys() >= set(row_tests(self.suite.get(name, ())))
+            for name, tally in carried.items()
+        )
+        return carried if cover_the_checks else {}
+
+    def _findings(self, name: str, rows: DataFrame) -> list[Row]:
+        """The layer's failed checks. Those that its tally answers count offending rows."""
+        tally, findings, others = self.result.tallies.get(name), [], []
+        for check in self.suite.get(name, ()):
+            if not (tally and isinstance(check, RowCheck)):
+                others.append(check)
+            elif failures := tally.offenders[check.offends]:
+                findings.append(_Finding(name, check.column, check.kind, failures, check.severity))
+        if others:
+            verdicts = run_checks({**self.result.layers, name: rows}, {name: others}).collect()
+            findings += [verdict for verdict in verdicts if verdict.status != PASS]
+        return findings
 
 
 def _log_findings(findings: Sequence[Row]) -> None:

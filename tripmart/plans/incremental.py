@@ -1,51 +1,100 @@
-"""Keep the metrics table and the daily mart current without rebuilding them."""
+"""Keep the metrics table and the daily mart current without rebuilding them.
+
+A table that follows the raw table records the raw version that it has caught up with. What it lacks
+is then the folders that later versions added, whatever their rows' files, stamps or pickup dates,
+and no earlier raw row is read to find that out.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
-from tripmart.operators.frames import broadcast_if_small, with_matches, without_matches
+from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tripmart.operators.marts import DAILY_MEASURES, daily_from_totals
-from tripmart.operators.metrics import trip_metrics
+from tripmart.operators.metrics import metrics_from_raw
 from tripmart.operators.totals import roll_up, trip_totals
-from tripmart.schemas import LINEAGE
-from tripmart.session import checkpoint
-from tripmart.sources.tables import StoredTable
+from tripmart.sources.tables import StoredTable, Version
 
 # The totals that the merged mart stores beside its published columns, to correct its means.
 CARRIED_TOTALS = ("total_distance", "total_tips")
 
+# The entry of a table's progress that says how far it has followed the raw table.
+RAW_VERSION = "raw_version"
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """The ``missing`` part of the raw version ``source``, to be added to ``base`` of ``table``."""
+
+    table: StoredTable
+    base: Version
+    raw: StoredTable
+    source: Version
+    missing: Version
+    rules: CleaningRules
+    run_no: int
+
+    @property
+    def rows(self) -> DataFrame:
+        """The raw rows that the table lacks."""
+        return self.raw.read(self.missing)
+
+    @property
+    def all_rows(self) -> DataFrame:
+        """The raw rows that the table will have caught up with."""
+        return self.raw.read(self.source)
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table's rows are right as they are."""
+        return bool(self.base.progress) and not self.missing.folders()
+
+    @property
+    def progress(self) -> dict:
+        """What to publish together with the new rows."""
+        rules = self.rules.as_record()
+        return {RAW_VERSION: self.source.number, "rules": rules, "run_no": self.run_no}
+
+
+def find_backlog(
+    table: StoredTable, raw: StoredTable, rules: CleaningRules = DEFAULT_RULES
+) -> Backlog:
+    """What ``table`` lacks of ``raw``.
+
+    Where adding would be wrong, that is everything and the base is empty: after a reset of the raw
+    table, a change of the rules, or a write by another job.
+    """
+    base, source = table.current(), raw.current()
+    run_no, missing = base.progress.get("run_no", 0) + 1, None
+    if base.progress.get("rules") == rules.as_record():
+        missing = source.added_after(base.progress[RAW_VERSION])
+    if missing is None:
+        base, missing = base.emptied(), source
+    return Backlog(table, base, raw, source, missing, rules, run_no)
+
 
 def append_new_loads(
-    table: StoredTable, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    table: StoredTable, raw: StoredTable, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Append the trip metrics of the loads in ``raw`` that ``table`` lacks, and return the table.
+    """Append the trip metrics of the rows in ``raw`` that ``table`` lacks, and return the table."""
+    return append_metrics(find_backlog(table, raw, rules))
 
-    A load is a ``loaded_at`` together with its file. The set of processed loads is kept, not just
-    the latest time, so a null stamp or a second file with the same stamp is not missed. Each row
-    gets the ``run_no`` that appended it. Pickup dates play no part: late trips are simply added.
 
-    Where appending would be wrong, the table is rebuilt instead: after a reset of the raw table, a
-    change of the rules, or a write by another job.
-    """
-    base, ledger = table.current(), StoredTable(table.spark, f"{table.location}/processed_loads")
-    run_no = base.progress.get("run_no", 0) + 1
-    # The new ledger counts only once the table names it, so a stop in between changes nothing.
-    loads = ledger.replace(raw.select(*LINEAGE.names).distinct())
-    progress = {"run_no": run_no, "rules": rules.predicate(), "ledger": ledger.current().number}
-
-    def metrics_of(rows: DataFrame) -> DataFrame:
-        return trip_metrics(clean_trips(rows, rules)).withColumn("run_no", F.lit(run_no))
-
-    if base.progress.get("rules") != progress["rules"]:
-        return table.replace(metrics_of(raw), base, progress)
-    processed = ledger.read(ledger.version(base.progress["ledger"]))
-    if not without_matches(processed, loads, LINEAGE.names).isEmpty():
-        return table.replace(metrics_of(raw), base, progress)
-    new = checkpoint(without_matches(loads, processed, LINEAGE.names))
-    if new.isEmpty():
+def append_metrics(backlog: Backlog, **notes) -> DataFrame:
+    """Append a backlog's metrics, each with the ``run_no``, and keep ``notes`` in the progress."""
+    table, base, progress = backlog.table, backlog.base, backlog.progress | notes
+    if backlog.is_empty:
         return table.read(table.record(base, progress))
-    return table.read(table.append(metrics_of(_rows_of_loads(raw, new)), base, progress))
+    rows = metrics_from_raw(backlog.rows, backlog.rules).withColumn("run_no", F.lit(backlog.run_no))
+    return table.read(table.append(rows, base, progress))
+
+
+def merge_days(backlog: Backlog) -> None:
+    """Add a backlog to the daily mart, like a batch of ``merge_daily_summary``."""
+    metrics = metrics_from_raw(backlog.rows, backlog.rules)
+    _merge(backlog.table, backlog.base, metrics, backlog.run_no, backlog.progress)
 
 
 def merge_daily_summary(
@@ -61,19 +110,16 @@ def merge_daily_summary(
         raise ValueError(f"{table.location} was rebuilt, so adding batches would double trips.")
     if base.has_batch(batch_no):
         return False
-    totals = trip_totals(clean_trips(raw_batch, rules), "trip_date", only=DAILY_MEASURES)
-    totals = totals.withColumn("last_batch", F.lit(batch_no))
-    if base.number:
-        both = totals.unionByName(table.read(base).select(*totals.columns))
-        totals = roll_up(both, "trip_date", also=[F.max("last_batch").alias("last_batch")])
-    mart = daily_from_totals(totals, "last_batch", *CARRIED_TOTALS)
-    table.replace(mart, base, {"batch": batch_no})
+    _merge(table, base, metrics_from_raw(raw_batch, rules), batch_no, {"batch": batch_no})
     return True
 
 
-def _rows_of_loads(raw: DataFrame, loads: DataFrame) -> DataFrame:
-    """The range of file names reaches the scan, which then skips the row groups of older files."""
-    source_file = F.col("source_file")
-    first, last = loads.agg(F.min(source_file), F.max(source_file)).first()
-    nearby = raw.where(source_file.between(first, last) | source_file.isNull())
-    return with_matches(nearby, broadcast_if_small(loads), LINEAGE.names)
+def _merge(
+    table: StoredTable, base: Version, metrics: DataFrame, batch_no: int, progress: Mapping
+) -> None:
+    totals = trip_totals(metrics, "trip_date", only=DAILY_MEASURES)
+    totals = totals.withColumn("last_batch", F.lit(batch_no))
+    if base.folders():
+        both = totals.unionByName(table.read(base).select(*totals.columns))
+        totals = roll_up(both, "trip_date", also=[F.max("last_batch").alias("last_batch")])
+    table.replace(daily_from_totals(totals, "last_batch", *CARRIED_TOTALS), base, progress)

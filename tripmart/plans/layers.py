@@ -1,5 +1,6 @@
 """The seven layers from raw rows to marts: where each lives and what it is built from."""
 
+import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -7,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import money
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips, clean_trips_view
+from tripmart.operators.cleaning import (
+    DEFAULT_RULES,
+    CleaningRules,
+    clean_trips,
+    clean_trips_view,
+    rejected_trips,
+)
 from tripmart.operators.frames import union_all
 from tripmart.operators.marts import all_marts
-from tripmart.operators.metrics import trip_metrics
+from tripmart.operators.metrics import metrics_from_raw
+from tripmart.sources.files import Folder
 from tripmart.sources.raw import RawTable
 from tripmart.sources.warehouse import Warehouse
 
@@ -41,19 +49,17 @@ REJECTED_TRIPS = "quarantine.rejected_trips"
 DEV_SAMPLE = "sandbox.dev_sample"
 
 
-def open_warehouse(
-    spark: SparkSession, root: str, prefix: str = "trips", rules: CleaningRules = DEFAULT_RULES
-) -> Warehouse:
+def open_warehouse(spark: SparkSession, root: str, prefix: str = "trips") -> Warehouse:
     """The warehouse in ``root``, set up if it is new and entered in this session's catalog.
 
-    No rows change. ``rules`` define the staging view if the catalog doesn't have one yet.
+    No rows change, and the staging view has the rules with which it was last published.
     """
     warehouse = Warehouse(spark, root, prefix)
     warehouse.register_tables()
     if not warehouse.has(LAYERS["raw"].address):
         raw_table(warehouse)
     if not warehouse.has(LAYERS["staging"].address):
-        publish_staging(warehouse, rules)
+        publish_staging(warehouse)
     return warehouse
 
 
@@ -68,19 +74,41 @@ def raw_table(warehouse: Warehouse) -> RawTable:
     return RawTable(warehouse.table(LAYERS["raw"].address))
 
 
-def publish_staging(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Publish the clean trips as a view that follows the raw table, and return its rows."""
+def stored_rules(warehouse: Warehouse) -> CleaningRules:
+    """The cleaning rules in force: those that staging was last given, or else the defaults."""
+    folder = _rules_folder(warehouse)
+    if latest := folder.last_name("*.json"):
+        return CleaningRules.from_record(json.loads(folder.read_text(latest)))
+    return DEFAULT_RULES
+
+
+def publish_staging(warehouse: Warehouse, rules: CleaningRules | None = None) -> DataFrame:
+    """Publish the clean trips as a view that follows the raw table, and return its rows.
+
+    Given ``rules`` are stored with the warehouse, and hold until others are given.
+    """
+    in_force = stored_rules(warehouse)
+    rules = rules or in_force
+    if rules != in_force:
+        folder = _rules_folder(warehouse)
+        name = f"{len(folder.names('*.json')) + 1:06d}.json"
+        folder.create_text(name, json.dumps(rules.as_record()))
     raw, staging = LAYERS["raw"].address, LAYERS["staging"].address
     warehouse.publish_view(staging, clean_trips_view(warehouse.catalog_name(raw), rules))
     return warehouse.read(staging)
 
 
+def publish_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Publish the raw rows that the rules in force drop, and return them as stored."""
+    rejected = rejected_trips(warehouse.read(LAYERS["raw"].address), stored_rules(warehouse))
+    return warehouse.publish_table(REJECTED_TRIPS, rejected)
+
+
 def derive_layers(
     raw: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Every layer as it would be built from ``raw``, without publishing any."""
-    staging = clean_trips(raw, rules)
-    metrics = trip_metrics(staging)
+    staging, metrics = clean_trips(raw, rules), metrics_from_raw(raw, rules)
     marts = all_marts(metrics, zones)
     return {"raw": raw, "lookup": zones, "staging": staging, "metrics": metrics, **marts._asdict()}
 
@@ -104,3 +132,7 @@ def layer_sizes(layers: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return union_all(map(size, layers))
+
+
+def _rules_folder(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.location(LAYERS['staging'].address)}/rules")

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tripmart.functions.sql import present
 from tripmart.operators import monitoring_views as views
 from tripmart.operators.frames import union_all
-from tripmart.plans.layers import LAYERS
+from tripmart.plans.layers import LAYERS, stored_rules
 from tripmart.session import in_parallel
 from tripmart.sources.dataset import table_relation
 from tripmart.sources.warehouse import Warehouse
 
 MONITORING_LAYER = "monitoring"
 
+# The view under ``load_freshness`` that counts the stored layers. It needs none of the logs.
+LAYER_ROWS = f"{MONITORING_LAYER}.layer_rows"
+
 # The input table behind each source that the views name.
 _LOGS = {
     "metering": "warehouse_metering",
@@ -22,21 +25,30 @@ _LOGS = {
     "storage": "storage_usage",
     "table_metadata": "table_metadata",
 }
-_COUNTED_LAYERS = ("metrics", "daily", "zone", "hourly")
+
+
+def publish_layer_rows(warehouse: Warehouse) -> None:
+    """Publish ``LAYER_ROWS`` over the layers that exist. From then on, builds enter new ones."""
+    names = _catalog_names(warehouse)
+    built = [name for name in views.COUNTED_LAYERS if warehouse.has(LAYERS[name].address)]
+    warehouse.publish_view(LAYER_ROWS, views.stored_layer_sizes(built).format(**names))
 
 
 def publish_monitoring(
-    warehouse: Warehouse, logs_dir: str, as_of: datetime | None = None
+    warehouse: Warehouse, logs_dir: str, as_of: datetime | None = None, implied_sizes: bool = False
 ) -> list[str]:
     """Publish or replace the views over the logs in ``logs_dir``, and return their names.
 
     The views store nothing: each read sees the logs as they are then and, unless ``as_of`` is
-    given, the time of that read. Freshness counts the warehouse's layers if they have been built,
-    and otherwise what its raw table would put in them.
+    given, the time of that read. Freshness counts the stored layers, with null for one that was
+    never built. With ``implied_sizes`` it shows instead what the raw table would put in them.
     """
     now = present(as_of)
-    is_built = all(warehouse.has(LAYERS[name].address) for name in _COUNTED_LAYERS)
-    layer_sizes = views.STORED_LAYER_SIZES if is_built else views.implied_layer_sizes()
+    if implied_sizes:
+        layer_sizes = views.implied_layer_sizes(stored_rules(warehouse))
+    else:
+        publish_layer_rows(warehouse)
+        layer_sizes = f"SELECT * FROM {warehouse.catalog_name(LAYER_ROWS)}"
     bodies = {
         "credits_daily": views.credits_daily(now),
         "cost_month": views.cost_month(now),
@@ -46,7 +58,7 @@ def publish_monitoring(
         "storage_recent": views.storage_recent(now),
         "load_freshness": views.load_freshness(now, layer_sizes),
     }
-    sources = {name: warehouse.catalog_name(layer.address) for name, layer in LAYERS.items()}
+    sources = _catalog_names(warehouse)
     for source, table in _LOGS.items():
         sources[source] = table_relation(warehouse.spark, logs_dir, table)
 
@@ -64,3 +76,7 @@ def view_sizes(warehouse: Warehouse, names: list[str]) -> DataFrame:
         return rows.agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
 
     return union_all(in_parallel(warehouse.spark, size, names).values())
+
+
+def _catalog_names(warehouse: Warehouse) -> dict[str, str]:
+    return {name: warehouse.catalog_name(layer.address) for name, layer in LAYERS.items()}

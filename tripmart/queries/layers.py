@@ -10,7 +10,6 @@ from tripmart.plans.layers import (
     FACT_TRIPS,
     LAYERS,
     REJECTED_TRIPS,
-    layer_sizes,
     publish_staging,
     raw_table,
 )
@@ -34,8 +33,8 @@ def ingest_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging, metrics and the marts without gates, and show that their totals agree."""
     warehouse = inputs.warehouse_over_raw(spark, data_dir)
-    built = build.build_layers(warehouse, inputs.zones(spark, data_dir), suite={}).layers
-    return layer_sizes({name: rows for name, rows in built.items() if LAYERS[name].depends_on})
+    sizes = build.build_layers(warehouse, inputs.zones(spark, data_dir), suite={}).sizes()
+    return sizes.where(sizes.layer.isin([name for name in LAYERS if LAYERS[name].depends_on]))
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,12 @@ AS_OF = datetime(2026, 2, 20, 12)
 
 
 def monitoring_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Publish the seven monitoring views, and count the rows read through each."""
+    """Publish the seven monitoring views, and count the rows read through each.
+
+    The folder holds no built layers, so freshness shows the sizes that its raw trips imply.
+    """
     warehouse = inputs.warehouse_over_raw(spark, data_dir)
-    return view_sizes(warehouse, publish_monitoring(warehouse, data_dir, as_of))
+    return view_sizes(warehouse, publish_monitoring(warehouse, data_dir, as_of, implied_sizes=True))
 
 
 def credits_daily(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
