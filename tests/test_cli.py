@@ -99,3 +99,29 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     main(["queries"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert {name for name, _ in lines} == set(all_queries())
+
+
+def test_streaming_after_each_load_gives_the_daily_mart_of_a_build(command, landing, zones_csv):
+    for month in ("2024-05", "2024-06"):
+        write(landing / f"tripdata_{month}.parquet", [trip(), trip(f"{month}-01", tip_amount=1)])
+        command("load", "--landing", landing)
+        command("stream", "daily_summary")
+    command("build", "--zones", zones_csv)
+    columns = "trip_date, trip_count, avg_distance, total_revenue, avg_revenue_per_trip, avg_tip"
+    streamed, built = (
+        command("sql", f"SELECT {columns} FROM trips_{layer}.daily_summary ORDER BY 1")[1]
+        for layer in ("live", "final")
+    )
+    assert "|2024-05-06|2|" in built and streamed == built
+
+
+def test_options_of_a_build_hold_for_later_refreshes(command, landing, zones_csv):
+    inputs = ("--landing", landing, "--zones", zones_csv)
+    rows = [trip(), trip(seconds=10), trip("2026-06-01")]
+    write(landing / "tripdata_2024-05.parquet", rows)
+    options = ("--period", "2024-01-01", "2027-01-01", "--max-mph", "100")
+    assert "|metrics|pass|2|24.00|" in command("run", *inputs, *options)[1]
+    write(landing / "tripdata_2024-06.parquet", rows)
+    assert "|6|4|2|1|2|" in command("refresh", *inputs)[1]
+    assert "|metrics|warn|6|72.00|" in command("run", *inputs, "--max-mph", "0")[1]
+    assert command("upkeep", "--keep", "1") == command("unused") == (0, "")

@@ -10,9 +10,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.building import ZONES, at, logged_query, metered_hour, metrics_of, trip, write, zones
+from tests.building import (
+    ZONES,
+    at,
+    frame,
+    logged_query,
+    metered_hour,
+    metrics_of,
+    trip,
+    write,
+    zones,
+)
 from tests.comparing import ROUNDED_MEANS, assert_same_rows, run_sql, tuples
+from tests.measuring import counting_reads
 from tests.stopping import stop_after_publishing, stop_before_publishing
+from tripmart.plans.layers import LAYERS, raw_table
 from tripmart.queries.expected import expected_sql
 from tripmart.sources.dataset import TABLES, stream_table
 from tripmart.sources.tables import StoredTable
@@ -154,3 +166,44 @@ def test_a_running_stream_rewrites_only_the_months_that_change(spark, tmp_path,
     after = table.current().parts
     assert [month for month in before if before[month] != after[month]] == ["2024-01"]
     assert sorted(tuples(table.read(), "trip_count")) == [(1,), (2,)]
+
+
+def test_late_copies_are_compared_only_with_the_stored_trips_of_their_days(spark, table):
+    months = [f"{year}-{month:02}" for year in (2024, 2025) for month in range(1, 13)]
+    days = [f"{month}-{day}" for month in months for day in ("01", "02")]
+    stored = [trip(day, seconds) for day in days for seconds in range(60, 80)]
+    trips.append_unseen(frame(spark, stored), table, table.current(), {})
+    late = frame(spark, [stored[0], trip("2025-07-02", 90), trip("2025-07-03")])
+    with counting_reads(spark) as reads:
+        trips.append_unseen(late, table, table.current(), {})
+    # Two days of 20 trips are read for their keys, and once more for the rows whose key matches.
+    assert reads.rows // 20 == 2 * 2
+    assert table.read().count() == len(stored) + 2
+
+
+@pytest.mark.parametrize("name", [job for job, rows in jobs.SOURCES.items() if rows == "raw_trips"])
+def test_a_job_follows_loads_and_resets_of_the_raw_table(spark, warehouse, tmp_path, name):
+    rows, raw = awkward.raw_trips(), raw_table(warehouse)
+    write(tmp_path / "raw_trips.parquet", rows, TABLES["raw_trips"])
+    write(tmp_path / "taxi_zones.parquet", ZONES, TABLES["taxi_zones"])
+    warehouse.publish_table(LAYERS["lookup"].address, zones(spark))
+
+    raw.insert(frame(spark, [trip("2025-03-03", extra=77)]))
+    assert jobs.follow_raw_table(warehouse, name).drain().count() == 1
+    raw.reset()
+    for half in (rows[::2], rows[1::2]):
+        raw.insert(frame(spark, half))
+        stored = jobs.follow_raw_table(warehouse, name).drain()
+    sql = "stream_drop_duplicates" if name == "distinct_trips" else f"stream_{name}"
+    expected = run_sql(tmp_path, expected_sql(sql))
+    assert_same_rows(stored.select(expected.column_names), expected, ROUNDED_MEANS.get(sql, ()))
+
+
+def test_a_running_job_picks_up_a_later_load(spark, warehouse):
+    running = jobs.follow_raw_table(warehouse, "trip_metrics", "1 second")
+    try:
+        raw_table(warehouse).insert(frame(spark, [trip()]))
+        running.query.processAllAvailable()
+    finally:
+        running.query.stop()
+    assert running.table.read().count() == 1

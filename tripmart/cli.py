@@ -4,27 +4,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import __doc__ as description
 from tripmart.operators.checks import ERROR, PASS, DataCheckError, run_checks
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, rejected_trips
+from tripmart.operators.cleaning import CleaningRules
 from tripmart.operators.marts import fact_trips
 from tripmart.operators.profiling import load_control
 from tripmart.operators.sampling import dev_sample
-from tripmart.plans.build import BuildResult, build_layers, full_run
+from tripmart.plans import build as building
+from tripmart.plans import upkeep as tidying
 from tripmart.plans.layers import (
     DEV_SAMPLE,
     FACT_TRIPS,
     LAYERS,
-    REJECTED_TRIPS,
     open_warehouse,
+    publish_quarantine,
     published_layers,
     raw_table,
+    stored_rules,
 )
-from tripmart.plans.monitor import MONITORING_LAYER, publish_monitoring
+from tripmart.plans.monitor import LAYER_ROWS, MONITORING_LAYER, publish_monitoring
 from tripmart.plans.profile import profile_months
 from tripmart.plans.report import write_report
 from tripmart.plans.suite import SUITE
@@ -32,7 +35,7 @@ from tripmart.queries.catalog import all_queries
 from tripmart.session import build_session, checkpoint
 from tripmart.sources.lookup import load_lookup, read_lookup_csv
 from tripmart.sources.warehouse import Warehouse
-from tripmart.streaming.jobs import SOURCES, start_job
+from tripmart.streaming.jobs import SOURCES, follow_raw_table, start_job
 
 logger = logging.getLogger(__name__)
 
@@ -42,8 +45,16 @@ Arguments = argparse.Namespace
 def run(args: Arguments) -> None:
     """Load the new landed files, then rebuild and check every layer."""
     warehouse = _warehouse(args)
-    zones = read_lookup_csv(warehouse.spark, args.zones)
-    _conclude(args, full_run(warehouse, args.landing, zones, SUITE, _rules(args), args.incremental))
+    zones, rules = read_lookup_csv(warehouse.spark, args.zones), _rules(args, warehouse)
+    result = building.full_run(warehouse, args.landing, zones, SUITE, rules, args.incremental)
+    _conclude(args, result.summary(), result)
+
+
+def refresh(args: Arguments) -> None:
+    """Load and build only what is new, then show how many rows each layer really holds."""
+    warehouse = _warehouse(args)
+    result = building.refresh(warehouse, args.landing, read_lookup_csv(warehouse.spark, args.zones))
+    _conclude(args, warehouse.read(LAYER_ROWS), result)
 
 
 def load(args: Arguments) -> None:
@@ -66,8 +77,9 @@ def reset(args: Arguments) -> None:
 def build(args: Arguments) -> None:
     """Rebuild and check every layer from the raw table as it is."""
     warehouse = _warehouse(args)
-    zones = read_lookup_csv(warehouse.spark, args.zones)
-    _conclude(args, build_layers(warehouse, zones, SUITE, _rules(args), args.incremental))
+    zones, rules = read_lookup_csv(warehouse.spark, args.zones), _rules(args, warehouse)
+    result = building.build_layers(warehouse, zones, SUITE, rules, args.incremental)
+    _conclude(args, result.summary(), result)
 
 
 def check(args: Arguments) -> None:
@@ -96,16 +108,14 @@ def facts(args: Arguments) -> None:
 
 def quarantine(args: Arguments) -> None:
     """Publish the raw rows that cleaning drops, and count them by the rules that they break."""
-    warehouse = _warehouse(args)
-    rejected = rejected_trips(warehouse.read(LAYERS["raw"].address), _rules(args))
-    _show(args, warehouse.publish_table(REJECTED_TRIPS, rejected).groupBy("reasons").count())
+    _show(args, publish_quarantine(_warehouse(args)).groupBy("reasons").count())
 
 
 def sample(args: Arguments) -> None:
     """Publish a repeatable sample of raw rows to develop on."""
     warehouse = _warehouse(args)
-    drawn = dev_sample(warehouse.read(LAYERS["raw"].address), args.fraction, _rules(args))
-    warehouse.publish_table(DEV_SAMPLE, drawn)
+    raw = warehouse.read(LAYERS["raw"].address)
+    warehouse.publish_table(DEV_SAMPLE, dev_sample(raw, args.fraction, stored_rules(warehouse)))
 
 
 def profile(args: Arguments) -> None:
@@ -123,8 +133,11 @@ def monitor(args: Arguments) -> None:
 
 
 def stream(args: Arguments) -> None:
-    """Keep a table of the live layer current from an input table that grows."""
-    start_job(_warehouse(args), args.job, args.data, args.interval, _rules(args)).drain()
+    """Keep a table of the live layer current from the raw table, or from a table in --data."""
+    if args.data:
+        start_job(_warehouse(args), args.job, args.data, args.interval).drain()
+    else:
+        follow_raw_table(_warehouse(args), args.job, args.interval).drain()
 
 
 def sql(args: Arguments) -> None:
@@ -139,6 +152,12 @@ def unused(args: Arguments) -> None:
             print(folder)
 
 
+def upkeep(args: Arguments) -> None:
+    """Merge small files, expire old versions, and list the folders that may then be removed."""
+    for folder in tidying.upkeep(_warehouse(args), args.keep):
+        print(folder)
+
+
 def query(args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables."""
     rows = all_queries()[args.name](_session(args), args.data)
@@ -160,10 +179,14 @@ _OPTIONS = {
     "--period": {
         "nargs": 2,
         "type": datetime.fromisoformat,
-        "default": (DEFAULT_RULES.period_start, DEFAULT_RULES.period_end),
         "metavar": ("FROM", "BEFORE"),
-        "help": "pickup times that cleaning accepts (default: 2024 and 2025)",
+        "help": "from now on, clean to these pickup times (at first: 2024 and 2025)",
+    },
+    "--max-mph": {
+        "type": float,
+        "help": "from now on, drop faster trips from the metrics; 0 turns that off, as at first",
     },
+    "--keep": {"type": int, "default": tidying.KEPT_VERSIONS, "help": "versions to keep per table"},
     "--landing": {"required": True, "help": "folder of monthly trip files"},
     "--zones": {"required": True, "help": "CSV file of the zone lookup"},
     "--incremental": {"action": "store_true", "help": "add only new loads to the metrics table"},
@@ -171,7 +194,7 @@ _OPTIONS = {
     "--months": {"required": True, "nargs": "+", "metavar": "YYYY-MM"},
     "--logs": {"required": True, "help": "folder of the usage logs"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time taken as the present"},
-    "--data": {"required": True, "help": "folder of input tables"},
+    "--data": {"help": "folder of input tables"},
     "--output": {"help": "new folder to write the whole result to, as Parquet"},
     "--interval": {"help": "such as '1 minute'; without it the job ends once it has caught up"},
     "statement": {},
@@ -179,14 +202,16 @@ _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "name"},
 }
 
-_WAREHOUSE = ("--warehouse", "--prefix", "--period")
+_WAREHOUSE = ("--warehouse", "--prefix")
+_BUILD = (*_WAREHOUSE, "--zones", "--incremental", "--period", "--max-mph")
 
 _COMMANDS = {
-    run: (*_WAREHOUSE, "--landing", "--zones", "--incremental"),
+    run: (*_BUILD, "--landing"),
+    refresh: (*_WAREHOUSE, "--landing", "--zones"),
     load: (*_WAREHOUSE, "--landing"),
     lookup: (*_WAREHOUSE, "--zones"),
     reset: _WAREHOUSE,
-    build: (*_WAREHOUSE, "--zones", "--incremental"),
+    build: _BUILD,
     check: _WAREHOUSE,
     report: _WAREHOUSE,
     facts: _WAREHOUSE,
@@ -197,6 +222,7 @@ _COMMANDS = {
     stream: (*_WAREHOUSE, "job", "--data", "--interval"),
     sql: (*_WAREHOUSE, "statement"),
     unused: _WAREHOUSE,
+    upkeep: (*_WAREHOUSE, "--keep"),
     query: ("name", "--data", "--output"),
     queries: (),
 }
@@ -228,7 +254,8 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__, help=summary, description=summary)
         own.set_defaults(command=command)
         for option in options:
-            own.add_argument(option, **_OPTIONS[option])
+            needed = {"required": True} if (command, option) == (query, "--data") else {}
+            own.add_argument(option, **_OPTIONS[option], **needed)
     return parser
 
 
@@ -240,19 +267,22 @@ def _session(args: Arguments) -> SparkSession:
     return build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
 
 
-def _rules(args: Arguments) -> CleaningRules:
-    start, end = args.period
-    return CleaningRules(period_start=start, period_end=end)
+def _rules(args: Arguments, warehouse: Warehouse) -> CleaningRules:
+    """The rules in force, changed only where an option says so."""
+    rules = stored_rules(warehouse)
+    if args.period:
+        rules = replace(rules, period_start=args.period[0], period_end=args.period[1])
+    return rules if args.max_mph is None else replace(rules, max_mph=args.max_mph or None)
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    return open_warehouse(_session(args), args.warehouse, args.prefix, _rules(args))
+    return open_warehouse(_session(args), args.warehouse, args.prefix)
 
 
 def _show(args: Arguments, rows: DataFrame) -> None:
     rows.show(args.rows, truncate=60)
 
 
-def _conclude(args: Arguments, result: BuildResult) -> None:
-    _show(args, result.summary())
+def _conclude(args: Arguments, outcome: DataFrame, result: building.BuildResult) -> None:
+    _show(args, outcome)
     result.raise_on_error()

@@ -1,9 +1,10 @@
-"""The streaming jobs by name, reading a folder of input tables and writing to a warehouse."""
+"""The streaming jobs by name, each of which keeps one table of a warehouse current."""
 
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tripmart.plans.incremental import append_metrics, merge_days
+from tripmart.plans.layers import LAYERS, raw_table, stored_rules
 from tripmart.sources.dataset import read_table, stream_table
 from tripmart.sources.warehouse import Warehouse
-from tripmart.streaming import trips, usage
+from tripmart.streaming import following, trips, usage
 from tripmart.streaming.sinks import RunningStream
 
 LIVE_LAYER = "live"
@@ -20,16 +21,28 @@ SOURCES = {
 }
 
 
+def follow_raw_table(warehouse: Warehouse, name: str, interval: str | None = None) -> RunningStream:
+    """Start or resume keeping ``live.<name>`` current from what is loaded into the warehouse."""
+    if SOURCES[name] != "raw_trips":
+        raise ValueError(f"{name} follows {SOURCES[name]}, which a warehouse does not hold.")
+    catch_up = {
+        "trip_metrics": append_metrics,
+        "daily_summary": merge_days,
+        "zone_hourly_demand": lambda backlog: following.add_zone_hourly_demand(
+            backlog, warehouse.read(LAYERS["lookup"].address)
+        ),
+        "distinct_trips": following.add_distinct_trips,
+    }
+    raw, table = raw_table(warehouse).table, warehouse.table(f"{LIVE_LAYER}.{name}")
+    return following.follow(raw, table, catch_up[name], interval, stored_rules(warehouse))
+
+
 def start_job(
-    warehouse: Warehouse,
-    name: str,
-    data_dir: str,
-    interval: str | None = None,
-    rules: CleaningRules = DEFAULT_RULES,
+    warehouse: Warehouse, name: str, data_dir: str, interval: str | None = None
 ) -> RunningStream:
-    """Start or resume the job that keeps the warehouse's table ``live.<name>`` current."""
+    """Start or resume keeping ``live.<name>`` current from an input table in ``data_dir``."""
     rows = stream_table(warehouse.spark, data_dir, SOURCES[name])
-    table = warehouse.table(f"{LIVE_LAYER}.{name}")
+    table, rules = warehouse.table(f"{LIVE_LAYER}.{name}"), stored_rules(warehouse)
     starts = {
         "trip_metrics": lambda: trips.append_trip_metrics(rows, table, interval, rules),
         "daily_summary": lambda: trips.maintain_daily_summary(rows, table, interval, rules),

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmart.operators.frames import without_matches
@@ -45,14 +45,16 @@ def for_each_batch(
     if table.current().has_batch(0) and not checkpoint.names():
         # Batch numbers would start again, and new rows would be taken for replays.
         raise FileNotFoundError(f"{checkpoint.path} is gone. Stream into a new table instead.")
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    return start(writer, table, checkpoint.path, interval)
+
+
+def start(
+    writer: DataStreamWriter, table: StoredTable, checkpoint: str, interval: str | None
+) -> RunningStream:
+    """Start a stream that runs at an ``interval``, or without one until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint.path)
-        .trigger(**trigger)
-        .start()
-    )
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     return RunningStream(query, table)
 
 

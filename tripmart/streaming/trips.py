@@ -1,19 +1,26 @@
 """Jobs on a stream of raw trips. They share every definition with the batch build."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import clock
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
-from tripmart.operators.frames import without_matches
+from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tripmart.operators.frames import broadcast_if_small, gathered_by, without_matches
 from tripmart.operators.marts import daily_summary
-from tripmart.operators.metrics import trip_metrics
+from tripmart.operators.metrics import metrics_from_raw
 from tripmart.operators.totals import trip_totals
 from tripmart.operators.zones import enrich_zones
-from tripmart.schemas import PICKUP, SOURCE, SOURCE_COLUMNS
-from tripmart.sources.tables import StoredTable
+from tripmart.schemas import PICKUP, SOURCE, SOURCE_COLUMNS, TRIP_KEY
+from tripmart.session import checkpoint
+from tripmart.sources.tables import StoredTable, Version
 from tripmart.streaming import sinks
 
+DEMAND_KEYS = ("hour_start", "pu_location_id")
+
+_DEMAND_MEASURES = ("trip_count", "total_revenue")
+
 
 def append_trip_metrics(
     raw: DataFrame,
@@ -22,7 +29,7 @@ def append_trip_metrics(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> sinks.RunningStream:
     """Clean and enrich trips as they arrive, and write each exactly once. It keeps no state."""
-    return sinks.append_once(trip_metrics(clean_trips(raw, rules)), table, interval)
+    return sinks.append_once(metrics_from_raw(raw, rules), table, interval)
 
 
 def maintain_daily_summary(
@@ -32,7 +39,7 @@ def maintain_daily_summary(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> sinks.RunningStream:
     """Keep the daily mart current. Its state is one row per day of the cleaning period."""
-    days = daily_summary(trip_metrics(clean_trips(raw, rules)))
+    days = daily_summary(metrics_from_raw(raw, rules))
     return sinks.upsert_aggregate(days, table, ["trip_date"], F.year("trip_date"), interval)
 
 
@@ -47,10 +54,23 @@ def maintain_zone_hourly_demand(
 
     Its state is at most one row per zone and hour of the cleaning period, however many trips come.
     """
-    keys, measures = ("hour_start", "pu_location_id"), ("trip_count", "total_revenue")
-    totals = trip_totals(clean_trips(raw, rules), *keys, only=measures)
-    demand = enrich_zones(totals, zones).select(*keys, "borough", "zone", *measures)
-    return sinks.upsert_aggregate(demand, table, keys, clock.year_month("hour_start"), interval)
+    demand = named_demand(demand_totals(raw, rules), zones)
+    return sinks.upsert_aggregate(demand, table, DEMAND_KEYS, demand_month(), interval)
+
+
+def demand_totals(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Trips and revenue per pickup zone and clock hour."""
+    return trip_totals(metrics_from_raw(raw, rules), *DEMAND_KEYS, only=_DEMAND_MEASURES)
+
+
+def named_demand(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    """``demand_totals`` with the names of the zones."""
+    return enrich_zones(totals, zones).select(*DEMAND_KEYS, "borough", "zone", *_DEMAND_MEASURES)
+
+
+def demand_month() -> Column:
+    """The part of the demand table that a row is stored in."""
+    return clock.year_month("hour_start")
 
 
 def append_distinct_trips(
@@ -59,20 +79,30 @@ def append_distinct_trips(
     """Store each distinct raw trip once, however late and in whichever file it is sent again.
 
     The stored table is itself the memory of what was seen. A state store would have to hold a
-    second copy of every trip for ever, and would send all copies of a trip to one task. Copies
-    share their pickup, so a batch is compared only with the months of the year that it touches.
+    second copy of every trip for ever, and would send all copies of a trip to one task.
     """
-    part = F.zeroifnull(F.month(PICKUP))
 
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         base = table.current()
-        if base.has_batch(batch_id):
-            return
-        unseen = batch.distinct()
-        if base.parts:
-            seen = table.read(base, sinks.rows_per_part(batch, part))
-            unseen = without_matches(unseen, seen, SOURCE_COLUMNS)
-        table.append(unseen, base, {"batch": batch_id}, part)
-
-    trips = raw.select(*SOURCE_COLUMNS)
-    return sinks.for_each_batch(trips, append_unseen, table, SOURCE, interval)
+        if not base.has_batch(batch_id):
+            append_unseen(batch, table, base, {"batch": batch_id})
+
+    return sinks.for_each_batch(raw.select(*SOURCE_COLUMNS), append, table, SOURCE, interval)
+
+
+def append_unseen(raw: DataFrame, table: StoredTable, base: Version, progress: Mapping) -> None:
+    """Append the distinct trips of a batch that ``base`` lacks.
+
+    Copies share their pickup, so the table is stored by pickup date and only the batch's own days
+    are read. Of those, just a hash of each trip's key is shuffled. Whole rows are compared where
+    the hashes match.
+    """
+    day = F.coalesce(clock.date_of(PICKUP).cast("string"), F.lit("undated"))
+    unseen = raw.select(*SOURCE_COLUMNS).distinct()
+    days = sinks.rows_per_part(raw, day) if base.parts else {}
+    if base.folders(days):
+        seen, key_hash = table.read(base, days), F.xxhash64(*TRIP_KEY).alias("key_hash")
+        shared = checkpoint(seen.select(key_hash).intersect(raw.select(key_hash).distinct()))
+        suspects = seen.select("*", key_hash).join(broadcast_if_small(shared), "key_hash", "semi")
+        unseen = without_matches(unseen, suspects, SOURCE_COLUMNS)
+    table.append(gathered_by(unseen, day), base, progress, day)
