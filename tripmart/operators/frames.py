@@ -43,11 +43,6 @@ def ranked(frame: DataFrame, *order: ColumnOrName, top: int | None = None) -> Da
     return frame.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def with_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is among ``others``, null being equal to null."""
-    return rows.alias("own").join(others.alias("other"), _same_key(keys), "left_semi")
-
-
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not among ``others``, null being equal to null."""
     return rows.alias("own").join(others.alias("other"), _same_key(keys), "left_anti")
