@@ -34,7 +34,7 @@ ODD_TEXTS = [
     "x",
     "Two WORDS",
     "ÉCOLE école İstanbul ΟΔΟΣ straße 12,345.6",
-    "no break em\x1fspace\x85 nul\0byte é ́e",
+    "no\u00a0break\u2003em\x1fspace\x85 nul\0byte e\u0301 \u0301e",
     "it's  they'll\n\n\n  <|endoftext|> 🚕🚕 漢字かな",
     "again " * 300,
     "z" * 3000,

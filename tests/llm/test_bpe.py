@@ -42,7 +42,7 @@ def test_any_text_gets_the_ids_of_tiktoken(vocabulary, expected_ids, texts):
 
 
 def test_every_kind_of_white_space_splits_as_in_tiktoken(vocabulary, expected_ids):
-    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["᠎", "​"]
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", "\u200b"]
     texts = [f"a{space}{space}b {space}! {space}" for space in spaces]
     assert bpe.encode_texts(pa.array(texts), vocabulary).to_pylist() == [*map(expected_ids, texts)]
 

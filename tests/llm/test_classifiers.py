@@ -60,7 +60,8 @@ def test_unseen_insults_are_dropped_and_prose_is_kept(spark, toxicity_model):
 
 def test_shards_that_are_averaged_still_learn(spark, monkeypatch):
     monkeypatch.setattr(quality, "_SHARD_BYTES", 50_000)
-    model = quality.fit_quality(*examples(spark, junk, 0, range(300)), quality.Settings(buckets=4096))
+    docs, marks = examples(spark, junk, 0, range(300))
+    model = quality.fit_quality(docs, marks, quality.Settings(buckets=4096))
     scores = model.scores(pa.array([junk(1000), junk(1001), prose(80, 1002)]))
     assert list(scores >= quality.THRESHOLD) == [False, False, True]
 
@@ -149,7 +150,8 @@ def test_calibration_recovers_the_curve_behind_the_labels():
 
 def test_odd_rows_all_get_a_probability(spark, quality_model, toxicity_model):
     docs = with_clashes(documents(spark, ODD_ROWS), "score", "evidence")
-    for score, model in ((quality.score_quality, quality_model), (toxicity.score_toxicity, toxicity_model)):
+    models = {quality.score_quality: quality_model, toxicity.score_toxicity: toxicity_model}
+    for score, model in models.items():
         found = tuples(score(docs, model), "doc_id", "text", "score")
         assert in_order(row[:2] for row in found) == in_order(ODD_ROWS)
         assert all(0 < value < 1 for *_, value in found)

@@ -21,6 +21,10 @@ def benchmark(spark, *texts):
     return documents(spark, enumerate(texts)).withColumnRenamed("doc_id", "item_id")
 
 
+def report_on(spark, texts, *items):
+    return contamination_report(documents(spark, enumerate(texts)), benchmark(spark, *items))
+
+
 def by_brute_force(own: list[str], item: list[str], item_id: int) -> list[tuple]:
     found = []
     for shift in range(-len(item), len(own)):
@@ -52,8 +56,8 @@ def test_overlaps_equal_those_of_a_brute_force_search(spark, monkeypatch, broadc
 
 def test_any_two_substitutions_are_tolerated_but_no_three(spark):
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = [" ".join("x" if at in changed else ITEM[at] for at in range(13)) for changed in changes]
-    report = contamination_report(documents(spark, enumerate(texts)), benchmark(spark, " ".join(ITEM)))
+    texts = [" ".join("x" if at in own else ITEM[at] for at in range(13)) for own in changes]
+    report = report_on(spark, texts, " ".join(ITEM))
     expected = {number: len(changed) == 2 for number, changed in enumerate(changes)}
     assert by_key(report, "doc_id", "contaminated") == expected
 
@@ -61,7 +65,7 @@ def test_any_two_substitutions_are_tolerated_but_no_three(spark):
 def test_a_short_item_must_occur_whole_and_a_tiny_one_proves_nothing(spark):
     short = "one two three four five six seven eight nine"
     texts = [f"So: {short.upper()}!", short.replace("nine", "ten"), "yes or no"]
-    report = contamination_report(documents(spark, enumerate(texts)), benchmark(spark, short, texts[2]))
+    report = report_on(spark, texts, short, texts[2])
     assert by_key(report, "doc_id", "matched_tokens") == {0: 9, 1: 0, 2: 0}
 
 
@@ -69,7 +73,8 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     leak = ", ".join(ITEM)
     leaking = [(21, leak), (None, leak), (40, leak), (40, leak), (41, f"{LONG_TEXT} {leak}")]
     docs = with_clashes(documents(spark, ODD_ROWS + leaking), "tokens", "item_id", "overlaps")
-    items = documents(spark, [(None, leak), (None, leak), (1, None), (2, "")]).toDF("item_id", "text")
+    items = documents(spark, [(None, leak), (None, leak), (1, None), (2, "")])
+    items = items.withColumnRenamed("doc_id", "item_id")
     report = contamination_report(docs, with_clashes(items, "doc_id"))
     assert in_order(report.selectExpr("doc_id", "size(overlaps)").collect()) == in_order(
         (doc_id, int((doc_id, text) in leaking)) for doc_id, text in ODD_ROWS + leaking
@@ -93,7 +98,7 @@ def test_no_step_runs_python(spark, monkeypatch):
 
     monkeypatch.setattr(decontamination, "scratch_table", store)
     text = " ".join(ITEM)
-    plans.append(plan_of(contamination_report(documents(spark, [(1, text)]), benchmark(spark, text))))
+    plans.append(plan_of(report_on(spark, [text], text)))
     assert not any(name in plan for plan in plans for name in ("Python", "Arrow", "NestedLoop"))
 
 

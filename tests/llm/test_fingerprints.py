@@ -39,7 +39,8 @@ def test_the_difference_adds_bucket_distances_and_a_bounded_header(spark):
     def by_hand(first, second):
         header = zip(bytes.fromhex(first), bytes.fromhex(second), (24, 8, 8), strict=False)
         body = zip(quartile_codes(first), quartile_codes(second), strict=True)
-        return sum(min(abs(a - b), most) for a, b, most in header) + sum(abs(a - b) for a, b in body)
+        in_header = sum(min(abs(a - b), most) for a, b, most in header)
+        return in_header + sum(abs(a - b) for a, b in body)
 
     assert compared(spark, fingerprints.difference, pairs) == [by_hand(*pair) for pair in pairs]
     extremes = [("00" * 67, "ff" * 67), (digests[2], digests[2]), (digests[2], None)]

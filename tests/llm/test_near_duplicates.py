@@ -40,7 +40,7 @@ def by_brute_force(rows, similarity: Similarity) -> dict:
 
 
 def families() -> list[tuple]:
-    """Edited copies on both sides of the limit, a drifting chain, and texts that share a passage."""
+    """Edited copies on both sides of the limit, a drifting chain, and a shared passage."""
     draw, texts = random.Random(5), []
     for seed, members in enumerate((120, 12, 3)):
         for _ in range(members):
@@ -91,7 +91,8 @@ def test_signatures_agree_like_independent_draws():
 def test_odd_rows_get_a_group_each_and_copies_join_theirs(spark):
     copies = [(30, "two\twords"), (None, "X"), (31, f"{LONG_TEXT} more")]
     docs = with_clashes(documents(spark, ODD_ROWS + copies), "signature", "component_id", "first")
-    assert in_order(tuples(near_duplicate_groups(docs), "doc_id", "component_id", "kept")) == in_order(
+    groups = tuples(near_duplicate_groups(docs), "doc_id", "component_id", "kept")
+    assert in_order(groups) == in_order(
         [(doc_id, doc_id, True) for doc_id, _ in ODD_ROWS]
         + [(30, 4, False), (None, 3, False), (31, 10, False)]
     )

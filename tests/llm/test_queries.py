@@ -29,7 +29,8 @@ def sha256(text: str) -> str:
 @pytest.mark.parametrize("name", ["language_model_scores", "license_notices", "warc_round_trip"])
 def test_the_columns_that_sql_can_state_match_it(spark, medium_dir, tmp_path, name):
     odd = [*ODD_TEXTS, "CC BY, cc_by; ÉCC BY: All\nrights  reserved", "z" * 3000]
-    odd_dir = write_inputs(tmp_path, enumerate(odd), pages=[(n, None, t) for n, t in enumerate(odd)])
+    pages = [(page_id, None, html) for page_id, html in enumerate(odd)]
+    odd_dir = write_inputs(tmp_path, enumerate(odd), pages=pages)
     for data_dir in (medium_dir, odd_dir):
         expected = run_sql(data_dir, expected_sql(name, queries.SQL_FOLDER))
         assert_same_rows(getattr(queries, name)(spark, data_dir)[expected.column_names], expected)

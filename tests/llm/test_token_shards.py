@@ -1,5 +1,7 @@
 """Grammars decode to what they compressed, and shards hold what the tokenizer gives."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -61,10 +63,18 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(memory_bytes):
         assert by_word.encode(pa.array(batch)).to_pylist() == [*map(encode, batch)]
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_odd_rows_are_stored_in_the_order_of_their_ids(spark, tmp_path, name, by_word):
+def test_words_that_normalising_shortens_or_lengthens_keep_their_own_ids():
+    marks = "\u0301\u0323\u0344\u1100\u1161\u11a8\u0958\u2000\ufb2c\U0001d160"
+    draw, characters = random.Random(1), [*"ae'sİΣ.1  \n", *marks, "<|endoftext|>"]
+    texts = ["".join(draw.choices(characters, k=draw.randrange(25))) for _ in range(3000)]
+    by_word = WordEncoder(tokenizer_file(WORD_TOKENIZER).read_text("utf-8"))
+    assert by_word.encode(pa.array(texts)).to_pylist() == [*map(encoder(WORD_TOKENIZER), texts)]
+
+
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_odd_rows_are_stored_in_the_order_of_their_ids(spark, tmp_path, name):
     docs, encode = with_clashes(documents(spark, ODD_ROWS), "start", "ids"), encoder(name)
-    write_token_shards(docs, str(tmp_path), tokenizer_file(name), 1, by_word)
+    write_token_shards(docs, str(tmp_path), tokenizer_file(name), 1, by_word=name == WORD_TOKENIZER)
     stored = read_token_shards(spark, str(tmp_path)).orderBy("start").collect()
     assert in_order((row.doc_id, unpacked(row)) for row in stored) == in_order(
         (doc_id, [*encode(text), 1]) for doc_id, text in ODD_ROWS

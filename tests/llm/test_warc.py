@@ -77,7 +77,8 @@ def test_every_layout_gives_the_decoded_payloads(spark, crawl):
 
 def test_header_predicates_reach_the_reader_and_others_stay_with_spark(spark, crawl):
     rows = warc.read_warc(spark, str(crawl / "plain.warc"))
-    wanted = rows.where("record_type = 'response' AND target_uri > 'http://b' AND http_status = 200")
+    on_headers = "record_type = 'response' AND target_uri > 'http://b'"
+    wanted = rows.where(f"{on_headers} AND http_status = 200")
     assert tuples(wanted, "payload") == [(b"already decoded",)]
     (left_to_spark,) = [line for line in plan_of(wanted).splitlines() if " Filter " in line]
     assert "http_status" in left_to_spark and "record_type" not in left_to_spark

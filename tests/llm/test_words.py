@@ -23,7 +23,7 @@ PATTERNS = {
 
 @pytest.mark.parametrize("way", PATTERNS)
 @settings(deadline=None, max_examples=50)
-@given(st.lists(st.text("aZ9 \t\n\x1f\0.!é 🚕"), min_size=2))
+@given(st.lists(st.text("aZ9 \t\n\x1f\0.!é\u00a0🚕"), min_size=2))
 def test_words_are_those_of_the_regular_expression(way, texts):
     split = words.split_words(pa.array(texts)[1:], getattr(words, way))
     found = pa.LargeListArray.from_arrays(split.offsets, split.vocabulary.take(split.codes))

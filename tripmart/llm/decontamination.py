@@ -30,7 +30,7 @@ def _offsets(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class Overlap:
-    """An overlap is ``window`` consecutive tokens of an item with at most ``substitutions`` changed.
+    """An overlap is ``window`` consecutive tokens of an item, at most ``substitutions`` changed.
 
     A shorter item must occur whole and unchanged. One that is shorter than every mask is no
     evidence of copying, and is never found.

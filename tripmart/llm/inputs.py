@@ -26,7 +26,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether a checksum of ``doc_id`` puts a row in this one of ``folds``. A null id is in none."""
+    """Whether the checksum of ``doc_id`` falls in this one of ``folds``. A null id is in none."""
     return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(fold))
 
 

@@ -3,7 +3,7 @@
 1. Every text is signed. Of texts with the same shingle set, one stands for all.
 2. A document is posted under each pair of a coordinate and its value, a *key*. If two signatures
    agree in t of m coordinates, they share one of the m - t + 1 rarest keys of each, its *prefix*.
-   Most documents have only keys of their own there and are done, however much boilerplate they hold.
+   Most documents have only keys of their own there, not those of boilerplate, and are done.
 3. The prefix lists that begin with the same document form a *neighbourhood*. It is cut into *cells*
    of a bounded size, in which ``link_cell`` counts collisions and confirms links. A cell returns
    only a spanning forest, so no step has a row for each pair.
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.columns import aliased
 from tripmart.llm.components import connected_components
 from tripmart.llm.minhash import Similarity, link_cell, sign
 from tripmart.llm.rows import row_key, rows_by_key, unused_name, with_measures
@@ -90,22 +91,16 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _copies(signed: DataFrame) -> DataFrame:
     """An edge from each node to the first that has the same set."""
     sets = signed.where("n_shingles > 0").select("node", "digest")
-    firsts = sets.groupBy("digest").agg(F.min("node").alias("root"), F.count("*").alias("size"))
-    repeated = scratch_table(firsts.where("size > 1"), "repeated_sets")
-    copies = sets.join(repeated, "digest").where("node != root")
+    copies = sets.join(_shared(sets, "digest", root=F.min("node")), "digest").where("node != root")
     return scratch_table(copies.select("node", "root"), "copies")
 
 
 def _prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` with every ``posting`` key of its prefix that another document has too."""
-
-    def posting(value: Column, coordinate: Column) -> Column:
-        return value.cast("long") * similarity.coordinates + coordinate
-
-    postings = signed.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
-        "node", posting(F.col("value"), F.col("coordinate")).alias("posting")
-    )
-    shared = scratch_table(postings.groupBy("posting").count().where("count > 1"), "shared_keys")
+    values = signed.select("node", F.posexplode("signature").alias("coordinate", "value"))
+    posting = F.col("value").cast("long") * similarity.coordinates + F.col("coordinate")
+    postings = values.select("node", posting.alias("posting"))
+    shared = _shared(postings, "posting", count=F.count("*"))
     # The keys that a document has to itself are its rarest, and take up the rest of its prefix.
     length = F.size("keys") - similarity.min_matches + 1
     prefixes = (
@@ -120,9 +115,8 @@ def _prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
     """Each ``node`` with the first node, or ``pivot``, of its lists, and those lists' keys."""
-    lists = prefixes.groupBy("posting").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     members = (
-        prefixes.join(scratch_table(lists.where("size > 1"), "lists"), "posting")
+        prefixes.join(_shared(prefixes, "posting", pivot=F.min("node")), "posting")
         .groupBy("pivot", "node")
         .agg(F.collect_list("posting").alias("prefix"))
     )
@@ -135,8 +129,8 @@ def _contents(docs: DataFrame, signed: DataFrame, members: DataFrame) -> DataFra
     wanted = signed.join(nodes, "node", "semi").select("node", "key", "signature")
     texts = rows_by_key(docs, wanted, "semi").select(row_key().alias("key"), "text")
     words = F.greatest(F.octet_length("text") / _BYTES_PER_WORD, F.lit(_LEAST_WORDS))
-    contents = wanted.join(texts.dropDuplicates(["key"]), "key")
-    return scratch_table(contents.select("node", "signature", "text", words.alias("words")), "texts")
+    contents = wanted.join(texts.dropDuplicates(["key"]), "key").drop("key")
+    return scratch_table(contents.withColumn("words", words), "candidates")
 
 
 def _two_cells(members: DataFrame) -> DataFrame:
@@ -200,6 +194,14 @@ def _with_components(nodes: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _with_first_keys(nodes: DataFrame) -> DataFrame:
     order = F.struct(F.isnull("key.doc_id"), "key")
-    groups = nodes.groupBy("component").agg(F.min(order).key.alias("first"), F.count("*").alias("n"))
-    joined = nodes.join(scratch_table(groups.where("n > 1"), "groups"), "component", "left")
+    joined = nodes.join(_shared(nodes, "component", first=F.min(order).key), "component", "left")
     return joined.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+
+
+def _shared(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Aggregates of the keys that several rows have.
+
+    They are stored, because Spark splits the hot keys of a join only if no side is an aggregate.
+    """
+    groups = rows.groupBy(key).agg(F.count("*").alias("sharing"), *aliased(aggregates))
+    return scratch_table(groups.where("sharing > 1").drop("sharing"), f"shared_{key}s")

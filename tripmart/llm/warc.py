@@ -72,8 +72,9 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     An absent header is null. A folder without archives gives no rows; a damaged file fails.
     """
     register(spark)
-    reader = spark.read.format("warc").option("minPartitions", spark.sparkContext.defaultParallelism)
-    return (reader.schema(_schema(columns)) if columns else reader).load(path)
+    schema = _schema(columns) if columns else None
+    cores = spark.sparkContext.defaultParallelism
+    return spark.read.load(path, "warc", schema, minPartitions=cores)
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
