@@ -58,6 +58,12 @@ def test_unseen_insults_are_dropped_and_prose_is_kept(spark, toxicity_model):
     assert in_order(kept.collect()) == in_order(docs.where("doc_id % 5 > 0").collect())
 
 
+def test_terms_that_mark_the_clean_texts_are_learned_as_well(spark):
+    model = toxicity.fit_toxicity(*examples(spark, insulting, 0, range(100)))
+    scores, _ = model.judge(pa.array([insulting(1000), prose(80, 1001)]))
+    assert scores[0] < 0.2 < 0.8 < scores[1]
+
+
 def test_shards_that_are_averaged_still_learn(spark, monkeypatch):
     monkeypatch.setattr(quality, "_SHARD_BYTES", 50_000)
     docs, marks = examples(spark, junk, 0, range(300))

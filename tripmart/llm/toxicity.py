@@ -32,7 +32,8 @@ class Settings:
 
     ``min_association`` is the least test statistic of a term; 10.83 stands for p = 0.001. The pool
     weighs ``pool_weight`` times the root of a text's words. Each of the ``neighbours`` has a vote
-    that weighs its squared cosine, and ``doubt`` keeps a few distant ones from deciding.
+    that weighs its squared cosine. All examples together have one more, which weighs ``doubt`` and
+    decides where no example is near.
     """
 
     max_examples: int = 20_000
@@ -74,6 +75,7 @@ class ToxicityModel:
     vectoriser: Vectoriser
     index: BlockMaxIndex
     toxic_ids: frozenset[int]
+    toxic_share: float
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -92,9 +94,10 @@ class ToxicityModel:
         return found
 
     def vote(self, neighbours: list[tuple[int, int, float]]) -> float:
-        """The toxic neighbours' share of all weight."""
-        toxic = sum(label * cosine**2 for _, label, cosine in neighbours)
-        return toxic / (self.settings.doubt + sum(cosine**2 for *_, cosine in neighbours))
+        """The share of all weight that is for toxicity."""
+        votes = [(label, cosine**2) for _, label, cosine in neighbours]
+        votes.append((self.toxic_share, self.settings.doubt))
+        return sum(label * weight for label, weight in votes) / sum(weight for _, weight in votes)
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, list]:
         """The score of each text of a batch, and the evidence for it."""
@@ -114,18 +117,19 @@ def fit_toxicity(
     """
     examples = labelled_sample(docs, labels, settings.max_examples)
     toxic_ids = frozenset(examples.where("label = 1").select("doc_id").toArrow()[0].to_pylist())
-    terms = _telling_terms(examples, len(toxic_ids), settings)
+    n_toxic, n_examples = len(toxic_ids), examples.count()
+    terms = _telling_terms(examples, n_toxic, n_examples - n_toxic, settings)
     vectoriser = Vectoriser(terms, _rarity(docs, terms, settings), settings)
-    model = ToxicityModel(settings, vectoriser, _index(examples, vectoriser), toxic_ids)
-    return _calibrate(model, examples)
+    index, share = _index(examples, vectoriser), n_toxic / max(n_examples, 1)
+    return _calibrate(ToxicityModel(settings, vectoriser, index, toxic_ids, share), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the probability that a text is toxic as ``score``, and near examples as ``evidence``.
 
-    Of equally near examples, those with smaller ids count. A text without any of the model's
-    terms, such as a null or empty one, has no evidence and the score of a vote of zero. Every row
-    stays, whatever its id and however often it repeats.
+    Of equally near examples, those with smaller ids count. All texts without any of the model's
+    terms, such as null or empty ones, have no evidence and the same score. Every row stays,
+    whatever its id and however often it repeats.
     """
     return with_measures(docs, model.judge, f"score double, evidence {_EVIDENCE}")
 
@@ -152,7 +156,7 @@ def _count_terms(words: Words, settings: Settings, terms: pa.Array | None = None
     return terms, *count_per_text(owners, numbers[listed], len(terms))
 
 
-def _telling_terms(examples: DataFrame, n_toxic: int, settings: Settings) -> pa.Array:
+def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, settings: Settings) -> pa.Array:
     """The terms whose presence depends most clearly on the label."""
 
     def count(batches: Batches) -> Iterator[list]:
@@ -164,7 +168,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, settings: Settings) -> pa.
             yield [terms, *(np.bincount(own, minlength=len(terms)) for own in by_label)]
 
     toxic, clean = F.sum("toxic"), F.sum("clean")
-    all_toxic, all_clean = F.lit(n_toxic), F.lit(examples.count() - n_toxic)
+    all_toxic, all_clean = F.lit(n_toxic), F.lit(n_clean)
     association = 2 * (
         _entropy(all_toxic, all_clean)
         - _entropy(toxic, clean)
