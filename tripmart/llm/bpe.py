@@ -75,7 +75,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of each text, which is empty for a null or empty one.
 
-    There are no special tokens. Every row stays, whatever its id and however often it repeats.
+    There are no special tokens, and a long text is encoded whole. Every row stays, whatever its id
+    and however often it repeats. An empty table stays empty, and a column of that name is replaced.
     """
     return with_measures(
         docs, lambda texts: [encode_texts(texts, vocabulary)], "token_ids array<int>"

@@ -65,7 +65,8 @@ def contamination_report(
     - ``matched_tokens``: the most equal tokens in any of them, or 0.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Null and empty texts overlap with nothing. Ids
-    may be null, repeated documents get equal results, and repeated items count once.
+    may be null, repeated documents get equal results, and repeated items count once. Long texts are
+    searched whole, either table may be empty, and other columns are ignored.
     """
     entry = F.struct("start", "end", "item_id", "item_start", "substitutions")
     matched = F.col("end") - F.col("start") - F.col("substitutions")

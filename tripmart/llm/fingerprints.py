@@ -34,8 +34,9 @@ MAX_DIFFERENCE = 3 * BUCKETS + sum(_HEADER_LIMITS)
 def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the digest of the column ``text`` as ``name``, in 134 hexadecimal digits.
 
-    Equal texts have equal digests, and a null or empty text has all zeros. Every row stays,
-    whatever its id and however often it repeats.
+    Equal texts have equal digests, and a null or empty text has all zeros. All of a long text
+    counts. Every row stays, whatever its id and however often it repeats. An empty table stays
+    empty, and a column called ``name`` is replaced.
     """
 
     def digests(texts: pa.Array) -> list[list[str]]:

@@ -84,8 +84,8 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count and learn every token of ``docs``. Repeated rows count as often as they occur.
 
-    The counts are exact. The network also depends a little on how the rows are partitioned.
-    Without any rows, it stays untrained and knows no word.
+    The counts are exact, and words that tie in them rank by their spelling. The network also
+    depends a little on how the rows are partitioned. Without any rows, it stays untrained.
     """
     counts = scratch_table(_count_tokens(docs), "token_counts")
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -106,6 +106,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``score``: the model's log10 probability of the text.
     - ``unigram_score``: the same under an add-one unigram model, as a yardstick.
     - ``perplexity``: that of the model, per token.
+
+    A long text is scored whole, an empty table gives no rows, and other columns are ignored.
     """
     lexicon, network, log_shares = model.lexicon, model.network, np.log10(model.shares)
 

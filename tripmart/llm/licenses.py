@@ -69,8 +69,9 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     - ``score``: the largest share of a phrase's characters that needed no edit; 0 without any.
     - ``n_words``: the words of the text.
 
-    A null or empty text has no words and no notices. Every row stays, whatever its id and however
-    often it repeats.
+    A null or empty text has no words and no notices, and a long one is scanned whole. Every row
+    stays, whatever its id and however often it repeats. An empty table stays empty, and columns of
+    these names are replaced.
     """
     scanner = Scanner(notices)
 

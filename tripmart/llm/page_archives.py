@@ -31,6 +31,7 @@ def archive_pages(
     least ``min_revisit_bytes``, that with the largest id is a response and the others revisit it.
     A null id counts as the smallest, a row that repeats gives the same record again, and a null
     URL is written as ``about:blank``. Headers name the page and the page that it revisits.
+    No payload is cut short, an empty table writes no file, and other columns are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select(

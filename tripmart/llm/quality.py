@@ -83,8 +83,9 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add the probability that each text is good as ``name``.
 
-    A null or empty text scores by the bias alone. Every row stays, whatever its id and however
-    often it repeats.
+    A null or empty text scores by the bias alone, and all of a long one counts. Every row stays,
+    whatever its id and however often it repeats. An empty table stays empty, and a column called
+    ``name`` is replaced.
     """
     return with_measures(docs, lambda texts: [model.scores(texts)], f"`{name}` double")
 

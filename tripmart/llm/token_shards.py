@@ -46,9 +46,12 @@ def write_token_shards(
 ) -> None:
     """Encode every text, append ``end_id``, and store the ids in ascending order of ``doc_id``.
 
-    A null or empty text is just the end id. Null ids come first, rows with equal ids follow a hash
-    of their texts, and repeated rows are all stored. Set ``by_word`` for a tokenizer that drops
-    white space, to use a ``WordEncoder``. A folder that already holds shards is refused.
+    A null or empty text is just the end id, and a long one is stored whole. Null ids come first,
+    rows with equal ids follow a hash of their texts, and repeated rows are all stored. An empty
+    table gives an empty index, and other columns are ignored.
+
+    Set ``by_word`` for a tokenizer that drops white space, to use a ``WordEncoder``. A folder that
+    already holds shards is refused.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)

@@ -128,8 +128,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the probability that a text is toxic as ``score``, and near examples as ``evidence``.
 
     Of equally near examples, those with smaller ids count. All texts without any of the model's
-    terms, such as null or empty ones, have no evidence and the same score. Every row stays,
-    whatever its id and however often it repeats.
+    terms, such as null or empty ones, have no evidence and the same score. All of a long text
+    counts. Every row stays, whatever its id and however often it repeats. An empty table stays
+    empty, and columns of these names are replaced.
     """
     return with_measures(docs, model.judge, f"score double, evidence {_EVIDENCE}")
 
