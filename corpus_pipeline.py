@@ -1,9 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes what the one before it kept. All but the last return those rows that they keep
-unchanged, extra columns included. A null text counts as empty, and an empty table passes through
-every stage. The classifiers learn from the documents and labels in ``sf_dir``, so that what they
-make of a text does not depend on what an earlier stage dropped.
+unchanged, with any extra columns, whatever their names. A null text counts as empty, a long one is
+processed whole, a null id does no harm, and an empty table passes through every stage.
+
+The classifiers learn from the documents and labels in ``sf_dir``, so that what they make of a text
+does not depend on what an earlier stage dropped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
