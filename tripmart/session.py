@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.sources.files import Folder
+
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
@@ -67,10 +69,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def scratch_table(frame: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpoint`` but as Parquet, which pays off for large results read many times."""
+    """Like ``checkpoint`` but as Parquet, which pays off for large results read many times.
+
+    The files are removed when the application ends.
+    """
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
     frame.write.parquet(folder)
+    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -55,6 +55,10 @@ class Folder:
         """Remove an entry with all that it holds, if it exists."""
         self._file_system.delete(self._entry(name), True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._file_system.deleteOnExit(self._path_class(self.path))
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._file_system.open(self._entry(name))
