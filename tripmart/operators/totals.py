@@ -40,6 +40,8 @@ def totals_by_each(
     metrics: DataFrame, *keys: str, only: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
     """Totals per value of each key on its own, from one pass. A row's other keys are null."""
+    # Amounts are converted once here, and not again for each key.
+    metrics = metrics.withColumns({name: as_double(name) for name in _EXACT_SUMS.values()})
     grouped = _with_keys(metrics, keys).groupingSets([[key] for key in keys], *keys)
     return grouped.agg(*_chosen_measures(only), *also)
 

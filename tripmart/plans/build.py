@@ -170,10 +170,11 @@ class _Build:
 
     def raw(self) -> DataFrame:
         """Tally raw and staging, from new rows alone if the last build left fitting tallies."""
-        rows = self.warehouse.read(LAYERS["raw"].address)
+        rows = unseen = self.warehouse.read(LAYERS["raw"].address)
         carried = self._carried_tallies()
-        unseen = self._backlog and (self._backlog.rows if carried else self._backlog.all_rows)
-        for name, tally in tally_raw_and_staging(unseen or rows, self.suite, self.rules).items():
+        if self._backlog:
+            unseen = self._backlog.rows if carried else self._backlog.all_rows
+        for name, tally in tally_raw_and_staging(unseen, self.suite, self.rules).items():
             self.result.tallies[name] = tally + carried[name] if carried else tally
         return rows
 
