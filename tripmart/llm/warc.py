@@ -61,7 +61,9 @@ _COMPARISONS = {
 def register(spark: SparkSession) -> None:
     """Make the format known to a session, and let Spark push filters into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+    # A write looks its format up in the active session, which need not be that of its rows.
+    for session in (spark, SparkSession.active()):
+        session.dataSource.register(WarcSource)
 
 
 def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
