@@ -44,7 +44,8 @@ class Network:
 
     def with_state(self, state: np.ndarray) -> Self:
         """The same network with a copy of ``state``."""
-        return replace(self, state=state.copy())
+        # The dtype of an unpickled array is not NumPy's own, which slows ``np.add.at`` 25 times.
+        return replace(self, state=state.astype(state.dtype.type))
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, normalised over all symbols."""
