@@ -64,6 +64,13 @@ def test_terms_that_mark_the_clean_texts_are_learned_as_well(spark):
     assert scores[0] < 0.2 < 0.8 < scores[1]
 
 
+def test_a_word_that_is_only_somewhat_more_common_among_toxic_texts_is_no_term(spark):
+    texts = [(n, f"n{n}" + " gronk" * (n < 200) + " often" * (n < 300)) for n in range(400)]
+    marks = labels(spark, [(n, int(n < 200)) for n in range(400)])
+    terms = toxicity.fit_toxicity(documents(spark, texts), marks).vectoriser.terms.to_pylist()
+    assert "gronk" in terms and "often" not in terms
+
+
 def test_shards_that_are_averaged_still_learn(spark, monkeypatch):
     monkeypatch.setattr(quality, "_SHARD_BYTES", 50_000)
     docs, marks = examples(spark, junk, 0, range(300))

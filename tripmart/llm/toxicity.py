@@ -30,15 +30,17 @@ _EVIDENCE = "array<struct<example_id: long, label: int, similarity: double>>"
 class Settings:
     """How many examples and terms a model holds at most, and how its examples vote.
 
-    ``min_association`` is the least test statistic of a term; 10.83 stands for p = 0.001. The pool
-    weighs ``pool_weight`` times the root of a text's words. Each of the ``neighbours`` has a vote
-    that weighs its squared cosine. All examples together have one more, which weighs ``doubt`` and
-    decides where no example is near.
+    A term needs a test statistic of ``min_association``, where 10.83 stands for p = 0.001. Among
+    many examples even common words reach that, so it must also be ``min_ratio`` times as frequent
+    under one label as under the other. The pool weighs ``pool_weight`` times the root of a text's
+    words. Each of the ``neighbours`` has a vote that weighs its squared cosine. All examples
+    together have one more, which weighs ``doubt`` and decides where no example is near.
     """
 
     max_examples: int = 20_000
     max_terms: int = 1000
     min_association: float = 10.83
+    min_ratio: float = 3.0
     stem_characters: int = 4
     pool_weight: float = 0.5
     neighbours: int = 15
@@ -175,10 +177,12 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, settings: Se
         - _entropy(toxic, clean)
         - _entropy(all_toxic - toxic, all_clean - clean)
     )
+    rates = toxic * all_clean, clean * all_toxic
+    is_lopsided = F.greatest(*rates) >= settings.min_ratio * F.least(*rates)
     chosen = (
         map_batches(examples, count, "term string, toxic long, clean long")
         .groupBy("term")
-        .agg(association.alias("association"))
+        .agg(F.when(is_lopsided, association).alias("association"))
         .where(F.col("association") >= settings.min_association)
         .orderBy(F.desc("association"), "term")
         .limit(settings.max_terms)
