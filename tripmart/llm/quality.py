@@ -29,6 +29,7 @@ THRESHOLD = 0.3
 _BIAS_BUCKET = 0
 _REPEATED_WORD = 0
 _SHARD_BYTES = 8 * 1024 * 1024
+_EXAMPLES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -147,14 +148,20 @@ def _train_epoch(
 ) -> np.ndarray:
     def train(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
-        owners, buckets, values = ngram_features(shard["text"].combine_chunks(), settings)
-        bounds = owners.searchsorted(np.arange(len(shard) + 1))
+        batches = shard.to_batches(_EXAMPLES_AT_ONCE)
+        vectors = [vector for batch in batches for vector in _vectors(batch["text"], settings)]
         labels, state = shard["label"].to_numpy(), start.copy()
         random = np.random.default_rng(epoch)
         for _ in range(settings.passes):
             for row in random.permutation(len(shard)):
-                own = slice(bounds[row], bounds[row + 1])
-                ftrl_update(state, buckets[own], values[own], labels[row], settings)
+                ftrl_update(state, *vectors[row], labels[row], settings)
         return pa.table({"weight": [float(len(shard))], "state": [state]})
 
     return average_state(examples.groupBy("shard").applyInArrow(train, LEARNED_STATE), start)
+
+
+def _vectors(texts: pa.Array, settings: Settings) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The buckets and the values of each text."""
+    owners, buckets, values = ngram_features(texts, settings)
+    bounds = owners.searchsorted(np.arange(1, len(texts)))
+    return list(zip(np.split(buckets, bounds), np.split(values, bounds), strict=True))

@@ -50,7 +50,7 @@ def with_measures(
 
     @F.arrow_udf(fields)
     def measures(values: pa.Array) -> pa.Array:
-        return pa.record_batch(list(measure(values)), schema=arrow_fields).to_struct_array()
+        return _as_batch(measure(values), arrow_fields).to_struct_array()
 
     name = unused_name()
     # Behind a generator, a later filter on the new columns cannot repeat the call.
@@ -66,7 +66,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator], schema: st
 
     def results(batches: Batches) -> Batches:
         for columns in work(batches):
-            yield pa.record_batch(list(columns), schema=arrow_fields)
+            yield _as_batch(columns, arrow_fields)
 
     return rows.mapInArrow(results, fields)
 
@@ -76,6 +76,13 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().int}"
 
 
+def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
+    """Finish a batch. Workers are reused, and would each keep their peak memory for good."""
+    batch = pa.record_batch(list(columns), schema=schema)
+    pa.default_memory_pool().release_unused()
+    return batch
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Unless the user chose a size, keep batches small: a task needs some 30 times their bytes."""
     if spark.conf.get(BATCH_SETTING, None) is None:
