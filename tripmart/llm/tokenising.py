@@ -1,5 +1,7 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +12,7 @@ from tripmart.llm.words import concatenate_lists, offsets_of, split_words
 IDS = pa.list_(pa.uint32())
 MEMORY_BYTES = 64 * 1024 * 1024
 
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 256
 
 
 class TextEncoder:
@@ -56,8 +58,8 @@ class WordEncoder(TextEncoder):
         return concatenate_lists(all_ids.take(places), words.codes, words.offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoded = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(offsets_of(lengths), pa.array(encoded.ids, pa.uint32()))
+        """Encode words as one text, and hand each token to the word in which it starts."""
+        encoded = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+        spaces = offsets_of(pc.utf8_length(words).to_numpy() + 1) - 1
+        return pa.ListArray.from_arrays(starts.searchsorted(spaces), np.array(encoded.ids, "u4"))
