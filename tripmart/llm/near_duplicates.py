@@ -27,6 +27,8 @@ BLOCK_WORDS = 2**18
 # What even the shortest document counts towards a block, which bounds the documents in a cell.
 _LEAST_WORDS = 256
 _BYTES_PER_WORD = 8
+# The first sweep sends a document to two cells however many there are, so small ones cost nothing.
+_FIRST_SWEEP_SHARE = 1 / 8
 
 
 def near_duplicate_groups(
@@ -70,7 +72,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_words: int) -> DataFr
     contents = _contents(docs, signed, members)
     members = members.join(contents.select("node", "words"), "node")
 
-    blocks = F.least(F.ceil(F.sum("words") / block_words), F.count("*"))
+    blocks = F.least(F.ceil(F.sum("words") / (block_words * _FIRST_SWEEP_SHARE)), F.count("*"))
     sizes = scratch_table(members.groupBy("pivot").agg(blocks.alias("blocks")), "sizes")
     members = members.join(sizes, "pivot")
     stars = connected_components(copies.union(_link(_two_cells(members), contents, similarity)))
