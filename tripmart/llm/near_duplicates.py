@@ -106,7 +106,7 @@ def _prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
     # The keys that a document has to itself are its rarest, and take up the rest of its prefix.
     length = F.size("keys") - similarity.min_matches + 1
     prefixes = (
-        postings.join(broadcast_if_small(shared), "posting")
+        postings.join(shared, "posting")
         .groupBy("node")
         .agg(F.collect_list(F.struct("count", "posting")).alias("keys"))
         .where(length > 0)
