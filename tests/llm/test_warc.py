@@ -76,14 +76,27 @@ def test_every_layout_gives_the_decoded_payloads(spark, crawl):
 
 
 def test_header_predicates_reach_the_reader_and_others_stay_with_spark(spark, crawl):
-    rows = warc.read_warc(spark, str(crawl / "plain.warc"))
-    on_headers = "record_type = 'response' AND target_uri > 'http://b'"
-    wanted = rows.where(f"{on_headers} AND http_status = 200")
+    condition = "record_type = 'response' AND target_uri > 'http://b' AND http_status = 200"
+    wanted = warc.read_warc(spark, str(crawl / "plain.warc"), where=condition)
     assert tuples(wanted, "payload") == [(b"already decoded",)]
     (left_to_spark,) = [line for line in plan_of(wanted).splitlines() if " Filter " in line]
     assert "http_status" in left_to_spark and "record_type" not in left_to_spark
 
 
+@pytest.mark.parametrize("read", [warc.read_warc, lambda spark, at: spark.read.load(at, "warc")])
+def test_a_filter_on_one_use_of_the_records_leaves_other_uses_alone(spark, crawl, read):
+    warc.register(spark)
+    rows = read(spark, str(crawl / "plain.warc")).select("record_type")
+    requests, responses = (rows.where(rows.record_type == kind) for kind in ("request", "response"))
+    assert sorted(requests.union(responses).collect()) == [("request",), *[("response",)] * 3]
+    assert rows.count() == len(CRAWL)
+
+
+def test_a_later_filter_does_not_change_the_pushed_one(spark, crawl):
+    rows = warc.read_warc(spark, str(crawl / "plain.warc"), where="record_type = 'response'")
+    assert rows.union(rows.where("target_uri > 'http://c'")).count() == 3 + 1
+
+
 @pytest.mark.parametrize(
     ("condition", "hosts"),
     [

@@ -74,27 +74,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     ``refers_to``, the id of the revisited page. A response is measured on its stored payload. A
     revisit has none, so it reports what its headers say of the full payload.
     """
-    responses = (
-        read_warc(spark, folder, ["page_id", "record_type", "payload"])
-        .where(F.col("record_type") == "response")
-        .select(
-            F.col("page_id").cast("long"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            F.sha1("payload").alias("payload_digest"),
-            "record_type",
-        )
+    stored = ["page_id", "record_type", "payload"]
+    responses = read_warc(spark, folder, stored, "record_type = 'response'").select(
+        F.col("page_id").cast("long"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
     )
     stated = ["page_id", "record_type", "payload_digest", "refers_to_page_id", "http_headers"]
-    revisits = (
-        read_warc(spark, folder, stated)
-        .where(F.col("record_type") == "revisit")
-        .select(
-            F.col("page_id").cast("long"),
-            F.col("http_headers")["content-length"].cast("long").alias("payload_bytes"),
-            F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
-            "record_type",
-            F.col("refers_to_page_id").cast("long").alias("refers_to"),
-        )
+    revisits = read_warc(spark, folder, stated, "record_type = 'revisit'").select(
+        F.col("page_id").cast("long"),
+        F.col("http_headers")["content-length"].cast("long").alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.col("refers_to_page_id").cast("long").alias("refers_to"),
     )
     return responses.unionByName(revisits, allowMissingColumns=True)
 

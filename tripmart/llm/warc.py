@@ -15,7 +15,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
@@ -66,8 +67,16 @@ def register(spark: SparkSession) -> None:
         session.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per record of an archive, or of all archives below a folder.
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str = "true",
+) -> DataFrame:
+    """One row per record that meets ``where``, of an archive or of all archives below a folder.
+
+    What ``where`` asks of the headers is tested before a block is decoded. Filters that are
+    applied to the result later give the same rows, but only after decoding.
 
     Spark does not tell Python sources which columns it needs, so name the ``columns`` to have the
     others left undecoded. One that is not standard, such as ``warc_ip_address``, is that header.
@@ -76,7 +85,9 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     register(spark)
     schema = _schema(columns) if columns else None
     cores = spark.sparkContext.defaultParallelism
-    return spark.read.load(path, "warc", schema, minPartitions=cores)
+    records = spark.read.load(path, "warc", schema, minPartitions=cores, pushFilters=True)
+    # No later filter passes a generator, so every scan of these records pushes the same ones.
+    return records.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
@@ -86,7 +97,12 @@ def write_warc(records: DataFrame, folder: str) -> None:
 
 
 class WarcSource(datasource.DataSource):
-    """The options are ``partitionBytes``, also the size of written files, and ``minPartitions``."""
+    """The options are ``partitionBytes``, also the size of written files, and ``minPartitions``.
+
+    ``pushFilters`` lets the reader take over predicates on headers. Spark shares one reader among
+    all scans of a loaded DataFrame, with the filters of the scan that it planned last. So set it
+    only if all scans have the same filters, as ``read_warc`` makes sure.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -98,7 +114,8 @@ class WarcSource(datasource.DataSource):
     def reader(self, schema: StructType) -> "WarcReader":
         _require_text(schema, OTHER_COLUMNS)
         least = int(self.options.get("minPartitions", 1))
-        return WarcReader(self.options["path"], schema, self._partition_bytes(), least)
+        pushes = self.options.get("pushFilters", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema, self._partition_bytes(), least, pushes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -118,11 +135,12 @@ class WarcReader(datasource.DataSourceReader):
     columns: StructType
     partition_bytes: int = PARTITION_BYTES
     min_partitions: int = 1
+    takes_filters: bool = True
     filters: list[datasource.Filter] = field(default_factory=list)
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
-        self.filters = [each for each in filters if _is_on_header(each)]
-        return [each for each in filters if not _is_on_header(each)]
+        self.filters = [each for each in filters if self.takes_filters and _is_on_header(each)]
+        return [each for each in filters if each not in self.filters]
 
     def partitions(self) -> list[datasource.InputPartition]:
         files = sorted(self._files(), key=lambda file: (-file.size, file.path))
