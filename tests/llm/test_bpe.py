@@ -47,8 +47,10 @@ def test_every_kind_of_white_space_splits_as_in_tiktoken(vocabulary, expected_id
     assert bpe.encode_texts(pa.array(texts), vocabulary).to_pylist() == [*map(expected_ids, texts)]
 
 
+@pytest.mark.parametrize("few_pieces", [0, 5, 1000])
 @pytest.mark.parametrize("seed", range(5))
-def test_ties_and_tokens_that_no_merge_reaches_go_as_in_tiktoken(seed):
+def test_ties_and_tokens_that_no_merge_reaches_go_as_in_tiktoken(monkeypatch, seed, few_pieces):
+    monkeypatch.setattr(bpe, "_FEW_PIECES", few_pieces)
     draw = random.Random(seed)
     tokens = [bytes(each) for size in range(2, 6) for each in product(b"ab", repeat=size)]
     ranks = {token: 256 + rank for rank, token in enumerate(draw.sample(tokens, 25))}
@@ -59,6 +61,11 @@ def test_ties_and_tokens_that_no_merge_reaches_go_as_in_tiktoken(seed):
     assert found == [*map(tiktoken_encoder(vocabulary), texts)]
 
 
+def test_long_runs_without_a_break_go_as_in_tiktoken(vocabulary, expected_ids):
+    texts = ["a" * 20_001, "=" * 20_000, "".join(random.Random(0).choices("etaoinß語", k=20_000))]
+    assert bpe.encode_texts(pa.array(texts), vocabulary).to_pylist() == [*map(expected_ids, texts)]
+
+
 def test_odd_rows_are_encoded_and_decode_to_their_texts(spark, vocabulary, expected_ids):
     docs = with_clashes(documents(spark, ODD_ROWS), "token_ids", "decoded")
     found = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)

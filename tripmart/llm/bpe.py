@@ -3,12 +3,13 @@
 A pattern cuts each text into pieces. Within a piece, the two neighbouring tokens whose joined bytes
 have the lowest rank are merged, the leftmost first, until no pair has a rank. A segment tree over
 the byte positions holds that pair at its root, so a piece of n bytes costs O(n log n). The distinct
-pieces of a batch advance together, one merge per step.
+pieces of a batch advance together, one merge per step, and the last few finish one by one.
 """
 
 import base64
 import os
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import Self
 
@@ -29,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Above every rank: the id of a position that holds no token, and the rank of a pair that has none.
 _NONE = 2**31 - 1
 _POSITIONS_AT_ONCE = 2**17
+# A step on arrays takes about as long as this many single merges.
+_FEW_PIECES = 16
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,14 @@ class Vocabulary:
         """The rank of the joined bytes of each pair of ids."""
         return self.pair_ranks[self.pairs.get_indexer(left << 32 | right)]
 
+    def rank_of_one(self, left: int, right: int) -> int:
+        """The rank of the joined bytes of two ids."""
+        return self._ranks_by_pair.get(left << 32 | right, _NONE)
+
+    @cached_property
+    def _ranks_by_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.pair_ranks[:-1].tolist(), strict=True))
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of each text, which is empty for a null or empty one.
@@ -143,7 +154,7 @@ def _merge(ids: np.ndarray, width: int, vocabulary: Vocabulary) -> np.ndarray:
     tree = _RankTree(vocabulary.rank_of(ids, ids[following]), width)
 
     pieces = np.arange(len(positions))
-    while len(pieces):
+    while len(pieces) > _FEW_PIECES:
         rank, left = tree.leftmost_minimum(pieces)
         unfinished = rank != _NONE
         pieces, rank, left = pieces[unfinished], rank[unfinished], left[unfinished]
@@ -153,9 +164,31 @@ def _merge(ids: np.ndarray, width: int, vocabulary: Vocabulary) -> np.ndarray:
         following[left], preceding[after] = after, left
         changed = np.concatenate([before, left, right])
         tree.update(changed, vocabulary.rank_of(ids[changed], ids[following[changed]]))
+    for piece in pieces.tolist():
+        _finish(piece, ids.data, following.data, preceding.data, tree, vocabulary)
     return ids
 
 
+def _finish(
+    piece: int,
+    ids: memoryview,
+    following: memoryview,
+    preceding: memoryview,
+    tree: "_RankTree",
+    vocabulary: Vocabulary,
+) -> None:
+    """Make the remaining merges of one piece in place."""
+    rank, left = tree.leftmost_minimum_of_one(piece)
+    while rank != _NONE:
+        right = following[left]
+        before, after = preceding[left], following[right]
+        ids[left], ids[right] = rank, _NONE
+        following[left], preceding[after] = after, left
+        for changed in (before, right, left):
+            tree.update_one(changed, vocabulary.rank_of_one(ids[changed], ids[following[changed]]))
+        rank, left = tree.leftmost_minimum_of_one(piece)
+
+
 class _RankTree:
     """A segment tree in which each piece has a subtree with ``width`` leaves, a power of two.
 
@@ -185,3 +218,16 @@ class _RankTree:
             smaller = np.minimum(self._nodes[nodes], self._nodes[nodes ^ 1])
             nodes >>= 1
             self._nodes[nodes] = smaller
+
+    def leftmost_minimum_of_one(self, piece: int) -> tuple[int, int]:
+        """The lowest rank in one piece, and the position of its first occurrence."""
+        return divmod(self._nodes.item(self._first_root + piece), 2**32)
+
+    def update_one(self, position: int, rank: int) -> None:
+        """Set one leaf and mend the path to its root, as far as that changes."""
+        nodes, node, least = self._nodes.data, self._leaves + position, rank << 32 | position
+        while node >= self._first_root and nodes[node] != least:
+            nodes[node] = least
+            if (sibling := nodes[node ^ 1]) < least:
+                least = sibling
+            node >>= 1
