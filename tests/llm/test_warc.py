@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import zlib
 from datetime import UTC, datetime
 
 import pytest
@@ -120,6 +121,15 @@ def test_payloads_that_nobody_wants_are_not_decoded(spark, crawl, monkeypatch):
     assert decoded == [b"software: test"] * len(LAYOUTS)
 
 
+@pytest.mark.parametrize("framing", [31, 15, -15], ids=["gzip", "zlib", "bare"])
+def test_a_payload_is_inflated_unless_it_is_cut_or_too_large(spark, tmp_path, monkeypatch, framing):
+    monkeypatch.setattr(warc_records, "MAX_INFLATED_BYTES", 1000)
+    fitting, large = (zlib.compress(bytes(size), wbits=framing) for size in (1000, 1001))
+    head, bodies = "HTTP/1.1 200 OK\r\nContent-Encoding: deflate", [fitting, fitting[:-2], large]
+    (tmp_path / "a.warc").write_bytes(b"".join(http("response", "a:", head, b) for b in bodies))
+    assert read_directly(tmp_path, "payload binary") == [(bytes(1000),), (fitting[:-2],), (large,)]
+
+
 def test_a_member_that_states_its_length_is_passed_over_without_inflating_it():
     member = warc_records.pack_record([("WARC-Type", "resource")], LONG_TEXT.encode())
     # The end of the first member is corrupted for the test.

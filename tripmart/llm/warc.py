@@ -81,6 +81,7 @@ def read_warc(
     Spark does not tell Python sources which columns it needs, so name the ``columns`` to have the
     others left undecoded. One that is not standard, such as ``warc_ip_address``, is that header.
     An absent header is null. A folder without archives gives no rows; a damaged file fails.
+    A payload that would inflate beyond ``MAX_INFLATED_BYTES`` comes whole but still compressed.
     """
     register(spark)
     schema = _schema(columns) if columns else None

@@ -9,6 +9,9 @@ from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO, NamedTuple
 
+# A hostile response can inflate a thousandfold, to more memory than a task has.
+MAX_INFLATED_BYTES = 128 * 1024 * 1024
+
 _GZIP_MAGIC = b"\x1f\x8b"
 # The start of a gzip member whose extra field "sl" gives its packed and unpacked lengths.
 _MEMBER_HEAD = "<4s6x6sII"
@@ -134,8 +137,19 @@ def _decode(body: bytes, http: dict[str, str]) -> bytes:
         with suppress(ValueError):
             body = _unchunk(body)
     if http.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+        body = _inflate(body)
+    return body
+
+
+def _inflate(body: bytes) -> bytes:
+    """Unpack gzip, zlib or bare deflate. What exceeds ``MAX_INFLATED_BYTES`` stays packed."""
+    for framing in (_GZIP_OR_ZLIB, -zlib.MAX_WBITS):
         with suppress(zlib.error):
-            body = zlib.decompress(body, _GZIP_OR_ZLIB)
+            inflater = zlib.decompressobj(framing)
+            inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
+            # Bare deflate has no checksum, so plain text may begin like it by chance.
+            if inflater.eof and (framing == _GZIP_OR_ZLIB or not inflater.unused_data):
+                return inflated
     return body
 
 
