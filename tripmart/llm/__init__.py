@@ -3,6 +3,7 @@
 A table of documents has a ``doc_id`` and a ``text``. All operators agree on these points:
 
 - A null text is an empty text, and a text of any length is processed whole.
+- Bytes that are no UTF-8 count as the replacement character. Rows that are kept stay unchanged.
 - An empty table gives an empty result with the usual columns.
 - Other columns are never read. An operator that adds columns replaces those of the same name.
 - Ids may be null or repeated. Each operator says what that means for its result.

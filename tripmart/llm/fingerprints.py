@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.rows import with_measures
+from tripmart.llm.rows import whole_text, with_measures
 
 WINDOW = 5
 BUCKETS = 256
@@ -40,9 +40,9 @@ def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerpr
     """
 
     def digests(texts: pa.Array) -> list[list[str]]:
-        return [[digest(data or b"") for data in texts.cast(pa.large_binary()).to_pylist()]]
+        return [[digest(data) for data in texts.cast(pa.large_binary()).to_pylist()]]
 
-    return with_measures(docs, digests, f"`{name}` string", F.col(text))
+    return with_measures(docs, digests, f"`{name}` string", whole_text(text))
 
 
 def difference(first: Column, second: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import aliased
 from tripmart.llm.components import connected_components
 from tripmart.llm.minhash import Similarity, link_cell, sign
-from tripmart.llm.rows import row_key, rows_by_key, unused_name, with_measures
+from tripmart.llm.rows import row_key, rows_by_key, unused_name, whole_text, with_measures
 from tripmart.operators.frames import broadcast_if_small
 from tripmart.session import scratch_table
 
@@ -132,7 +132,7 @@ def _contents(docs: DataFrame, signed: DataFrame, members: DataFrame) -> DataFra
     texts = rows_by_key(docs, wanted, "semi").select(row_key().alias("key"), "text")
     words = F.greatest(F.octet_length("text") / _BYTES_PER_WORD, F.lit(_LEAST_WORDS))
     contents = wanted.join(texts.dropDuplicates(["key"]), "key").drop("key")
-    return scratch_table(contents.withColumn("words", words), "candidates")
+    return scratch_table(contents.withColumns({"text": whole_text(), "words": words}), "candidates")
 
 
 def _two_cells(members: DataFrame) -> DataFrame:

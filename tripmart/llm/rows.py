@@ -17,14 +17,14 @@ BATCH_BYTES = 4 * 1024 * 1024
 Batches = Iterator[pa.RecordBatch]
 
 
-def whole_text() -> Column:
-    """The text of a document, empty if it is null."""
-    return F.coalesce(F.col("text"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """The text of a document, empty if it is null, with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(_or_empty(name))
 
 
 def row_key() -> Column:
     """What tells documents apart even if ids are null or repeated. Repeated rows share it."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(F.col("doc_id"), F.xxhash64(_or_empty("text")).alias("text_hash"))
 
 
 def rows_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -76,6 +76,10 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().int}"
 
 
+def _or_empty(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit(""))
+
+
 def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """Finish a batch. Workers are reused, and would each keep their peak memory for good."""
     batch = pa.record_batch(list(columns), schema=schema)

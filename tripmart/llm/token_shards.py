@@ -65,11 +65,12 @@ def write_token_shards(
             shards = _write_file(chain([first], batches), folder, encoder, end_id)
             yield [list(column) for column in zip(*shards, strict=True)]
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     files = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / TEXT_BYTES_PER_FILE))
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("text", whole_text())
     shards = scratch_table(map_batches(ordered, write, _SHARD_COLUMNS), "shards")
 
     # Only one total per file is summed in order.
