@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.building import setting
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, in_order, prose, with_clashes
@@ -71,6 +71,27 @@ def test_words_that_normalising_shortens_or_lengthens_keep_their_own_ids():
     assert by_word.encode(pa.array(texts)).to_pylist() == [*map(encoder(WORD_TOKENIZER), texts)]
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_special_tokens(["Th"]),
+    ],
+    ids=["unchanged", "keeps_case", "keeps_marks", "special_letters"],
+)
+def test_case_and_marks_are_folded_only_as_far_as_the_tokenizer_does(change):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
+    change(tokenizer)
+    draw, characters = random.Random(2), [*"TtheSs'éÉ1.,;:!?   ", "<|ENDOFTEXT|>", "<|endoftext|>"]
+    texts = ["".join(draw.choices(characters, k=draw.randrange(25))) for _ in range(3000)]
+    by_word = WordEncoder(tokenizer.to_str())
+    for batch in (texts[:1000], texts[1000:]):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+        assert by_word.encode(pa.array(batch)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_are_stored_in_the_order_of_their_ids(spark, tmp_path, name):
     docs, encode = with_clashes(documents(spark, ODD_ROWS), "start", "ids"), encoder(name)

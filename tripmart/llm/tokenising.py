@@ -1,6 +1,8 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
-from operator import itemgetter
+from itertools import product
+from operator import attrgetter, itemgetter
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ IDS = pa.list_(pa.uint32())
 MEMORY_BYTES = 64 * 1024 * 1024
 
 _WORDS_PER_CALL = 256
+_MARKS = ".,;:!?"
 
 
 class TextEncoder:
@@ -32,34 +35,81 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once and remembers it, which is several times faster.
 
-    The result is the same only for a tokenizer that splits at white space and drops it.
+    The result is the same only for a tokenizer that splits at white space and drops it. If it also
+    lower-cases and splits off punctuation, "Word," and "word" share an entry, and words of the
+    letters a to z go straight to its model, since its earlier steps would leave them as they are.
     """
 
     def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
         super().__init__(definition)
         self._memory_bytes = memory_bytes
+        self._folds = _folds_case_and_marks(self._tokenizer)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        known = np.flatnonzero(pc.is_in(self._words, words.vocabulary))
-        among_known = pc.index_in(words.vocabulary, self._words.take(known))
+        if self._folds and len(words.vocabulary):
+            parts = split_words(_fold(words.vocabulary))
+            ids = concatenate_lists(self._look_up(parts.vocabulary), parts.codes, parts.offsets)
+        else:
+            ids = self._look_up(words.vocabulary)
+        return concatenate_lists(ids, words.codes, words.offsets)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        known = np.flatnonzero(pc.is_in(self._words, words))
+        among_known = pc.index_in(words, self._words.take(known))
         is_new = among_known.is_null().to_numpy(zero_copy_only=False)
-        places = len(self._words) + is_new.cumsum() - 1
+        is_plain = is_new & self._folds & np.asarray(pc.ascii_is_alpha(words), bool)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(is_new & ~is_plain)
+        new = np.concatenate([plain, others])
+        places = np.empty(len(words), np.int64)
+        places[new] = len(self._words) + np.arange(len(new))
         places[~is_new] = known[among_known.drop_null().to_numpy()]
 
-        new = words.vocabulary.filter(is_new)
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        all_words = pa.concat_arrays([self._words, new])
-        all_ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        encoded = [self._encode_pieces(words.take(plain))]
+        for at in range(0, len(others), _WORDS_PER_CALL):
+            encoded.append(self._encode_words(words.take(others[at : at + _WORDS_PER_CALL])))
+        all_words = pa.concat_arrays([self._words, words.take(new)])
+        all_ids = pa.concat_arrays([self._ids, *encoded])
         # Frequent words come early, so a full memory simply takes no more.
         if all_words.nbytes + all_ids.nbytes <= self._memory_bytes:
             self._words, self._ids = all_words, all_ids
-        return concatenate_lists(all_ids.take(places), words.codes, words.offsets)
+        return all_ids.take(places)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Encode what needs neither normalising nor splitting."""
+        tokenize, id_of = self._tokenizer.model.tokenize, attrgetter("id")
+        ids, offsets = [], [0]
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            ids += map(id_of, tokenize(piece))
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.array(ids, "u4"))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words as one text, and hand each token to the word in which it starts."""
-        encoded = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        text = " ".join(words.to_numpy(zero_copy_only=False))
+        encoded = self._tokenizer.encode(text, add_special_tokens=False)
         starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
         spaces = offsets_of(pc.utf8_length(words).to_numpy() + 1) - 1
         return pa.ListArray.from_arrays(starts.searchsorted(spaces), np.array(encoded.ids, "u4"))
+
+
+def _folds_case_and_marks(tokenizer: Tokenizer) -> bool:
+    """Whether letters reach the model in lower case, in one piece, and apart from ``_MARKS``."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    hides_in_words = any(all(c.isalpha() or c in _MARKS for c in token) for token in added)
+    if hides_in_words or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    probe = tokenizer.normalizer.normalize_str(" ".join(ascii_letters + mark for mark in _MARKS))
+    pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)]
+    return pieces == [piece for mark in _MARKS for piece in (ascii_letters.lower(), mark)]
+
+
+def _fold(words: pa.Array) -> pa.Array:
+    """In words of letters, lower-case A to Z and set off a last mark that follows one of those."""
+    endings = pa.array(map("".join, product(ascii_lowercase, _MARKS)), words.type)
+    lower = pc.ascii_lower(words)
+    has_mark = pc.is_in(pc.utf8_slice_codeunits(lower, -2), endings)
+    apart = pc.if_else(has_mark, pc.utf8_replace_slice(lower, -1, -1, " "), lower)
+    return pc.if_else(pc.utf8_is_alpha(pc.ascii_rtrim(words, _MARKS)), apart, words)
