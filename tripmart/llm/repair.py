@@ -18,6 +18,9 @@ PAIRS_PER_PASS = 4096
 # A rule takes the room of four symbols, so a rarer pair does not pay.
 _MIN_COUNT = 4
 _NO_PRIORITY = np.uint16(2**16 - 1)
+_SIEVE_BITS = 17
+_ODD_MULTIPLIER = 0x9E3779B1
+_PAIRS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -82,14 +85,32 @@ def compress(ids: np.ndarray, passes: int = PASSES) -> Grammar:
 
 
 def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
-    distinct, counts = np.unique(pairs, return_counts=True)
-    repeated = np.flatnonzero(counts >= _MIN_COUNT)
-    return distinct[repeated[np.argsort(-counts[repeated], kind="stable")[:limit]]]
+    ordered, lag = np.sort(pairs), _MIN_COUNT - 1
+    # Without the first few occurrences of each pair, the rare ones vanish and the order stays.
+    later = ordered[lag:].compress(ordered[lag:] == ordered[:-lag])
+    firsts = np.flatnonzero(np.append(True, later[1:] != later[:-1])[: len(later)])
+    counts = np.diff(firsts, append=len(later))
+    return later[firsts[np.argsort(-counts, kind="stable")[:limit]]]
+
+
+def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The place of each pair among the ``frequent``, or -1. A sieve spares most the look-up."""
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return values * _ODD_MULTIPLIER >> 8 * values.itemsize - _SIEVE_BITS
+
+    sieve = np.zeros(2**_SIEVE_BITS, bool)
+    sieve[slots(frequent)] = True
+    parts = np.split(pairs, range(_PAIRS_AT_ONCE, len(pairs), _PAIRS_AT_ONCE))
+    likely = np.flatnonzero(np.concatenate([sieve.take(slots(part)) for part in parts]))
+    ranks = np.full(len(pairs), -1, np.int16)
+    ranks[likely] = pd.Index(frequent).get_indexer(pairs[likely])
+    return ranks
 
 
 def _disjoint_places(pairs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where to replace ``frequent`` pairs so that no two overlap, and which pair stands there."""
-    ranks = pd.Index(frequent).get_indexer(pairs)
+    ranks = _ranks(pairs, frequent)
     priority = np.full(len(pairs) + 2, _NO_PRIORITY)
     own, left, right = priority[1:-1], priority[:-2], priority[2:]
     # A missing pair, -1, wraps around to no priority. In a run of one symbol, even places win.
@@ -103,4 +124,4 @@ def _disjoint_places(pairs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarra
         for side in (own, left, right):
             side |= withdrawn
     places = np.flatnonzero(is_chosen)
-    return places, ranks[places]
+    return places, ranks[places].astype(np.intp)

@@ -57,15 +57,14 @@ class WordEncoder(TextEncoder):
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, of which only the new ones are encoded."""
-        known = np.flatnonzero(pc.is_in(self._words, words))
-        among_known = pc.index_in(words, self._words.take(known))
-        is_new = among_known.is_null().to_numpy(zero_copy_only=False)
+        among_words = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[among_words.drop_null().to_numpy()] = np.flatnonzero(among_words.is_valid())
+        is_new = places < 0
         is_plain = is_new & self._folds & np.asarray(pc.ascii_is_alpha(words), bool)
         plain, others = np.flatnonzero(is_plain), np.flatnonzero(is_new & ~is_plain)
         new = np.concatenate([plain, others])
-        places = np.empty(len(words), np.int64)
         places[new] = len(self._words) + np.arange(len(new))
-        places[~is_new] = known[among_known.drop_null().to_numpy()]
 
         encoded = [self._encode_pieces(words.take(plain))]
         for at in range(0, len(others), _WORDS_PER_CALL):

@@ -93,5 +93,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 def concatenate_lists(lists: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """For each text, the ``lists`` that its ``codes`` stand for, joined into one."""
-    chosen = lists.take(codes)
-    return pa.ListArray.from_arrays(chosen.offsets.take(offsets), chosen.values)
+    bounds = lists.offsets.to_numpy()
+    sizes = np.diff(bounds).take(codes)
+    starts = offsets_of(sizes)
+    places = np.repeat(bounds.take(codes) - starts[:-1], sizes)
+    places += np.arange(len(places), dtype=np.int32)
+    return pa.ListArray.from_arrays(starts[offsets], lists.values.take(places))
