@@ -1,6 +1,8 @@
 """Grammars decode to what they compressed, and shards hold what the tokenizer gives."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 from tests.building import setting
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, in_order, prose, with_clashes
 from tripmart.llm.inputs import WORD_TOKENIZER, tokenizer_file
-from tripmart.llm.repair import compress
+from tripmart.llm.repair import PAIRS_PER_PASS, compress
 from tripmart.llm.token_shards import read_token_shards, write_token_shards
 from tripmart.llm.tokenising import WordEncoder
 
@@ -42,6 +44,20 @@ def test_the_more_frequent_of_two_overlapping_pairs_is_replaced():
     assert grammar.sequence.tolist() == [0, 7, 3, 0, 7, 4, 0, 7, 5, 0, 7, 6, 7]
 
 
+@pytest.mark.parametrize("n_pairs", [5_000, 9_000], ids=["narrow_symbols", "wide_symbols"])
+def test_a_pass_replaces_every_occurrence_of_the_most_frequent_pairs(n_pairs):
+    pairs = [(2 * n, 2 * n + 1) for n in range(n_pairs)]
+    frequent = random.Random(3).sample(pairs, PAIRS_PER_PASS)
+    # An id that occurs only once follows each pair, so that no two of them overlap.
+    spaced = enumerate(pairs * 6 + frequent, start=2 * n_pairs)
+    ids = [symbol for spacer, pair in spaced for symbol in (*pair, spacer)]
+    expected = dict(Counter(pairwise(ids)).most_common(PAIRS_PER_PASS))
+    grammar = compress(np.array(ids), passes=1)
+    assert set(map(tuple, grammar.rules.tolist())) == set(expected) == set(frequent)
+    assert len(grammar.sequence) == len(ids) - sum(expected.values())
+    assert grammar.decode(0, len(ids)).tolist() == ids
+
+
 def test_rules_build_on_rules():
     grammar = compress(np.full(1024, 5))
     assert (grammar.lengths.tolist(), len(grammar.sequence)) == ([2**n for n in range(9)], 4)

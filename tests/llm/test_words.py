@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
@@ -30,6 +31,16 @@ def test_words_are_those_of_the_regular_expression(way, texts):
     assert found.to_pylist() == [re.findall(PATTERNS[way], text) for text in texts[1:]]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 9), max_size=4), min_size=2), st.data())
+def test_each_text_gets_the_lists_of_its_codes_in_order(lists, data):
+    sliced = pa.array(lists, pa.list_(pa.uint32()))[1:]
+    texts = data.draw(st.lists(st.lists(st.integers(0, len(sliced) - 1))))
+    codes = np.array([code for text in texts for code in text], np.int32)
+    joined = words.concatenate_lists(sliced, codes, words.offsets_of([*map(len, texts)]))
+    assert joined.to_pylist() == [[n for code in text for n in lists[code + 1]] for text in texts]
+
+
 def test_measures_replace_columns_of_their_name_and_are_computed_once(spark):
     docs = with_clashes(documents(spark, [(1, "abc"), (2, None)]), "SIZE")
     measured = with_measures(docs, lambda texts: [pc.utf8_length(texts)], "size int")
