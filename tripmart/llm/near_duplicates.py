@@ -38,8 +38,11 @@ def near_duplicate_groups(
 
     ``n_shingles`` is the size of its set, ``component_id`` the smallest id of its group, and
     ``kept`` whether that is its own. A null text or one without words is linked with nothing. A
-    null id counts as the largest, and repeated rows get equal results. ``block_words`` is about
-    half of what a task compares at once; it does not change the result.
+    null id counts as the largest, and repeated rows get equal results. A pair exactly on the limit
+    is linked, a long text is compared whole, an empty table stays empty, and other columns are
+    ignored.
+
+    ``block_words`` is about half of what a task compares at once; it does not change the result.
     """
     return _groups(docs, similarity, block_words).select(
         "key.doc_id",
@@ -53,6 +56,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Of each group exactly one row, unchanged: that with the smallest id.
 
     Texts without words are all kept, but rows that repeat both id and text always count as one.
+    Null ids, long texts and empty tables fare as in ``near_duplicate_groups``, and other columns
+    pass through whatever their names.
     """
     tally = _groups(docs, similarity, BLOCK_WORDS).groupBy("key", "first").count()
     is_first = F.col("key") == F.col("first")
