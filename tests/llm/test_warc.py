@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -194,3 +195,10 @@ def test_files_roll_over_and_a_failed_write_shows_nothing(spark, tmp_path):
     rows.drop("id").write.save(str(tmp_path), "warc", "append", partitionBytes=1)
     assert len(list(tmp_path.glob("*.warc.gz"))) == 6
     assert sorted(read_directly(tmp_path, "record_id string")) == [(str(n),) for n in range(6)]
+
+
+def test_pages_are_archived_from_a_thread_without_an_active_session(spark, tmp_path):
+    pages = small_table(spark, [(1, "https://example.org/", "<p>one</p>")], PAGES)
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(archive_pages, pages, str(tmp_path)).result()
+    assert tuples(archived_pages(spark, str(tmp_path)), "page_id", "payload_bytes") == [(1, 10)]

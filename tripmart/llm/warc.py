@@ -62,7 +62,11 @@ _COMPARISONS = {
 def register(spark: SparkSession) -> None:
     """Make the format known to a session, and let Spark push filters into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    # A write looks its format up in the active session, which need not be that of its rows.
+    # A write looks its format up in its thread's active session, which need not be that of its
+    # rows. A new thread has none at all.
+    if SparkSession.getActiveSession() is None:
+        sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+        sessions.setActiveSession(spark._jsparkSession)
     for session in (spark, SparkSession.active()):
         session.dataSource.register(WarcSource)
 
