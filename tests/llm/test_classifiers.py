@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers: their arithmetic, and their accuracy on unseen texts."""
 
 import math
+import pickle
 import random
 
 import numpy as np
@@ -71,6 +72,42 @@ def test_a_word_that_is_only_somewhat_more_common_among_toxic_texts_is_no_term(s
     assert "gronk" in terms and "often" not in terms
 
 
+def test_every_telling_term_counts_however_many_there_are(spark):
+    # 1,200 made-up insults, of which each toxic text has 100 in an order of its own.
+    insults = [f"{n:04d}" for n in range(1200)]
+    toxic = [" ".join(random.Random(n).sample(insults[n % 12 :: 12], 100)) for n in range(72)]
+    texts = [*enumerate([*toxic, *(prose(80, n) for n in range(228))])]
+    marks = labels(spark, [(n, int(n < len(toxic))) for n, _ in texts])
+    model = toxicity.fit_toxicity(documents(spark, texts), marks)
+    assert set(insults) <= set(model.vectoriser.terms.to_pylist())
+    _, evidence = model.judge(pa.array(insults))
+    assert all(nearest and nearest[0][1] == 1 for nearest in evidence)
+
+
+@pytest.mark.parametrize(("label", "length"), [(1, 1500), (0, 1500), (1, 20)])
+def test_a_group_of_near_copies_counts_once_and_hides_no_insults(spark, label, length):
+    docs, marks = examples(spark, insulting, 1, range(300))
+    original, copies = words(length, seed=5000) + ["gronk"] * label, {}
+    for n in range(2000, 2150):
+        at = random.Random(n).randrange(length)
+        copies[n] = " ".join([*original[:at], f"n{n}", *original[at + 1 :]])
+    model = toxicity.fit_toxicity(
+        docs.select("doc_id", "text").union(documents(spark, copies.items())),
+        marks.union(labels(spark, [(n, label) for n in copies])),
+    )
+    unseen, _ = examples(spark, insulting, 1, range(1000, 1100))
+    kept = tuples(toxicity.drop_toxic(unseen, model), "doc_id")
+    assert sorted(kept) == [(n,) for n in range(1000, 1100) if n % 5]
+    assert model.toxic_share == (60 + label) / 301
+
+
+def test_near_copies_with_different_labels_both_stay_examples(spark):
+    texts = [(n, f"{prose(80, 0)} n{n}" + " gronk" * (n > 1)) for n in range(5)]
+    marks = labels(spark, [(n, int(n > 1)) for n in range(5)])
+    model = toxicity.fit_toxicity(documents(spark, texts), marks)
+    assert (model.toxic_ids, model.toxic_share) == ({2}, 0.5)
+
+
 def test_shards_that_are_averaged_still_learn(spark, monkeypatch):
     monkeypatch.setattr(quality, "_SHARD_BYTES", 50_000)
     docs, marks = examples(spark, junk, 0, range(300))
@@ -132,6 +169,13 @@ def test_blocks_that_cannot_hold_a_neighbour_are_not_read(monkeypatch):
     assert len(blocks) <= 4
 
 
+def test_the_index_grows_with_its_postings_only():
+    own = np.arange(20_000)
+    index = BlockMaxIndex(own, own, np.ones(len(own)), len(own))
+    assert len(pickle.dumps(index)) < 100 * len(own)
+    assert list(index.nearest(own[-1:], np.array([1.0]), 2)[0]) == [19_999]
+
+
 def test_the_evidence_is_the_examples_with_the_largest_cosines(spark, toxicity_model):
     texts = [prose(80, n) if n % 5 else insulting(n) for n in [*range(300), 1000]]
     owners, terms, weights = toxicity_model.vectoriser.vectors(pa.array(texts))

@@ -3,7 +3,8 @@
 Postings are cut into blocks of vectors, and the largest weight of each term in each block is kept.
 These maxima bound what any vector of a block can score. Blocks are read from the highest bound
 down, and reading stops when no bound reaches the last place (Ding and Suel, "Faster top-k document
-retrieval using block-max indexes").
+retrieval using block-max indexes"). A term has a *cell* only for the blocks in which it occurs, so
+the index grows with its postings and not with terms times blocks.
 """
 
 import numpy as np
@@ -32,9 +33,11 @@ class BlockMaxIndex:
         cells = terms.astype(np.int64) * self._n_blocks + rows // BLOCK_SIZE
         by_cell = cells.argsort(kind="stable")
         self._rows, self._weights = rows[by_cell].astype(np.int32), weights[by_cell]
-        self._starts = offsets_of(np.bincount(cells, minlength=n_terms * self._n_blocks))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
+        filled, sizes = np.unique(cells, return_counts=True)
+        cell_terms, self._blocks = np.divmod(filled, max(self._n_blocks, 1))
+        self._first_cells = offsets_of(np.bincount(cell_terms, minlength=n_terms))
+        self._starts = offsets_of(sizes)
+        self._maxima = np.maximum.reduceat(self._weights, self._starts[:-1])
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, count: int
@@ -43,12 +46,14 @@ class BlockMaxIndex:
 
         The best comes first, and the smaller id wins a tie.
         """
-        bounds = weights @ self._maxima[terms]
+        cells, sizes = _members(self._first_cells, terms)
+        weights = weights.repeat(sizes)
+        bounds = np.bincount(self._blocks[cells], weights * self._maxima[cells])
         unread = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         ids, scores = self._ids[:0], np.zeros(0)
         step = _FIRST_BLOCKS
         while len(unread):
-            new_ids, new_scores = self._read(unread[:step], terms, weights)
+            new_ids, new_scores = self._read(unread[:step], cells, weights)
             ids, scores = np.concatenate([ids, new_ids]), np.concatenate([scores, new_scores])
             best = np.lexsort((ids, -scores))[:count]
             ids, scores = ids[best], scores[best]
@@ -58,13 +63,20 @@ class BlockMaxIndex:
         return ids, scores
 
     def _read(
-        self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray
+        self, blocks: np.ndarray, cells: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the vectors in ``blocks`` that have one of the terms."""
-        cells = (terms[:, None] * self._n_blocks + blocks).ravel()
-        starts = self._starts[cells]
-        sizes = self._starts[cells + 1] - starts
-        postings = np.repeat(starts - (sizes.cumsum() - sizes), sizes) + np.arange(sizes.sum())
-        products = self._weights[postings] * weights.repeat(len(blocks)).repeat(sizes)
+        """The ids and scores of the vectors in ``blocks`` that are in one of a query's cells."""
+        is_wanted = np.zeros(self._n_blocks, bool)
+        is_wanted[blocks] = True
+        wanted = np.flatnonzero(is_wanted[self._blocks[cells]])
+        postings, sizes = _members(self._starts, cells[wanted])
+        products = self._weights[postings] * weights[wanted].repeat(sizes)
         rows, places = np.unique(self._rows[postings], return_inverse=True)
         return self._ids[rows], np.bincount(places, products).round(_DIGITS)
+
+
+def _members(offsets: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that some of the lists at ``offsets`` take up, and the size of each."""
+    starts = offsets[lists]
+    sizes = offsets[lists + 1] - starts
+    return np.repeat(starts - (sizes.cumsum() - sizes), sizes) + np.arange(sizes.sum()), sizes

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.block_max import BlockMaxIndex
 from tripmart.llm.rows import Batches, map_batches, unused_name, whole_text, with_measures
-from tripmart.llm.training import fit_calibration, labelled_sample, sigmoid
+from tripmart.llm.training import fit_calibration, fold_near_copies, labelled_sample, sigmoid
 from tripmart.llm.words import WITHOUT_PUNCTUATION, Words, count_per_text, split_words
 
 THRESHOLD = 0.5
@@ -28,7 +28,7 @@ _EVIDENCE = "array<struct<example_id: long, label: int, similarity: double>>"
 
 @dataclass(frozen=True)
 class Settings:
-    """How many examples and terms a model holds at most, and how its examples vote.
+    """How many examples a model holds at most, which terms it takes, and how its examples vote.
 
     A term needs a test statistic of ``min_association``, where 10.83 stands for p = 0.001. Among
     many examples even common words reach that, so it must also be ``min_ratio`` times as frequent
@@ -38,7 +38,6 @@ class Settings:
     """
 
     max_examples: int = 20_000
-    max_terms: int = 1000
     min_association: float = 10.83
     min_ratio: float = 3.0
     stem_characters: int = 4
@@ -114,10 +113,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index a ``labelled_sample`` in which label 1 means toxic, and calibrate its votes.
 
+    Near copies count once, or the ordinary words of a large group would all go with its label.
     Document frequencies are counted over all of ``docs``. Each example is calibrated by the vote
     of the others. Without any example every text scores 0.5.
     """
-    examples = labelled_sample(docs, labels, settings.max_examples)
+    examples = fold_near_copies(labelled_sample(docs, labels, settings.max_examples))
     toxic_ids = frozenset(examples.where("label = 1").select("doc_id").toArrow()[0].to_pylist())
     n_toxic, n_examples = len(toxic_ids), examples.count()
     terms = _telling_terms(examples, n_toxic, n_examples - n_toxic, settings)
@@ -160,7 +160,7 @@ def _count_terms(words: Words, settings: Settings, terms: pa.Array | None = None
 
 
 def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, settings: Settings) -> pa.Array:
-    """The terms whose presence depends most clearly on the label."""
+    """All terms whose presence depends clearly on the label, in order."""
 
     def count(batches: Batches) -> Iterator[list]:
         for batch in batches:
@@ -184,10 +184,9 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, settings: Se
         .groupBy("term")
         .agg(F.when(is_lopsided, association).alias("association"))
         .where(F.col("association") >= settings.min_association)
-        .orderBy(F.desc("association"), "term")
-        .limit(settings.max_terms)
+        .select("term")
     )
-    return pa.array([row.term for row in chosen.collect()], pa.large_string())
+    return chosen.toArrow()["term"].cast(pa.large_string()).combine_chunks().sort()
 
 
 def _entropy(first: Column, second: Column) -> Column:

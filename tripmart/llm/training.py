@@ -4,11 +4,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.minhash import Similarity
+from tripmart.llm.near_duplicates import near_duplicate_groups
 from tripmart.llm.rows import whole_text
 from tripmart.session import scratch_table
 
 LEARNED_STATE = "weight double, state array<float>"
 
+# Looser than for dropping documents: even texts of a dozen words are linked if one word differs.
+_NEAR_COPIES = Similarity(shingle_words=3, percent=50)
 _NEWTON_STEPS = 50
 _RIDGE = 1e-3
 
@@ -39,6 +43,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     return scratch_table(examples, "examples")
 
 
+def fold_near_copies(examples: DataFrame) -> DataFrame:
+    """A stored ``labelled_sample`` with only the smallest id of each group of near copies.
+
+    A group keeps one example of each label, as the few words that differ may be what decides it.
+    """
+    firsts = (
+        near_duplicate_groups(examples, _NEAR_COPIES)
+        .join(examples.select("doc_id", "label"), "doc_id")
+        .groupBy("component_id", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id")
+    )
+    return scratch_table(examples.join(F.broadcast(firsts), "doc_id", "semi"), "examples")
+
+
 def average_state(learned: DataFrame, start: np.ndarray) -> np.ndarray:
     """The weighted mean of the ``LEARNED_STATE`` rows, or ``start`` if there are none.
 
