@@ -1,4 +1,4 @@
-"""How many rows a piece of code has Spark read, whatever number of jobs it takes."""
+"""What a piece of code has Spark read and hold, whatever number of jobs it takes."""
 
 import json
 from collections.abc import Iterator
@@ -21,12 +21,20 @@ class Reads:
 def counting_reads(spark: SparkSession) -> Iterator[Reads]:
     """Count what the tasks within the block read, from an event log that is kept just for it."""
     reads = Reads()
+    with recording_tasks(spark) as tasks:
+        yield reads
+    reads.rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+@contextmanager
+def recording_tasks(spark: SparkSession) -> Iterator[list[dict]]:
+    """The metrics of each task within the block. They are known once the block has ended."""
+    tasks = []
     with TemporaryDirectory() as folder:
         with _event_log(spark, Path(folder)):
-            yield reads
-        for event in map(json.loads, (Path(folder) / "block").read_bytes().splitlines()):
-            if "Task Metrics" in event:
-                reads.rows += event["Task Metrics"]["Input Metrics"]["Records Read"]
+            yield tasks
+        events = map(json.loads, (Path(folder) / "block").read_bytes().splitlines())
+        tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 @contextmanager

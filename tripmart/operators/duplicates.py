@@ -2,6 +2,9 @@
 
 There is one plan at every size: a single scan, in which each task combines its copies before the
 shuffle, so that a much repeated row is no hot key.
+
+Where most rows differ, a task on either side of that shuffle holds nearly all of its rows. Read a
+large table with ``session.read_in_small_tasks``, so that they don't grow in number with the table.
 """
 
 from collections.abc import Sequence

@@ -3,13 +3,13 @@
 from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import profiling, statistics
 from tripmart.operators.cleaning import passes_strict_screen
 from tripmart.operators.frames import small_table
 from tripmart.operators.metrics import raw_metrics
-from tripmart.session import checkpoint, in_parallel
+from tripmart.session import checkpoint, in_parallel, read_in_small_tasks
 from tripmart.sources.monthly import read_months, scan_monthly, schema_drift
 from tripmart.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def profile_months(
     trips = profiling.with_source_columns(scan_monthly(files))
     tidy = profiling.tidy_numbers(trips)
     scans = [
-        lambda: _completeness(files),
+        lambda: _completeness(warehouse.spark, landing, files),
         lambda: _anomalies(tidy, months),
         lambda: profiling.frequencies(trips),
         lambda: {
@@ -51,9 +51,12 @@ def expected_period(months: Collection[str]) -> tuple[datetime, datetime]:
     return first, (last + timedelta(days=31)).replace(day=1)
 
 
-def _completeness(files: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _completeness(
+    spark: SparkSession, landing: str, files: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
     """Nulls per column, and size, duplicates and yield of the strict screen per file."""
-    nulls, survival = profiling.completeness(scan_monthly(files), files, passes_strict_screen())
+    landed = read_in_small_tasks(spark, lambda own: scan_monthly(read_months(own, landing, files)))
+    nulls, survival = profiling.completeness(landed, files, passes_strict_screen())
     widths = {month: len(frame.columns) for month, frame in files.items()}
     widths[profiling.TOTAL] = len({name for frame in files.values() for name in frame.columns})
     known = small_table(nulls.sparkSession, widths.items(), "source_month STRING, column_count INT")

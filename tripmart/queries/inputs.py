@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.metrics import trip_metrics
 from tripmart.plans.layers import LAYERS
+from tripmart.session import read_in_small_tasks
 from tripmart.sources.dataset import read_table, table_path
 from tripmart.sources.warehouse import Warehouse
 
@@ -14,6 +15,11 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_trips")
 
 
+def raw_in_small_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips, for queries that group them by all of their columns."""
+    return read_in_small_tasks(spark, lambda own: raw(own, data_dir))
+
+
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup."""
     return read_table(spark, data_dir, "taxi_zones")

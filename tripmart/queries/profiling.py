@@ -60,7 +60,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of duplicate trips, within and across files."""
-    return duplicates.duplicate_count(inputs.raw(spark, data_dir), SOURCE_COLUMNS)
+    return duplicates.duplicate_count(inputs.raw_in_small_tasks(spark, data_dir), SOURCE_COLUMNS)
 
 
 def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +141,4 @@ def load_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded file's yield, late rows, missing values, billing mismatches and duplicates."""
-    return profiling.file_scorecard(inputs.raw(spark, data_dir))
+    return profiling.file_scorecard(inputs.raw_in_small_tasks(spark, data_dir))

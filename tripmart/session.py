@@ -19,6 +19,17 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_JOBS = 12
 
+# In a hash table, rows take ten times the bytes that they take in Parquet, or more.
+SMALL_TASK_BYTES = 16 * 1024 * 1024
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_TASK_COUNT_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every Column makes building a plan ten times slower.
@@ -40,6 +51,26 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def read_in_small_tasks(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The rows that ``read`` gets from files, for work that holds all rows of a task in memory.
+
+    A task scans ``SMALL_TASK_BYTES``, or one row group if that is larger, and a shuffle of the
+    rows has at least as many partitions as the scan. More input thus makes more tasks, not larger
+    ones. The frame belongs to a session of its own, so ``spark`` keeps its settings.
+    """
+    own = _session_like(spark)
+    for name in _TASK_SIZE_SETTINGS:
+        own.conf.set(name, SMALL_TASK_BYTES)
+    frame = read(own)
+    configured = (int(own.conf.get(name) or 0) for name in _TASK_COUNT_SETTINGS)
+    tasks = max(frame.rdd.getNumPartitions(), *configured)
+    for name in _TASK_COUNT_SETTINGS:
+        own.conf.set(name, tasks)
+    return frame
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
 
@@ -92,6 +123,16 @@ def in_parallel(
     return {name: future.result() for name, future in running.items()}
 
 
+def _session_like(spark: SparkSession) -> SparkSession:
+    """A new session that also has the settings which ``spark`` was given after its start."""
+    own = spark.newSession()
+    # Otherwise it would refuse those that are not about SQL, such as the shared folder.
+    own.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
 @cache
 def _local_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="tripmart-", ignore_cleanup_errors=True)
